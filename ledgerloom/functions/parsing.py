@@ -1,7 +1,7 @@
 """Strict conversions from text. Each gives null for text in any other form and never fails.
 
-Spark's casts alone are too forgiving: they accept padding, exponents and partial dates, and they
-round. So a pattern settles the form first, and the cast is left to judge range and calendar.
+Spark's casts alone are too forgiving: they accept padding, zone offsets and partial dates. So a
+pattern settles the form first, and the cast is left to judge range and calendar.
 """
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -27,11 +27,6 @@ def to_date(text: str) -> str:
     return _converted(text, _DATE, "DATE")
 
 
-def to_integer(text: str, signs: str = "+-") -> str:
-    """The 64-bit integer in ASCII digits, optionally after one of ``signs``."""
-    return _converted(text, f"[{signs}]?[0-9]+", "BIGINT")
-
-
-def to_decimal(text: str, precision: int, scale: int) -> str:
-    """The plain decimal number, if it fits the type without rounding."""
-    return _converted(text, rf"-?[0-9]+(\.[0-9]{{1,{scale}}}0*)?", f"DECIMAL({precision},{scale})")
+def to_integer(text: str) -> str:
+    """The 64-bit integer in ASCII digits with an optional sign."""
+    return _converted(text, "[+-]?[0-9]+", "BIGINT")

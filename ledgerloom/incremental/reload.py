@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.models.balances import balance_steps, daily_balances
+from ledgerloom.models.balances import daily_balances
 from ledgerloom.period import Period
 from ledgerloom.storage.tables import Table, TableNotFound
 
@@ -41,8 +41,7 @@ class DailyTable:
 
 def load_balances(table: DailyTable, dimension: DataFrame, dated: DataFrame, period: Period) -> None:
     """Store the daily balances of the whole period."""
-    balances = daily_balances(balance_steps(dimension, dated, period))
-    table.replace_days(balances.selectExpr("*", "false AS reloaded"), period)
+    table.replace_days(daily_balances(dimension, dated, period).selectExpr("*", "false AS reloaded"), period)
 
 
 def reload_balances(
@@ -57,5 +56,5 @@ def reload_balances(
     last_kept = min(period.last_day - timedelta(days_to_reload), table.last_day())
     recent = Period(max(last_kept + timedelta(1), period.first_day), period.last_day)
     kept = table.read().where(f"dt = DATE '{last_kept}'")
-    steps = balance_steps(dimension, dated, recent, kept.selectExpr("organization_id", "balance_usd AS opening_usd"))
-    table.replace_days(daily_balances(steps).selectExpr("*", "true AS reloaded"), recent)
+    openings = kept.selectExpr("organization_id", "balance_usd AS opening_usd")
+    table.replace_days(daily_balances(dimension, dated, recent, openings).selectExpr("*", "true AS reloaded"), recent)

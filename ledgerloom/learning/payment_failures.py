@@ -6,82 +6,92 @@ its own, from how far its past failures departed from those odds.
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.text import stripped
 from ledgerloom.models.organizations import countries
 from ledgerloom.models.statuses import FAILED, PAID
 from ledgerloom.operators.joins import lookup
 from ledgerloom.storage.scratch import stage
 
-# All that the model sees of an invoice; nothing here is a result of the payment.
-TRAITS = {
-    "type": f"lower({stripped('type')})",
-    "currency": f"upper({stripped('currency')})",
-    "payment_method": f"lower({stripped('payment_method')})",
-    "country": "CAST(country_code AS STRING)",
-    "magnitude": "round(2 * log10((1 + abs(CAST(amount_usd AS DOUBLE))) / 1000)) / 2",
-}
-
-# Inverse prior variances, in log odds: they keep rare traits and small organizations near the average.
-TRAIT_PENALTY = 4.0
-ORGANIZATION_PENALTY = 4.0
+# With the USD value, these are all that the model sees of an invoice; none is a result of the payment.
+TRAITS = ("type", "currency", "payment_method", "country_code")
+
+# This many of the commonest trait values get a weight each; rarer ones count as average.
+WEIGHTED_VALUES = 256
 
-# Hashing bounds the model's size, however many values the traits take.
-HASHED_FEATURES = 2**14
+# Inverse prior variances, in log odds: they keep rare values and small organizations near the average.
+TRAIT_PENALTY = 8.0
+ORGANIZATION_PENALTY = 4.0
 
 # Keeps probabilities strictly between 0 and 1.
 _MAX_LOG_ODDS = 15
 
 
 def payment_attempts(organizations: DataFrame, dated: DataFrame) -> DataFrame:
-    """The paid and failed invoices, with their traits and whether they ``failed``."""
+    """The paid and failed invoices, with hashed traits, their value's order of magnitude and whether they ``failed``."""
     return lookup(dated.where(f"{PAID} OR {FAILED}"), countries(organizations), "organization_id").selectExpr(
         "invoice_id",
         "organization_id",
         "dt",
         f"{FAILED} AS failed",
-        *(f"{trait} AS {name}" for name, trait in TRAITS.items()),
+        *(f"xxhash64('{trait}', lower(trim(CAST({trait} AS STRING)))) AS {trait}" for trait in TRAITS),
+        "coalesce(rint(2 * log10((1 + abs(CAST(amount_usd AS DOUBLE))) / 1000)), 0) AS magnitude",
     )
 
 
 @dataclass(frozen=True)
 class FailureModel:
-    regression: PipelineModel
+    """``base_odds`` is a SQL expression of an attempt's log odds, so scoring needs no feature vectors."""
+
+    base_odds: str
     shifts: DataFrame
 
     @classmethod
     def fit(cls, attempts: DataFrame) -> "FailureModel":
         """Learn from counts of equal attempts, so that the optimizer's passes don't rescan the invoices."""
-        counts = stage(attempts.groupBy("organization_id", *TRAITS, "failed").count(), "attempts")
-        # One imagined attempt of each outcome keeps the odds finite when history lacks one of them.
-        prior = attempts.sparkSession.sql("VALUES (true, 1L), (false, 1L) AS prior (failed, count)")
-        cells = stage(
-            counts.unionByName(prior, allowMissingColumns=True)
-            .groupBy(*TRAITS, F.expr("CAST(failed AS DOUBLE) AS label"))
-            .agg(F.expr("sum(count) AS weight")),
-            "attempt-cells",
-        )
-        total = cells.agg(F.sum("weight")).first()[0]
-        hasher = FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=HASHED_FEATURES)
-        learner = LogisticRegression(weightCol="weight", regParam=TRAIT_PENALTY / total, standardization=False, tol=1e-4)
-        regression = Pipeline(stages=[hasher, learner]).fit(cells)
+        counts = stage(attempts.groupBy("organization_id", *TRAITS, "magnitude", "failed").count(), "attempts")
+        base_odds = _fit_base_odds(counts)
         # One Newton step from zero on each organization's penalized likelihood.
         shift = f"sum(count * (CAST(failed AS INT) - p)) / (sum(count * p * (1 - p)) + {ORGANIZATION_PENALTY})"
-        expected = _with_log_odds(regression, counts).selectExpr("*", "1 / (1 + exp(-log_odds)) AS p")
-        return cls(regression, expected.groupBy("organization_id").agg(F.expr(f"{shift} AS shift")))
+        expected = counts.selectExpr("*", f"{_probability(base_odds)} AS p")
+        return cls(base_odds, expected.groupBy("organization_id").agg(F.expr(f"{shift} AS shift")))
 
     def score(self, attempts: DataFrame) -> DataFrame:
-        """Add ``failure_probability``; unseen traits and organizations count as average."""
-        log_odds = f"least(greatest(log_odds + coalesce(shift, 0), -{_MAX_LOG_ODDS}), {_MAX_LOG_ODDS})"
-        scored = lookup(_with_log_odds(self.regression, attempts), self.shifts, "organization_id")
-        return scored.selectExpr(*attempts.columns, f"1 / (1 + exp(-{log_odds})) AS failure_probability")
-
-
-def _with_log_odds(regression: PipelineModel, rows: DataFrame) -> DataFrame:
-    return regression.transform(rows).select(*rows.columns, vector_to_array("rawPrediction")[1].alias("log_odds"))
+        """Add ``failure_probability``; unseen values and organizations count as average."""
+        probability = _probability(f"{self.base_odds} + coalesce(shift, 0)")
+        scored = lookup(attempts, self.shifts, "organization_id")
+        return scored.selectExpr(*attempts.columns, f"{probability} AS failure_probability")
+
+
+def _fit_base_odds(counts: DataFrame) -> str:
+    # Laplace's prior, one attempt of each outcome, keeps the odds finite when history lacks one of them.
+    prior = counts.sparkSession.sql("VALUES (true, 0D, 1L), (false, 0D, 1L) AS prior (failed, magnitude, count)")
+    cells = stage(
+        counts.unionByName(prior, allowMissingColumns=True)
+        .groupBy(*TRAITS, "magnitude")
+        .agg(F.expr("sum(count) AS weight"), F.expr("sum(IF(failed, count, 0)) / sum(count) AS label")),
+        "attempt-cells",
+    )
+    traits = f"array({', '.join(TRAITS)})"
+    uses = cells.selectExpr(f"posexplode({traits}) AS (trait, value)", "weight").where("value IS NOT NULL")
+    common = uses.groupBy("trait", "value").sum("weight").orderBy(F.desc("sum(weight)"), "value").take(WEIGHTED_VALUES)
+    values = f"CAST(array({', '.join(f'{row.value}L' for row in common)}) AS ARRAY<BIGINT>)"
+    features = f"array(magnitude) || transform({values}, value -> IF(array_contains({traits}, value), 1D, 0D))"
+    penalty = TRAIT_PENALTY / cells.agg(F.sum("weight")).first()[0]
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=penalty, tol=1e-3)
+    model = regression.fit(cells.withColumn("features", array_to_vector(F.expr(features))))
+
+    slope, *weights = model.coefficients
+    terms = [f"{model.intercept}D", f"{slope}D * magnitude"]
+    for index, trait in enumerate(TRAITS):
+        cases = [f"WHEN {row.value}L THEN {weight}D" for row, weight in zip(common, weights) if row.trait == index]
+        if cases:
+            terms.append(f"CASE {trait} {' '.join(cases)} ELSE 0D END")
+    return " + ".join(terms)
+
+
+def _probability(log_odds: str) -> str:
+    return f"1 / (1 + exp(-least(greatest({log_odds}, -{_MAX_LOG_ODDS}), {_MAX_LOG_ODDS})))"

@@ -4,21 +4,20 @@ On all other days its figures just repeat. So sums and running totals are worked
 active days, and dense daily rows are produced last, without ever being shuffled or sorted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import cents, times_count
-from ledgerloom.functions.text import is_one_of
 from ledgerloom.models.organizations import CREATION_DAY
-from ledgerloom.models.statuses import daily_column
 from ledgerloom.operators.partitions import shuffle_partitions
 from ledgerloom.period import Period
 
-# Windows over rows that are already one per organization and day, so the calendar bounds their size.
+# Windows over rows that are already summed per organization and day, so the calendar bounds their size.
 BY_DAY = "OVER (PARTITION BY organization_id ORDER BY dt)"
 TO_DATE = "OVER (PARTITION BY organization_id ORDER BY dt ROWS UNBOUNDED PRECEDING)"
+BEFORE_DAY = "OVER (PARTITION BY organization_id ORDER BY dt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
 def day_before_next(period: Period) -> str:
@@ -45,39 +44,34 @@ def lead_in(listed: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def active_days(listed: DataFrame, dated: DataFrame, period: Period, statuses: Sequence[str]) -> DataFrame:
-    """One row per organization and day ``dt`` on which it is listed or, once listed, has invoices.
+def active_days(
+    listed: DataFrame,
+    dated: DataFrame,
+    period: Period,
+    amounts: Mapping[str, str],
+    by: Sequence[str] = (),
+    to_expand: bool = False,
+) -> DataFrame:
+    """One row per organization, value of ``by`` and day ``dt`` on which it is listed or, once listed, has invoices.
 
-    ``last_dt`` is the last day before its next row. Each status has its daily amount in cents, in
-    which an invoice counts once for each dimension row that its organization has by then. Invoices
-    of other statuses add 0, so an amount is null only if all the day's invoices have that status
-    and none has a value.
+    ``amounts`` names unrounded USD sums. They come out in cents, with each invoice counted once for every
+    dimension row that its organization has by that day. ``last_dt`` is the last day before the next row.
+
+    Rows that are ``to_expand`` into dense days keep the full shuffle width, since adaptive execution
+    would take their partitions for small and merge them.
     """
-    booked = dated.where(f"organization_id IS NOT NULL AND {period.contains('dt')}").selectExpr(
-        "organization_id", "dt", f"IF({is_one_of('status', statuses)}, status, '') AS status", "amount_usd"
-    )
+    booked = dated.where(f"organization_id IS NOT NULL AND {period.contains('dt')}")
     # Summing first leaves an organization a few rows per day, however many invoices it has.
-    status_sums = (
+    sums = (
         booked.unionByName(listed, allowMissingColumns=True)
-        .groupBy("organization_id", "dt", "status")
-        .agg(F.expr("sum(amount_usd) AS amount_usd"), F.expr("sum(listed) AS listed"))
+        .groupBy("organization_id", "dt", *by)
+        .agg(F.expr("sum(listed) AS listed"), *(F.expr(f"{total} AS {name}") for name, total in amounts.items()))
     )
-
-    def day_sum(status: str) -> str:
-        term = f"CASE WHEN status = '{status}' THEN amount_usd WHEN status IS NOT NULL THEN 0 END"
-        return f"IF(count(status) = 0, 0, sum({term})) AS {daily_column(status)}"
-
-    # A fixed width: these partitions look small, but may be expanded to dense days afterwards.
+    if to_expand:
+        sums = sums.repartition(shuffle_partitions(sums), "organization_id")
+    counted = (f"{cents(times_count(name, 'copies'))} AS {name}" for name in amounts)
     return (
-        status_sums.repartition(shuffle_partitions(dated), "organization_id")
-        .groupBy("organization_id", "dt")
-        .agg(F.expr("sum(listed) AS listed"), *(F.expr(day_sum(status)) for status in statuses))
-        .selectExpr("*", f"sum(listed) {TO_DATE} AS copies", f"{day_before_next(period)} AS last_dt")
+        sums.selectExpr("*", f"sum(listed) {BY_DAY} AS copies", f"{day_before_next(period)} AS last_dt")
         .where("copies > 0")
-        .selectExpr(
-            "organization_id",
-            "dt",
-            "last_dt",
-            *(f"{cents(times_count(column, 'copies'))} AS {column}" for column in map(daily_column, statuses)),
-        )
+        .selectExpr("organization_id", "dt", "last_dt", *by, *counted)
     )

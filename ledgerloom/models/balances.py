@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import balance_ratio, cents
 from ledgerloom.functions.text import is_one_of
-from ledgerloom.models.activity import BY_DAY, TO_DATE, active_days, listings
-from ledgerloom.models.statuses import BALANCE_STATUSES, daily_column
+from ledgerloom.models.activity import BEFORE_DAY, TO_DATE, active_days, listings
+from ledgerloom.models.statuses import BALANCE_STATUSES
 from ledgerloom.operators.days import expand_days
 from ledgerloom.period import Period
 
@@ -14,7 +14,7 @@ MOVES_BALANCE = is_one_of("status", BALANCE_STATUSES)
 
 
 def balance_steps(
-    dimension: DataFrame, dated: DataFrame, period: Period, openings: DataFrame | None = None
+    dimension: DataFrame, dated: DataFrame, period: Period, openings: DataFrame | None = None, to_expand: bool = False
 ) -> DataFrame:
     """Each organization's balance history as steps that cover its days exactly once.
 
@@ -24,13 +24,8 @@ def balance_steps(
     balance into the period.
     """
     listed = listings(dimension.where("organization_id IS NOT NULL"), period)
-    active = active_days(listed, dated.where(MOVES_BALANCE), period, BALANCE_STATUSES)
-    movements = active.selectExpr(
-        "organization_id",
-        "dt",
-        "last_dt",
-        *(f"coalesce({daily_column(status)}, 0) AS {status}_usd" for status in BALANCE_STATUSES),
-    )
+    sums = {f"{status}_usd": f"coalesce(sum(amount_usd) FILTER (WHERE status = '{status}'), 0)" for status in BALANCE_STATUSES}
+    movements = active_days(listed, dated.where(MOVES_BALANCE), period, sums, to_expand=to_expand)
     if openings is None:
         return with_balances(movements)
     return with_balances(movements.join(openings, "organization_id", "left"), "opening_usd").drop("opening_usd")
@@ -39,16 +34,16 @@ def balance_steps(
 def with_balances(movements: DataFrame, opening: str = "NULL") -> DataFrame:
     """Add balance, previous balance and ratio to one ``paid_usd`` and ``refunded_usd`` per organization and day."""
     balance = cents(f"coalesce({opening}, 0) + sum(paid_usd - refunded_usd) {TO_DATE}")
-    return (
-        movements.selectExpr("*", f"{balance} AS balance_usd")
-        .selectExpr("*", f"coalesce(lag(balance_usd) {BY_DAY}, {opening}) AS previous_balance_usd")
-        .selectExpr("*", f"{balance_ratio('balance_usd', 'previous_balance_usd')} AS ratio")
-    )
+    previous = cents(f"coalesce(coalesce({opening}, 0) + sum(paid_usd - refunded_usd) {BEFORE_DAY}, {opening})")
+    balances = movements.selectExpr("*", f"{balance} AS balance_usd", f"{previous} AS previous_balance_usd")
+    return balances.selectExpr("*", f"{balance_ratio('balance_usd', 'previous_balance_usd')} AS ratio")
 
 
-def daily_balances(steps: DataFrame) -> DataFrame:
-    """The steps spelled out as one row per organization and day."""
-    return expand_days(steps).selectExpr(
+def daily_balances(
+    dimension: DataFrame, dated: DataFrame, period: Period, openings: DataFrame | None = None
+) -> DataFrame:
+    """The balance steps spelled out as one row per organization and day."""
+    return expand_days(balance_steps(dimension, dated, period, openings, to_expand=True)).selectExpr(
         "organization_id",
         "dt",
         "IF(opens_range, paid_usd, 0) AS paid_usd",

@@ -24,5 +24,5 @@ class Books(RawTables):
         """The invoices on their frozen days."""
         return invoices_by_day(self.invoices, self.invoice_dates)
 
-    def steps(self, period: Period) -> DataFrame:
-        return balance_steps(self.dimension, self.dated, period)
+    def steps(self, period: Period, to_expand: bool = False) -> DataFrame:
+        return balance_steps(self.dimension, self.dated, period, to_expand=to_expand)

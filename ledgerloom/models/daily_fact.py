@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import balance_ratio, cents
 from ledgerloom.models.activity import TO_DATE, active_days, lead_in, listings
@@ -28,9 +29,7 @@ def daily_fact(
     """
     period = period or Period()
     families = status_columns(statuses)
-    listed = listings(dimension, period)
-    active = active_days(listed.unionByName(lead_in(listed, period)), dated, period, [f.status for f in families])
-    running = active.selectExpr(
+    running = _daily_amounts(dimension, dated, period, families).selectExpr(
         "*", f"min(dt) {TO_DATE} AS first_dt", *(column for family in families for column in _running(family))
     )
     days = expand_days(running).selectExpr("*", "datediff(dt, first_dt) AS earlier_days")
@@ -46,19 +45,37 @@ def daily_fact(
     ).selectExpr("*", f"{balance_ratio(BALANCE, PREVIOUS_BALANCE)} AS {RATIO}")
 
 
+def _daily_amounts(dimension: DataFrame, dated: DataFrame, period: Period, families: list[StatusColumns]) -> DataFrame:
+    """Each status's amount on the active days. Sums are rounded before the pivot, which keeps its decimals narrow."""
+
+    def amount(index: int) -> str:
+        # Other statuses add 0, so only a day with nothing but unvalued invoices of this one has no amount.
+        own = f"status_index = {index}"
+        return f"coalesce(max(amount_usd) FILTER (WHERE {own}), IF(bool_and({own}), NULL, 0))"
+
+    cases = " ".join(f"WHEN '{family.status}' THEN {index}" for index, family in enumerate(families))
+    indexed = dated.selectExpr("*", f"CASE status {cases} ELSE -1 END AS status_index")
+    listed = listings(dimension, period)
+    listed = listed.union(lead_in(listed, period))
+    active = active_days(listed, indexed, period, {"amount_usd": "sum(amount_usd)"}, by=["status_index"], to_expand=True)
+    return active.groupBy("organization_id", "dt").agg(
+        F.expr("max(last_dt) AS last_dt"),
+        *(F.expr(f"{amount(index)} AS {family.daily}") for index, family in enumerate(families)),
+    )
+
+
 def _running(family: StatusColumns) -> list[str]:
-    """On an active day: the status's sum through it and before it, and its days without a value so far."""
-    amount = f"coalesce({family.daily}, 0)"
+    """On an active day: the status's sum so far, and how many of its days so far have no amount."""
     return [
-        f"{cents(f'sum({amount}) {TO_DATE}')} AS through_{family.status}",
-        f"{cents(f'sum({amount}) {TO_DATE} - {amount}')} AS before_{family.status}",
+        f"{cents(f'coalesce(sum({family.daily}) {TO_DATE}, 0)')} AS through_{family.status}",
         f"count_if({family.daily} IS NULL) {TO_DATE} AS unvalued_{family.status}",
     ]
 
 
 def _on_day(family: StatusColumns) -> list[str]:
-    """The status's three columns on any day. A total is null while none of its days has a value."""
-    through, before, unvalued = (f"{kind}_{family.status}" for kind in ("through", "before", "unvalued"))
+    """The status's three columns on any day. A total is null while none of its days has an amount."""
+    through, unvalued = f"through_{family.status}", f"unvalued_{family.status}"
+    before = cents(f"{through} - coalesce({family.daily}, 0)")
     unvalued_earlier = f"{unvalued} - IF(opens_range AND {family.daily} IS NULL, 1, 0)"
     return [
         f"IF(opens_range, {family.daily}, 0) AS {family.daily}",

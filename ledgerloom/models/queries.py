@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.models.balances import balance_steps, busiest_organization, daily_balances
+from ledgerloom.models.balances import busiest_organization, daily_balances
 from ledgerloom.models.books import Books
 from ledgerloom.models.daily_fact import daily_fact
 from ledgerloom.models.dictionary import described
@@ -80,7 +80,7 @@ def single_organization_daily(
 ) -> DataFrame:
     """The daily balances of one organization, by default the busiest, from its own invoices alone."""
     dimension, dated = _one_organization(Books(spark, source), organization_id, period)
-    return daily_balances(balance_steps(dimension, dated, period))
+    return daily_balances(dimension, dated, period)
 
 
 def single_organization_fact(

@@ -5,7 +5,7 @@ Each pass is stored in shared scratch space, so plans stay short and a lost exec
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
@@ -65,19 +65,11 @@ def _climb(edges: DataFrame) -> DataFrame:
                 "depth + coalesce(further, 0) AS depth",
                 "coalesce(ends, true) AS ended",
             )
-        progress = Observation()
-        walks = stage(
-            walking.observe(
-                progress,
-                F.expr("coalesce(max(IF(ended, depth, 0)), 0) AS longest_ended"),
-                F.expr("coalesce(max(IF(ended, 0, depth)), 0) AS unfinished_length"),
-            ),
-            "walks",
-        )
+        walks = stage(walking, "walks")
         ended.append(walks.where("ended"))
         walking = walks.where("NOT ended")
         # Unfinished walks are all equally long, and every shorter one has ended. A walk that is yet
         # to end passes a node just one step short of that length; without one, only cycles remain.
-        if progress.get["unfinished_length"] != progress.get["longest_ended"] + 1:
+        if not walks.selectExpr("max(IF(ended, NULL, depth)) = max(IF(ended, depth, NULL)) + 1").first()[0]:
             walks = reduce(DataFrame.union, ended, walking)
             return walks.selectExpr("node", "IF(ended, reached, NULL) AS root", "IF(ended, depth, NULL) AS depth")

@@ -30,7 +30,7 @@ def balance_intervals(
 
 def trailing_window_totals(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
     """Trailing 7-day and 30-day payments and the refund share for every organization and day."""
-    return positions.trailing_totals(Books(spark, source).steps(period), period)
+    return positions.trailing_totals(Books(spark, source).steps(period, to_expand=True), period)
 
 
 def company_daily_totals(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:

@@ -1,7 +1,9 @@
 """Invoices as CSV pieces of bounded size, for loaders that limit the size of an upload."""
 
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
+from operator import add
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,33 +14,34 @@ from ledgerloom.sources.schemas import INVOICE, INVOICE_HEADER, ddl
 MAX_PIECE_BYTES = 249 * 2**20
 
 # Quotes are doubled, spaces are kept, null is an empty field and empty text is "".
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
-
-def _field_bytes(name: str) -> str:
-    if INVOICE[name] != "string":
-        return f"coalesce(octet_length(CAST({name} AS STRING)), 0)"
-    quoted = rf"""{name} = '' OR {name} RLIKE r'[",\r\n]'"""
-    return f"""coalesce(IF({quoted}, octet_length(replace({name}, '"', '""')) + 2, octet_length({name})), 0)"""
-
-
-# The bytes that a row takes in a piece: each field and the comma or line end after it.
-RECORD_BYTES = f"({' + '.join(map(_field_bytes, INVOICE))} + {len(INVOICE)})"
+# Only text can make a record unusually long, and its length is cheap to filter on.
+_TEXT_BYTES = " + ".join(f"coalesce(octet_length({name}), 0)" for name in INVOICE if INVOICE[name] == "string")
 
 
 @dataclass(frozen=True)
 class _SizeClass:
-    """The ``records`` whose lengths lie between ``shortest`` and ``longest`` bytes."""
+    """The ``records`` that have from ``least_text`` to ``most_text`` bytes of text, and the ``longest`` of them."""
 
-    shortest: int
-    longest: int
+    least_text: int
+    most_text: int
     records: int
+    longest: int
 
-    @classmethod
-    def spanning(cls, classes: list["_SizeClass"]) -> "_SizeClass":
-        return cls(classes[0].shortest, classes[-1].longest, sum(size.records for size in classes))
+    def __add__(self, longer: "_SizeClass") -> "_SizeClass":
+        longest = max(self.longest, longer.longest)
+        return _SizeClass(self.least_text, longer.most_text, self.records + longer.records, longest)
 
     def per_piece(self, max_bytes: int) -> int:
+        if self.longest > max_bytes:
+            raise ValueError(f"a record of {self.longest} bytes doesn't fit a piece of {max_bytes} bytes")
         return max_bytes // self.longest
 
 
@@ -47,13 +50,13 @@ def write_pieces(invoices: DataFrame, path: str, max_bytes: int = MAX_PIECE_BYTE
 
     Spark's writer bounds a file by its number of records, which the longest record turns into a bound on
     bytes without a shuffle. Unusually long records get pieces of their own, lest they shrink all others.
+    The folder's ``_SUCCESS`` file appears only after the last piece.
     """
-    invoices = invoices.select(*INVOICE)
     classes = _size_classes(invoices, max_bytes)
     for size in classes:
         (
-            invoices.where("true" if len(classes) == 1 else f"{RECORD_BYTES} BETWEEN {size.shortest} AND {size.longest}")
-            .toDF(*INVOICE_HEADER.split(","))
+            invoices.where(f"{_TEXT_BYTES} BETWEEN {size.least_text} AND {size.most_text}")
+            .selectExpr(*(f"{name} AS {name.upper()}" for name in INVOICE))
             .write.mode("errorifexists" if size is classes[0] else "append")
             .options(**_DIALECT, maxRecordsPerFile=size.per_piece(max_bytes))
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", size is classes[-1])
@@ -72,16 +75,21 @@ def read_pieces(spark: SparkSession, path: str) -> DataFrame:
 
 def _size_classes(invoices: DataFrame, max_bytes: int) -> list[_SizeClass]:
     """All records as one class, or cut by length into the two that need the fewest pieces."""
+    record_bytes = " + ".join(f"{_field_bytes(name)} + 1" for name in INVOICE)
+    # Four bins for each doubling of the length make 125 rows at most.
     histogram = (
-        invoices.selectExpr(f"{RECORD_BYTES} AS bytes")
-        .groupBy(F.expr("ceil(4 * log2(bytes))"))
-        .agg(F.expr("min(bytes) AS shortest"), F.expr("max(bytes) AS longest"), F.expr("count(*) AS records"))
-        .select("shortest", "longest", "records")
+        invoices.selectExpr(f"{_TEXT_BYTES} AS text", f"{record_bytes} AS bytes")
+        .groupBy(F.expr("ceil(4 * log2(1 + text)) AS bin"))
+        .agg(F.min("text"), F.max("text"), F.count("*"), F.max("bytes"))
     )
-    # Four bins per doubling of the length make 125 rows at most.
-    bins = [_SizeClass(*row) for row in sorted(histogram.collect())] or [_SizeClass(1, 1, 0)]
-    if bins[-1].longest > max_bytes:
-        raise ValueError(f"a record of {bins[-1].longest} bytes doesn't fit a piece of {max_bytes} bytes")
-    choices = [[_SizeClass.spanning(bins)]]
-    choices += [[_SizeClass.spanning(bins[:cut]), _SizeClass.spanning(bins[cut:])] for cut in range(1, len(bins))]
+    bins = [_SizeClass(*sizes) for _, *sizes in sorted(histogram.collect())] or [_SizeClass(0, 0, 0, 1)]
+    choices = [[reduce(add, bins)]] + [[reduce(add, bins[:cut]), reduce(add, bins[cut:])] for cut in range(1, len(bins))]
     return min(choices, key=lambda choice: sum(ceil(size.records / size.per_piece(max_bytes)) for size in choice))
+
+
+def _field_bytes(name: str) -> str:
+    """The bytes that the writer spends on a field, without the comma or line end after it."""
+    if INVOICE[name] != "string":
+        return f"coalesce(octet_length(CAST({name} AS STRING)), 0)"
+    quoted = rf"""{name} = '' OR {name} RLIKE r'[",\r\n]'"""
+    return f"""coalesce(IF({quoted}, octet_length(replace({name}, '"', '""')) + 2, octet_length({name})), 0)"""

@@ -1,25 +1,41 @@
 """Typed invoices from the lines of CSV pieces.
 
 Spark's CSV reader repairs stray quotes, rounds long fractions and reads exponents. Money should
-not be guessed at, so lines are held to a strict grammar, and those that break it are set aside.
+not be guessed at, so lines are held to a strict form, and those that break it are set aside.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
-from ledgerloom.functions.parsing import matches, to_decimal, to_integer
-from ledgerloom.sources.schemas import INVOICE, INVOICE_HEADER, ddl
+from ledgerloom.functions.parsing import matches
+from ledgerloom.sources.schemas import INVOICE, INVOICE_HEADER
 from ledgerloom.storage.tables import SplitTable
 
 LOADED_COLUMNS = ("file_name", "line_no", *INVOICE)
 REJECTED_COLUMNS = ("file_name", "line_no", "line", "problem")
 
+# How a number of each type may be written. Fraction digits beyond the type's must be zeros.
+NUMBER_FORMS = {
+    "bigint": r"-?[0-9]++",
+    "decimal(12,2)": r"-?[0-9]++(?:\.[0-9]{1,2}+0*+)?+",
+    "decimal(10,6)": r"-?[0-9]++(?:\.[0-9]{1,6}+0*+)?+",
+}
+
 # Possessive quantifiers keep matching linear, and off the stack, in fields of any length.
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
-_FIELDS = f"""CASE WHEN NOT contains(line, '"') THEN split(line, ',')
-                   WHEN {matches("line", f"{_FIELD}(?:,{_FIELD})*+")}
-                   THEN regexp_extract_all(line || ',', r'({_FIELD}),', 1) END"""
+_RECORD = ",".join(
+    f'(?:{form}|"(?:{form})?+")?+' if (form := NUMBER_FORMS.get(sql_type)) else _FIELD for sql_type in INVOICE.values()
+)
+
+_IS_SKIPPED = f"line IN ('', '{INVOICE_HEADER}')"
+
+_FIELDS = f"""CASE
+    WHEN NOT contains(line, '"') THEN split(line, ',')
+    WHEN {matches("line", f"{_FIELD}(?:,{_FIELD})*+")} THEN transform(
+        regexp_extract_all(line || ',', r'({_FIELD}),', 1),
+        field -> IF(startswith(field, '"'), replace(substring(field, 2, length(field) - 2), '""', '"'), field)
+    )
+END"""
 
 
 def parse_invoice_lines(lines: DataFrame) -> DataFrame:
@@ -28,20 +44,22 @@ def parse_invoice_lines(lines: DataFrame) -> DataFrame:
     Empty lines and headers are ``skipped``. A line that is not 13 well-formed fields with valid numbers
     is ``rejected``, and ``problem`` says why. The others are ``loaded``.
     """
-    schema = StructType.fromDDL(ddl(INVOICE))
-    bad_numbers = " ".join(
-        f"WHEN text_{name} IS NOT NULL AND {name} IS NULL THEN 'bad_{name}'"
+    texts = {name: f"get(fields, {position})" for position, name in enumerate(INVOICE)}
+    typed = (
+        f"IF({texts[name]} = '', NULL, try_cast({texts[name]} AS {sql_type})) AS {name}"
         for name, sql_type in INVOICE.items()
-        if sql_type != "string"
+    )
+    overflows = " OR ".join(
+        f"{name} IS NULL AND {texts[name]} <> ''" for name, sql_type in INVOICE.items() if sql_type in NUMBER_FORMS
     )
     problem = f"""CASE WHEN fields IS NULL THEN 'stray_quote'
-                       WHEN size(fields) <> {len(INVOICE)} THEN 'field_count' {bad_numbers} END"""
-    outcome = f"""CASE WHEN line IN ('', '{INVOICE_HEADER}') THEN 'skipped'
-                       WHEN problem IS NULL THEN 'loaded' ELSE 'rejected' END"""
+                       WHEN size(fields) <> {len(INVOICE)} THEN 'field_count'
+                       WHEN NOT {matches("line", _RECORD)} THEN 'malformed_number'
+                       WHEN {overflows} THEN 'number_too_large' END"""
+    outcome = f"CASE WHEN {_IS_SKIPPED} THEN 'skipped' WHEN problem IS NULL THEN 'loaded' ELSE 'rejected' END"
     return (
         lines.selectExpr("file_name", "line_no", "line", f"{_FIELDS} AS fields")
-        .selectExpr("*", *(f"{_unquoted(f'get(fields, {i})')} AS text_{name}" for i, name in enumerate(INVOICE)))
-        .selectExpr("*", *(f"{_typed(field)} AS {field.name}" for field in schema))
+        .selectExpr("*", *typed)
         .selectExpr("line", *LOADED_COLUMNS, f"{problem} AS problem")
         .selectExpr("*", f"{outcome} AS outcome")
     )
@@ -49,22 +67,5 @@ def parse_invoice_lines(lines: DataFrame) -> DataFrame:
 
 def load_invoice_lines(lines: DataFrame, table: SplitTable) -> None:
     """Replace the raw invoice table with the good lines, and its quarantine with the malformed ones."""
-    records = lines.where(f"line NOT IN ('', '{INVOICE_HEADER}')")
-    table.replace(parse_invoice_lines(records), "outcome = 'loaded'", LOADED_COLUMNS, REJECTED_COLUMNS)
-
-
-def _unquoted(field: str) -> str:
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL
-                    WHEN startswith({field}, '"') THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
-                    ELSE {field} END"""
-
-
-def _typed(field: StructField) -> str:
-    text = f"text_{field.name}"
-    match field.dataType:
-        case LongType():
-            return to_integer(text, signs="-")
-        case DecimalType(precision=precision, scale=scale):
-            return to_decimal(text, precision, scale)
-        case _:
-            return text
+    records = parse_invoice_lines(lines.where(f"NOT {_IS_SKIPPED}"))
+    table.replace(records, "problem IS NULL", LOADED_COLUMNS, REJECTED_COLUMNS)
