@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with DuckDB's and with each other."""
 
 from pathlib import Path
 
@@ -16,20 +16,25 @@ def database(source: str | Path, **results: DataFrame) -> duckdb.DuckDBPyConnect
     connection = duckdb.connect()
     for table in TABLES:
         path = Path(source) / f"{table}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
     for name, result in results.items():
         connection.register(name, result.toArrow())
     return connection
 
 
 def assert_matches_sql(result: DataFrame, source: str | Path, name: str) -> None:
-    assert_same_rows(result.toArrow(), database(source).sql(statement(name)).to_arrow_table())
+    """The result equals that of the library's plain statement ``name``."""
+    assert_returns(result, source, statement(name))
+
+
+def assert_returns(result: DataFrame, source: str | Path, sql: str) -> None:
+    assert_same_rows(result.toArrow(), database(source).sql(sql).to_arrow_table())
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and multiset of rows; only doubles may differ, in their last digits."""
-    assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda f: pa.types.is_floating(f.type))]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
@@ -40,3 +45,15 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         elif not ours.equals(theirs):
             row = next(i for i, (one, other) in enumerate(zip(ours, theirs)) if one != other)
             assert actual.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist()
+
+
+def values(result: DataFrame, *columns: str) -> list[tuple]:
+    """The result's rows, or just its ``columns``, as tuples in ascending order with nulls first."""
+    chosen = result.select(*columns or result.columns)
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as it ran, after adaptive execution has had its say."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
