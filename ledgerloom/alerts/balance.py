@@ -6,8 +6,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.models.activity import BY_DAY, TO_DATE
-from ledgerloom.models.balances import MOVES_BALANCE
+from ledgerloom.models.activity import by_day, to_date
+from ledgerloom.models.statuses import MOVES_BALANCE
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ranking import top_per_group
 
@@ -20,25 +20,27 @@ CANDIDATE_LIMITS = tuple(map(Decimal, ("1.1", "1.25", "1.5", "2", "3", "5", "10"
 
 def ratio_alerts(steps: DataFrame) -> DataFrame:
     """The organization-days whose ratio is above the limit, with both balances."""
-    alerts = steps.where(f"ratio > {RATIO_LIMIT}")
+    alerts = steps.where(F.col("ratio") > RATIO_LIMIT)
     return alerts.select("organization_id", "dt", "balance_usd", "previous_balance_usd", "ratio")
 
 
 def swing_alerts(steps: DataFrame) -> DataFrame:
     """The days on which a balance changed by over half, in any direction; the ratio misses most falls."""
-    kind = """CASE WHEN sign(balance_usd) = -sign(previous_balance_usd) THEN 'sign_change'
-                   WHEN abs(balance_usd) > abs(previous_balance_usd) THEN 'growth'
-                   ELSE 'shrink' END"""
-    return steps.where(
-        "previous_balance_usd <> 0 AND 2 * abs(balance_usd - previous_balance_usd) > abs(previous_balance_usd)"
-    ).selectExpr("organization_id", "dt", "balance_usd", "previous_balance_usd", f"{kind} AS kind")
+    balance, previous = F.col("balance_usd"), F.col("previous_balance_usd")
+    kind = (
+        F.when(F.sign(balance) == -F.sign(previous), "sign_change")
+        .when(F.abs(balance) > F.abs(previous), "growth")
+        .otherwise("shrink")
+    )
+    swings = steps.where((previous != 0) & (2 * F.abs(balance - previous) > F.abs(previous)))
+    return swings.select("organization_id", "dt", balance, previous, kind.alias("kind"))
 
 
 def largest_invoices(alerts: DataFrame, dated: DataFrame, count: int = 3) -> DataFrame:
     """For each alert, the day's ``count`` payments and refunds that are largest in absolute value."""
-    movements = dated.where(f"{MOVES_BALANCE} AND amount_usd IS NOT NULL")
+    movements = dated.where(MOVES_BALANCE).where("amount_usd IS NOT NULL")
     behind = lookup(movements, alerts, "organization_id", "dt", how="inner")
-    order = "abs(amount_usd) DESC, invoice_id NULLS LAST, status, amount_usd"
+    order = [F.abs("amount_usd").desc(), F.asc_nulls_last("invoice_id"), "status", "amount_usd"]
     return top_per_group(behind, ["organization_id", "dt"], order, count).select(
         "organization_id", "dt", "ratio", "position", "invoice_id", "status", "amount_usd"
     )
@@ -47,16 +49,16 @@ def largest_invoices(alerts: DataFrame, dated: DataFrame, count: int = 3) -> Dat
 def episodes(alerts: DataFrame, max_gap_days: int = 7) -> DataFrame:
     """Merge an organization's alert days into episodes for as long as they are at most ``max_gap_days`` apart."""
     return (
-        alerts.selectExpr("*", f"datediff(dt, lag(dt) {BY_DAY}) > {max_gap_days} AS after_pause")
-        .selectExpr("*", f"count_if(after_pause) {TO_DATE} AS episode")
+        alerts.withColumn("after_pause", F.datediff("dt", F.lag("dt").over(by_day())) > max_gap_days)
+        .withColumn("episode", F.count_if("after_pause").over(to_date()))
         .groupBy("organization_id", "episode")
         .agg(
-            F.expr("min(dt) AS first_dt"),
-            F.expr("max(dt) AS last_dt"),
-            F.expr("count(*) AS alert_days"),
-            F.expr("max(ratio) AS max_ratio"),
-            F.expr("min_by(previous_balance_usd, dt) AS opening_balance_usd"),
-            F.expr("max_by(balance_usd, dt) AS closing_balance_usd"),
+            F.min("dt").alias("first_dt"),
+            F.max("dt").alias("last_dt"),
+            F.count("*").alias("alert_days"),
+            F.max("ratio").alias("max_ratio"),
+            F.min_by("previous_balance_usd", "dt").alias("opening_balance_usd"),
+            F.max_by("balance_usd", "dt").alias("closing_balance_usd"),
         )
         .drop("episode")
     )
@@ -66,16 +68,16 @@ def threshold_sweep(steps: DataFrame, limits: Sequence[Decimal] = CANDIDATE_LIMI
     """How many organization-days, organizations and dates each limit would have alerted on."""
     if min(limits) < 1:
         raise ValueError("a limit below 1 would alert on every day without a movement")
-    listed = ", ".join(f"CAST({limit} AS DECIMAL(4,2))" for limit in sorted(set(limits)))
-    thresholds = f"explode(array({listed})) AS threshold"
+    thresholds = F.lit(sorted(set(limits))).cast("array<decimal(4,2)>")
     counts = (
-        steps.selectExpr("organization_id", "dt", "ratio", thresholds)
+        steps.where(F.col("ratio") > min(limits))
+        .withColumn("threshold", F.explode(thresholds))
         .where("ratio > threshold")
         .groupBy("threshold")
         .agg(
-            F.expr("count(*) AS alert_days"),
-            F.expr("count(DISTINCT organization_id) AS organizations"),
-            F.expr("count(DISTINCT dt) AS calendar_days"),
+            F.count("*").alias("alert_days"),
+            F.count_distinct("organization_id").alias("organizations"),
+            F.count_distinct("dt").alias("calendar_days"),
         )
     )
-    return steps.sparkSession.sql(f"SELECT {thresholds}").join(counts, "threshold", "left").fillna(0)
+    return steps.sparkSession.tvf.explode(thresholds).toDF("threshold").join(counts, "threshold", "left").fillna(0)

@@ -1,43 +1,40 @@
 """Notices for failed checks, with a message that is ready to be posted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import seconds_between
 from ledgerloom.quality.checks import ALERT_TAG
 from ledgerloom.storage.tables import Journal
 
+# The lines of each kind of message: a label, and the column that follows it.
+LOAD_LINES = {"Model": "model", "Run": "run_id", "Started": "started_at", "Checked": "checked_at", "Rule": "rule"}
+TASK_LINES = {
+    "Workflow": "dag_id",
+    "Task": "task_id",
+    "Run": "run_id",
+    "Started": "started_at",
+    "Ended": "ended_at",
+    "Log": "log_url",
+    "Query": "compiled_code",
+}
+
 
 def load_notices(results: DataFrame) -> DataFrame:
     """A notice for each alerting check that failed, from the stored check results of a load."""
-    message = _lines(
-        "'Check ' || check_name || ' of ' || model || ' has ' || failures || ' failures.'",
-        "'Run: ' || run_id",
-        "'Started: ' || started_at",
-        "'Checked: ' || checked_at",
-        "'Rule: ' || rule",
-    )
-    return results.where("alerts AND NOT passed").selectExpr(
-        "run_id", "model", "check_name", "started_at", "checked_at", "failures", "rule", f"{message} AS message"
+    return (
+        results.where("alerts AND NOT passed")
+        .select("run_id", "model", "check_name", "started_at", "checked_at", "failures", "rule")
+        .withColumn("message", _message("check_name", LOAD_LINES))
     )
 
 
 def task_notices(items: DataFrame, check_nodes: DataFrame) -> DataFrame:
     """A notice for each result item of a check task that has failures and whose check is tagged to alert."""
-    alerting = check_nodes.where(f"array_contains(tags, '{ALERT_TAG}')")
-    message = _lines(
-        "'Check ' || unique_id || ' has ' || failures || ' failures.'",
-        "'Workflow: ' || dag_id",
-        "'Task: ' || task_id",
-        "'Run: ' || run_id",
-        "'Started: ' || started_at",
-        "'Ended: ' || ended_at",
-        "'Log: ' || log_url",
-        "'Query: ' || compiled_code",
-    )
     return (
         items.where("failures > 0")
-        .join(alerting, "unique_id", "semi")
-        .selectExpr(
+        .join(check_nodes.where(F.array_contains("tags", ALERT_TAG)), "unique_id", "semi")
+        .select(
             "result_id",
             "unique_id",
             "dag_id",
@@ -45,11 +42,11 @@ def task_notices(items: DataFrame, check_nodes: DataFrame) -> DataFrame:
             "run_id",
             "started_at",
             "ended_at",
-            f"CAST({seconds_between('started_at', 'ended_at')} AS DOUBLE) AS duration_seconds",
+            seconds_between("started_at", "ended_at").cast("double").alias("duration_seconds"),
             "log_url",
             "failures",
             "compiled_code",
-            f"{message} AS message",
+            _message("unique_id", TASK_LINES).alias("message"),
         )
     )
 
@@ -62,6 +59,7 @@ def store_new_notices(journal: Journal, notices: DataFrame) -> DataFrame:
     return journal.read()
 
 
-def _lines(*lines: str) -> str:
-    """A message of those lines that aren't null."""
-    return rf"concat_ws('\n', {', '.join(lines)})"
+def _message(check: str, lines: dict[str, str]) -> Column:
+    """A headline about the check in the column ``check``, and those of the ``lines`` that have a value."""
+    headline = F.format_string("Check %s has %d failures.", check, "failures")
+    return F.concat_ws("\n", headline, *(F.concat(F.lit(f"{label}: "), column) for label, column in lines.items()))

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.alerts.balance import episodes, largest_invoices, ratio_alerts, swing_alerts, threshold_sweep
 from ledgerloom.alerts.notices import store_new_notices, task_notices
@@ -15,7 +16,7 @@ from ledgerloom.storage.warehouse import Warehouse
 
 def balance_ratio_check(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
     """The organization-days whose balance is over 1.5 times the previous day's."""
-    return ratio_alerts(Books(spark, source).steps(period)).selectExpr("organization_id", "dt", f"ratio AS {RATIO}")
+    return ratio_alerts(Books(spark, source).steps(period)).select("organization_id", "dt", F.col("ratio").alias(RATIO))
 
 
 def balance_ratio_check_since(
@@ -23,7 +24,7 @@ def balance_ratio_check_since(
 ) -> DataFrame:
     """The ratio check for recent days, by default the last month; balances still carry all history."""
     since = since or period.last_day.replace(day=1)
-    return ratio_alerts(Books(spark, source).steps(period)).where(f"dt >= DATE '{since}'")
+    return ratio_alerts(Books(spark, source).steps(period)).where(F.col("dt") >= since)
 
 
 def balance_swing_alerts(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:

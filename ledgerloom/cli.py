@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from ledgerloom.catalog import queries
@@ -23,6 +24,7 @@ OPTIONS = {
     "pieces": {"help": "folder of CSV pieces (default: the source's table of lines)"},
     "run_id": {"help": "name of this run; give a stopped run's name to resume it"},
     "model": {"choices": MODELS, "help": "the model to rebuild"},
+    "by_month": {"action": "store_true", "help": "store the fact in one subfolder per month"},
     "as_of": {**_DAY, "default": today(), "help": "report date (default: today)"},
     "since": {**_DAY, "help": "first day to report on"},
     "organization_id": {"type": int, "help": "the organization (default: the one with most invoices)"},
@@ -44,12 +46,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if "first_day" in options:
             options["period"] = Period(options.pop("first_day"), options.pop("last_day"))
         result = query(session_builder().getOrCreate(), **options)
-    except (ValueError, TableNotFound) as error:
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(truncate=60)
+    except (ValueError, TableNotFound, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:

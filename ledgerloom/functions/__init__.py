@@ -1 +1 @@
-"""Row-level rules as Spark SQL fragments, for use in ``selectExpr``, ``where`` and ``F.expr``."""
+"""Column expressions for money, strict parsing, text and time."""

@@ -1,32 +1,43 @@
 """Exact USD arithmetic. Sums run on decimals, so they don't depend on row order or partitioning."""
 
-AMOUNT_USD = "amount * fx_rate"
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
-def cents(value: str) -> str:
+def with_usd(invoices: DataFrame) -> DataFrame:
+    """Add the exact, unrounded ``amount_usd``, which is null without an amount or a rate."""
+    return invoices.withColumn("amount_usd", F.expr("amount * fx_rate"))
+
+
+def cents(value: Column) -> Column:
     """``value`` rounded to two places, half away from zero."""
-    return f"CAST({value} AS DECIMAL(18,2))"
+    return value.cast("decimal(18,2)")
+
+
+def sum_where(column: str, condition: str) -> Column:
+    """Aggregate: the sum over the rows that meet a SQL ``condition``.
+
+    Unlike ``sum(when(...))``, a filtered sum doesn't rewrite its wide decimal total for every other row.
+    """
+    return F.expr(f"sum(`{column}`) FILTER (WHERE {condition})")
 
 
-def usd_sum(value: str = AMOUNT_USD, where: str | None = None) -> str:
-    """Aggregate: the sum of ``value``, rounded once to cents; 0 if there is nothing to add."""
-    only = f" FILTER (WHERE {where})" if where else ""
-    return cents(f"coalesce(sum({value}){only}, 0)")
+def usd_sum(column: str = "amount_usd", where: str | None = None) -> Column:
+    """Aggregate: the sum of ``column``, rounded once to cents; 0 if there is nothing to add."""
+    return cents(F.zeroifnull(sum_where(column, where) if where else F.sum(column)))
 
 
-def times_count(unrounded_sum: str, count: str) -> str:
+def times_count(unrounded_sum: Column, count: Column) -> Column:
     """An unrounded USD sum times a count.
 
     Both are narrowed first: Spark drops fraction digits from a product wider than 38 digits,
     and the amount would then be rounded twice.
     """
-    return f"CAST({unrounded_sum} AS DECIMAL(24,8)) * CAST({count} AS DECIMAL(13,0))"
+    return unrounded_sum.cast("decimal(24,8)") * count.cast("decimal(13,0)")
 
 
-def balance_ratio(balance: str, previous: str) -> str:
+def balance_ratio(balance: Column, previous: Column) -> Column:
     """The absolute ratio of two balances, to two places; 0 if the previous one is 0 or null."""
-    return cents(
-        f"""CASE WHEN coalesce({previous}, 0) = 0 THEN 0
-                 WHEN {balance} = {previous} THEN 1
-                 ELSE abs(round({balance} / {previous}, 2)) END"""
-    )
+    # Most days repeat the day before, and dividing decimals is slow.
+    ratio = F.when(F.zeroifnull(previous) == 0, 0).when(balance == previous, 1)
+    return ratio.otherwise(cents(F.abs(balance / previous)))

@@ -4,29 +4,28 @@ Spark's casts alone are too forgiving: they accept padding, zone offsets and par
 pattern settles the form first, and the cast is left to judge range and calendar.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{3})?"
 
 
-def matches(text: str, pattern: str) -> str:
-    """Predicate: the whole of ``text`` matches the regular expression."""
-    return rf"{text} RLIKE r'\A(?:{pattern})\z'"
-
-
-def _converted(text: str, pattern: str, sql_type: str) -> str:
-    return f"CASE WHEN {matches(text, pattern)} THEN try_cast({text} AS {sql_type}) END"
+def matches(text: Column, pattern: str) -> Column:
+    """Whether the whole of ``text`` matches the regular expression."""
+    return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def to_timestamp(text: str) -> str:
+def to_timestamp(text: Column) -> Column:
     """The wall-clock time in ``yyyy-MM-ddTHH:mm:ss[.SSS]Z``, whatever the session's time zone."""
-    return _converted(text, f"{_DATE}T{_TIME}Z", "TIMESTAMP_NTZ")
+    return F.when(matches(text, f"{_DATE}T{_TIME}Z"), text.try_cast("timestamp_ntz"))
 
 
-def to_date(text: str) -> str:
+def to_date(text: Column) -> Column:
     """The date in ``yyyy-MM-dd``."""
-    return _converted(text, _DATE, "DATE")
+    return F.when(matches(text, _DATE), text.try_cast("date"))
 
 
-def to_integer(text: str) -> str:
+def to_integer(text: Column) -> Column:
     """The 64-bit integer in ASCII digits with an optional sign."""
-    return _converted(text, "[+-]?[0-9]+", "BIGINT")
+    return F.when(matches(text, "[+-]?[0-9]+"), text.try_cast("bigint"))

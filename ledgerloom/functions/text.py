@@ -3,28 +3,27 @@
 from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def literal(value: str) -> str:
-    """``value`` as a SQL string literal."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
 
+def is_one_of(column: str, values: Iterable[str]) -> Column:
+    """Whether the column's text is exactly one of ``values``; false, not null, for null text."""
+    text = F.col(column)
+    return text.isNotNull() & text.isin(*values)
 
-def is_one_of(text: str, values: Iterable[str]) -> str:
-    """Predicate: ``text`` is exactly one of ``values``; false, not null, for null text."""
-    return f"({text} IS NOT NULL AND {text} IN ({', '.join(map(literal, values))}))"
 
-
-def ascii_lower(text: str) -> str:
+def ascii_lower(text: Column) -> Column:
     """``text`` with A to Z in lower case and every other letter as it is."""
-    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def ascii_upper(text: str) -> str:
+def ascii_upper(text: Column) -> Column:
     """``text`` with a to z in upper case and every other letter as it is."""
-    return f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
+    return F.translate(text, ascii_lowercase, ascii_uppercase)
 
 
-def stripped(text: str) -> str:
-    """``text`` without surrounding spaces; null if nothing is left."""
-    return f"nullif(trim({text}), '')"
+def stripped(column: str) -> Column:
+    """The column's text without surrounding spaces; null if nothing is left."""
+    text = F.trim(column)
+    return F.when(text != "", text)

@@ -1,14 +1,17 @@
 """Date and wall-clock arithmetic that doesn't depend on the session's time zone."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def seconds_between(start: str, end: str) -> str:
-    """Exact seconds between two zoneless timestamps.
+
+def seconds_between(start: str, end: str) -> Column:
+    """Exact seconds between two columns of zoneless timestamps.
 
     ``timestampdiff`` would pass through the session's zone and be an hour off in its clock changes.
     """
-    return f"CAST({end} - {start} AS DECIMAL(18,6))"
+    return (F.col(end) - F.col(start)).cast("decimal(18,6)")
 
 
-def month_of(day: str) -> str:
+def month_of(day: Column | str) -> Column:
     """The first date of the month that ``day`` lies in."""
-    return f"trunc({day}, 'MONTH')"
+    return F.trunc(day, "month")

@@ -1,14 +1,13 @@
 """What the change feeds say about the past: versions, status changes and restated balances."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import cents, usd_sum
 from ledgerloom.functions.times import seconds_between
-from ledgerloom.models.activity import TO_DATE
-from ledgerloom.models.balances import MOVES_BALANCE
+from ledgerloom.models.activity import to_date
 from ledgerloom.models.invoice_dates import invoices_by_day
-from ledgerloom.models.statuses import PAID, REFUNDED
+from ledgerloom.models.statuses import MOVES_BALANCE, PAID, REFUNDED
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ranking import last_per_key
 from ledgerloom.operators.timeline import Timeline
@@ -17,10 +16,12 @@ from ledgerloom.sources.schemas import INVOICE, UPDATE_ORDER
 # A change in one of these columns starts a new version of an organization.
 VERSIONED_COLUMNS = ("legal_entity_country_code", "count_total_contracts_active")
 
+SECONDS_PER_HOUR = 3600
+
 
 def organization_versions(updates: DataFrame) -> DataFrame:
     """Each organization's numbered versions, valid from their first update until the next version's."""
-    states = updates.selectExpr("organization_id", *UPDATE_ORDER, f"struct({', '.join(VERSIONED_COLUMNS)}) AS state")
+    states = updates.select("organization_id", *UPDATE_ORDER, F.struct(*VERSIONED_COLUMNS).alias("state"))
     versions = (
         Timeline.of(states, "organization_id", UPDATE_ORDER)
         .with_next("replaced_at", "updated_at")
@@ -30,13 +31,13 @@ def organization_versions(updates: DataFrame) -> DataFrame:
         .with_position("version")
         .with_next("valid_to", "updated_at")
     )
-    return versions.rows.selectExpr(
+    return versions.rows.select(
         "organization_id",
-        "CAST(version AS INT) AS version",
+        F.col("version").cast("int"),
         "state.*",
-        "updated_at AS valid_from",
+        F.col("updated_at").alias("valid_from"),
         "valid_to",
-        "valid_to IS NULL AS is_current",
+        F.isnull("valid_to").alias("is_current"),
     )
 
 
@@ -49,15 +50,15 @@ def status_transitions(updates: DataFrame) -> DataFrame:
         .where("status IS DISTINCT FROM from_status")
         .with_previous("since", "updated_at")
     )
-    seconds = seconds_between("since", "updated_at")
     return (
         stays.rows.where("from_status IS NOT NULL")
-        .groupBy("from_status", F.expr("status AS to_status"))
+        .withColumn("seconds", seconds_between("since", "updated_at"))
+        .groupBy("from_status", F.col("status").alias("to_status"))
         .agg(
-            F.expr("count(*) AS transitions"),
-            F.expr("count(DISTINCT invoice_id) AS invoices"),
-            F.expr(f"CAST(sum({seconds}) AS DOUBLE) / count(*) / 3600 AS mean_hours"),
-            F.expr(f"CAST(max({seconds}) AS DOUBLE) / 3600 AS max_hours"),
+            F.count("*").alias("transitions"),
+            F.count_distinct("invoice_id").alias("invoices"),
+            (F.sum("seconds").cast("double") / F.count("*") / SECONDS_PER_HOUR).alias("mean_hours"),
+            (F.max("seconds").cast("double") / SECONDS_PER_HOUR).alias("max_hours"),
         )
     )
 
@@ -68,22 +69,21 @@ def restatements(invoices: DataFrame, updates: DataFrame, invoice_dates: DataFra
     Each row is marked as existing before the updates, after them or both, so that one join to the
     dates and one aggregation give both sides.
     """
-    updated_ids = updates.groupBy("invoice_id").agg(F.expr("true AS is_updated"))
+
+    def net(side: str) -> Column:
+        return cents(usd_sum(where=f"{side} AND {PAID}") - usd_sum(where=f"{side} AND {REFUNDED}"))
+
+    updated_ids = updates.select("invoice_id").distinct().withColumn("is_updated", F.lit(True))
     original = lookup(invoices, updated_ids, "invoice_id").selectExpr(
         *INVOICE, "true AS is_before", "is_updated IS NULL AS is_after"
     )
     latest = last_per_key(updates, ["invoice_id"], UPDATE_ORDER).where("NOT is_deleted")
-    rows = original.union(latest.selectExpr(*INVOICE, "false", "true"))
-
-    def net(side: str) -> str:
-        paid, refunded = (usd_sum("amount_usd", where=f"{side} AND {status}") for status in (PAID, REFUNDED))
-        return cents(f"{paid} - {refunded}")
-
+    rows = original.unionByName(latest.selectExpr(*INVOICE, "false AS is_before", "true AS is_after"))
     return (
-        invoices_by_day(rows.where(f"{MOVES_BALANCE} AND organization_id IS NOT NULL"), invoice_dates)
+        invoices_by_day(rows.where(MOVES_BALANCE).where("organization_id IS NOT NULL"), invoice_dates)
         .groupBy("organization_id", "dt")
-        .agg(F.expr(f"{net('is_before')} AS before_usd"), F.expr(f"{net('is_after')} AS after_usd"))
+        .agg(net("is_before").alias("before_usd"), net("is_after").alias("after_usd"))
         .where("before_usd <> after_usd")
-        .selectExpr("*", f"{cents('after_usd - before_usd')} AS change_usd")
-        .selectExpr("*", f"{cents(f'sum(change_usd) {TO_DATE}')} AS cumulative_change_usd")
+        .withColumn("change_usd", cents(F.expr("after_usd - before_usd")))
+        .withColumn("cumulative_change_usd", cents(F.sum("change_usd").over(to_date())))
     )

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.models.balances import daily_balances
 from ledgerloom.period import Period
@@ -28,11 +29,11 @@ class DailyTable:
     def read(self) -> DataFrame:
         """Each write's days up to where a later write takes over; a filter on ``dt`` skips the other writes."""
         parts = []
-        taken_from = str(date.max)
+        taken_from = date.max
         for version in reversed(self.table.versions()):
-            first_day = version.notes["first_day"]
+            first_day = date.fromisoformat(version.notes["first_day"])
             if first_day < taken_from:
-                parts.append(version.read().where(f"dt >= DATE '{first_day}' AND dt < DATE '{taken_from}'"))
+                parts.append(version.read().where((F.col("dt") >= first_day) & (F.col("dt") < taken_from)))
                 taken_from = first_day
         if not parts:
             raise TableNotFound(f"no finished table at {self.table.folder.path}")
@@ -55,6 +56,6 @@ def reload_balances(
         raise ValueError(f"at least one day must be reloaded, not {days_to_reload}")
     last_kept = min(period.last_day - timedelta(days_to_reload), table.last_day())
     recent = Period(max(last_kept + timedelta(1), period.first_day), period.last_day)
-    kept = table.read().where(f"dt = DATE '{last_kept}'")
+    kept = table.read().where(F.col("dt") == last_kept)
     openings = kept.selectExpr("organization_id", "balance_usd AS opening_usd")
     table.replace_days(daily_balances(dimension, dated, recent, openings).selectExpr("*", "true AS reloaded"), recent)

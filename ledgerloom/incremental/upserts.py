@@ -46,9 +46,10 @@ def merge_organizations(table: Table, updates: DataFrame) -> DataFrame:
     ``action`` compares a row with the dimension as first stored: ``kept``, ``updated`` or ``inserted``.
     """
     stored = table.read()
-    original_ids = stored.where("action <> 'inserted'").groupBy("organization_id").agg(F.expr("true AS is_original"))
-    incoming = organization_dimension(last_per_key(updates, ["organization_id"], UPDATE_ORDER))
-    labelled = incoming.join(original_ids, "organization_id", "left").selectExpr(
-        "*", "IF(is_original, 'updated', 'inserted') AS action"
+    original_ids = stored.where("action <> 'inserted'").select("organization_id").distinct()
+    labelled = (
+        organization_dimension(last_per_key(updates, ["organization_id"], UPDATE_ORDER))
+        .join(original_ids.withColumn("action", F.lit("updated")), "organization_id", "left")
+        .fillna("inserted", "action")
     )
     return table.replace(merge_latest(stored, labelled, "organization_id")).drop(*UPDATE_ORDER)

@@ -6,63 +6,61 @@ course. Here a regression learns how large a move to expect, and each move is sc
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import cents
-from ledgerloom.models.activity import TO_DATE
+from ledgerloom.models.activity import to_date
 from ledgerloom.operators.joins import lookup
 from ledgerloom.storage.scratch import stage
 
-# The share of all moves that are flagged.
-ALERT_SHARE = 0.01
-
-_PREDICTORS = ("size", "maturity", "size * size", "size * maturity", "IF(size = 0, 1D, 0D)")
+# Moves that score higher are flagged. Normal errors would put 0.6% of the moves there.
+SCORE_LIMIT = 2.5
 
 # A size class's own spread is blended with the overall one, which counts as this many moves.
 _PRIOR_MOVES = 20
 
+# No spread is taken to be smaller, in powers of ten, so that very regular payers don't alert on every cent.
+_MIN_SPREAD = 0.01
+
 
-def score_moves(steps: DataFrame, alert_share: float = ALERT_SHARE) -> DataFrame:
+def score_moves(steps: DataFrame, score_limit: float = SCORE_LIMIT) -> DataFrame:
     """Each day on which a balance moved, with the ``expected_move_usd``, a ``score`` and ``is_anomaly``.
 
     The score is how many standard deviations the move's order of magnitude lies above the expected one,
-    for rises and falls alike. The highest ``alert_share`` of the scores are anomalies.
+    for rises and falls alike.
     """
     moves = stage(
-        steps.selectExpr(
+        steps.select(
             "organization_id",
             "dt",
-            f"datediff(dt, min(dt) {TO_DATE}) AS age_days",
-            "coalesce(previous_balance_usd, 0) AS previous_balance_usd",
-            f"{cents('paid_usd - refunded_usd')} AS move_usd",
+            F.datediff("dt", F.min("dt").over(to_date())).alias("age_days"),
+            F.zeroifnull("previous_balance_usd").alias("previous_balance_usd"),
+            cents(F.expr("paid_usd - refunded_usd")).alias("move_usd"),
             "ratio",
         ).where("move_usd <> 0"),
         "moves",
     )
-    logs = moves.selectExpr(
-        "*",
-        "log10(1 + abs(previous_balance_usd)) AS size",
-        "log10(1 + age_days) AS maturity",
-        "log10(abs(move_usd)) AS label",
-    )
-    expected, variance = _fit(logs)
-    errors = logs.selectExpr("*", f"{expected} AS expected", f"label - {expected} AS error", "floor(size) AS size_class")
-    spreads = errors.groupBy("size_class").agg(
-        F.expr(f"sqrt((sum(error * error) + {_PRIOR_MOVES * variance}D) / (count(*) + {_PRIOR_MOVES})) AS spread")
-    )
-    scored = lookup(errors, spreads, "size_class").selectExpr(
-        *moves.columns, "power(10, expected) AS expected_move_usd", "error / greatest(spread, 1e-6) AS score"
+    size, maturity = F.log10(1 + F.abs("previous_balance_usd")), F.log10(1 + F.col("age_days"))
+    magnitude = F.log10(F.abs("move_usd"))
+    predictors = [size, maturity, size * size, size * maturity, (size == 0).cast("double")]
+    expected, variance = _regress(moves, magnitude, predictors)
+
+    errors = moves.withColumns({"expected": expected, "error": magnitude - expected, "size_class": F.floor(size)})
+    blended_variance = (F.sum(F.pow("error", 2)) + _PRIOR_MOVES * variance) / (F.count("*") + _PRIOR_MOVES)
+    spreads = errors.groupBy("size_class").agg(F.greatest(F.sqrt(blended_variance), F.lit(_MIN_SPREAD)).alias("spread"))
+    return (
+        lookup(errors, spreads, "size_class")
+        .selectExpr(*moves.columns, "power(10, expected) AS expected_move_usd", "error / spread AS score")
+        .withColumn("is_anomaly", F.col("score") > score_limit)
     )
-    limit = scored.agg(F.percentile_approx("score", 1 - alert_share)).scalar()
-    return scored.withColumn("is_anomaly", F.col("score") > limit)
 
 
-def _fit(logs: DataFrame) -> tuple[str, float]:
-    """The expected ``label`` as a SQL expression, and the mean squared error around it."""
-    if logs.isEmpty():
-        return "0D", 0.0
-    features = array_to_vector(F.expr(f"array({', '.join(_PREDICTORS)})"))
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(logs.withColumn("features", features))
-    terms = (f"{weight}D * {predictor}" for weight, predictor in zip(model.coefficients, _PREDICTORS))
-    return f"({model.intercept}D + {' + '.join(terms)})", model.summary.meanSquaredError
+def _regress(rows: DataFrame, label: Column, predictors: list[Column]) -> tuple[Column, float]:
+    """The least-squares estimate of ``label``, and the mean squared error around it."""
+    if rows.isEmpty():
+        return F.lit(0.0), 0.0
+    examples = rows.select(label.alias("label"), array_to_vector(F.array(*predictors)).alias("features"))
+    model = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
+    terms = (predictor * float(weight) for predictor, weight in zip(predictors, model.coefficients))
+    return sum(terms, F.lit(model.intercept)), model.summary.meanSquaredError

@@ -8,8 +8,9 @@ change. The median minimizes absolute error, and the odd huge invoice doesn't mo
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.models.activity import BY_DAY, TO_DATE
+from ledgerloom.models.activity import by_day, to_date
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.median import lower_median
 from ledgerloom.storage.scratch import stage
@@ -29,10 +30,9 @@ def forecast_balances(steps: DataFrame, cutoff: date, horizon_days: int = HORIZO
     Nothing after the cutoff affects the forecast. The actual balance is null if the steps end too early.
     """
     snapshots = stage(_snapshots(steps, cutoff, horizon_days), "snapshots")
-    multiple = f"least(greatest((next_balance_usd - balance_usd) / daily_rate, -{_MAX_MULTIPLE}), {_MAX_MULTIPLE})"
-    history = snapshots.where("horizons < 0 AND daily_rate > 0").selectExpr(
-        "age_weeks", "paying_days", f"CAST({multiple} AS DECIMAL(6,1)) AS multiple"
-    )
+    multiple = F.expr("(next_balance_usd - balance_usd) / daily_rate")
+    bounded = F.least(F.greatest(multiple, F.lit(-_MAX_MULTIPLE)), F.lit(_MAX_MULTIPLE)).cast("decimal(6,1)")
+    history = snapshots.where("horizons < 0 AND daily_rate > 0").withColumn("multiple", bounded)
     multiples = lower_median(history, ["age_weeks"], "multiple", "multiple", weight="paying_days")
     return lookup(snapshots.where("horizons = 0"), multiples, "age_weeks").selectExpr(
         "organization_id",
@@ -44,25 +44,26 @@ def forecast_balances(steps: DataFrame, cutoff: date, horizon_days: int = HORIZO
 
 def _snapshots(steps: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     """Each organization's state on the days that lie a whole number of ``horizons`` from the cutoff."""
+    history = {
+        "first_dt": F.min("dt").over(to_date()),
+        "paid_to_date": F.sum(F.col("paid_usd").cast("double")).over(to_date()),
+        "paying_days": F.count_if(F.col("paid_usd") > 0).over(to_date()),
+    }
+    earliest = F.ceil(F.datediff("dt", F.lit(cutoff)) / horizon_days).cast("int")
+    latest = F.floor(F.datediff("last_dt", F.lit(cutoff)) / horizon_days).cast("int")
+    age_days = F.datediff("dt", "first_dt")
     return (
-        steps.selectExpr(
-            "*",
-            f"min(dt) {TO_DATE} AS first_dt",
-            f"sum(paid_usd) {TO_DATE} AS paid_to_date",
-            f"count_if(paid_usd > 0) {TO_DATE} AS paying_days",
-            f"ceil(datediff(dt, DATE '{cutoff}') / {horizon_days}) AS earliest",
-            f"floor(datediff(last_dt, DATE '{cutoff}') / {horizon_days}) AS latest",
-        )
-        .where("earliest <= latest")
-        .selectExpr("* EXCEPT (dt)", "explode(sequence(earliest, latest)) AS horizons")
-        .selectExpr("*", f"date_add(DATE '{cutoff}', CAST(horizons * {horizon_days} AS INT)) AS dt")
-        .selectExpr(
+        steps.withColumns(history)
+        .where(earliest <= latest)
+        .withColumn("horizons", F.explode(F.sequence(earliest, latest)))
+        .withColumn("dt", F.date_add(F.lit(cutoff), F.col("horizons") * horizon_days))
+        .select(
             "organization_id",
             "horizons",
             "balance_usd",
-            f"lead(balance_usd) {BY_DAY} AS next_balance_usd",
+            F.lead("balance_usd").over(by_day()).alias("next_balance_usd"),
             "paying_days",
-            f"least(datediff(dt, first_dt) DIV 7, {MATURE_WEEKS}) AS age_weeks",
-            "greatest(CAST(paid_to_date AS DOUBLE), 0) / (datediff(dt, first_dt) + 1) AS daily_rate",
+            F.least(F.floor(age_days / 7), F.lit(MATURE_WEEKS)).alias("age_weeks"),
+            (F.greatest("paid_to_date", F.lit(0)) / (age_days + 1)).alias("daily_rate"),
         )
     )

@@ -6,18 +6,20 @@ its own, from how far its past failures departed from those odds.
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.models.organizations import countries
-from ledgerloom.models.statuses import FAILED, PAID
+from ledgerloom.models.statuses import FAILED, PAYMENT_ATTEMPTED
 from ledgerloom.operators.joins import lookup
 from ledgerloom.storage.scratch import stage
 
-# With the USD value, these are all that the model sees of an invoice; none is a result of the payment.
-TRAITS = ("type", "currency", "payment_method", "country_code")
+# With its USD value and its organization's country, this is all that the model sees of an invoice.
+INVOICE_TRAITS = ("type", "currency", "payment_method")
+TRAITS = (*INVOICE_TRAITS, "country_code")
 
 # This many of the commonest trait values get a weight each; rarer ones count as average.
 WEIGHTED_VALUES = 256
@@ -30,68 +32,70 @@ ORGANIZATION_PENALTY = 4.0
 _MAX_LOG_ODDS = 15
 
 
-def payment_attempts(organizations: DataFrame, dated: DataFrame) -> DataFrame:
-    """The paid and failed invoices, with hashed traits, their value's order of magnitude and whether they ``failed``."""
-    return lookup(dated.where(f"{PAID} OR {FAILED}"), countries(organizations), "organization_id").selectExpr(
-        "invoice_id",
-        "organization_id",
-        "dt",
-        f"{FAILED} AS failed",
-        *(f"xxhash64('{trait}', lower(trim(CAST({trait} AS STRING)))) AS {trait}" for trait in TRAITS),
-        "coalesce(rint(2 * log10((1 + abs(CAST(amount_usd AS DOUBLE))) / 1000)), 0) AS magnitude",
+def payment_attempts(dated: DataFrame) -> DataFrame:
+    """The paid and failed invoices, with their traits, their value's order of magnitude and whether they ``failed``."""
+    # In half powers of ten from 1,000 USD, which also stands in for an unknown value.
+    magnitude = F.zeroifnull(F.rint(2 * F.log10((1 + F.abs("amount_usd").cast("double")) / 1000)))
+    return dated.where(PAYMENT_ATTEMPTED).select(
+        "invoice_id", "organization_id", "dt", F.expr(FAILED).alias("failed"), *INVOICE_TRAITS, magnitude.alias("size")
     )
 
 
 @dataclass(frozen=True)
 class FailureModel:
-    """``base_odds`` is a SQL expression of an attempt's log odds, so scoring needs no feature vectors."""
+    """The ``regression`` for the base odds, and the ``country_code`` and ``shift`` of the known ``organizations``."""
 
-    base_odds: str
-    shifts: DataFrame
+    regression: PipelineModel
+    organizations: DataFrame
 
     @classmethod
-    def fit(cls, attempts: DataFrame) -> "FailureModel":
+    def fit(cls, attempts: DataFrame, organizations: DataFrame) -> "FailureModel":
         """Learn from counts of equal attempts, so that the optimizer's passes don't rescan the invoices."""
-        counts = stage(attempts.groupBy("organization_id", *TRAITS, "magnitude", "failed").count(), "attempts")
-        base_odds = _fit_base_odds(counts)
+        located = countries(organizations)
+        counts = attempts.groupBy("organization_id", *INVOICE_TRAITS, "size").agg(
+            F.count("*").alias("attempts"), F.count_if("failed").alias("failures")
+        )
+        counts = stage(lookup(counts, located, "organization_id"), "attempts")
+        regression = _fit_regression(counts)
         # One Newton step from zero on each organization's penalized likelihood.
-        shift = f"sum(count * (CAST(failed AS INT) - p)) / (sum(count * p * (1 - p)) + {ORGANIZATION_PENALTY})"
-        expected = counts.selectExpr("*", f"{_probability(base_odds)} AS p")
-        return cls(base_odds, expected.groupBy("organization_id").agg(F.expr(f"{shift} AS shift")))
+        surprise = F.sum(F.expr("failures - attempts * prediction"))
+        evidence = F.sum(F.expr("attempts * prediction * (1 - prediction)"))
+        shifts = (
+            regression.transform(_with_tokens(counts))
+            .groupBy("organization_id")
+            .agg((surprise / (evidence + ORGANIZATION_PENALTY)).alias("shift"))
+        )
+        return cls(regression, located.join(shifts, "organization_id", "full"))
 
     def score(self, attempts: DataFrame) -> DataFrame:
         """Add ``failure_probability``; unseen values and organizations count as average."""
-        probability = _probability(f"{self.base_odds} + coalesce(shift, 0)")
-        scored = lookup(attempts, self.shifts, "organization_id")
-        return scored.selectExpr(*attempts.columns, f"{probability} AS failure_probability")
+        log_odds = F.col("base_odds") + F.zeroifnull("shift")
+        bounded = F.least(F.greatest(log_odds, F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))
+        scored = self.regression.transform(_with_tokens(lookup(attempts, self.organizations, "organization_id")))
+        return scored.select(*attempts.columns, (1 / (1 + F.exp(-bounded))).alias("failure_probability"))
 
 
-def _fit_base_odds(counts: DataFrame) -> str:
+def _fit_regression(counts: DataFrame) -> PipelineModel:
     # Laplace's prior, one attempt of each outcome, keeps the odds finite when history lacks one of them.
-    prior = counts.sparkSession.sql("VALUES (true, 0D, 1L), (false, 0D, 1L) AS prior (failed, magnitude, count)")
+    prior = counts.sparkSession.sql("SELECT 0D AS size, 2L AS attempts, 1L AS failures")
     cells = stage(
         counts.unionByName(prior, allowMissingColumns=True)
-        .groupBy(*TRAITS, "magnitude")
-        .agg(F.expr("sum(count) AS weight"), F.expr("sum(IF(failed, count, 0)) / sum(count) AS label")),
+        .groupBy(*TRAITS, "size")
+        .agg(F.sum("attempts").alias("attempts"), (F.sum("failures") / F.sum("attempts")).alias("label")),
         "attempt-cells",
     )
-    traits = f"array({', '.join(TRAITS)})"
-    uses = cells.selectExpr(f"posexplode({traits}) AS (trait, value)", "weight").where("value IS NOT NULL")
-    common = uses.groupBy("trait", "value").sum("weight").orderBy(F.desc("sum(weight)"), "value").take(WEIGHTED_VALUES)
-    values = f"CAST(array({', '.join(f'{row.value}L' for row in common)}) AS ARRAY<BIGINT>)"
-    features = f"array(magnitude) || transform({values}, value -> IF(array_contains({traits}, value), 1D, 0D))"
-    penalty = TRAIT_PENALTY / cells.agg(F.sum("weight")).first()[0]
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=penalty, tol=1e-3)
-    model = regression.fit(cells.withColumn("features", array_to_vector(F.expr(features))))
-
-    slope, *weights = model.coefficients
-    terms = [f"{model.intercept}D", f"{slope}D * magnitude"]
-    for index, trait in enumerate(TRAITS):
-        cases = [f"WHEN {row.value}L THEN {weight}D" for row, weight in zip(common, weights) if row.trait == index]
-        if cases:
-            terms.append(f"CASE {trait} {' '.join(cases)} ELSE 0D END")
-    return " + ".join(terms)
-
-
-def _probability(log_odds: str) -> str:
-    return f"1 / (1 + exp(-least(greatest({log_odds}, -{_MAX_LOG_ODDS}), {_MAX_LOG_ODDS})))"
+    penalty = TRAIT_PENALTY / cells.agg(F.sum("attempts")).first()[0]
+    stages = [
+        CountVectorizer(inputCol="tokens", outputCol="traits", vocabSize=WEIGHTED_VALUES),
+        VectorAssembler(inputCols=["traits", "size"], outputCol="features"),
+        GeneralizedLinearRegression(
+            family="binomial", weightCol="attempts", linkPredictionCol="base_odds", regParam=penalty, tol=1e-3
+        ),
+    ]
+    return Pipeline(stages=stages).fit(_with_tokens(cells))
+
+
+def _with_tokens(rows: DataFrame) -> DataFrame:
+    """Add one token per trait, such as ``currency=eur``, whatever the value's case or padding."""
+    tokens = (F.concat_ws("=", F.lit(trait), F.lower(F.trim(F.col(trait).cast("string")))) for trait in TRAITS)
+    return rows.withColumn("tokens", F.array(*tokens))

@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.learning.anomalies import score_moves
 from ledgerloom.learning.forecast import HORIZON_DAYS, forecast_balances
@@ -17,9 +18,9 @@ SCORED_FROM = date(2024, 1, 1)
 def invoice_failure_model(spark: SparkSession, source: str, since: date = SCORED_FROM) -> DataFrame:
     """Learn from the invoices before ``since`` which payments fail, and score those from then on."""
     books = Books(spark, source)
-    attempts = payment_attempts(books.organizations, books.dated)
-    model = FailureModel.fit(attempts.where(f"dt < DATE '{since}'"))
-    return model.score(attempts.where(f"dt >= DATE '{since}'")).select("invoice_id", "dt", "failed", "failure_probability")
+    attempts = payment_attempts(books.dated)
+    model = FailureModel.fit(attempts.where(F.col("dt") < since), books.organizations)
+    return model.score(attempts.where(F.col("dt") >= since)).select("invoice_id", "dt", "failed", "failure_probability")
 
 
 def organization_segments(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:

@@ -1,31 +1,36 @@
 """Segments of organizations that behave alike."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import usd_sum
+from ledgerloom.functions.money import usd_sum, with_usd
 from ledgerloom.models.statuses import FAILED, PAID, REFUNDED
+from ledgerloom.session import in_parallel
 from ledgerloom.storage.scratch import stage
 
 FEATURES = ("log10(invoice_rows)", "log10(1 + greatest(paid_usd, 0))", "failed_share", "refunded_share")
 
-# K-means finds a local optimum, so the best of a few starts is kept. More follow only if a segment is empty.
-MIN_STARTS = 2
-MAX_STARTS = 10
+# K-means finds a local optimum, so the best of a few starts is kept.
+STARTS = 4
+
+# Sampling passes that pick the first centres. More are tried only if a segment stays empty.
+_INIT_STEPS = (2, 8, 32)
 
 
 def organization_behaviour(invoices: DataFrame) -> DataFrame:
     """Each organization's invoice rows, payments and shares of failed and refunded invoices."""
     return (
-        invoices.where("organization_id IS NOT NULL")
+        with_usd(invoices.where("organization_id IS NOT NULL"))
         .groupBy("organization_id")
         .agg(
-            F.expr("count(*) AS invoice_rows"),
-            F.expr(f"{usd_sum(where=PAID)} AS paid_usd"),
-            F.expr(f"count_if({FAILED}) / count(*) AS failed_share"),
-            F.expr(f"count_if({REFUNDED}) / count(*) AS refunded_share"),
+            F.count("*").alias("invoice_rows"),
+            usd_sum(where=PAID).alias("paid_usd"),
+            (F.count_if(F.expr(FAILED)) / F.count("*")).alias("failed_share"),
+            (F.count_if(F.expr(REFUNDED)) / F.count("*")).alias("refunded_share"),
         )
     )
 
@@ -33,27 +38,29 @@ def organization_behaviour(invoices: DataFrame) -> DataFrame:
 def with_segments(behaviour: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Add a ``segment`` by k-means on the standardized features; numbers rise with invoice volume."""
     behaviour = stage(behaviour, "behaviour")
-    distinct_points, *moments = behaviour.selectExpr(
-        f"count(DISTINCT {', '.join(FEATURES)})", *(f"array(avg({x}), stddev_pop({x}))" for x in FEATURES)
+    features = [F.expr(feature) for feature in FEATURES]
+    distinct_points, *moments = behaviour.agg(
+        F.count_distinct(*features), *(F.array(F.avg(feature), F.stddev_pop(feature)) for feature in features)
     ).first()
     if distinct_points < 2:
-        return behaviour.selectExpr("*", "0 AS segment")
+        return behaviour.withColumn("segment", F.lit(0))
 
-    scaled = (f"({x} - {mean}D) / {spread}D" if spread else "0D" for x, (mean, spread) in zip(FEATURES, moments))
-    points = behaviour.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
+    scaled = ((feature - mean) / spread if spread else F.lit(0.0) for feature, (mean, spread) in zip(features, moments))
+    points = behaviour.withColumn("features", array_to_vector(F.array(*scaled)))
     model = _best_clustering(points, min(segments, distinct_points), seed)
     centres = [tuple(centre) for centre in model.clusterCenters()]
-    numbers = ", ".join(str(sorted(centres).index(centre)) for centre in centres)
-    return model.transform(points).selectExpr(*behaviour.columns, f"array({numbers})[prediction] AS segment")
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    return model.transform(points).select(*behaviour.columns, F.get(numbers, "prediction").alias("segment"))
 
 
 def _best_clustering(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
     def filled(model: KMeansModel) -> int:
         return sum(size > 0 for size in model.summary.clusterSizes)
 
-    models: list[KMeansModel] = []
-    for start in range(MAX_STARTS):
-        models.append(KMeans(k=clusters, seed=seed + start, initSteps=2 + start, maxIter=50, tol=0.03).fit(points))
-        if len(models) >= MIN_STARTS and any(filled(model) == clusters for model in models):
+    for steps in _INIT_STEPS:
+        starts = (KMeans(k=clusters, seed=seed + n, initSteps=steps, maxIter=50, tol=0.02) for n in range(STARTS))
+        models = in_parallel(points.sparkSession, *(partial(start.fit, points) for start in starts))
+        best = min(models, key=lambda model: model.summary.trainingCost)
+        if filled(best) == clusters:
             break
-    return min(models, key=lambda model: (-filled(model), model.summary.trainingCost))
+    return best

@@ -6,49 +6,53 @@ active days, and dense daily rows are produced last, without ever being shuffled
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import cents, times_count
-from ledgerloom.models.organizations import CREATION_DAY
+from ledgerloom.models.organizations import creation_day
 from ledgerloom.operators.partitions import shuffle_partitions
 from ledgerloom.period import Period
 
-# Windows over rows that are already summed per organization and day, so the calendar bounds their size.
-BY_DAY = "OVER (PARTITION BY organization_id ORDER BY dt)"
-TO_DATE = "OVER (PARTITION BY organization_id ORDER BY dt ROWS UNBOUNDED PRECEDING)"
-BEFORE_DAY = "OVER (PARTITION BY organization_id ORDER BY dt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
+def by_day() -> WindowSpec:
+    """An organization's rows by ``dt``. Meant for rows already summed per day, which the calendar bounds."""
+    return Window.partitionBy("organization_id").orderBy("dt")
 
-def day_before_next(period: Period) -> str:
+
+def to_date() -> WindowSpec:
+    return by_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def before_day() -> WindowSpec:
+    return by_day().rowsBetween(Window.unboundedPreceding, -1)
+
+
+def day_before_next(period: Period) -> Column:
     """The last day before the organization's next row, or else the last day of the period."""
-    return f"coalesce(date_sub(lead(dt) {BY_DAY}, 1), DATE '{period.last_day}')"
+    return F.coalesce(F.date_sub(F.lead("dt").over(by_day()), 1), F.lit(period.last_day))
 
 
 def listings(dimension: DataFrame, period: Period) -> DataFrame:
     """For each dimension row that exists within the period: ``listed`` = 1 on its first day ``dt`` there."""
-    return dimension.where(f"{CREATION_DAY} <= DATE '{period.last_day}'").selectExpr(
-        "organization_id", f"greatest({CREATION_DAY}, DATE '{period.first_day}') AS dt", "1 AS listed"
+    created = creation_day()
+    return dimension.where(created <= period.last_day).select(
+        "organization_id", F.greatest(created, F.lit(period.first_day)).alias("dt"), F.lit(1).alias("listed")
     )
 
 
-def lead_in(listed: DataFrame, period: Period) -> DataFrame:
-    """Listings that give the days before the first organization to the null organization."""
-    return (
-        listed.agg(F.expr("min(dt) AS first_listed"))
-        .selectExpr(
-            "CAST(NULL AS BIGINT) AS organization_id",
-            f"stack(2, DATE '{period.first_day}', 1, first_listed, -1) AS (dt, listed)",
-        )
-        .where("dt IS NOT NULL")
-    )
+def with_lead_in(listed: DataFrame, period: Period) -> DataFrame:
+    """Add listings that give the days before the first organization to the null organization."""
+    lead_in = listed.agg(F.lit(period.first_day).alias("begins"), F.min("dt").alias("ends"))
+    changes = lead_in.selectExpr("stack(2, begins, 1, ends, -1) AS (dt, listed)").where("dt IS NOT NULL")
+    return listed.unionByName(changes, allowMissingColumns=True)
 
 
 def active_days(
     listed: DataFrame,
     dated: DataFrame,
     period: Period,
-    amounts: Mapping[str, str],
+    amounts: Mapping[str, Column],
     by: Sequence[str] = (),
     to_expand: bool = False,
 ) -> DataFrame:
@@ -60,18 +64,18 @@ def active_days(
     Rows that are ``to_expand`` into dense days keep the full shuffle width, since adaptive execution
     would take their partitions for small and merge them.
     """
-    booked = dated.where(f"organization_id IS NOT NULL AND {period.contains('dt')}")
+    booked = dated.where(F.isnotnull("organization_id") & period.contains("dt"))
     # Summing first leaves an organization a few rows per day, however many invoices it has.
     sums = (
         booked.unionByName(listed, allowMissingColumns=True)
         .groupBy("organization_id", "dt", *by)
-        .agg(F.expr("sum(listed) AS listed"), *(F.expr(f"{total} AS {name}") for name, total in amounts.items()))
+        .agg(F.sum("listed").alias("listed"), *(total.alias(name) for name, total in amounts.items()))
     )
     if to_expand:
         sums = sums.repartition(shuffle_partitions(sums), "organization_id")
-    counted = (f"{cents(times_count(name, 'copies'))} AS {name}" for name in amounts)
+    counted = (cents(times_count(F.col(name), F.col("copies"))).alias(name) for name in amounts)
     return (
-        sums.selectExpr("*", f"sum(listed) {BY_DAY} AS copies", f"{day_before_next(period)} AS last_dt")
+        sums.withColumns({"copies": F.sum("listed").over(by_day()), "last_dt": day_before_next(period)})
         .where("copies > 0")
-        .selectExpr("organization_id", "dt", "last_dt", *by, *counted)
+        .select("organization_id", "dt", "last_dt", *by, *counted)
     )

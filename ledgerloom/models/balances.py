@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import balance_ratio, cents
-from ledgerloom.functions.text import is_one_of
-from ledgerloom.models.activity import BEFORE_DAY, TO_DATE, active_days, listings
-from ledgerloom.models.statuses import BALANCE_STATUSES
+from ledgerloom.functions.money import balance_ratio, cents, sum_where
+from ledgerloom.models.activity import active_days, before_day, listings, to_date
+from ledgerloom.models.statuses import MOVES_BALANCE, PAID, REFUNDED
 from ledgerloom.operators.days import expand_days
 from ledgerloom.period import Period
 
-MOVES_BALANCE = is_one_of("status", BALANCE_STATUSES)
-
 
 def balance_steps(
     dimension: DataFrame, dated: DataFrame, period: Period, openings: DataFrame | None = None, to_expand: bool = False
@@ -24,19 +21,26 @@ def balance_steps(
     balance into the period.
     """
     listed = listings(dimension.where("organization_id IS NOT NULL"), period)
-    sums = {f"{status}_usd": f"coalesce(sum(amount_usd) FILTER (WHERE status = '{status}'), 0)" for status in BALANCE_STATUSES}
-    movements = active_days(listed, dated.where(MOVES_BALANCE), period, sums, to_expand=to_expand)
-    if openings is None:
-        return with_balances(movements)
-    return with_balances(movements.join(openings, "organization_id", "left"), "opening_usd").drop("opening_usd")
+    sums = {
+        "paid_usd": F.zeroifnull(sum_where("amount_usd", PAID)),
+        "refunded_usd": F.zeroifnull(sum_where("amount_usd", REFUNDED)),
+    }
+    return with_balances(active_days(listed, dated.where(MOVES_BALANCE), period, sums, to_expand=to_expand), openings)
 
 
-def with_balances(movements: DataFrame, opening: str = "NULL") -> DataFrame:
+def with_balances(movements: DataFrame, openings: DataFrame | None = None) -> DataFrame:
     """Add balance, previous balance and ratio to one ``paid_usd`` and ``refunded_usd`` per organization and day."""
-    balance = cents(f"coalesce({opening}, 0) + sum(paid_usd - refunded_usd) {TO_DATE}")
-    previous = cents(f"coalesce(coalesce({opening}, 0) + sum(paid_usd - refunded_usd) {BEFORE_DAY}, {opening})")
-    balances = movements.selectExpr("*", f"{balance} AS balance_usd", f"{previous} AS previous_balance_usd")
-    return balances.selectExpr("*", f"{balance_ratio('balance_usd', 'previous_balance_usd')} AS ratio")
+    net = F.sum(F.expr("paid_usd - refunded_usd"))
+    balance, previous = net.over(to_date()), net.over(before_day())
+    if openings is not None:
+        movements = movements.join(openings, "organization_id", "left")
+        opening = F.zeroifnull("opening_usd")
+        balance, previous = opening + balance, F.coalesce(opening + previous, "opening_usd")
+    return (
+        movements.withColumns({"balance_usd": cents(balance), "previous_balance_usd": cents(previous)})
+        .withColumn("ratio", balance_ratio(F.col("balance_usd"), F.col("previous_balance_usd")))
+        .drop("opening_usd")
+    )
 
 
 def daily_balances(
@@ -46,11 +50,11 @@ def daily_balances(
     return expand_days(balance_steps(dimension, dated, period, openings, to_expand=True)).selectExpr(
         "organization_id",
         "dt",
-        "IF(opens_range, paid_usd, 0) AS paid_usd",
-        "IF(opens_range, refunded_usd, 0) AS refunded_usd",
+        "IF(dt = first_dt, paid_usd, 0) AS paid_usd",
+        "IF(dt = first_dt, refunded_usd, 0) AS refunded_usd",
         "balance_usd",
-        "IF(opens_range, previous_balance_usd, balance_usd) AS previous_balance_usd",
-        "CASE WHEN opens_range THEN ratio WHEN balance_usd = 0 THEN 0 ELSE 1 END AS ratio",
+        "IF(dt = first_dt, previous_balance_usd, balance_usd) AS previous_balance_usd",
+        "CASE WHEN dt = first_dt THEN ratio WHEN balance_usd = 0 THEN 0 ELSE 1 END AS ratio",
     )
 
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.logic import any_of
 from ledgerloom.functions.money import balance_ratio, cents
-from ledgerloom.models.activity import TO_DATE, active_days, lead_in, listings
+from ledgerloom.models.activity import active_days, before_day, listings, to_date, with_lead_in
 from ledgerloom.models.statuses import StatusColumns, status_columns
 from ledgerloom.operators.days import expand_days
 from ledgerloom.period import Period
@@ -29,60 +30,68 @@ def daily_fact(
     """
     period = period or Period()
     families = status_columns(statuses)
-    running = _daily_amounts(dimension, dated, period, families).selectExpr(
-        "*", f"min(dt) {TO_DATE} AS first_dt", *(column for family in families for column in _running(family))
+    through_day, earlier_days = to_date(), before_day()
+    totals = {}
+    for family in families:
+        total = F.sum(family.daily)
+        totals[family.total] = cents(total.over(through_day))
+        totals[family.total_previous] = cents(total.over(earlier_days))
+    balances = {
+        DAILY_BALANCE: cents(F.expr("daily_paid_amount_usd - daily_refunded_amount_usd")),
+        BALANCE: cents(F.expr("total_paid_amount_usd - total_refunded_amount_usd")),
+        PREVIOUS_BALANCE: cents(F.expr("total_previous_paid_amount_usd - total_previous_refunded_amount_usd")),
+    }
+    amounts = [family.daily for family in families]
+    spans = (
+        _with_quiet_spans(_daily_amounts(dimension, dated, period, families), amounts)
+        .withColumns(totals)
+        .withColumns(balances)
+        .withColumn(RATIO, balance_ratio(F.col(BALANCE), F.col(PREVIOUS_BALANCE)))
+    )
+    return expand_days(spans).select(
+        "dt", "organization_id", *amounts, DAILY_BALANCE, *totals, BALANCE, PREVIOUS_BALANCE, RATIO
     )
-    days = expand_days(running).selectExpr("*", "datediff(dt, first_dt) AS earlier_days")
-    amounts = days.selectExpr("dt", "organization_id", *(column for family in families for column in _on_day(family)))
-    return amounts.selectExpr(
-        "dt",
-        "organization_id",
-        *(family.daily for family in families),
-        f"{_paid_less_refunded('daily')} AS {DAILY_BALANCE}",
-        *(column for family in families for column in (family.total, family.total_previous)),
-        f"{_paid_less_refunded('total')} AS {BALANCE}",
-        f"{_paid_less_refunded('total_previous')} AS {PREVIOUS_BALANCE}",
-    ).selectExpr("*", f"{balance_ratio(BALANCE, PREVIOUS_BALANCE)} AS {RATIO}")
 
 
 def _daily_amounts(dimension: DataFrame, dated: DataFrame, period: Period, families: list[StatusColumns]) -> DataFrame:
     """Each status's amount on the active days. Sums are rounded before the pivot, which keeps its decimals narrow."""
 
-    def amount(index: int) -> str:
+    def amount(status_no: int) -> Column:
         # Other statuses add 0, so only a day with nothing but unvalued invoices of this one has no amount.
-        own = f"status_index = {index}"
-        return f"coalesce(max(amount_usd) FILTER (WHERE {own}), IF(bool_and({own}), NULL, 0))"
-
-    cases = " ".join(f"WHEN '{family.status}' THEN {index}" for index, family in enumerate(families))
-    indexed = dated.selectExpr("*", f"CASE status {cases} ELSE -1 END AS status_index")
-    listed = listings(dimension, period)
-    listed = listed.union(lead_in(listed, period))
-    active = active_days(listed, indexed, period, {"amount_usd": "sum(amount_usd)"}, by=["status_index"], to_expand=True)
+        own = F.col("status_no") == status_no
+        return F.coalesce(F.max(F.when(own, F.col("amount_usd"))), F.when(F.bool_and(own), None).otherwise(0))
+
+    # Statuses without columns share the number 0.
+    status_no = F.zeroifnull(F.array_position(F.lit([family.status for family in families]), F.col("status")))
+    active = active_days(
+        with_lead_in(listings(dimension, period), period),
+        dated.withColumn("status_no", status_no),
+        period,
+        {"amount_usd": F.sum("amount_usd")},
+        by=["status_no"],
+        to_expand=True,
+    )
     return active.groupBy("organization_id", "dt").agg(
-        F.expr("max(last_dt) AS last_dt"),
-        *(F.expr(f"{amount(index)} AS {family.daily}") for index, family in enumerate(families)),
+        F.max("last_dt").alias("last_dt"),
+        *(amount(status_no).alias(family.daily) for status_no, family in enumerate(families, start=1)),
     )
 
 
-def _running(family: StatusColumns) -> list[str]:
-    """On an active day: the status's sum so far, and how many of its days so far have no amount."""
-    return [
-        f"{cents(f'coalesce(sum({family.daily}) {TO_DATE}, 0)')} AS through_{family.status}",
-        f"count_if({family.daily} IS NULL) {TO_DATE} AS unvalued_{family.status}",
-    ]
-
+def _with_quiet_spans(active: DataFrame, amounts: list[str]) -> DataFrame:
+    """Follow each active day with one row of zero amounts, which stands for all quiet days up to the next.
 
-def _on_day(family: StatusColumns) -> list[str]:
-    """The status's three columns on any day. A total is null while none of its days has an amount."""
-    through, unvalued = f"through_{family.status}", f"unvalued_{family.status}"
-    before = cents(f"{through} - coalesce({family.daily}, 0)")
-    unvalued_earlier = f"{unvalued} - IF(opens_range AND {family.daily} IS NULL, 1, 0)"
-    return [
-        f"IF(opens_range, {family.daily}, 0) AS {family.daily}",
-        f"IF({unvalued} <= earlier_days, {through}, NULL) AS {family.total}",
-        f"IF({unvalued_earlier} < earlier_days, IF(opens_range, {before}, {through}), NULL) AS {family.total_previous}",
-    ]
-
-
-def _paid_less_refunded(prefix: str) -> str:
-    return cents(f"{prefix}_paid_amount_usd - {prefix}_refunded_amount_usd")
+    After a day that lacks an amount, the first quiet day gets a row of its own, since its previous total
+    can still be null while that of the second can't.
+    """
+    quiet_rows = F.when(any_of(map(F.isnull, amounts)), 2).otherwise(1)
+    zero_if_quiet = F.when(F.col("start") > F.col("dt"), 0)
+    return (
+        active.withColumn("last_start", F.least("last_dt", F.date_add("dt", quiet_rows)))
+        .withColumn("start", F.explode(F.sequence("dt", "last_start")))
+        .select(
+            "organization_id",
+            F.col("start").alias("dt"),
+            F.expr("IF(start = last_start, last_dt, start)").alias("last_dt"),
+            *(zero_if_quiet.otherwise(F.col(name)).alias(name) for name in amounts),
+        )
+    )

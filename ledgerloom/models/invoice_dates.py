@@ -7,8 +7,8 @@ created. Drawn dates are frozen, because a new draw would move money to other da
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import AMOUNT_USD
-from ledgerloom.models.organizations import CREATION_DAY, earliest_creations
+from ledgerloom.functions.money import with_usd
+from ledgerloom.models.organizations import creation_day, earliest_creations
 from ledgerloom.operators.joins import lookup
 from ledgerloom.storage.tables import Journal
 
@@ -23,7 +23,7 @@ def parent_origins(dimension: DataFrame, invoices: DataFrame) -> DataFrame:
     return (
         lookup(links, earliest_creations(dimension), "organization_id")
         .groupBy("parent_invoice_id")
-        .agg(F.expr("min(created_date_ts) AS created_date_ts"), F.expr("count(*) AS invoice_rows"))
+        .agg(F.min("created_date_ts").alias("created_date_ts"), F.count("*").alias("invoice_rows"))
     )
 
 
@@ -33,9 +33,9 @@ def draw_dates(dimension: DataFrame, invoices: DataFrame, seed: int = 0) -> Data
     The draw hashes the seed and the parent's id, so a retried task gives the same dates again.
     """
     choices = MAX_OFFSET_DAYS - MIN_OFFSET_DAYS + 1
-    offset = f"{MIN_OFFSET_DAYS} + CAST(pmod(xxhash64({seed}L, parent_invoice_id), {choices}) AS INT)"
+    offset = MIN_OFFSET_DAYS + F.pmod(F.xxhash64(F.lit(seed), "parent_invoice_id"), choices).cast("int")
     origins = parent_origins(dimension, invoices)
-    return origins.selectExpr("parent_invoice_id", f"date_add({CREATION_DAY}, {offset}) AS random_date")
+    return origins.select("parent_invoice_id", F.date_add(creation_day(), offset).alias("random_date"))
 
 
 def freeze_dates(frozen: Journal, invoice_dates: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def with_dates(invoices: DataFrame, invoice_dates: DataFrame) -> DataFrame:
     adaptive execution splits a very large parent over several tasks.
     """
     dated = invoices.join(invoice_dates.select("parent_invoice_id", "random_date"), "parent_invoice_id")
-    return dated.selectExpr(*invoices.columns, "random_date", f"{AMOUNT_USD} AS amount_usd")
+    return with_usd(dated.select(*invoices.columns, "random_date"))
 
 
 def invoices_by_day(invoices: DataFrame, invoice_dates: DataFrame) -> DataFrame:

@@ -1,30 +1,27 @@
 """The organization dimension."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.parsing import to_timestamp
 
-CREATION_DAY = "CAST(created_date_ts AS DATE)"
-
 
 def organization_dimension(organizations: DataFrame) -> DataFrame:
     """Every raw row and column, plus the parsed creation time (null if unreadable) and the load time."""
-    return organizations.selectExpr(
-        "*", f"{to_timestamp('created_date')} AS created_date_ts", "current_timestamp() AS load_date"
+    return organizations.withColumns(
+        {"created_date_ts": to_timestamp(F.col("created_date")), "load_date": F.current_timestamp()}
     )
 
 
+def creation_day() -> Column:
+    return F.col("created_date_ts").cast("date")
+
+
 def earliest_creations(dimension: DataFrame) -> DataFrame:
     """One row per organization id that has a known creation time, with the earliest of its rows."""
-    return (
-        dimension.where("organization_id IS NOT NULL")
-        .groupBy("organization_id")
-        .agg(F.expr("min(created_date_ts) AS created_date_ts"))
-        .where("created_date_ts IS NOT NULL")
-    )
+    return dimension.groupBy("organization_id").agg(F.min("created_date_ts").alias("created_date_ts")).dropna()
 
 
 def countries(organizations: DataFrame) -> DataFrame:
     """One row per organization id with its ``country_code``, the smallest if its rows disagree."""
-    return organizations.groupBy("organization_id").agg(F.expr("min(legal_entity_country_code) AS country_code"))
+    return organizations.groupBy("organization_id").agg(F.min("legal_entity_country_code").alias("country_code"))

@@ -58,11 +58,12 @@ def dated_invoices(spark: SparkSession, source: str) -> DataFrame:
 
 
 def organizations_daily_build(
-    spark: SparkSession, source: str, output: str | None = None, period: Period = CLOSED_PERIOD
+    spark: SparkSession, source: str, output: str | None = None, period: Period = CLOSED_PERIOD, by_month: bool = False
 ) -> DataFrame:
     """Store the daily fact: amounts per status, running totals, balances and the day-on-day ratio."""
     books = Books(spark, source)
-    return Warehouse.at(spark, output).model(FACT).replace(described(daily_fact(books.dimension, books.dated, period)))
+    fact = daily_fact(books.dimension, books.dated, period)
+    return Warehouse.at(spark, output, by_month).model(FACT).replace(described(fact))
 
 
 def daily_fact_dynamic_statuses(

@@ -1,30 +1,32 @@
 """Which statuses got columns in a fact that was built from the statuses in the data."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import usd_sum
-from ledgerloom.models.statuses import daily_column
+from ledgerloom.models.statuses import status_columns
 
 
-def status_report(invoices: DataFrame, fact: DataFrame, statuses: Sequence[str]) -> DataFrame:
+def status_report(invoices: DataFrame, fact: DataFrame, statuses: Iterable[str]) -> DataFrame:
     """Each status with its invoice rows and, if it is one of the fact's ``statuses``, its column and total."""
-    columns = [daily_column(status) for status in statuses]
-    stacked = ", ".join(
-        f"'{status}', {position}, '{column}', {column}"
-        for position, (status, column) in enumerate(zip(statuses, columns), start=1)
+    columns = (
+        F.struct(
+            F.lit(family.status).alias("status"),
+            F.lit(position).alias("position"),
+            F.lit(family.daily).alias("daily_column"),
+            usd_sum(family.daily).alias("column_total_usd"),
+        )
+        for position, family in enumerate(status_columns(statuses), start=1)
     )
-    totals = fact.selectExpr(*(f"{usd_sum(column)} AS {column}" for column in columns)).selectExpr(
-        f"stack({len(statuses)}, {stacked}) AS (status, position, daily_column, column_total_usd)"
-    )
-    sizes = invoices.where("status IS NOT NULL").groupBy("status").agg(F.expr("count(*) AS invoice_rows"))
-    return sizes.join(totals, "status", "full").selectExpr(
+    totals = fact.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    sizes = invoices.where("status IS NOT NULL").groupBy("status").count()
+    return sizes.join(totals, "status", "full").select(
         "status",
-        "position IS NOT NULL AS usable",
+        F.isnotnull("position").alias("usable"),
         "position",
         "daily_column",
-        "coalesce(invoice_rows, 0) AS invoice_rows",
+        F.zeroifnull("count").alias("invoice_rows"),
         "column_total_usd",
     )

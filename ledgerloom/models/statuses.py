@@ -5,15 +5,19 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.parsing import matches
 
 # A balance is paid minus refunded, so these two have columns even if no invoice has them.
 BALANCE_STATUSES = ("paid", "refunded")
 
+# SQL conditions on an invoice.
 PAID = "status = 'paid'"
 REFUNDED = "status = 'refunded'"
 FAILED = "status = 'failed'"
+MOVES_BALANCE = "status IN ('paid', 'refunded')"
+PAYMENT_ATTEMPTED = "status IN ('paid', 'failed')"
 
 # Only such text can be part of a column name.
 USABLE_STATUS = "[a-z0-9_]+"
@@ -30,10 +34,6 @@ class StatusColumns:
     total_previous: str
 
 
-def daily_column(status: str) -> str:
-    return f"daily_{status}_amount_usd"
-
-
 def status_columns(statuses: Iterable[str]) -> list[StatusColumns]:
     """The fact's column names for ``statuses`` and the balance statuses, in column order."""
     ordered = sorted({*statuses, *BALANCE_STATUSES})
@@ -46,12 +46,12 @@ def status_columns(statuses: Iterable[str]) -> list[StatusColumns]:
         name = f"total_{status}_amount_usd"
         return f"{name}_to_date" if name in previous.values() else name
 
-    return [StatusColumns(status, daily_column(status), total(status), previous[status]) for status in ordered]
+    return [StatusColumns(status, f"daily_{status}_amount_usd", total(status), previous[status]) for status in ordered]
 
 
 def find_statuses(invoices: DataFrame) -> list[str]:
     """The usable statuses that occur in the invoices, and the balance statuses, in column order."""
-    found = invoices.select("status").where(matches("status", USABLE_STATUS)).distinct().take(MAX_STATUSES + 1)
+    found = invoices.select("status").distinct().where(matches(F.col("status"), USABLE_STATUS)).take(MAX_STATUSES + 1)
     if len(found) > MAX_STATUSES:
         raise ValueError(f"the invoices have more than {MAX_STATUSES} statuses, too many to make columns of")
     return sorted({*(row.status for row in found), *BALANCE_STATUSES})

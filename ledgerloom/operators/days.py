@@ -1,27 +1,28 @@
-"""Calendars, and dense daily rows from date ranges."""
+"""Calendars, and dense daily or monthly rows from date ranges."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerloom.functions.times import month_of
 from ledgerloom.period import Period
 
 
 def date_spine(spark: SparkSession, period: Period) -> DataFrame:
     """One row ``dt`` for each day of the period."""
     days = spark.range(period.days, numPartitions=1)
-    return days.selectExpr(f"date_add(DATE '{period.first_day}', CAST(id AS INT)) AS dt")
+    return days.select(F.date_add(F.lit(period.first_day), F.col("id").cast("int")).alias("dt"))
 
 
 def expand_days(ranges: DataFrame) -> DataFrame:
-    """Repeat each row for every ``dt`` through its ``last_dt``; ``opens_range`` marks the first of them.
+    """Repeat each row for every ``dt`` through its ``last_dt``, keeping the day it began on as ``first_dt``.
 
     This stands in for a range join to a calendar: the work equals the output, and nothing is shuffled.
     """
-    return (
-        ranges.withColumnRenamed("dt", "_start")
-        .selectExpr("*", "explode(sequence(unix_date(_start), unix_date(last_dt))) AS _day")
-        .selectExpr(
-            "* EXCEPT (_start, last_dt, _day)",
-            "date_from_unix_date(_day) AS dt",
-            "_day = unix_date(_start) AS opens_range",
-        )
-    )
+    return ranges.withColumnRenamed("dt", "first_dt").withColumn("dt", F.explode(F.sequence("first_dt", "last_dt")))
+
+
+def expand_months(ranges: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """Repeat each row for every ``month`` that its range touches, with ``months_later`` from 0."""
+    months = F.months_between(month_of(last_day), month_of(first_day)).cast("int")
+    numbered = ranges.withColumn("months_later", F.explode(F.sequence(F.lit(0), months)))
+    return numbered.withColumn("month", F.add_months(month_of(first_day), "months_later"))

@@ -44,10 +44,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = stage(ordered.distinct(), "edges")
         if edges.isEmpty():
             return _climb(reduce(DataFrame.union, merges)).selectExpr("node", "root AS component")
-        roots = _climb(edges.groupBy(F.expr("a AS node")).agg(F.expr("min(b) AS parent")))
+        roots = _climb(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent")))
         merges.append(roots.select("node", "root"))
-        for end in ("a", "b"):
-            edges = lookup(edges, roots.selectExpr(f"node AS {end}", f"root AS root_of_{end}"), end)
+        edges = lookup(edges, roots.selectExpr("node AS a", "root AS root_of_a"), "a")
+        edges = lookup(edges, roots.selectExpr("node AS b", "root AS root_of_b"), "b")
         edges = edges.selectExpr("coalesce(root_of_a, a) AS a", "coalesce(root_of_b, b) AS b")
 
 

@@ -15,6 +15,6 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     Nothing is hinted: Spark broadcasts the table only if it finds it small.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    keyed = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).withColumnsRenamed(aliases)
-    equal = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
-    return rows.join(keyed, F.expr(equal), how).drop(*aliases.values())
+    keyed = table.dropna(subset=keys).withColumnsRenamed(aliases)
+    equal = [F.equal_null(key, alias) for key, alias in aliases.items()]
+    return rows.join(keyed, equal, how).drop(*aliases.values())

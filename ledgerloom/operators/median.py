@@ -2,36 +2,40 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, weight: str = "1") -> DataFrame:
+def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, weight: str | None = None) -> DataFrame:
     """Per group, the middle of the decimal column ``value``; of two middles, the lower.
 
     Rows are counted per value, and values per band of equal leading digits. The band counts tell which
     band holds the median, and only that band's values are ranked. With half of the type's digits on
-    each level, a window over ten-digit decimals sees at most 100,000 rows, however large the group.
-    A row counts ``weight`` times, a whole number; rows with a null key or value are ignored.
+    each level, a window over ten-digit decimals sees about 100,000 rows at most, however large the group.
+    A row counts once, or as often as its column ``weight`` says; rows with a null key or value are ignored.
     """
     decimal = rows.schema[value].dataType
-    group = f"PARTITION BY {', '.join(keys)}"
+    # A band that can't be null adds no filter to the join below, so both of its sides share one shuffle.
+    band = F.zeroifnull(F.floor(value, decimal.scale - decimal.precision // 2))
     counts = (
-        rows.where(" AND ".join(f"{column} IS NOT NULL" for column in (*keys, value)))
+        rows.dropna(subset=[*keys, value])
         .groupBy(*keys, value)
-        .agg(F.expr(f"sum({weight}) AS n"))
-        .selectExpr("*", f"coalesce(floor({value}, {decimal.scale - decimal.precision // 2}), 0) AS band")
+        .agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
+        .withColumn("_band", band)
     )
+    group = Window.partitionBy(*keys)
     middle_bands = (
-        counts.groupBy(*keys, "band")
-        .agg(F.expr("sum(n) AS n"))
-        .selectExpr("*", f"(sum(n) OVER ({group}) + 1) DIV 2 - (sum(n) OVER ({group} ORDER BY band) - n) AS wanted")
-        .where("wanted BETWEEN 1 AND n")
-        .drop("n")
+        counts.groupBy(*keys, "_band")
+        .agg(F.sum("_rows").alias("_rows"))
+        .withColumn("_total", F.sum("_rows").over(group))
+        .withColumn("_reached", F.sum("_rows").over(group.orderBy("_band")))
+        .withColumn("_wanted", F.expr("(_total + 1) DIV 2 - (_reached - _rows)"))
+        .where("_wanted BETWEEN 1 AND _rows")
+        .select(*keys, "_band", "_wanted")
     )
     return (
-        counts.join(middle_bands, [*keys, "band"])
-        .selectExpr("*", f"sum(n) OVER ({group}, band ORDER BY {value}) AS reached")
-        .where("wanted BETWEEN reached - n + 1 AND reached")
-        .selectExpr(*keys, f"{value} AS {name}")
+        counts.join(middle_bands, [*keys, "_band"])
+        .withColumn("_reached", F.sum("_rows").over(Window.partitionBy(*keys, "_band").orderBy(value)))
+        .where("_wanted BETWEEN _reached - _rows + 1 AND _reached")
+        .select(*keys, F.col(value).alias(name))
     )

@@ -1,4 +1,4 @@
-"""Partition counts for shuffles that adaptive execution must not merge."""
+"""Partition counts for work whose cost Spark can't tell from the size of its input."""
 
 from pyspark.sql import DataFrame
 
@@ -6,3 +6,12 @@ from pyspark.sql import DataFrame
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's full shuffle width."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores; a large one is never shuffled.
+
+    Repetitive text compresses so well that a single split can hold minutes of parsing.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

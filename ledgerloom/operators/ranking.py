@@ -1,17 +1,17 @@
 """The first, last or top few rows of each group, cut down before they are shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, limit: int) -> DataFrame:
-    """The first ``limit`` rows of each group in the SQL ``order``, with their ``position`` from 1."""
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
+    """The first ``limit`` rows of each group in ``order``, with their ``position`` from 1."""
 
     def top(candidates: DataFrame, group: Sequence[str]) -> DataFrame:
-        position = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order}) AS position"
-        return candidates.selectExpr("*", position).where(f"position <= {limit}")
+        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn("position", position).where(F.col("position") <= limit)
 
     # Up to its threshold, Spark itself keeps only each task's top rows ahead of the shuffle.
     if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
@@ -21,15 +21,17 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, limit: int)
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is least in ``order``. An aggregate, so it also works on streams."""
-    return _one_per_key(rows, keys, order, "min_by")
+    return _one_per_key(rows, keys, order, F.min_by)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in ``order``. An aggregate, so it also works on streams."""
-    return _one_per_key(rows, keys, order, "max_by")
+    return _one_per_key(rows, keys, order, F.max_by)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
-    values = ", ".join(column for column in rows.columns if column not in keys)
-    picked = rows.groupBy(*keys).agg(F.expr(f"{pick}(struct({values}), struct({', '.join(order)})) AS _row"))
-    return picked.selectExpr(*(column if column in keys else f"_row.{column}" for column in rows.columns))
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]
+) -> DataFrame:
+    values = [column for column in rows.columns if column not in keys]
+    picked = rows.groupBy(*keys).agg(pick(F.struct(*values), F.struct(*order)).alias("_row"))
+    return picked.select(*keys, "_row.*").select(*rows.columns)

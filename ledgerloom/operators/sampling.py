@@ -1,59 +1,52 @@
 """Repeatable stratified samples."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.ranking import top_per_group
 from ledgerloom.storage.scratch import stage
 
-_FINGERPRINT = ("_hash_high", "_hash_low")
+# A stratum is cut into 65,536 buckets by the leading bits of its rows' hashes.
+_BUCKET_BITS = 16
 
 
 def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int) -> DataFrame:
     """Draw ``size`` rows from each stratum without replacement; add ``stratum_rows`` and ``weight``.
 
-    Each row gets an exponential waiting time from the seed and its content, and the shortest waits win,
-    so the sample doesn't depend on how rows are stored. Only fingerprints are shuffled; a second scan
-    fetches the winners.
+    A stratum's rows are lined up by a seeded hash of their content, and taken at even distances from a
+    random start. So every row, and every copy of a row, has the same chance, however rows are stored.
+    The line is never built: bucket sizes tell which buckets hold a draw, and only those are ranked.
     """
     if size < 1:
         raise ValueError(f"the sample size must be positive, not {size}")
-    content = ", ".join(f"{column}, {column} IS NULL" for column in rows.columns)
-    hashed = rows.selectExpr("*", *(f"xxhash64({seed}L, '{half}', {content}) AS {half}" for half in _FINGERPRINT))
-    waits = (
-        hashed.groupBy(stratum, *_FINGERPRINT)
-        .agg(F.expr("count(*) AS copies"))
-        .selectExpr(stratum, *_FINGERPRINT, f"explode({_shortest_waits(size)}) AS wait")
+    # A hash skips null arguments, so which of them are null is hashed too.
+    content_hash = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
+    hashed = rows.withColumn("_hash", content_hash).withColumn(
+        "_bucket", F.struct(F.col(stratum).alias("stratum"), F.shiftright("_hash", 64 - _BUCKET_BITS).alias("number"))
     )
-    winners = top_per_group(waits, [stratum], ", ".join(["wait", *_FINGERPRINT]), size)
-    sizes = rows.groupBy(F.expr(f"{stratum} AS _stratum")).agg(F.expr("count(*) AS stratum_rows"))
-    drawn = stage(
-        winners.join(sizes, F.expr(f"{stratum} <=> _stratum"))
-        .groupBy(*_FINGERPRINT, "stratum_rows")
-        .agg(F.expr("CAST(count(*) AS INT) AS _draws")),
-        "sample",
+    in_stratum = Window.partitionBy("_bucket.stratum")
+    drawn_buckets = stage(
+        hashed.groupBy("_bucket")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("stratum_rows", F.sum("_rows").over(in_stratum))
+        .withColumn("_ahead", F.sum("_rows").over(in_stratum.orderBy("_bucket.number")) - F.col("_rows"))
+        .withColumn("_size", F.least("stratum_rows", F.lit(size)))
+        .withColumn("_start", F.pmod(F.xxhash64(F.lit(seed), "_bucket.stratum"), "stratum_rows"))
+        .where(_draws() > 0)
+        .drop("_rows"),
+        "sample-buckets",
     )
-    weight = f"stratum_rows / least(stratum_rows, {size})"
+    in_bucket = Window.partitionBy("_bucket").orderBy("_hash", *rows.columns)
+    candidates = lookup(hashed, drawn_buckets, "_bucket", how="inner")
+    weights = F.array_repeat(F.expr("stratum_rows / _size"), _draws().cast("int"))
     return (
-        lookup(hashed, drawn, *_FINGERPRINT, how="inner")
-        .distinct()
-        .selectExpr(*rows.columns, "stratum_rows", f"explode(array_repeat({weight}, _draws)) AS weight")
+        candidates.groupBy(*candidates.columns)
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_ahead", F.col("_ahead") + F.sum("_rows").over(in_bucket) - F.col("_rows"))
+        .select(*rows.columns, "stratum_rows", F.explode(weights).alias("weight"))
     )
 
 
-def _shortest_waits(size: int) -> str:
-    """The ``size`` shortest of the independent waits of ``copies`` equal rows; no other copy could win.
-
-    After i of n exponential waits have ended, the next ends an exponential time over n - i later
-    (Renyi, 1953), so the waits come out in order without listing every copy.
-    """
-
-    def exponential(index: str) -> str:
-        return f"-ln((shiftrightunsigned(xxhash64({', '.join(_FINGERPRINT)}, {index}), 12) + 0.5D) / {2**52}D)"
-
-    return f"""CASE WHEN copies = 1 THEN array({exponential("0")}) ELSE aggregate(
-        sequence(0, CAST(least(copies, {size}) AS INT) - 1),
-        CAST(array() AS ARRAY<DOUBLE>),
-        (waits, i) -> array_append(waits, coalesce(try_element_at(waits, -1), 0D) + {exponential("i")} / (copies - i))
-    ) END"""
+def _draws() -> Column:
+    """How many draws fall on the ``_rows`` places of the line that follow the first ``_ahead``."""
+    return F.expr("((_ahead + _rows) * _size + _start) DIV stratum_rows - (_ahead * _size + _start) DIV stratum_rows")

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
@@ -14,13 +14,14 @@ def with_session_start(events: DataFrame, key: str, time: str, gap: timedelta, n
     Time is cut into slots as long as the gap. The events of a slot always belong together, so the
     window sees one row per key and slot, however many events the key has.
     """
-    seconds = int(gap.total_seconds())
-    by_slot = f"OVER (PARTITION BY {key} ORDER BY _slot)"
-    slotted = events.selectExpr("*", f"CAST({time} - TIMESTAMP_NTZ '0001-01-01' AS BIGINT) DIV {seconds} AS _slot")
+    seconds = (F.col(time) - F.expr("TIMESTAMP_NTZ '0001-01-01'")).cast("bigint")
+    slotted = events.withColumn("_slot", F.floor(seconds / int(gap.total_seconds())))
+    by_slot = Window.partitionBy(key).orderBy("_slot")
+    follows_closely = F.col("_earliest") - F.lag("_latest").over(by_slot) <= gap
     starts = (
         slotted.groupBy(key, "_slot")
-        .agg(F.expr(f"min({time}) AS earliest"), F.expr(f"max({time}) AS latest"))
-        .selectExpr("*", f"earliest - lag(latest) {by_slot} <= INTERVAL {seconds} SECONDS AS continues")
-        .selectExpr(key, "_slot", f"max(IF(continues, NULL, earliest)) {by_slot} AS {name}")
+        .agg(F.min(time).alias("_earliest"), F.max(time).alias("_latest"))
+        .withColumn("_opens_at", F.when(follows_closely, None).otherwise(F.col("_earliest")))
+        .select(key, "_slot", F.max("_opens_at").over(by_slot).alias(name))
     )
     return lookup(slotted, starts, key, "_slot").drop("_slot")

@@ -1,9 +1,9 @@
 """Ordered windows over event histories, where one key's history may be too long for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
@@ -11,10 +11,10 @@ from ledgerloom.operators.partitions import shuffle_partitions
 from ledgerloom.storage.scratch import stage
 
 # A key with about this many rows or more is spread over several tasks.
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 20_000
 
 # How many rows of a key at that limit the sample is expected to hold.
-_SAMPLED_ROWS = 100
+_SAMPLED_ROWS = 40
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class Timeline:
         """Equal rows count once; ``order`` must tell a key's other rows apart, and ``key`` is never null."""
         fraction = min(1.0, _SAMPLED_ROWS / HOT_KEY_ROWS)
         sizes = events.select(key).sample(fraction, seed=0).groupBy(key).count()
-        hot_keys = sizes.where(f"count >= {HOT_KEY_ROWS * fraction}").select(key)
+        hot_keys = sizes.where(F.col("count") >= HOT_KEY_ROWS * fraction).select(key)
         if hot_keys.isEmpty():
             return cls(key, order, events.repartition(key).distinct(), None)
 
@@ -55,61 +55,75 @@ class Timeline:
     def rows(self) -> DataFrame:
         return self.ordinary if self.sliced is None else self.ordinary.unionByName(self.sliced.drop("_slice"))
 
-    def where(self, condition: str) -> "Timeline":
+    def where(self, condition: Column | str) -> "Timeline":
         sliced = None if self.sliced is None else self.sliced.where(condition)
         return replace(self, ordinary=self.ordinary.where(condition), sliced=sliced)
 
-    def with_previous(self, name: str, value: str) -> "Timeline":
-        """Add the nearest non-null ``value`` among the key's earlier events."""
-        return self._with_nearest(name, value, "max_by", "ASC")
+    def with_previous(self, name: str, column: str) -> "Timeline":
+        """Add the nearest non-null value of ``column`` among the key's earlier events."""
+        return self._with_nearest(name, column, F.asc, F.max_by)
 
-    def with_next(self, name: str, value: str) -> "Timeline":
-        """Add the nearest non-null ``value`` among the key's later events."""
-        return self._with_nearest(name, value, "min_by", "DESC")
+    def with_next(self, name: str, column: str) -> "Timeline":
+        """Add the nearest non-null value of ``column`` among the key's later events."""
+        return self._with_nearest(name, column, F.desc, F.min_by)
 
     def with_position(self, name: str) -> "Timeline":
         """Number each key's events from 1."""
         return self._with_running(
             name,
-            within="1 + count(*)",
-            summary="count(*)",
-            across="sum(_summary)",
-            combined=f"{name} + coalesce(_carried, 0)",
-            direction="ASC",
+            F.asc,
+            within=lambda preceding: F.count("*").over(preceding) + 1,
+            summary=F.count("*"),
+            across=F.sum("_summary"),
+            combined=F.col(name) + F.zeroifnull("_carried"),
         )
 
-    def _with_nearest(self, name: str, value: str, pick: str, direction: str) -> "Timeline":
+    def _with_nearest(
+        self, name: str, column: str, direction: Callable[[str], Column], pick: Callable[[str, Column], Column]
+    ) -> "Timeline":
         return self._with_running(
             name,
-            within=f"last({value}, true)",
-            summary=f"{pick}({value}, struct({', '.join(self.order)})) FILTER (WHERE {value} IS NOT NULL)",
-            across="last(_summary, true)",
-            combined=f"coalesce({name}, _carried)",
-            direction=direction,
+            direction,
+            within=F.last(column, ignorenulls=True).over,
+            summary=pick(column, F.when(F.isnotnull(column), F.struct(*self.order))),
+            across=F.last("_summary", ignorenulls=True),
+            combined=F.coalesce(name, "_carried"),
         )
 
     def _with_running(
-        self, name: str, *, within: str, summary: str, across: str, combined: str, direction: str
+        self,
+        name: str,
+        direction: Callable[[str], Column],
+        *,
+        within: Callable[[WindowSpec], Column],
+        summary: Column,
+        across: Column,
+        combined: Column,
     ) -> "Timeline":
-        """Aggregate the preceding rows ``within`` a slice and the preceding summaries ``across`` slices."""
+        """Add a running aggregate over the rows that precede each row in ``direction``.
+
+        ``within`` computes it inside a slice. Each slice also gives a ``summary``; ``across`` aggregates those
+        of the preceding slices into ``_carried``, and ``combined`` merges that with the slice's own value.
+        """
 
-        def preceding(group: str, order: Sequence[str]) -> str:
-            ordering = ", ".join(f"{column} {direction}" for column in order)
-            return f"OVER (PARTITION BY {group} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        def preceding(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
+            ordered = Window.partitionBy(*group).orderBy(*map(direction, order))
+            return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
-        ordinary = self.ordinary.selectExpr("*", f"{within} {preceding(self.key, self.order)} AS {name}")
+        ordinary = self.ordinary.withColumn(name, within(preceding([self.key], self.order)))
         if self.sliced is None:
             return replace(self, ordinary=ordinary)
 
+        one_slice = [self.key, "_slice"]
         carried = (
-            self.sliced.groupBy(self.key, "_slice")
-            .agg(F.expr(f"{summary} AS _summary"))
-            .selectExpr(self.key, "_slice", f"{across} {preceding(self.key, ['_slice'])} AS _carried")
+            self.sliced.groupBy(*one_slice)
+            .agg(summary.alias("_summary"))
+            .select(*one_slice, across.over(preceding([self.key], ["_slice"])).alias("_carried"))
         )
         sliced = (
-            self.sliced.selectExpr("*", f"{within} {preceding(f'{self.key}, _slice', self.order)} AS {name}")
-            .join(carried, [self.key, "_slice"], "left")
-            .withColumn(name, F.expr(combined))
+            self.sliced.withColumn(name, within(preceding(one_slice, self.order)))
+            .join(carried, one_slice, "left")
+            .withColumn(name, combined)
             .drop("_carried")
         )
         return replace(self, ordinary=ordinary, sliced=sliced)

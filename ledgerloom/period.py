@@ -3,6 +3,9 @@
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 FIRST_DAY = date(2019, 1, 14)
 
 
@@ -25,9 +28,9 @@ class Period:
     def days(self) -> int:
         return (self.last_day - self.first_day).days + 1
 
-    def contains(self, day: str) -> str:
-        """SQL predicate: the date expression ``day`` lies in this period."""
-        return f"{day} BETWEEN DATE '{self.first_day}' AND DATE '{self.last_day}'"
+    def contains(self, column: str) -> Column:
+        """Whether the column's date lies in this period."""
+        return F.col(column).between(self.first_day, self.last_day)
 
 
 # The last closed period, on which the ready-made queries report unless they are given another.

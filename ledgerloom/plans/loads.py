@@ -3,12 +3,14 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.models.daily_fact import daily_fact
 from ledgerloom.models.invoice_dates import draw_dates, freeze_dates, invoices_by_day
 from ledgerloom.models.organizations import organization_dimension
 from ledgerloom.period import Period
 from ledgerloom.plans.runs import Run
+from ledgerloom.session import in_parallel
 from ledgerloom.sources.invoice_files import load_invoice_lines
 from ledgerloom.sources.raw import RawTables
 from ledgerloom.storage.warehouse import DIMENSION, FACT, MAPPING, MODELS, Warehouse
@@ -24,22 +26,25 @@ def run_load(
 ) -> Run:
     """Replace and check ``models``; any other model that they need is read as stored.
 
-    The fact takes its dates from the source's frozen mapping; the fresh draw only goes to staging.
-    A failed check stops nothing. To resume a load that stopped, give its ``run_id`` again.
+    The dimension is stored first, and all else then runs side by side. The fact takes its dates from
+    the source's frozen mapping; the fresh draw only goes to staging. A failed check stops nothing.
+    To resume a load that stopped, give its ``run_id`` again.
     """
     if not models or not set(models) <= set(MODELS):
         raise ValueError(f"the models must be among {', '.join(MODELS)}, not {list(models)}")
     run = Run.start(warehouse, run_id)
     if DIMENSION in models:
         dimension = run.build(DIMENSION, organization_dimension(raw.organizations))
-        run.check(DIMENSION, dimension)
     else:
         dimension = warehouse.model(DIMENSION).read()
-    if MAPPING in models:
-        run.check(MAPPING, run.build(MAPPING, draw_dates(dimension, raw.invoices, seed)))
-    if FACT in models:
-        dated = invoices_by_day(raw.invoices, raw.invoice_dates)
-        run.check(FACT, run.build(FACT, daily_fact(dimension, dated, period)))
+    tasks = {
+        DIMENSION: lambda: run.check(DIMENSION, dimension),
+        MAPPING: lambda: run.build_and_check(MAPPING, draw_dates(dimension, raw.invoices, seed)),
+        FACT: lambda: run.build_and_check(
+            FACT, daily_fact(dimension, invoices_by_day(raw.invoices, raw.invoice_dates), period)
+        ),
+    }
+    in_parallel(raw.spark, *(task for model, task in tasks.items() if model in models))
     return run
 
 
@@ -51,15 +56,23 @@ def run_first_load(
     run_id: str | None = None,
     seed: int = 0,
 ) -> Run:
-    """Load from the lines of CSV pieces when no dates are frozen yet: this load's draw is frozen."""
+    """Load from the lines of CSV pieces when no dates are frozen yet: this load's draw is frozen.
+
+    The warehouse then holds the raw tables and the frozen dates, so it can be the source of later loads.
+    """
     run = Run.start(warehouse, run_id)
-    landed = warehouse.landed("invoices")
-    load_invoice_lines(lines, landed)
-    invoices = landed.accepted()
+    # The dimension is stored after the raw tables, so an attempt that stored it has landed them.
+    if not run.version_of(DIMENSION):
+        load_invoice_lines(lines, warehouse.landed("invoices"))
+        warehouse.landed("organizations").replace(organizations, F.lit(True), organizations.columns, rejected=())
+    invoices = warehouse.source_table("invoices")
     dimension = run.build(DIMENSION, organization_dimension(organizations))
-    run.check(DIMENSION, dimension)
     drawn = run.build(MAPPING, draw_dates(dimension, invoices, seed))
-    run.check(MAPPING, drawn)
     dated = invoices_by_day(invoices, freeze_dates(warehouse.frozen_mapping, drawn))
-    run.check(FACT, run.build(FACT, daily_fact(dimension, dated, period)))
+    in_parallel(
+        lines.sparkSession,
+        lambda: run.check(DIMENSION, dimension),
+        lambda: run.check(MAPPING, drawn),
+        lambda: run.build_and_check(FACT, daily_fact(dimension, dated, period)),
+    )
     return run

@@ -2,7 +2,8 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.period import CLOSED_PERIOD, Period
 from ledgerloom.plans.loads import run_first_load, run_load
@@ -10,9 +11,6 @@ from ledgerloom.sources.raw import RawTables
 from ledgerloom.sources.text_files import read_numbered_lines
 from ledgerloom.storage.warehouse import DIMENSION, MAPPING, MODELS, Warehouse
 
-# Identifies a table's rows, whatever their order.
-_CHECKSUM = "concat_ws(':', count(*), sum(CAST(xxhash64(*) AS DECIMAL(20,0))))"
-
 
 def core_load_run(
     spark: SparkSession,
@@ -20,9 +18,10 @@ def core_load_run(
     output: str | None = None,
     period: Period = CLOSED_PERIOD,
     run_id: str | None = None,
+    by_month: bool = False,
 ) -> DataFrame:
     """The whole load: build dimension, date mapping and fact, check them and raise the balance alert."""
-    return run_load(RawTables(spark, source), Warehouse.at(spark, output), period, run_id).summary()
+    return run_load(RawTables(spark, source), Warehouse.at(spark, output, by_month), period, run_id).summary()
 
 
 def quality_check_suite(
@@ -66,8 +65,14 @@ def first_load_from_files(
     lines = read_numbered_lines(spark, pieces) if pieces else raw.read("invoice_file_lines")
     run = run_first_load(lines, raw.organizations, warehouse, period, run_id)
     landed = warehouse.landed("invoices")
-    verdicts = landed.accepted().selectExpr("true AS loaded").union(landed.rejected().selectExpr("false"))
-    return run.summary().union(verdicts.selectExpr("'invoices'", "count_if(loaded)", "1", "count_if(NOT loaded)", "false"))
+    landing = landed.accepted().agg(
+        F.lit("invoices").alias("model"),
+        F.count("*").alias("row_count"),
+        F.lit(1).alias("checks_run"),
+        landed.rejected().agg(F.count("*")).scalar().alias("failures"),
+        F.lit(False).alias("alerted"),
+    )
+    return run.summary().unionByName(landing)
 
 
 def core_load_restart(
@@ -77,17 +82,22 @@ def core_load_restart(
     raw, warehouse = RawTables(spark, source), Warehouse.at(spark, output)
     finished = (DIMENSION, MAPPING)
     stopped = run_load(raw, warehouse, period, models=finished)
-    checksums = {model: warehouse.model(model).read().selectExpr(_CHECKSUM).first()[0] for model in finished}
+    at_stop = {model: warehouse.model(model).read().agg(_checksum()).first()[0] for model in finished}
     run_load(raw, warehouse, period, stopped.run_id)
 
     def state(model: str) -> DataFrame:
         version = warehouse.model(model).current()
-        unchanged = f"{_CHECKSUM} = '{checksums[model]}'" if model in checksums else "false"
-        return version.read().selectExpr(
-            f"'{model}' AS model",
-            f"{version.notes['attempt']} AS attempt",
-            "count(*) AS row_count",
-            f"{unchanged} AS unchanged",
+        unchanged = _checksum() == at_stop[model] if model in at_stop else F.lit(False)
+        return version.read().agg(
+            F.lit(model).alias("model"),
+            F.lit(version.notes["attempt"]).alias("attempt"),
+            F.count("*").alias("row_count"),
+            unchanged.alias("unchanged"),
         )
 
     return reduce(DataFrame.union, map(state, MODELS))
+
+
+def _checksum() -> Column:
+    """Aggregate: identifies a table's rows, whatever their order."""
+    return F.expr("concat_ws(':', count(*), sum(CAST(xxhash64(*) AS DECIMAL(20,0))))")

@@ -3,7 +3,6 @@
 import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -11,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.alerts.notices import load_notices
-from ledgerloom.functions.text import literal
 from ledgerloom.models.dictionary import described
-from ledgerloom.quality.checks import ALERT_TAG, run_checks
+from ledgerloom.quality.checks import run_checks
 from ledgerloom.quality.suite import CHECKS
 from ledgerloom.storage.tables import Table, Version
 from ledgerloom.storage.warehouse import MODELS, Warehouse
@@ -57,19 +55,18 @@ class Run:
         checks, table = CHECKS[model], self._record(CHECK_RESULTS, model)
         if not table.exists():
             log.info("run %s: checking %s", self.run_id, model)
-            table.replace(
-                run_checks(stored, checks).selectExpr(
-                    f"{literal(self.run_id)} AS run_id",
-                    f"'{model}' AS model",
-                    "*",
-                    f"TIMESTAMP_LTZ '{self.started_at.isoformat()}' AS started_at",
-                    "current_timestamp() AS checked_at",
-                )
-            )
-        if any(ALERT_TAG in check.tags for check in checks):
-            notices = load_notices(table.read())
-            if not notices.isEmpty():
-                self._record(LOAD_ALERTS, model).create(notices)
+            stamps = {
+                "run_id": F.lit(self.run_id),
+                "model": F.lit(model),
+                "started_at": F.lit(self.started_at),
+                "checked_at": F.current_timestamp(),
+            }
+            table.replace(run_checks(stored, checks).withColumns(stamps))
+        if any(check.alerts for check in checks):
+            self._record(LOAD_ALERTS, model).create(load_notices(table.read()))
+
+    def build_and_check(self, model: str, rows: DataFrame) -> None:
+        self.check(model, self.build(model, rows))
 
     def version_of(self, model: str) -> Version | None:
         """The table that this run stored for the model, if it got that far."""
@@ -78,7 +75,7 @@ class Run:
 
     def check_results(self) -> DataFrame:
         tables = (self._record(CHECK_RESULTS, model) for model in MODELS)
-        return reduce(DataFrame.union, (table.read() for table in tables if table.exists()))
+        return Version.read(*(table.current() for table in tables if table.exists()))
 
     def summary(self) -> DataFrame:
         """One row per checked model: its rows, checks, failures and whether it raised an alert."""
@@ -86,10 +83,10 @@ class Run:
             self.check_results()
             .groupBy("model")
             .agg(
-                F.expr("max(rows_checked) AS row_count"),
-                F.expr("CAST(count(*) AS INT) AS checks_run"),
-                F.expr("sum(failures) AS failures"),
-                F.expr("bool_or(alerts AND NOT passed) AS alerted"),
+                F.max("rows_checked").alias("row_count"),
+                F.count("*").cast("int").alias("checks_run"),
+                F.sum("failures").alias("failures"),
+                F.bool_or(F.col("alerts") & ~F.col("passed")).alias("alerted"),
             )
         )
 

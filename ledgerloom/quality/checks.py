@@ -1,105 +1,113 @@
 """Declarative checks. Each can list what violates it, and a set of them is counted in one plan."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.text import literal
-
 # Checks with this tag raise an alert when they fail.
 ALERT_TAG = "slack_test"
 
 
 @dataclass(frozen=True)
-class RowCheck:
-    """The SQL predicate ``rule`` holds in every row; a row for which it is unknown passes."""
+class Check(ABC):
+    """Something that should be true of a table. Each kind of check also has a ``rule`` that says what."""
 
     name: str
-    rule: str
     tags: tuple[str, ...] = field(default=(), kw_only=True)
 
+    @property
+    def alerts(self) -> bool:
+        return ALERT_TAG in self.tags
+
+    @abstractmethod
     def violations(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"NOT ({self.rule})")
+        """One row per failure."""
+
+    def failures(self, rows: DataFrame) -> Column:
+        """The number of violations, for use in an aggregation over all ``rows``."""
+        return self.violations(rows).agg(F.count("*")).scalar()
 
 
 @dataclass(frozen=True)
-class KeyCheck:
-    """No combination of ``columns`` occurs twice among the rows ``where`` a predicate holds. Nulls are equal."""
+class RowCheck(Check):
+    """The SQL predicate ``rule`` holds in every row; a row for which it is unknown passes."""
+
+    rule: str
+
+    def violations(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.expr(self.rule))
+
+    def failures(self, rows: DataFrame) -> Column:
+        return F.count_if(~F.expr(self.rule))
+
+
+@dataclass(frozen=True)
+class KeyCheck(Check):
+    """No combination of ``columns`` occurs twice. Nulls equal each other, unless rows with one are skipped."""
 
-    name: str
     columns: tuple[str, ...]
-    where: str = "true"
-    tags: tuple[str, ...] = field(default=(), kw_only=True)
+    skip_nulls: bool = False
 
     @property
     def rule(self) -> str:
         return f"UNIQUE ({', '.join(self.columns)})"
 
-    def violations(self, rows: DataFrame, *measures: str) -> DataFrame:
+    def violations(self, rows: DataFrame, *measures: Column) -> DataFrame:
         """The repeated combinations with their ``row_count`` and any further aggregate ``measures``."""
-        counts = rows.where(self.where).groupBy(*self.columns).agg(*map(F.expr, ("count(*) AS row_count", *measures)))
-        return counts.where("row_count > 1")
+        keyed = rows.dropna(subset=self.columns) if self.skip_nulls else rows
+        return keyed.groupBy(*self.columns).agg(F.count("*").alias("row_count"), *measures).where("row_count > 1")
 
 
 class DailyKeyCheck(KeyCheck):
     """A key check for dense daily tables, whose last key column is the date."""
 
-    def violations(self, rows: DataFrame, *measures: str) -> DataFrame:
+    def violations(self, rows: DataFrame, *measures: Column) -> DataFrame:
         """Pack 64 days into one bit mask before the shuffle, and count exactly only if a bit is set twice."""
         *keys, day = self.columns
-        masks = rows.groupBy(*keys, F.expr(f"shiftright(unix_date({day}), 6)")).agg(
-            F.expr(f"count(*) > coalesce(bit_count(bit_or(shiftleft(1L, unix_date({day}) & 63))), 1) AS repeats")
+        masks = (
+            rows.withColumn("_day", F.unix_date(day))
+            .groupBy(*keys, F.shiftright("_day", 6))
+            .agg(F.count("*").alias("_rows"), F.expr("bit_or(shiftleft(1L, _day & 63))").alias("_days"))
         )
-        return super().violations(rows.limit(0) if masks.where("repeats").isEmpty() else rows, *measures)
-
-
-Check = RowCheck | KeyCheck
+        is_unique = masks.where("_rows > coalesce(bit_count(_days), 1)").isEmpty()
+        return super().violations(rows.limit(0) if is_unique else rows, *measures)
 
 
 def not_null(column: str) -> RowCheck:
-    return RowCheck(f"not_null_{column}", f"{column} IS NOT NULL")
+    return RowCheck(f"not_null_{column}", f"`{column}` IS NOT NULL")
 
 
 def unique(column: str) -> KeyCheck:
     """No value occurs twice; nulls are left to ``not_null``."""
-    return KeyCheck(f"unique_{column}", (column,), where=f"{column} IS NOT NULL")
+    return KeyCheck(f"unique_{column}", (column,), skip_nulls=True)
 
 
 def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check, passed or not. All row checks share one scan, and each key check has one shuffle."""
-
-    def named(check: Check, failures: str) -> str:
-        return f"{literal(check.name)}, {literal(check.rule)}, {ALERT_TAG in check.tags}, {failures}"
-
-    def failing_rows(check: Check) -> str:
-        return f"count_if(NOT ({check.rule}))" if isinstance(check, RowCheck) else "0L"
-
-    columns = "AS (check_name, rule, alerts, failures)"
-    counts = rows.selectExpr("count(*) AS rows_checked", f"array({', '.join(map(failing_rows, checks))}) AS failing")
-    listed = ", ".join(named(check, f"failing[{i}]") for i, check in enumerate(checks))
-    parts = [counts.selectExpr("rows_checked", f"stack({len(checks)}, {listed}) {columns}")]
-    parts += [
-        check.violations(rows).selectExpr("count(*) AS n").selectExpr("0L", f"stack(1, {named(check, 'n')}) {columns}")
+    results = (
+        F.struct(
+            F.lit(check.name).alias("check_name"),
+            F.lit(check.rule).alias("rule"),
+            F.lit(check.alerts).alias("alerts"),
+            check.failures(rows).alias("failures"),
+        )
         for check in checks
-        if isinstance(check, KeyCheck)
-    ]
+    )
     return (
-        reduce(DataFrame.union, parts)
-        .coalesce(1)
-        .groupBy("check_name", "rule", "alerts")
-        .agg(F.expr("sum(rows_checked) AS rows_checked"), F.expr("sum(failures) AS failures"))
-        .selectExpr("check_name", "rule", "rows_checked", "failures", "failures = 0 AS passed", "alerts")
+        rows.agg(F.array(*results).alias("results"), F.count("*").alias("rows_checked"))
+        .select(F.inline("results"), "rows_checked")
+        .withColumn("passed", F.col("failures") == 0)
     )
 
 
 def key_failures(rows: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` that fail ``not_null`` or ``unique``, with their rows, from one aggregation."""
     return (
-        rows.groupBy(F.expr(f"{key} AS key_value"))
-        .agg(F.expr("count(*) AS row_count"))
+        rows.groupBy(F.col(key).alias("key_value"))
+        .agg(F.count("*").alias("row_count"))
         .where("key_value IS NULL OR row_count > 1")
         .selectExpr("IF(key_value IS NULL, 'not_null', 'unique') AS check_name", "key_value", "row_count")
     )

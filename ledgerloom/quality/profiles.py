@@ -1,6 +1,6 @@
 """Exact profiles of a table's columns and of its repeated keys."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StructField
 
@@ -14,61 +14,66 @@ def column_profile(rows: DataFrame) -> DataFrame:
     decimals of up to 18 digits travel as 64-bit counts of their smallest unit, all else as text.
     """
     fields = rows.schema.fields
-    cells = ", ".join(f"({index}, {_units_and_text(field)})" for index, field in enumerate(fields))
-    values = (
-        rows.selectExpr(f"inline(array({cells})) AS (id, units, text)")
-        .groupBy("id", "units", "text")
-        .agg(F.expr("count(*) AS n"))
-        .selectExpr("*", "units IS NOT NULL OR text IS NOT NULL AS present")
+    present = F.isnotnull("units") | F.isnotnull("text")
+    counts = {
+        "row_count": F.sum("count"),
+        "null_count": F.sum(F.when(~present, F.col("count"))),
+        "distinct_count": F.count_if(present),
+        "top_count": F.max(F.when(present, F.col("count"))),
+    }
+    profiles = (
+        rows.select(F.inline(F.array(*(_cell(position, field) for position, field in enumerate(fields)))))
+        .groupBy("position", "units", "text")
+        .count()
+        .groupBy("position")
+        .agg(
+            *(count.alias(name) for name, count in counts.items()),
+            F.min("units").cast("decimal(19,0)").alias("min_units"),
+            F.max("units").cast("decimal(19,0)").alias("max_units"),
+            F.max(F.length("text")).alias("max_length"),
+        )
     )
-    profiles = values.groupBy("id").agg(
-        F.expr("sum(n) AS row_count"),
-        F.expr("sum(IF(present, 0, n)) AS null_count"),
-        F.expr("count_if(present) AS distinct_count"),
-        F.expr("max(IF(present, n, 0)) AS top_count"),
-        F.expr("min(units) AS min_number"),
-        F.expr("max(units) AS max_number"),
-        F.expr("max(length(text)) AS max_length"),
-    )
-    declared = ", ".join(f"({index}, '{field.name}', 1E-{_scale(field) or 0}BD)" for index, field in enumerate(fields))
-    columns = rows.sparkSession.sql(f"VALUES {declared} AS declared (id, column_name, unit)")
-    return columns.join(profiles, "id", "left").selectExpr(
+    columns = rows.sparkSession.tvf.posexplode(F.lit(rows.columns)).toDF("position", "column_name")
+    units_in_one = F.get(F.lit([_units_in_one(field) for field in fields]), "position")
+    return columns.join(profiles, "position", "left").select(
         "column_name",
-        *(f"coalesce({count}, 0) AS {count}" for count in ("row_count", "null_count", "distinct_count", "top_count")),
-        *(f"CAST({extreme} * unit AS DECIMAL(25,6)) AS {extreme}" for extreme in ("min_number", "max_number")),
+        *(F.zeroifnull(name).alias(name) for name in counts),
+        (F.col("min_units") / units_in_one).cast("decimal(25,6)").alias("min_number"),
+        (F.col("max_units") / units_in_one).cast("decimal(25,6)").alias("max_number"),
         "max_length",
     )
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """Each repeated non-null key with its rows, its distinct ``versions`` and the columns they differ in."""
-    others = [column for column in rows.columns if column != key]
-    repeated = rows.groupBy(key).agg(F.expr("count(*) AS row_count")).where("row_count > 1")
-    differing = ", ".join(
-        f"IF(min({column}) <> max({column}) OR count({column}) NOT IN (0, count(*)), '{column}', NULL)"
-        for column in others
-    )
+
+    def named_if_differing(column: str) -> Column:
+        return F.when((F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1), column)
+
+    differing = (named_if_differing(column) for column in rows.columns if column != key)
+    repeated = rows.groupBy(key).agg(F.count("*").alias("row_count")).where("row_count > 1")
     return (
         lookup(rows, repeated, key, how="inner")
         .distinct()
         .groupBy(key, "row_count")
-        .agg(F.expr("count(*) AS versions"), F.expr(f"concat_ws(',', {differing}) AS differing_columns"))
+        .agg(F.count("*").alias("versions"), F.concat_ws(",", *differing).alias("differing_columns"))
     )
 
 
-def _scale(field: StructField) -> int | None:
-    """The fraction digits of a number that fits 64 bits without its point; None for any other type."""
+def _units_in_one(field: StructField) -> int | None:
+    """What turns a number of this type into a whole one that fits 64 bits; None for any other type."""
     match field.dataType:
         case IntegralType():
-            return 0
+            return 1
         case DecimalType(precision=precision, scale=scale) if precision <= 18:
-            return scale
+            return 10**scale
         case _:
             return None
 
 
-def _units_and_text(field: StructField) -> str:
-    scale = _scale(field)
-    if scale is None:
-        return f"CAST(NULL AS BIGINT) AS units, CAST({field.name} AS STRING) AS text"
-    return f"CAST({field.name} * {10**scale} AS BIGINT) AS units, CAST(NULL AS STRING) AS text"
+def _cell(position: int, field: StructField) -> Column:
+    value, factor = F.col(field.name), _units_in_one(field)
+    units, text = (value * factor, F.lit(None)) if factor else (F.lit(None), value)
+    return F.struct(
+        F.lit(position).alias("position"), units.cast("bigint").alias("units"), text.cast("string").alias("text")
+    )

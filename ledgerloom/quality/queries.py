@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.models.books import Books
-from ledgerloom.models.organizations import CREATION_DAY
+from ledgerloom.models.organizations import creation_day
 from ledgerloom.operators.sampling import stratified_sample
 from ledgerloom.period import CLOSED_PERIOD, Period
 from ledgerloom.quality.checks import KeyCheck, key_failures
@@ -27,7 +28,7 @@ def key_check_failures(spark: SparkSession, source: str) -> DataFrame:
     """The key values that are null or repeated in the organization, invoice and mapping tables."""
     books = Books(spark, source)
     failures = (
-        key_failures(books.read(table), key).selectExpr(f"'{table}' AS table_name", "*")
+        key_failures(books.read(table), key).select(F.lit(table).alias("table_name"), "*")
         for table, key in TABLE_KEYS.items()
     )
     return reduce(DataFrame.union, failures)
@@ -35,18 +36,18 @@ def key_check_failures(spark: SparkSession, source: str) -> DataFrame:
 
 def first_payment_check_failures(spark: SparkSession, source: str) -> DataFrame:
     """The organization rows whose first payment is before their creation, and by how many days."""
-    return FIRST_PAYMENT_AFTER_CREATION.violations(Books(spark, source).dimension).selectExpr(
+    return FIRST_PAYMENT_AFTER_CREATION.violations(Books(spark, source).dimension).select(
         "organization_id",
         "first_payment_date",
         "created_date_ts",
-        f"datediff({CREATION_DAY}, first_payment_date) AS days_early",
+        F.datediff(creation_day(), "first_payment_date").alias("days_early"),
     )
 
 
 def unique_combination_failures(spark: SparkSession, source: str, columns: Sequence[str] = SAME_BILL) -> DataFrame:
     """The combinations of invoice columns that occur more than once; by default, possible double billing."""
     check = KeyCheck("unique_combination", tuple(columns))
-    return check.violations(Books(spark, source).invoices, "count(DISTINCT invoice_id) AS invoice_ids")
+    return check.violations(Books(spark, source).invoices, F.count_distinct("invoice_id").alias("invoice_ids"))
 
 
 def invoice_coverage_reconciliation(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:

@@ -1,43 +1,46 @@
 """Where invoices, organizations, frozen dates and the daily fact disagree."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import AMOUNT_USD, usd_sum
+from ledgerloom.functions.money import usd_sum, with_usd
 from ledgerloom.models.invoice_dates import MAX_OFFSET_DAYS, MIN_OFFSET_DAYS, parent_origins
-from ledgerloom.models.organizations import CREATION_DAY
+from ledgerloom.models.organizations import creation_day
 from ledgerloom.operators.joins import lookup
 from ledgerloom.period import Period
 
 
 def invoice_coverage(dimension: DataFrame, invoices: DataFrame, invoice_dates: DataFrame, period: Period) -> DataFrame:
     """Rows and USD per status and ``outcome``: the first reason why an invoice isn't in the fact exactly once."""
-    without_day = """CASE WHEN parent_invoice_id IS NULL THEN 'no_parent'
-                          WHEN is_mapped IS NULL THEN 'unmapped_parent'
-                          WHEN random_date IS NULL THEN 'no_date' END"""
-    outcome = f"""CASE WHEN without_day IS NOT NULL THEN without_day
-                       WHEN is_listed IS NULL THEN 'unknown_organization'
-                       WHEN first_created IS NULL THEN 'no_creation_date'
-                       WHEN NOT {period.contains("random_date")} THEN 'outside_period'
-                       WHEN random_date < first_created THEN 'before_creation'
-                       WHEN random_date >= second_created THEN 'multiplied'
-                       ELSE 'counted' END"""
+    why_undated = (
+        F.when(F.isnull("parent_invoice_id"), "no_parent")
+        .when(F.isnull("is_mapped"), "unmapped_parent")
+        .when(F.isnull("random_date"), "no_date")
+    )
+    outcome_if_dated = (
+        F.when(F.isnull("is_listed"), "unknown_organization")
+        .when(F.isnull("first_created"), "no_creation_date")
+        .when(~period.contains("random_date"), "outside_period")
+        .when(F.col("random_date") < F.col("first_created"), "before_creation")
+        .when(F.col("random_date") >= F.col("second_created"), "multiplied")
+        .otherwise("counted")
+    )
     daily = (
-        lookup(invoices, invoice_dates.selectExpr("*", "true AS is_mapped"), "parent_invoice_id")
-        .groupBy("organization_id", "random_date", "status", F.expr(f"{without_day} AS without_day"))
+        lookup(with_usd(invoices), invoice_dates.withColumn("is_mapped", F.lit(True)), "parent_invoice_id")
+        .groupBy("organization_id", "random_date", "status", why_undated.alias("why_undated"))
         .agg(
-            F.expr("count(*) AS invoice_rows"),
-            F.expr("count_if(amount IS NULL OR fx_rate IS NULL) AS unvalued_rows"),
-            F.expr(f"sum({AMOUNT_USD}) AS amount_usd"),
+            F.count("*").alias("invoice_rows"),
+            F.count_if(F.isnull("amount_usd")).alias("unvalued_rows"),
+            F.sum("amount_usd").alias("amount_usd"),
         )
     )
     return (
         lookup(daily, _first_two_creations(dimension), "organization_id")
-        .groupBy(F.expr(f"{outcome} AS outcome"), "status")
+        .groupBy(F.coalesce("why_undated", outcome_if_dated).alias("outcome"), "status")
         .agg(
-            F.expr("sum(invoice_rows) AS invoice_rows"),
-            F.expr("sum(unvalued_rows) AS unvalued_rows"),
-            F.expr(f"{usd_sum('amount_usd')} AS amount_usd"),
+            F.sum("invoice_rows").alias("invoice_rows"),
+            F.sum("unvalued_rows").alias("unvalued_rows"),
+            usd_sum().alias("amount_usd"),
         )
     )
 
@@ -45,37 +48,33 @@ def invoice_coverage(dimension: DataFrame, invoices: DataFrame, invoice_dates: D
 def mapping_drift(dimension: DataFrame, invoices: DataFrame, invoice_dates: DataFrame) -> DataFrame:
     """The parents whose frozen date no longer fits the invoices and organizations, each with its ``issue``."""
     origins = parent_origins(dimension, invoices).where("parent_invoice_id IS NOT NULL")
-    frozen = invoice_dates.where("parent_invoice_id IS NOT NULL").selectExpr("*", "true AS is_mapped")
-    issue = f"""CASE WHEN is_mapped IS NULL THEN 'missing'
-                     WHEN invoice_rows IS NULL THEN 'obsolete'
-                     WHEN random_date IS NULL AND base_day IS NOT NULL THEN 'undated'
-                     WHEN random_date IS NOT NULL AND base_day IS NULL THEN 'unfounded'
-                     WHEN datediff(random_date, base_day) NOT BETWEEN {MIN_OFFSET_DAYS} AND {MAX_OFFSET_DAYS}
-                     THEN 'out_of_range' END"""
+    frozen = invoice_dates.where("parent_invoice_id IS NOT NULL").withColumn("is_mapped", F.lit(True))
+    issue = (
+        F.when(F.isnull("is_mapped"), "missing")
+        .when(F.isnull("invoice_rows"), "obsolete")
+        .when(F.isnull("random_date") & F.isnotnull("base_day"), "undated")
+        .when(F.isnotnull("random_date") & F.isnull("base_day"), "unfounded")
+        .when(~F.datediff("random_date", "base_day").between(MIN_OFFSET_DAYS, MAX_OFFSET_DAYS), "out_of_range")
+    )
     return (
-        origins.selectExpr("*", f"{CREATION_DAY} AS base_day")
+        origins.withColumn("base_day", creation_day())
         .join(frozen, "parent_invoice_id", "full")
-        .selectExpr(
-            "parent_invoice_id",
-            f"{issue} AS issue",
-            "base_day",
-            "random_date",
-            "coalesce(invoice_rows, 0) AS invoice_rows",
-        )
+        .select("parent_invoice_id", issue.alias("issue"), "base_day", "random_date", "invoice_rows")
         .where("issue IS NOT NULL")
+        .fillna(0, "invoice_rows")
     )
 
 
 def _first_two_creations(dimension: DataFrame) -> DataFrame:
     """Per organization id: the days from which it has one dimension row, and from which it has several."""
     return (
-        dimension.groupBy("organization_id", F.expr(f"{CREATION_DAY} AS created"))
-        .agg(F.expr("count(created_date_ts) AS listed"))
-        .selectExpr("*", "sum(listed) OVER (PARTITION BY organization_id ORDER BY created) AS copies")
+        dimension.groupBy("organization_id", creation_day().alias("created"))
+        .agg(F.count("created_date_ts").alias("listed"))
+        .withColumn("copies", F.sum("listed").over(Window.partitionBy("organization_id").orderBy("created")))
         .groupBy("organization_id")
         .agg(
-            F.expr("true AS is_listed"),
-            F.expr("min(created) AS first_created"),
-            F.expr("min(created) FILTER (WHERE copies > 1) AS second_created"),
+            F.lit(True).alias("is_listed"),
+            F.min("created").alias("first_created"),
+            F.min(F.when(F.col("copies") > 1, F.col("created"))).alias("second_created"),
         )
     )

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.partitions import on_all_cores
+
 ITEM_SCHEMA = "unique_id STRING, failures BIGINT, compiled_code STRING"
 
 # Items stay text at first, so that one of the wrong shape doesn't void its neighbours.
 _SEALED_SCHEMA = "ARRAY<STRUCT<results: ARRAY<STRING>, seal: BIGINT>>"
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def result_items(run_results: DataFrame) -> DataFrame:
@@ -16,24 +18,29 @@ def result_items(run_results: DataFrame) -> DataFrame:
     A document that is not wholly valid JSON gives no rows. Spark's parser would overlook text after the
     first value, so the document is parsed as the head of an array that must go on to a seal.
     """
-    sealed = """concat('[', document, ',{"seal":', xxhash64(document), '}]')"""
-    items = f"transform(parsed[0].results, item -> from_json(item, '{ITEM_SCHEMA}'))"
+    seal = F.xxhash64("document")
+    sealed = F.concat(F.lit("["), "document", F.lit(',{"seal":'), seal, F.lit("}]"))
+    is_whole = (F.size("parsed") == 2) & (F.get("parsed", 1).seal == seal)
+    items = F.transform(F.get("parsed", 0).results, lambda item: F.from_json(item, ITEM_SCHEMA))
+    firsts = F.filter("items", lambda item, index: F.array_position("items.unique_id", item.unique_id) == index + 1)
     task = [column for column in run_results.columns if column != "document"]
+    # A plain inline could add a filter for empty lists, which would parse every document once more.
     return (
-        run_results.selectExpr("*", f"from_json({sealed}, '{_SEALED_SCHEMA}', {_STRICT}) AS parsed")
-        .selectExpr(*task, f"IF(size(parsed) = 2 AND get(parsed, 1).seal = xxhash64(document), {items}, NULL) AS items")
-        .selectExpr(*task, "items.unique_id AS ids", "posexplode_outer(items) AS (position, item)")
-        .where("array_position(ids, item.unique_id) = position + 1")
-        .select(*task, "item.*")
+        on_all_cores(run_results)
+        .withColumn("parsed", F.from_json(sealed, _SEALED_SCHEMA, _STRICT))
+        .withColumn("items", F.when(is_whole, items))
+        .select(*task, F.inline_outer(firsts))
+        .where("unique_id IS NOT NULL")
     )
 
 
 def weekly_check_history(items: DataFrame) -> DataFrame:
     """Per check and week: its runs, how many failed, and how many broke before they had a count."""
-    return items.groupBy("unique_id", F.expr("trunc(CAST(started_at AS DATE), 'WEEK') AS week")).agg(
-        F.expr("count(*) AS runs"),
-        F.expr("count_if(failures > 0) AS failed_runs"),
-        F.expr("count_if(failures IS NULL) AS broken_runs"),
-        F.expr("max(failures) AS max_failures"),
-        F.expr("max(started_at) FILTER (WHERE failures > 0) AS last_failed_at"),
+    failed = F.col("failures") > 0
+    return items.groupBy("unique_id", F.trunc(F.col("started_at").cast("date"), "week").alias("week")).agg(
+        F.count("*").alias("runs"),
+        F.count_if(failed).alias("failed_runs"),
+        F.count_if(F.isnull("failures")).alias("broken_runs"),
+        F.max("failures").alias("max_failures"),
+        F.max(F.when(failed, F.col("started_at"))).alias("last_failed_at"),
     )

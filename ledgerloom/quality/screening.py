@@ -1,6 +1,7 @@
 """Validation of raw invoices ahead of the load."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.parsing import matches
 from ledgerloom.functions.text import is_one_of
@@ -8,33 +9,35 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.schemas import STATUSES
 from ledgerloom.storage.tables import SplitTable
 
-# What must be true of an invoice, by the name that a breach is reported under.
-RULES = {
-    "missing_id": "invoice_id IS NOT NULL",
-    "unknown_organization": "has_organization",
-    "undated": "random_date IS NOT NULL",
-    "unknown_status": is_one_of("status", STATUSES),
-    "bad_currency": matches("currency", "[A-Z]{3}"),
-    "missing_amount": "amount IS NOT NULL",
-    "bad_rate": "fx_rate > 0",
-}
+
+def invoice_rules() -> dict[str, Column]:
+    """What must be true of an invoice, by the name that a breach is reported under. Unknown is a breach."""
+    return {
+        "missing_id": F.isnotnull("invoice_id"),
+        "unknown_organization": F.col("has_organization"),
+        "undated": F.isnotnull("random_date"),
+        "unknown_status": is_one_of("status", STATUSES),
+        "bad_currency": matches(F.col("currency"), "[A-Z]{3}"),
+        "missing_amount": F.isnotnull("amount"),
+        "bad_rate": F.col("fx_rate") > 0,
+    }
 
 
 def screen_invoices(invoices: DataFrame, organizations: DataFrame, invoice_dates: DataFrame, table: SplitTable) -> None:
     """Store the invoices that keep every rule, and quarantine the others with their ``broken_rules``."""
-    known = organizations.select("organization_id").distinct().selectExpr("*", "true AS has_organization")
+    known = organizations.select("organization_id").distinct().withColumn("has_organization", F.lit(True))
     linked = lookup(lookup(invoices, known, "organization_id"), invoice_dates, "parent_invoice_id")
-    breaches = ", ".join(f"IF({rule}, array(), array('{name}'))" for name, rule in RULES.items())
-    judged = linked.selectExpr(*invoices.columns, f"concat({breaches}) AS broken_rules")
-    table.replace(judged, "size(broken_rules) = 0", invoices.columns, judged.columns)
+    breaches = (F.when(kept, F.array()).otherwise(F.lit([name])) for name, kept in invoice_rules().items())
+    judged = linked.select(*invoices.columns, F.concat(*breaches).alias("broken_rules"))
+    table.replace(judged, F.size("broken_rules") == 0, invoices.columns, judged.columns)
 
 
 def screening_report(table: SplitTable) -> DataFrame:
     """How many of the screened invoices broke each rule, and how many broke any."""
-    rejected = table.rejected().select("broken_rules")
-    counts = rejected.union(table.accepted().selectExpr("NULL")).selectExpr(
-        *(f"count_if(array_contains(broken_rules, '{name}')) AS {name}" for name in RULES),
-        "count(broken_rules) AS any_rule",
-        "count(*) AS rows_checked",
+    screened = table.rejected().unionByName(table.accepted(), allowMissingColumns=True)
+    counts = screened.agg(
+        *(F.count_if(F.array_contains("broken_rules", name)).alias(name) for name in invoice_rules()),
+        F.count("broken_rules").alias("any_rule"),
+        F.count("*").alias("rows_checked"),
     )
     return counts.unpivot("rows_checked", None, "rule", "failures").select("rule", "failures", "rows_checked")

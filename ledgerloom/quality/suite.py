@@ -2,11 +2,10 @@
 
 from ledgerloom.alerts.balance import RATIO_LIMIT
 from ledgerloom.models.daily_fact import RATIO
-from ledgerloom.models.organizations import CREATION_DAY
 from ledgerloom.quality.checks import ALERT_TAG, Check, DailyKeyCheck, RowCheck, not_null, unique
 from ledgerloom.storage.warehouse import DIMENSION, FACT, MAPPING
 
-FIRST_PAYMENT_AFTER_CREATION = RowCheck("first_payment_after_creation", f"first_payment_date >= {CREATION_DAY}")
+FIRST_PAYMENT_AFTER_CREATION = RowCheck("first_payment_after_creation", "first_payment_date >= date(created_date_ts)")
 
 CHECKS: dict[str, tuple[Check, ...]] = {
     DIMENSION: (not_null("organization_id"), unique("organization_id"), FIRST_PAYMENT_AFTER_CREATION),

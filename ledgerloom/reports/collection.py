@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import AMOUNT_USD, usd_sum
+from ledgerloom.functions.money import sum_where, usd_sum, with_usd
 from ledgerloom.functions.text import ascii_lower, ascii_upper, is_one_of, stripped
-from ledgerloom.models.statuses import FAILED, PAID
+from ledgerloom.models.statuses import FAILED, PAID, PAYMENT_ATTEMPTED
 
 OUTSTANDING_STATUSES = ("open", "pending", "processing")
 
@@ -22,13 +22,13 @@ AGE_BUCKETS = {
 def ageing(dated: DataFrame, as_of: date) -> DataFrame:
     """Each organization's outstanding USD on ``as_of``, by the age of the invoices in days."""
     return (
-        dated.where(f"{is_one_of('status', OUTSTANDING_STATUSES)} AND dt <= DATE '{as_of}'")
-        .selectExpr("*", f"datediff(DATE '{as_of}', dt) AS age")
+        dated.where(is_one_of("status", OUTSTANDING_STATUSES) & (F.col("dt") <= as_of))
+        .withColumn("age", F.datediff(F.lit(as_of), "dt"))
         .groupBy("organization_id")
         .agg(
-            F.expr("count(*) AS invoice_rows"),
-            F.expr("max(age) AS oldest_age_days"),
-            *(F.expr(f"{usd_sum('amount_usd', where=ages)} AS {name}") for name, ages in AGE_BUCKETS.items()),
+            F.count("*").alias("invoice_rows"),
+            F.max("age").alias("oldest_age_days"),
+            *(usd_sum(where=ages).alias(name) for name, ages in AGE_BUCKETS.items()),
         )
     )
 
@@ -37,39 +37,50 @@ def failure_rates(invoices: DataFrame) -> DataFrame:
     """The share of payment attempts that fail, by method and currency, whatever their case or padding."""
     # Counting by the raw spelling first leaves only a few rows to normalize.
     spellings = (
-        invoices.where(f"{PAID} OR {FAILED}")
+        with_usd(invoices.where(PAYMENT_ATTEMPTED))
         .groupBy("payment_method", "currency")
         .agg(
-            F.expr("count(*) AS attempts"),
-            F.expr(f"count_if({FAILED}) AS failures"),
-            F.expr(f"sum({AMOUNT_USD}) FILTER (WHERE {FAILED}) AS failed_usd"),
+            F.count("*").alias("attempts"),
+            F.count_if(F.expr(FAILED)).alias("failures"),
+            sum_where("amount_usd", FAILED).alias("failed_usd"),
         )
     )
-    return spellings.groupBy(
-        F.expr(f"{ascii_lower(stripped('payment_method'))} AS payment_method"),
-        F.expr(f"{ascii_upper(stripped('currency'))} AS currency"),
-    ).agg(
-        F.expr("sum(attempts) AS attempts"),
-        F.expr("sum(failures) AS failures"),
-        F.expr("sum(failures) / sum(attempts) AS failure_rate"),
-        F.expr(f"{usd_sum('failed_usd')} AS failed_usd"),
+    method, currency = ascii_lower(stripped("payment_method")), ascii_upper(stripped("currency"))
+    return spellings.groupBy(method.alias("payment_method"), currency.alias("currency")).agg(
+        F.sum("attempts").alias("attempts"),
+        F.sum("failures").alias("failures"),
+        (F.sum("failures") / F.sum("attempts")).alias("failure_rate"),
+        usd_sum("failed_usd").alias("failed_usd"),
     )
 
 
 def parent_summaries(invoices: DataFrame, invoice_dates: DataFrame) -> DataFrame:
-    """Each parent invoice with its date, size, organizations, statuses and how much of it is paid."""
-    summaries = (
-        invoices.where("parent_invoice_id IS NOT NULL")
-        .groupBy("parent_invoice_id")
-        .agg(
-            F.expr("count(*) AS invoice_rows"),
-            F.expr("count(DISTINCT organization_id) AS organizations"),
-            F.expr("count(DISTINCT transaction_id) AS transactions"),
-            F.expr("array_join(sort_array(collect_set(status)), ',') AS statuses"),
-            F.expr(f"{usd_sum()} AS billed_usd"),
-            F.expr(f"{usd_sum(where=PAID)} AS paid_usd"),
-            F.expr(f"count_if({PAID}) = count(*) AS fully_paid"),
+    """Each parent invoice with its date, size, organizations, statuses and how much of it is paid.
+
+    In one aggregation, two distinct counts would triple every row and the set of statuses would force a
+    sort of them all. Narrow aggregations of their own are cheaper, and meet again without another shuffle.
+    """
+    by_parent = with_usd(invoices.where("parent_invoice_id IS NOT NULL")).groupBy("parent_invoice_id")
+    sums = by_parent.agg(
+        F.count("*").alias("invoice_rows"),
+        usd_sum().alias("billed_usd"),
+        usd_sum(where=PAID).alias("paid_usd"),
+        (F.count_if(F.expr(PAID)) == F.count("*")).alias("fully_paid"),
+    )
+    return (
+        sums.join(by_parent.agg(F.count_distinct("organization_id").alias("organizations")), "parent_invoice_id")
+        .join(by_parent.agg(F.count_distinct("transaction_id").alias("transactions")), "parent_invoice_id")
+        .join(by_parent.agg(F.collect_set("status").alias("statuses")), "parent_invoice_id")
+        .join(invoice_dates, "parent_invoice_id", "left")
+        .select(
+            "parent_invoice_id",
+            "random_date",
+            "invoice_rows",
+            "organizations",
+            "transactions",
+            F.array_join(F.sort_array("statuses"), ",").alias("statuses"),
+            "billed_usd",
+            "paid_usd",
+            "fully_paid",
         )
     )
-    dated = summaries.join(invoice_dates, "parent_invoice_id", "left")
-    return dated.select("parent_invoice_id", "random_date", *summaries.columns[1:])

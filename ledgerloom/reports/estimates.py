@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import AMOUNT_USD, cents
+from ledgerloom.functions.money import cents, with_usd
 from ledgerloom.functions.times import month_of
 
 AMOUNT_QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -22,25 +22,26 @@ _COUNTED_IDS = {"invoices": "invoice_id", "parents": "parent_invoice_id", "organ
 
 def distinct_counts(dated: DataFrame) -> DataFrame:
     """Distinct invoices, parents and organizations per month; years and the total merge the months' sketches."""
-    months = dated.groupBy(F.expr(f"{month_of('dt')} AS month")).agg(
-        F.expr("count(*) AS invoice_rows"),
-        *(F.expr(f"hll_sketch_agg({column}, {SKETCH_BITS}) AS {name}") for name, column in _COUNTED_IDS.items()),
+    months = dated.groupBy(month_of("dt").alias("month")).agg(
+        F.count("*").alias("invoice_rows"),
+        *(F.hll_sketch_agg(column, SKETCH_BITS).alias(name) for name, column in _COUNTED_IDS.items()),
     )
-    periods = "stack(3, 'month', month, 'year', trunc(month, 'YEAR'), 'total', NULL) AS (level, period)"
+    periods = "stack(3, 'month', month, 'year', trunc(month, 'year'), 'total', NULL) AS (level, period)"
     return (
         months.selectExpr("*", periods)
         .groupBy("level", "period")
         .agg(
-            F.expr("sum(invoice_rows) AS invoice_rows"),
-            *(F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}") for name in _COUNTED_IDS),
+            F.sum("invoice_rows").alias("invoice_rows"),
+            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _COUNTED_IDS),
         )
     )
 
 
 def amount_quantiles(invoices: DataFrame) -> DataFrame:
     """The spread of invoice values in USD for each status and currency."""
-    values = invoices.where(f"{AMOUNT_USD} IS NOT NULL").selectExpr("*", f"{cents(AMOUNT_USD)} AS amount_usd")
-    return _quantiles(values, ["status", "currency"], "amount_usd", AMOUNT_QUANTILES)
+    valued = with_usd(invoices.where("amount IS NOT NULL AND fx_rate IS NOT NULL"))
+    rounded = valued.withColumn("amount_usd", cents(F.col("amount_usd")))
+    return _quantiles(rounded, ["status", "currency"], "amount_usd", AMOUNT_QUANTILES)
 
 
 def ratio_quantiles(steps: DataFrame) -> DataFrame:
@@ -50,14 +51,14 @@ def ratio_quantiles(steps: DataFrame) -> DataFrame:
 
 
 def _quantiles(rows: DataFrame, keys: Sequence[str], value: str, fractions: Sequence[float]) -> DataFrame:
-    listed = f"array({', '.join(map(str, fractions))})"
     sketches = rows.groupBy(*keys).agg(
-        F.expr("count(*) AS n"),
-        F.expr(f"min({value}) AS smallest"),
-        F.expr(f"max({value}) AS largest"),
-        F.expr(f"percentile_approx({value}, {listed}, {QUANTILE_ACCURACY}) AS estimates"),
+        F.count("*").alias("n"),
+        F.min(value).alias("smallest"),
+        F.max(value).alias("largest"),
+        F.percentile_approx(value, fractions, QUANTILE_ACCURACY).alias("estimates"),
     )
     # The sketch holds doubles, which can push a very large value a cent out of range.
-    return sketches.selectExpr("*", f"posexplode({listed}) AS (position, p)").selectExpr(
-        *keys, "CAST(p AS DECIMAL(3,2)) AS p", "n", f"least(greatest(estimates[position], smallest), largest) AS {value}"
+    estimate = F.least(F.greatest(F.get("estimates", "position"), "smallest"), "largest")
+    return sketches.select("*", F.posexplode(F.lit(list(fractions))).alias("position", "p")).select(
+        *keys, F.col("p").cast("decimal(3,2)"), "n", estimate.alias(value)
     )

@@ -2,10 +2,10 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import AMOUNT_USD, cents, usd_sum
+from ledgerloom.functions.money import cents, usd_sum, with_usd
 from ledgerloom.functions.times import month_of
 from ledgerloom.models.statuses import PAID
 from ledgerloom.operators.joins import lookup
@@ -20,19 +20,14 @@ SETTLEMENT_TOLERANCE = Decimal("0.01")
 
 def rate_outliers(dated: DataFrame) -> DataFrame:
     """The invoices whose rate is far from the median of their currency and month, with the USD at stake."""
-    rated = dated.where("currency IS NOT NULL AND fx_rate IS NOT NULL").selectExpr("*", f"{month_of('dt')} AS month")
+    rated = dated.where("currency IS NOT NULL AND fx_rate IS NOT NULL").withColumn("month", month_of("dt"))
     usual = lower_median(rated.where("fx_rate > 0"), ["currency", "month"], "fx_rate", "usual_rate")
+    error = F.col("fx_rate") - F.col("usual_rate")
     return (
         lookup(rated, usual, "currency", "month", how="inner")
-        .where(f"abs(fx_rate - usual_rate) > {RATE_TOLERANCE} * usual_rate")
-        .selectExpr(
-            "invoice_id",
-            "currency",
-            "month",
-            "fx_rate",
-            "usual_rate",
-            f"{cents('amount * (fx_rate - usual_rate)')} AS error_usd",
-        )
+        .where(F.abs(error) > F.col("usual_rate") * RATE_TOLERANCE)
+        .withColumn("error_usd", cents(F.col("amount") * error))
+        .select("invoice_id", "currency", "month", "fx_rate", "usual_rate", "error_usd")
     )
 
 
@@ -43,11 +38,13 @@ def filled_rates(dated: DataFrame) -> DataFrame:
     """
     unrated = dated.where("fx_rate IS NULL")
     rates = lower_median(dated.where("fx_rate > 0"), ["currency", "dt"], "fx_rate", "rate")
-    through_day = "OVER (PARTITION BY currency ORDER BY dt RANGE UNBOUNDED PRECEDING)"
+    # A day's rate sorts ahead of the row that asks for it.
+    so_far = Window.partitionBy("currency").orderBy("dt", F.asc_nulls_last("rate"))
     in_force = (
-        rates.unionByName(unrated.select("currency", "dt").distinct(), allowMissingColumns=True)
-        .selectExpr("*", "IF(rate IS NULL, NULL, dt) AS rated_on")
-        .selectExpr("*", f"max(rated_on) {through_day} AS rate_dt", f"last(rate, true) {through_day} AS filled_rate")
+        rates.withColumn("rated_on", F.col("dt"))
+        .unionByName(unrated.select("currency", "dt").distinct(), allowMissingColumns=True)
+        .withColumn("rate_dt", F.max("rated_on").over(so_far))
+        .withColumn("filled_rate", F.last("rate", ignorenulls=True).over(so_far))
         .where("rate IS NULL")
     )
     return lookup(unrated, in_force, "currency", "dt").selectExpr(
@@ -57,17 +54,19 @@ def filled_rates(dated: DataFrame) -> DataFrame:
 
 def settlement_gaps(invoices: DataFrame) -> DataFrame:
     """Invoiced against settled USD of the paid invoices, by invoice and payment currency."""
+    invoiced, settled = usd_sum(where="comparable"), usd_sum("payment_usd", where="comparable")
+    mismatched = F.abs(F.expr("payment_usd - amount_usd")) > F.abs("amount_usd") * SETTLEMENT_TOLERANCE
     return (
-        invoices.where(PAID)
-        .selectExpr("*", f"{AMOUNT_USD} AS invoiced", "payment_amount * fx_rate_payment AS settled")
-        .selectExpr("*", "invoiced IS NOT NULL AND settled IS NOT NULL AS comparable")
+        with_usd(invoices.where(PAID))
+        .withColumn("payment_usd", F.expr("payment_amount * fx_rate_payment"))
+        .withColumn("comparable", F.isnotnull("amount_usd") & F.isnotnull("payment_usd"))
         .groupBy("currency", "payment_currency")
         .agg(
-            F.expr("count(*) AS invoice_rows"),
-            F.expr("count_if(comparable) AS compared_rows"),
-            F.expr(f"{usd_sum('invoiced', where='comparable')} AS invoiced_usd"),
-            F.expr(f"{usd_sum('settled', where='comparable')} AS settled_usd"),
-            F.expr(f"count_if(abs(settled - invoiced) > {SETTLEMENT_TOLERANCE} * abs(invoiced)) AS mismatched_rows"),
+            F.count("*").alias("invoice_rows"),
+            F.count_if("comparable").alias("compared_rows"),
+            invoiced.alias("invoiced_usd"),
+            settled.alias("settled_usd"),
+            cents(settled - invoiced).alias("gap_usd"),
+            F.count_if(mismatched).alias("mismatched_rows"),
         )
-        .selectExpr("* EXCEPT (mismatched_rows)", f"{cents('settled_usd - invoiced_usd')} AS gap_usd", "mismatched_rows")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import AMOUNT_USD, usd_sum
+from ledgerloom.functions.money import sum_where, usd_sum, with_usd
 from ledgerloom.models.statuses import PAID
 from ledgerloom.operators.graphs import connected_components, resolve_roots
 from ledgerloom.operators.joins import lookup
@@ -16,8 +16,8 @@ def invoice_roots(invoices: DataFrame) -> DataFrame:
     """
     links = (
         invoices.where("invoice_id IS NOT NULL")
-        .groupBy(F.expr("invoice_id AS node"))
-        .agg(F.expr("min(nullif(parent_invoice_id, invoice_id)) AS parent"))
+        .groupBy(F.col("invoice_id").alias("node"))
+        .agg(F.min(F.nullif("parent_invoice_id", "invoice_id")).alias("parent"))
     )
     return resolve_roots(links).selectExpr(
         "node AS invoice_id", "root AS root_id", "CAST(depth AS INT) AS depth", "root IS NULL AS cyclic"
@@ -26,22 +26,22 @@ def invoice_roots(invoices: DataFrame) -> DataFrame:
 
 def billing_groups(invoices: DataFrame) -> DataFrame:
     """Each organization with the group that shared parent invoices tie it into, and that group's payments."""
-    invoices = invoices.where("organization_id IS NOT NULL")
+    invoices = with_usd(invoices.where("organization_id IS NOT NULL"))
     # Linking a parent's organizations to its smallest one connects them as well as all pairs would.
     shared_parents = (
         invoices.groupBy("parent_invoice_id")
-        .agg(F.expr("min(organization_id) AS smallest"), F.expr("max(organization_id) AS largest"))
+        .agg(F.min("organization_id").alias("smallest"), F.max("organization_id").alias("largest"))
         .where("smallest < largest")
     )
     edges = lookup(invoices, shared_parents, "parent_invoice_id", how="inner")
     components = connected_components(edges.selectExpr("organization_id AS a", "smallest AS b"))
     members = (
         invoices.groupBy("organization_id")
-        .agg(F.expr(f"sum({AMOUNT_USD}) FILTER (WHERE {PAID}) AS paid_usd"))
+        .agg(sum_where("amount_usd", PAID).alias("paid_usd"))
         .join(components, F.expr("organization_id = node"), "left")
         .selectExpr("organization_id", "coalesce(component, organization_id) AS group_id", "paid_usd")
     )
     groups = members.groupBy("group_id").agg(
-        F.expr("count(*) AS group_size"), F.expr(f"{usd_sum('paid_usd')} AS group_paid_usd")
+        F.count("*").alias("group_size"), usd_sum("paid_usd").alias("group_paid_usd")
     )
     return lookup(members.drop("paid_usd"), groups, "group_id")

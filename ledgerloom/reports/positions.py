@@ -1,13 +1,12 @@
 """Reports on balances over time. All work on balance steps, not on dense days."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import cents, usd_sum
-from ledgerloom.functions.times import month_of
-from ledgerloom.models.activity import TO_DATE, day_before_next
+from ledgerloom.models.activity import day_before_next, to_date
 from ledgerloom.models.statuses import REFUNDED
-from ledgerloom.operators.days import date_spine, expand_days
+from ledgerloom.operators.days import date_spine, expand_days, expand_months
 from ledgerloom.operators.joins import lookup
 from ledgerloom.period import Period
 
@@ -21,44 +20,38 @@ TRAILING_TOTALS = {
 
 def latest_positions(steps: DataFrame) -> DataFrame:
     """Each organization's last balance, with its peak, its days below zero and its last movement."""
+    balance = F.col("balance_usd")
     return steps.groupBy("organization_id").agg(
-        F.expr("min(dt) AS first_dt"),
-        F.expr("max_by(balance_usd, dt) AS balance_usd"),
-        F.expr("max(balance_usd) AS peak_balance_usd"),
-        F.expr("min_by(dt, struct(-balance_usd, dt)) AS peak_dt"),
-        F.expr("sum(IF(balance_usd < 0, datediff(last_dt, dt) + 1, 0)) AS negative_days"),
-        F.expr("max(dt) FILTER (WHERE paid_usd <> refunded_usd) AS last_change_dt"),
+        F.min("dt").alias("first_dt"),
+        F.max_by(balance, "dt").alias("balance_usd"),
+        F.max(balance).alias("peak_balance_usd"),
+        F.min_by("dt", F.struct(-balance, "dt")).alias("peak_dt"),
+        F.sum(F.when(balance < 0, F.datediff("last_dt", "dt") + 1).otherwise(0)).alias("negative_days"),
+        F.max(F.when(F.col("paid_usd") != F.col("refunded_usd"), F.col("dt"))).alias("last_change_dt"),
     )
 
 
 def monthly_statements(steps: DataFrame) -> DataFrame:
     """Opening balance, payments, refunds and closing balance for each organization and month."""
-    months = f"explode(sequence({month_of('dt')}, {month_of('last_dt')}, INTERVAL 1 MONTH)) AS month"
+    days_in_month = F.datediff(F.least("last_dt", F.last_day("month")), F.greatest("dt", "month")) + 1
     return (
-        steps.selectExpr("*", months)
+        expand_months(steps, F.col("dt"), F.col("last_dt"))
         .groupBy("organization_id", "month")
         .agg(
-            F.expr("CAST(sum(datediff(least(last_dt, last_day(month)), greatest(dt, month)) + 1) AS INT) AS days"),
-            F.expr(f"{usd_sum('paid_usd', where='dt >= month')} AS paid_usd"),
-            F.expr(f"{usd_sum('refunded_usd', where='dt >= month')} AS refunded_usd"),
-            F.expr("max_by(balance_usd, dt) AS closing_usd"),
-        )
-        .selectExpr(
-            "organization_id",
-            "month",
-            "days",
-            f"{cents('closing_usd - paid_usd + refunded_usd')} AS opening_usd",
-            "paid_usd",
-            "refunded_usd",
-            "closing_usd",
+            F.sum(days_in_month).cast("int").alias("days"),
+            usd_sum("paid_usd", where="dt >= month").alias("paid_usd"),
+            usd_sum("refunded_usd", where="dt >= month").alias("refunded_usd"),
+            F.max_by("balance_usd", "dt").alias("closing_usd"),
         )
+        .withColumn("opening_usd", cents(F.expr("closing_usd - paid_usd + refunded_usd")))
+        .select("organization_id", "month", "days", "opening_usd", "paid_usd", "refunded_usd", "closing_usd")
     )
 
 
 def validity_intervals(steps: DataFrame, period: Period) -> DataFrame:
     """The longest runs of days over which an organization's balance stays the same."""
-    return steps.where("balance_usd IS DISTINCT FROM previous_balance_usd").selectExpr(
-        "organization_id", "dt AS valid_from", f"{day_before_next(period)} AS valid_to", "balance_usd"
+    return steps.where("balance_usd IS DISTINCT FROM previous_balance_usd").select(
+        "organization_id", F.col("dt").alias("valid_from"), day_before_next(period).alias("valid_to"), "balance_usd"
     )
 
 
@@ -68,29 +61,20 @@ def trailing_totals(steps: DataFrame, period: Period) -> DataFrame:
     An amount enters a total on its day and leaves it a fixed number of days later, so each total is a
     running sum over those few changes, and no window slides over the dense days.
     """
-
-    def changes_after(delay: int) -> str:
-        changes = (
-            amount if delay == 0 else f"-{amount}" if delay == days else "NULL"
-            for amount, days in TRAILING_TOTALS.values()
-        )
-        return ", ".join([f"date_add(dt, {delay})", "balance_usd" if delay == 0 else "NULL", *changes])
-
     delays = sorted({0, *(days for _, days in TRAILING_TOTALS.values())})
-    stacked = f"stack({len(delays)}, {', '.join(map(changes_after, delays))})"
     ranges = (
-        steps.selectExpr("organization_id", f"{stacked} AS (dt, balance_usd, {', '.join(TRAILING_TOTALS)})")
+        steps.select("organization_id", F.inline(F.array(*map(_changes_after, delays))))
         .where(period.contains("dt"))
         .groupBy("organization_id", "dt")
-        .agg(F.expr("max(balance_usd) AS balance_usd"), *(F.expr(f"sum({name}) AS {name}") for name in TRAILING_TOTALS))
-        .selectExpr(
+        .agg(F.max("balance_usd").alias("balance_usd"), *(F.sum(name).alias(name) for name in TRAILING_TOTALS))
+        .select(
             "organization_id",
             "dt",
-            f"{day_before_next(period)} AS last_dt",
-            f"last(balance_usd, true) {TO_DATE} AS balance_usd",
-            *(f"{cents(f'sum({name}) {TO_DATE}')} AS {name}" for name in TRAILING_TOTALS),
+            day_before_next(period).alias("last_dt"),
+            F.last("balance_usd", ignorenulls=True).over(to_date()).alias("balance_usd"),
+            *(cents(F.sum(name).over(to_date())).alias(name) for name in TRAILING_TOTALS),
         )
-        .selectExpr("*", "try_divide(CAST(refunded_30d_usd AS DOUBLE), paid_30d_usd) AS refund_share_30d")
+        .withColumn("refund_share_30d", F.try_divide(F.col("refunded_30d_usd").cast("double"), "paid_30d_usd"))
     )
     return expand_days(ranges).select("organization_id", "dt", "balance_usd", *TRAILING_TOTALS, "refund_share_30d")
 
@@ -100,30 +84,24 @@ def company_totals(steps: DataFrame, period: Period) -> DataFrame:
 
     Steps are reduced to each day's changes first, so the last window sees one row per calendar day.
     """
-    changes = steps.selectExpr(
-        "dt",
-        "paid_usd",
-        "refunded_usd",
-        "previous_balance_usd IS NULL AS is_new",
-        "IF(balance_usd < 0, 1, 0) - IF(previous_balance_usd < 0, 1, 0) AS turned_negative",
-    )
-    so_far = "OVER (ORDER BY dt)"
+    turned_negative = F.count_if(F.col("balance_usd") < 0) - F.count_if(F.col("previous_balance_usd") < 0)
+    so_far = Window.orderBy("dt")
     return (
-        changes.unionByName(date_spine(steps.sparkSession, period), allowMissingColumns=True)
+        steps.unionByName(date_spine(steps.sparkSession, period), allowMissingColumns=True)
         .groupBy("dt")
         .agg(
-            F.expr("count_if(is_new) AS joined"),
-            F.expr("coalesce(sum(turned_negative), 0) AS turned_negative"),
-            F.expr(f"{usd_sum('paid_usd')} AS paid_usd"),
-            F.expr(f"{usd_sum('refunded_usd')} AS refunded_usd"),
+            (F.count("balance_usd") - F.count("previous_balance_usd")).alias("joined"),
+            turned_negative.alias("turned_negative"),
+            usd_sum("paid_usd").alias("paid_usd"),
+            usd_sum("refunded_usd").alias("refunded_usd"),
         )
-        .selectExpr(
+        .select(
             "dt",
-            f"sum(joined) {so_far} AS organizations",
-            f"sum(turned_negative) {so_far} AS negative_organizations",
+            F.sum("joined").over(so_far).alias("organizations"),
+            F.sum("turned_negative").over(so_far).alias("negative_organizations"),
             "paid_usd",
             "refunded_usd",
-            f"{cents(f'sum(paid_usd - refunded_usd) {so_far}')} AS balance_usd",
+            cents(F.sum(F.expr("paid_usd - refunded_usd")).over(so_far)).alias("balance_usd"),
         )
     )
 
@@ -133,12 +111,22 @@ def refund_cover(steps: DataFrame, dated: DataFrame) -> DataFrame:
 
     Every day with a refund begins a step, so an equality join finds the balance.
     """
-    priors = steps.selectExpr("organization_id", "dt", "coalesce(previous_balance_usd, 0) AS prior_balance_usd")
-    return lookup(dated.where(REFUNDED), priors, "organization_id", "dt", how="inner").selectExpr(
-        "invoice_id",
-        "organization_id",
-        "dt",
-        "amount_usd",
-        "prior_balance_usd",
-        "coalesce(amount_usd > prior_balance_usd, false) AS uncovered",
+    priors = steps.select("organization_id", "dt", F.zeroifnull("previous_balance_usd").alias("prior_balance_usd"))
+    return (
+        lookup(dated.where(REFUNDED), priors, "organization_id", "dt", how="inner")
+        .select("invoice_id", "organization_id", "dt", "amount_usd", "prior_balance_usd")
+        .withColumn("uncovered", F.expr("coalesce(amount_usd > prior_balance_usd, false)"))
+    )
+
+
+def _changes_after(delay: int) -> Column:
+    """What a step does to the balance and the trailing totals ``delay`` days after it begins."""
+
+    def change(amount: str, days: int) -> Column:
+        return {0: F.col(amount), days: -F.col(amount)}.get(delay, F.lit(None))
+
+    return F.struct(
+        F.date_add("dt", delay).alias("dt"),
+        (F.lit(None) if delay else F.col("balance_usd")).alias("balance_usd"),
+        *(change(amount, days).alias(name) for name, (amount, days) in TRAILING_TOTALS.items()),
     )

@@ -2,17 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import cents, usd_sum
+from ledgerloom.functions.money import cents, sum_where, usd_sum, with_usd
 from ledgerloom.functions.times import month_of
-from ledgerloom.models.balances import MOVES_BALANCE
-from ledgerloom.models.organizations import CREATION_DAY, countries, earliest_creations
-from ledgerloom.models.statuses import PAID, REFUNDED
+from ledgerloom.models.organizations import countries, creation_day, earliest_creations
+from ledgerloom.models.statuses import MOVES_BALANCE, PAID, REFUNDED
+from ledgerloom.operators.days import expand_months
 from ledgerloom.operators.ranking import top_per_group
 
-_MONTH = f"{month_of('dt')} AS month"
+# The levels of the country and month report, in the order of their grouping ids.
+LEVELS = ["country_month", "country", "month", "total"]
 
 
 def enriched_organizations(dimension: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -20,31 +21,37 @@ def enriched_organizations(dimension: DataFrame, invoices: DataFrame) -> DataFra
 
     Of an id's repeated rows, the one created first, and then the one that paid first, supplies the dates.
     """
-    earliest = "struct(created_date_ts IS NULL, created_date_ts, first_payment_date IS NULL, first_payment_date)"
+    unknown_last = F.struct(
+        F.isnull("created_date_ts"), "created_date_ts", F.isnull("first_payment_date"), "first_payment_date"
+    )
     organizations = (
         dimension.where("organization_id IS NOT NULL")
         .groupBy("organization_id")
         .agg(
-            F.expr(f"min({CREATION_DAY}) AS created_day"),
-            F.expr(f"min_by(datediff(first_payment_date, {CREATION_DAY}), {earliest}) AS days_to_first_payment"),
+            F.min(creation_day()).alias("created_day"),
+            F.min_by(F.datediff("first_payment_date", creation_day()), unknown_last).alias("days_to_first_payment"),
         )
     )
-    figures = invoices.groupBy("organization_id").agg(
-        F.expr("count(*) AS invoice_rows"),
-        F.expr("count(DISTINCT parent_invoice_id) AS parents"),
-        F.expr(f"{usd_sum(where=PAID)} AS paid_usd"),
-        F.expr(f"{usd_sum(where=REFUNDED)} AS refunded_usd"),
-    )
-    currencies = (
-        invoices.where("currency IS NOT NULL")
+    by_currency = (
+        with_usd(invoices)
         .groupBy("organization_id", "currency")
-        .agg(F.expr("count(*) AS uses"))
-        .groupBy("organization_id")
-        .agg(F.expr("min_by(currency, struct(-uses, currency)) AS main_currency"))
+        .agg(
+            F.count("*").alias("uses"),
+            sum_where("amount_usd", PAID).alias("paid_usd"),
+            sum_where("amount_usd", REFUNDED).alias("refunded_usd"),
+        )
+    )
+    figures = by_currency.groupBy("organization_id").agg(
+        usd_sum("paid_usd").alias("paid_usd"),
+        usd_sum("refunded_usd").alias("refunded_usd"),
+        F.min_by("currency", F.struct(F.isnull("currency"), -F.col("uses"), "currency")).alias("main_currency"),
+    )
+    sizes = invoices.groupBy("organization_id").agg(
+        F.count("*").alias("invoice_rows"), F.count_distinct("parent_invoice_id").alias("parents")
     )
     return (
-        organizations.join(figures, "organization_id", "left")
-        .join(currencies, "organization_id", "left")
+        organizations.join(sizes, "organization_id", "left")
+        .join(figures, "organization_id", "left")
         .fillna(0, ["invoice_rows", "parents", "paid_usd", "refunded_usd"])
     )
 
@@ -53,52 +60,46 @@ def country_months(organizations: DataFrame, dated: DataFrame) -> DataFrame:
     """Paid and refunded USD by country and month, with subtotals for both and a grand total."""
     monthly = (
         dated.where(MOVES_BALANCE)
-        .groupBy("organization_id", F.expr(_MONTH))
+        .groupBy("organization_id", month_of("dt").alias("month"))
         .agg(
-            F.expr("count(*) AS invoice_rows"),
-            F.expr(f"sum(amount_usd) FILTER (WHERE {PAID}) AS paid_usd"),
-            F.expr(f"sum(amount_usd) FILTER (WHERE {REFUNDED}) AS refunded_usd"),
+            F.count("*").alias("invoice_rows"),
+            sum_where("amount_usd", PAID).alias("paid_usd"),
+            sum_where("amount_usd", REFUNDED).alias("refunded_usd"),
         )
     )
-    measures = {
-        "invoice_rows": "sum(invoice_rows)",
-        "organizations": "count(DISTINCT organization_id)",
-        "paid_usd": usd_sum("paid_usd"),
-        "refunded_usd": usd_sum("refunded_usd"),
-    }
     levels = (
         monthly.join(countries(organizations), "organization_id", "left")
         .cube("country_code", "month")
         .agg(
-            F.expr("array('country_month', 'country', 'month', 'total')[grouping_id()] AS level"),
-            *(F.expr(f"{measure} AS {name}") for name, measure in measures.items()),
+            F.get(F.lit(LEVELS), F.grouping_id().cast("int")).alias("level"),
+            F.sum("invoice_rows").alias("invoice_rows"),
+            F.count_distinct("organization_id").alias("organizations"),
+            usd_sum("paid_usd").alias("paid_usd"),
+            usd_sum("refunded_usd").alias("refunded_usd"),
         )
     )
     # A cube of no rows has no grand total, but the report always has one.
     total = dated.sparkSession.sql("SELECT 'total' AS level")
-    return levels.join(total, "level", "full").fillna(0, list(measures))
+    return levels.join(total, "level", "full").fillna(0, ["invoice_rows", "organizations", "paid_usd", "refunded_usd"])
 
 
 def top_payers(dated: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` organizations that paid most in each month, with their share of its payments."""
     payers = (
-        dated.where(f"{PAID} AND organization_id IS NOT NULL")
-        .groupBy(F.expr(_MONTH), "organization_id")
-        .agg(F.expr(f"{usd_sum('amount_usd')} AS paid_usd"))
+        dated.where(PAID)
+        .where("organization_id IS NOT NULL")
+        .groupBy(month_of("dt").alias("month"), "organization_id")
+        .agg(usd_sum().alias("paid_usd"))
         .where("paid_usd > 0")
     )
-    months = payers.groupBy("month").agg(F.expr("CAST(sum(paid_usd) AS DOUBLE) AS month_usd"))
+    months = payers.groupBy("month").agg(F.sum("paid_usd").cast("double").alias("month_usd"))
+    through_position = F.sum("paid_usd").over(Window.partitionBy("month").orderBy("position"))
     return (
-        top_per_group(payers, ["month"], "paid_usd DESC, organization_id", count)
+        top_per_group(payers, ["month"], [F.desc("paid_usd"), "organization_id"], count)
         .join(months, "month")
-        .selectExpr(
-            "month",
-            "position",
-            "organization_id",
-            "paid_usd",
-            "paid_usd / month_usd AS share",
-            "sum(paid_usd) OVER (PARTITION BY month ORDER BY position) / month_usd AS cumulative_share",
-        )
+        .withColumn("share", F.col("paid_usd") / F.col("month_usd"))
+        .withColumn("cumulative_share", through_position / F.col("month_usd"))
+        .select("month", "position", "organization_id", "paid_usd", "share", "cumulative_share")
     )
 
 
@@ -106,31 +107,23 @@ def cohort_curves(dimension: DataFrame, dated: DataFrame, as_of: date) -> DataFr
     """For each creation month and each month of age reached by ``as_of``: how many paid, and how much."""
     members = (
         earliest_creations(dimension)
-        .selectExpr("organization_id", f"{month_of(CREATION_DAY)} AS cohort")
-        .where(f"cohort <= DATE '{as_of}'")
-    )
-    ages = (
-        members.groupBy("cohort")
-        .agg(F.expr("count(*) AS cohort_size"))
-        .selectExpr("*", f"posexplode(sequence(cohort, DATE '{as_of}', INTERVAL 1 MONTH)) AS (age_months, month)")
+        .select("organization_id", month_of(creation_day()).alias("cohort"))
+        .where(F.col("cohort") <= as_of)
     )
+    cohorts = members.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
+    ages = expand_months(cohorts, F.col("cohort"), F.lit(as_of)).withColumnRenamed("months_later", "age_months")
     payments = (
         dated.where(PAID)
-        .groupBy("organization_id", F.expr(_MONTH))
-        .agg(F.expr("sum(amount_usd) AS paid_usd"))
+        .groupBy("organization_id", month_of("dt").alias("month"))
+        .agg(F.sum("amount_usd").alias("paid_usd"))
         .join(members, "organization_id")
         .groupBy("cohort", "month")
-        .agg(F.expr("count(*) AS paying_organizations"), F.expr(f"{usd_sum('paid_usd')} AS paid_usd"))
+        .agg(F.count("*").alias("paying_organizations"), usd_sum("paid_usd").alias("paid_usd"))
     )
+    through_age = Window.partitionBy("cohort").orderBy("age_months")
     return (
         ages.join(payments, ["cohort", "month"], "left")
         .fillna(0, ["paying_organizations", "paid_usd"])
-        .selectExpr(
-            "cohort",
-            "age_months",
-            "cohort_size",
-            "paying_organizations",
-            "paid_usd",
-            f"{cents('sum(paid_usd) OVER (PARTITION BY cohort ORDER BY age_months)')} AS cumulative_paid_usd",
-        )
+        .select("cohort", "age_months", "cohort_size", "paying_organizations", "paid_usd")
+        .withColumn("cumulative_paid_usd", cents(F.sum("paid_usd").over(through_age)))
     )

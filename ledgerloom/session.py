@@ -1,13 +1,23 @@
 """Spark settings that suit these jobs. Results don't depend on them, so any session will do."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins leave it to adaptive execution to split hot keys and to broadcast sides it has measured.
+    # Joins leave it to adaptive execution to split hot keys, and to broadcast or hash sides that it has measured.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording a Python call site for every expression triples the time it takes to build the fact's plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Sketch aggregates have a few hundred groups, which would otherwise trigger a sort of all rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # No update is ever too late, so streaming state never expires and has to live off the heap.
@@ -21,3 +31,10 @@ SETTINGS = {
 def session_builder() -> SparkSession.Builder:
     """A builder with the settings above; master, sizes and ``spark.checkpoint.dir`` are the cluster's."""
     return SparkSession.builder.appName("ledgerloom").config(map=SETTINGS)
+
+
+def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions side by side. All of them end before the first error is raised."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]

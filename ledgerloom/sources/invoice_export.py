@@ -1,29 +1,17 @@
 """Invoices as CSV pieces of bounded size, for loaders that limit the size of an upload."""
 
 from dataclasses import dataclass
-from functools import reduce
 from math import ceil
-from operator import add
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.sources.schemas import INVOICE, INVOICE_HEADER, ddl
+from ledgerloom.sources.csv_format import DIALECT, read_csv
+from ledgerloom.sources.schemas import INVOICE, INVOICE_HEADER
 
 MAX_PIECE_BYTES = 249 * 2**20
 
-# Quotes are doubled, spaces are kept, null is an empty field and empty text is "".
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-# Only text can make a record unusually long, and its length is cheap to filter on.
-_TEXT_BYTES = " + ".join(f"coalesce(octet_length({name}), 0)" for name in INVOICE if INVOICE[name] == "string")
+LINE_END = "\n"
 
 
 @dataclass(frozen=True)
@@ -35,10 +23,6 @@ class _SizeClass:
     records: int
     longest: int
 
-    def __add__(self, longer: "_SizeClass") -> "_SizeClass":
-        longest = max(self.longest, longer.longest)
-        return _SizeClass(self.least_text, longer.most_text, self.records + longer.records, longest)
-
     def per_piece(self, max_bytes: int) -> int:
         if self.longest > max_bytes:
             raise ValueError(f"a record of {self.longest} bytes doesn't fit a piece of {max_bytes} bytes")
@@ -55,10 +39,11 @@ def write_pieces(invoices: DataFrame, path: str, max_bytes: int = MAX_PIECE_BYTE
     classes = _size_classes(invoices, max_bytes)
     for size in classes:
         (
-            invoices.where(f"{_TEXT_BYTES} BETWEEN {size.least_text} AND {size.most_text}")
-            .selectExpr(*(f"{name} AS {name.upper()}" for name in INVOICE))
+            invoices.where(_text_bytes().between(size.least_text, size.most_text))
+            .select(*INVOICE)
+            .toDF(*INVOICE_HEADER.split(","))
             .write.mode("errorifexists" if size is classes[0] else "append")
-            .options(**_DIALECT, maxRecordsPerFile=size.per_piece(max_bytes))
+            .options(**DIALECT, lineSep=LINE_END, maxRecordsPerFile=size.per_piece(max_bytes))
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", size is classes[-1])
             .csv(path)
         )
@@ -66,30 +51,38 @@ def write_pieces(invoices: DataFrame, path: str, max_bytes: int = MAX_PIECE_BYTE
 
 def read_pieces(spark: SparkSession, path: str) -> DataFrame:
     """The exported invoices, each with its ``piece`` and that file's ``piece_bytes`` besides the header."""
-    # The reader takes "" for null unless null has another spelling, so it gets one that no text has.
-    reader = spark.read.schema(ddl(INVOICE)).options(**_DIALECT, multiLine=True, nullValue=uuid4().hex)
-    return reader.csv(path).selectExpr(
-        *INVOICE, "_metadata.file_name AS piece", f"_metadata.file_size - {len(INVOICE_HEADER) + 1} AS piece_bytes"
-    )
+    piece, piece_bytes = F.col("_metadata.file_name"), F.col("_metadata.file_size") - len(INVOICE_HEADER + LINE_END)
+    return read_csv(spark, path, INVOICE, LINE_END).withColumns({"piece": piece, "piece_bytes": piece_bytes})
 
 
 def _size_classes(invoices: DataFrame, max_bytes: int) -> list[_SizeClass]:
     """All records as one class, or cut by length into the two that need the fewest pieces."""
-    record_bytes = " + ".join(f"{_field_bytes(name)} + 1" for name in INVOICE)
+    record_bytes = sum(map(_field_bytes, INVOICE)) + len(INVOICE)
     # Four bins for each doubling of the length make 125 rows at most.
     histogram = (
-        invoices.selectExpr(f"{_TEXT_BYTES} AS text", f"{record_bytes} AS bytes")
-        .groupBy(F.expr("ceil(4 * log2(1 + text)) AS bin"))
+        invoices.select(_text_bytes().alias("text"), record_bytes.alias("bytes"))
+        .groupBy(F.expr("ceil(4 * log2(1 + text))"))
         .agg(F.min("text"), F.max("text"), F.count("*"), F.max("bytes"))
     )
     bins = [_SizeClass(*sizes) for _, *sizes in sorted(histogram.collect())] or [_SizeClass(0, 0, 0, 1)]
-    choices = [[reduce(add, bins)]] + [[reduce(add, bins[:cut]), reduce(add, bins[cut:])] for cut in range(1, len(bins))]
+    choices = [[_merged(bins)]] + [[_merged(bins[:cut]), _merged(bins[cut:])] for cut in range(1, len(bins))]
     return min(choices, key=lambda choice: sum(ceil(size.records / size.per_piece(max_bytes)) for size in choice))
 
 
-def _field_bytes(name: str) -> str:
+def _merged(bins: list[_SizeClass]) -> _SizeClass:
+    records, longest = sum(size.records for size in bins), max(size.longest for size in bins)
+    return _SizeClass(bins[0].least_text, bins[-1].most_text, records, longest)
+
+
+def _text_bytes() -> Column:
+    """Only text can make a record unusually long, and its length is cheap to filter on."""
+    return sum(F.zeroifnull(F.octet_length(name)) for name, sql_type in INVOICE.items() if sql_type == "string")
+
+
+def _field_bytes(name: str) -> Column:
     """The bytes that the writer spends on a field, without the comma or line end after it."""
-    if INVOICE[name] != "string":
-        return f"coalesce(octet_length(CAST({name} AS STRING)), 0)"
-    quoted = rf"""{name} = '' OR {name} RLIKE r'[",\r\n]'"""
-    return f"""coalesce(IF({quoted}, octet_length(replace({name}, '"', '""')) + 2, octet_length({name})), 0)"""
+    written = F.col(name).cast("string")
+    if INVOICE[name] == "string":
+        quoted = F.concat(F.lit('"'), F.replace(written, F.lit('"'), F.lit('""')), F.lit('"'))
+        written = F.when(written.rlike(r'\A\z|[",\r\n]'), quoted).otherwise(written)
+    return F.zeroifnull(F.octet_length(written))

@@ -4,8 +4,10 @@ Spark's CSV reader repairs stray quotes, rounds long fractions and reads exponen
 not be guessed at, so lines are held to a strict form, and those that break it are set aside.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from ledgerloom.functions.logic import any_of
 from ledgerloom.functions.parsing import matches
 from ledgerloom.sources.schemas import INVOICE, INVOICE_HEADER
 from ledgerloom.storage.tables import SplitTable
@@ -13,6 +15,8 @@ from ledgerloom.storage.tables import SplitTable
 LOADED_COLUMNS = ("file_name", "line_no", *INVOICE)
 REJECTED_COLUMNS = ("file_name", "line_no", "line", "problem")
 
+SKIPPED_LINES = ("", INVOICE_HEADER)
+
 # How a number of each type may be written. Fraction digits beyond the type's must be zeros.
 NUMBER_FORMS = {
     "bigint": r"-?[0-9]++",
@@ -20,23 +24,14 @@ NUMBER_FORMS = {
     "decimal(10,6)": r"-?[0-9]++(?:\.[0-9]{1,6}+0*+)?+",
 }
 
-# Possessive quantifiers keep matching linear, and off the stack, in fields of any length.
+# Any field, quoted or bare. Possessive quantifiers keep matching linear, and off the stack, at any length.
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
+# A whole line, in which each number is in its form, quoted or bare, or else absent.
 _RECORD = ",".join(
     f'(?:{form}|"(?:{form})?+")?+' if (form := NUMBER_FORMS.get(sql_type)) else _FIELD for sql_type in INVOICE.values()
 )
 
-_IS_SKIPPED = f"line IN ('', '{INVOICE_HEADER}')"
-
-_FIELDS = f"""CASE
-    WHEN NOT contains(line, '"') THEN split(line, ',')
-    WHEN {matches("line", f"{_FIELD}(?:,{_FIELD})*+")} THEN transform(
-        regexp_extract_all(line || ',', r'({_FIELD}),', 1),
-        field -> IF(startswith(field, '"'), replace(substring(field, 2, length(field) - 2), '""', '"'), field)
-    )
-END"""
-
 
 def parse_invoice_lines(lines: DataFrame) -> DataFrame:
     """Add the typed invoice columns and an ``outcome`` to each ``file_name``, ``line_no`` and ``line``.
@@ -44,28 +39,43 @@ def parse_invoice_lines(lines: DataFrame) -> DataFrame:
     Empty lines and headers are ``skipped``. A line that is not 13 well-formed fields with valid numbers
     is ``rejected``, and ``problem`` says why. The others are ``loaded``.
     """
-    texts = {name: f"get(fields, {position})" for position, name in enumerate(INVOICE)}
-    typed = (
-        f"IF({texts[name]} = '', NULL, try_cast({texts[name]} AS {sql_type})) AS {name}"
-        for name, sql_type in INVOICE.items()
-    )
-    overflows = " OR ".join(
-        f"{name} IS NULL AND {texts[name]} <> ''" for name, sql_type in INVOICE.items() if sql_type in NUMBER_FORMS
+    line = F.col("line")
+    typed, overflows = {}, []
+    for position, (name, sql_type) in enumerate(INVOICE.items()):
+        text = F.get("fields", position)
+        present = text != ""
+        typed[name] = F.when(present, text.try_cast(sql_type))
+        if sql_type in NUMBER_FORMS:
+            overflows.append(F.isnull(name) & present)
+    problem = (
+        F.when(F.isnull("fields"), "stray_quote")
+        .when(F.size("fields") != len(INVOICE), "field_count")
+        .when(~matches(line, _RECORD), "malformed_number")
+        .when(any_of(overflows), "number_too_large")
     )
-    problem = f"""CASE WHEN fields IS NULL THEN 'stray_quote'
-                       WHEN size(fields) <> {len(INVOICE)} THEN 'field_count'
-                       WHEN NOT {matches("line", _RECORD)} THEN 'malformed_number'
-                       WHEN {overflows} THEN 'number_too_large' END"""
-    outcome = f"CASE WHEN {_IS_SKIPPED} THEN 'skipped' WHEN problem IS NULL THEN 'loaded' ELSE 'rejected' END"
+    outcome = F.when(line.isin(*SKIPPED_LINES), "skipped").when(F.isnull("problem"), "loaded").otherwise("rejected")
     return (
-        lines.selectExpr("file_name", "line_no", "line", f"{_FIELDS} AS fields")
-        .selectExpr("*", *typed)
-        .selectExpr("line", *LOADED_COLUMNS, f"{problem} AS problem")
-        .selectExpr("*", f"{outcome} AS outcome")
+        lines.withColumn("fields", _fields(line))
+        .withColumns(typed)
+        .withColumn("problem", problem)
+        .withColumn("outcome", outcome)
+        .drop("fields")
     )
 
 
 def load_invoice_lines(lines: DataFrame, table: SplitTable) -> None:
     """Replace the raw invoice table with the good lines, and its quarantine with the malformed ones."""
-    records = parse_invoice_lines(lines.where(f"NOT {_IS_SKIPPED}"))
-    table.replace(records, "problem IS NULL", LOADED_COLUMNS, REJECTED_COLUMNS)
+    records = parse_invoice_lines(lines.where(~F.col("line").isin(*SKIPPED_LINES)))
+    table.replace(records, F.isnull("problem"), LOADED_COLUMNS, REJECTED_COLUMNS)
+
+
+def _fields(line: Column) -> Column:
+    """The line's fields without their quotes; null if it has a quote that neither encloses a field nor is doubled."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.substring(field, 2, F.length(field) - 2)
+        return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    well_quoted = matches(line, f"{_FIELD}(?:,{_FIELD})*+")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, F.transform(as_written, unquoted))

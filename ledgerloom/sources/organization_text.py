@@ -1,8 +1,10 @@
 """Organizations from an export in which every value is still text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.parsing import to_date, to_integer, to_timestamp
+from ledgerloom.functions.text import stripped
 from ledgerloom.sources.schemas import ORGANIZATION
 from ledgerloom.storage.tables import SplitTable
 
@@ -19,9 +21,16 @@ DECLARED_TYPES = {
 
 def type_violations(text_rows: DataFrame) -> DataFrame:
     """One row for each value that is present but doesn't convert to its declared type."""
-    cells = ", ".join(f"'{name}', '{declared}', {name}, {_is_bad(name)}" for name, declared in DECLARED_TYPES.items())
-    stacked = f"stack({len(DECLARED_TYPES)}, {cells}) AS (column_name, declared_type, raw_value, is_bad)"
-    return text_rows.selectExpr("row_id", stacked).where("is_bad").drop("is_bad")
+
+    def cell(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(DECLARED_TYPES[name]).alias("declared_type"),
+            F.col(name).alias("raw_value"),
+            _is_bad(name).alias("is_bad"),
+        )
+
+    return text_rows.select("row_id", F.inline(F.array(*map(cell, DECLARED_TYPES)))).where("is_bad").drop("is_bad")
 
 
 def load_organization_text(text_rows: DataFrame, table: SplitTable) -> None:
@@ -30,25 +39,21 @@ def load_organization_text(text_rows: DataFrame, table: SplitTable) -> None:
     Other values that don't convert become null and are counted in ``bad_values``. ``created_date``
     stays text, as in every raw organization table.
     """
-    typed = [name for name, sql_type in ORGANIZATION.items() if sql_type != "string"]
-    rows = text_rows.selectExpr(
-        "row_id",
-        *(f"{_converted(name)} AS {name}" if name in typed else name for name in ORGANIZATION),
-        f"{' + '.join(f'IF({_is_bad(name)}, 1, 0)' for name in typed)} AS bad_values",
-        f"struct({', '.join(ORGANIZATION)}) AS raw",
-    )
-    table.replace(rows, "organization_id IS NOT NULL", ["row_id", *ORGANIZATION, "bad_values"], ["row_id", "raw"])
+    typed = {name: _converted(name) for name, sql_type in ORGANIZATION.items() if sql_type != "string"}
+    bad_values = sum(_is_bad(name).cast("int") for name in typed)
+    rows = text_rows.withColumns({"raw": F.struct(*ORGANIZATION), "bad_values": bad_values}).withColumns(typed)
+    table.replace(rows, F.isnotnull("organization_id"), ["row_id", *ORGANIZATION, "bad_values"], ["row_id", "raw"])
 
 
-def _converted(name: str) -> str:
+def _converted(name: str) -> Column:
     match DECLARED_TYPES[name]:
         case "integer":
-            return to_integer(f"trim({name})")
+            return to_integer(F.trim(name))
         case "date":
-            return to_date(f"trim({name})")
+            return to_date(F.trim(name))
         case _:
-            return to_timestamp(name)
+            return to_timestamp(F.col(name))
 
 
-def _is_bad(name: str) -> str:
-    return f"trim({name}) <> '' AND {_converted(name)} IS NULL"
+def _is_bad(name: str) -> Column:
+    return stripped(name).isNotNull() & _converted(name).isNull()

@@ -4,8 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.sources.csv_format import read_csv
 from ledgerloom.sources.schemas import TABLES, ddl
 from ledgerloom.storage.folders import Folder
+from ledgerloom.storage.tables import TableNotFound
+from ledgerloom.storage.warehouse import FROZEN_MAPPING, Warehouse
 
 # A backlog is worked off in micro-batches of about this size, so that a restart repeats little.
 BATCH_BYTES = 256 * 2**30
@@ -13,17 +16,28 @@ BATCH_BYTES = 256 * 2**30
 
 @dataclass(frozen=True)
 class RawTables:
-    """Each table is ``<name>.parquet``, a file or a folder, and is read with its declared schema."""
+    """Reads each table with its declared schema.
+
+    A table is ``<name>.parquet`` or ``<name>.csv``, either a file or a folder of files. The source may
+    also be a warehouse, in which an earlier load has landed the table.
+    """
 
     spark: SparkSession
     path: str
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(self._location(name).path)
+        if (parquet := self._folder / f"{name}.parquet").exists():
+            return self.spark.read.schema(ddl(TABLES[name])).parquet(parquet.path)
+        if (csv := self._folder / f"{name}.csv").exists():
+            return read_csv(self.spark, csv.path, TABLES[name])
+        try:
+            return Warehouse(self._folder).source_table(name).select(*TABLES[name])
+        except TableNotFound:
+            raise TableNotFound(f"{self.path} has no {name}.parquet, {name}.csv or landed table {name}") from None
 
     def stream(self, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-        """The table's files, present and future, as a stream."""
-        location = self._location(name)
+        """The table's Parquet files, present and future, as a stream."""
+        location = self._folder / f"{name}.parquet"
         # A file stream wants a folder or a pattern, so a lone file is named by a pattern.
         path = f"{self.path}/{{{name}.parquet}}" if location.is_file() else location.path
         return self.spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", batch_bytes).parquet(path)
@@ -39,7 +53,8 @@ class RawTables:
     @property
     def invoice_dates(self) -> DataFrame:
         """The frozen stand-in date of each parent invoice."""
-        return self.read("map_invoice_dates")
+        return self.read(FROZEN_MAPPING)
 
-    def _location(self, name: str) -> Folder:
-        return Folder(self.spark, self.path) / f"{name}.parquet"
+    @property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)

@@ -1,6 +1,6 @@
 """Numbered lines from text files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
@@ -22,12 +22,11 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         ),
         "lines",
     )
+    last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = stage(
         lines.groupBy("file_name", "block")
-        .agg(F.expr("count(*) AS size"), F.expr("max(serial) AS last_serial"))
-        .selectExpr(
-            "file_name", "block", "sum(size) OVER (PARTITION BY file_name ORDER BY block) - last_serial AS shift"
-        ),
+        .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
+        .select("file_name", "block", (last_line_no - F.col("last_serial")).alias("shift")),
         "blocks",
     )
     return lookup(lines, shifts, "file_name", "block").selectExpr("file_name", "serial + shift AS line_no", "line")

@@ -5,13 +5,14 @@ nothing to read. Here each write goes to a folder of its own, which counts only
 added after the data. Nothing is ever deleted. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.storage.folders import Folder
@@ -39,15 +40,21 @@ class Version:
 
     def read(self, *others: "Version") -> DataFrame:
         """The rows of this write, and of ``others`` with the same columns, in one scan."""
-        reader = self.folder.spark.read.schema(StructType.fromJson(self._marker["schema"]))
-        return reader.parquet(*(version.folder.path for version in (self, *others)))
+        schema = StructType.fromJson(self._marker["schema"])
+        rows = self.folder.spark.read.schema(schema).parquet(*(version.folder.path for version in (self, *others)))
+        return rows.drop(*self._marker["hidden"])
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table whose content is its latest finished version."""
+    """A table whose content is its latest finished version.
+
+    ``partitions`` names the SQL expressions that sort rows into subfolders; ``options`` go to the Parquet writer.
+    """
 
     folder: Folder
+    partitions: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
@@ -65,12 +72,14 @@ class Table:
     def read(self) -> DataFrame:
         return self.current().read()
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: object) -> DataFrame:
+    def replace(self, rows: DataFrame, **notes: object) -> DataFrame:
         """Make ``rows``, which may be derived from this table, its content; return them as stored."""
         numbers = [int(name[1:].partition("-")[0]) for name, _ in self.folder.find(f"v*/{MARKER}")]
         target = self.folder / f"v{max(numbers, default=0) + 1:08d}-{uuid4().hex[:8]}"
-        rows.write.parquet(target.path, partitionBy=list(partition_by) or None)
-        target.write_json(MARKER, {"schema": rows.schema.jsonValue(), "notes": notes})
+        partitioned = rows.withColumns({name: F.expr(value) for name, value in self.partitions.items()})
+        partitioned.write.options(**self.options).parquet(target.path, partitionBy=list(self.partitions))
+        hidden = [name for name in self.partitions if name not in rows.columns]
+        target.write_json(MARKER, {"schema": rows.schema.jsonValue(), "hidden": hidden, "notes": notes})
         return Version(target).read()
 
     def create(self, rows: DataFrame) -> DataFrame:
@@ -111,18 +120,15 @@ class SplitTable:
 
     folder: Folder
 
-    def replace(self, rows: DataFrame, accept: str, accepted: Sequence[str], rejected: Sequence[str]) -> None:
+    def replace(self, rows: DataFrame, accept: Column, accepted: Sequence[str], rejected: Sequence[str]) -> None:
         """Keep the columns ``accepted`` of the rows where ``accept`` holds, and ``rejected`` of the others."""
-
-        def kept(column: str) -> str:
-            if column in accepted and column in rejected:
-                return column
-            side = "accepted" if column in accepted else "rejected"
-            return f"CASE WHEN side = '{side}' THEN {column} END AS {column}"
-
-        sided = rows.selectExpr("*", f"IF({accept}, 'accepted', 'rejected') AS side")
-        stored = sided.selectExpr(*map(kept, dict.fromkeys([*accepted, *rejected])), "side")
-        Table(self.folder).replace(stored, partition_by=["side"], accepted=list(accepted), rejected=list(rejected))
+        on_accepted_side = F.col("side") == "accepted"
+        stored = (
+            rows.withColumn("side", F.when(accept, "accepted").otherwise("rejected"))
+            .select(*dict.fromkeys([*accepted, *rejected]), "side")
+            .withColumns({name: F.when(~on_accepted_side, F.col(name)) for name in rejected if name not in accepted})
+        )
+        self._table.replace(stored, accepted=list(accepted), rejected=list(rejected))
 
     def accepted(self) -> DataFrame:
         return self._side("accepted")
@@ -130,6 +136,10 @@ class SplitTable:
     def rejected(self) -> DataFrame:
         return self._side("rejected")
 
+    @property
+    def _table(self) -> Table:
+        return Table(self.folder, partitions={"side": "side"})
+
     def _side(self, side: str) -> DataFrame:
-        version = Table(self.folder).current()
-        return version.read().where(f"side = '{side}'").select(*version.notes[side])
+        version = self._table.current()
+        return version.read().where(F.col("side") == side).select(*version.notes[side])

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.storage.folders import Folder
 from ledgerloom.storage.scratch import scratch_folder
@@ -16,23 +16,38 @@ FACT = "f_organizations_daily"
 MODEL_AREAS = {DIMENSION: "core", MAPPING: "staging", FACT: "core"}
 MODELS = tuple(MODEL_AREAS)
 
+FROZEN_MAPPING = "map_invoice_dates"
+
+# Most of the fact's values repeat the day before. Deltas store that faster than dictionaries do.
+DELTA_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+
 
 @dataclass(frozen=True)
 class Warehouse:
+    """With ``fact_by_month``, the fact gets a subfolder per month: slower to write, faster to read by date."""
+
     root: Folder
+    fact_by_month: bool = False
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str | None = None) -> "Warehouse":
+    def at(cls, spark: SparkSession, path: str | None = None, fact_by_month: bool = False) -> "Warehouse":
         """The warehouse under ``path``; without one, an empty warehouse in shared scratch space."""
-        return cls(Folder(spark, path) if path else scratch_folder(spark, "warehouse"))
+        return cls(Folder(spark, path) if path else scratch_folder(spark, "warehouse"), fact_by_month)
 
     def model(self, name: str) -> Table:
-        return Table(self.root / MODEL_AREAS[name] / name)
+        folder = self.root / MODEL_AREAS[name] / name
+        if name != FACT:
+            return Table(folder)
+        return Table(folder, {"month": "trunc(dt, 'month')"} if self.fact_by_month else {}, DELTA_ENCODING)
 
     def landed(self, name: str) -> SplitTable:
         """A raw table, with the rows that were refused on the way in."""
         return SplitTable(self.root / "raw" / name)
 
+    def source_table(self, name: str) -> DataFrame:
+        """A raw table as it was landed or frozen here."""
+        return self.frozen_mapping.read() if name == FROZEN_MAPPING else self.landed(name).accepted()
+
     def mart(self, name: str) -> Table:
         """A table derived for reporting."""
         return Table(self.root / "marts" / name)
@@ -47,7 +62,7 @@ class Warehouse:
 
     @property
     def frozen_mapping(self) -> Journal:
-        return Journal(self.root / "staging" / "map_invoice_dates")
+        return Journal(self.root / "staging" / FROZEN_MAPPING)
 
     @property
     def runs(self) -> Folder:

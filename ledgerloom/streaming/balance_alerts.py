@@ -1,11 +1,12 @@
 """The day-on-day balance alert on the live feed, with real change times instead of stand-in dates."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.alerts.balance import ratio_alerts
-from ledgerloom.functions.money import AMOUNT_USD, cents
-from ledgerloom.models.balances import MOVES_BALANCE, with_balances
-from ledgerloom.models.statuses import BALANCE_STATUSES
+from ledgerloom.functions.money import cents, with_usd
+from ledgerloom.models.balances import with_balances
+from ledgerloom.models.statuses import BALANCE_STATUSES, MOVES_BALANCE
 from ledgerloom.operators.ranking import first_per_key
 from ledgerloom.sources.schemas import UPDATE_ORDER
 from ledgerloom.storage.folders import Folder
@@ -25,8 +26,10 @@ class BalanceAlerts(StreamJob):
     """
 
     def __init__(self, folder: Folder, updates: DataFrame) -> None:
-        candidates = updates.where(f"NOT is_deleted AND organization_id IS NOT NULL AND {MOVES_BALANCE}").selectExpr(
-            *_BOOKING, *UPDATE_ORDER, "organization_id", "CAST(updated_at AS DATE) AS dt", f"{AMOUNT_USD} AS amount_usd"
+        candidates = (
+            with_usd(updates.where("NOT is_deleted AND organization_id IS NOT NULL").where(MOVES_BALANCE))
+            .withColumn("dt", F.col("updated_at").cast("date"))
+            .select(*_BOOKING, *UPDATE_ORDER, *_DAY, "amount_usd")
         )
         super().__init__(folder, first_per_key(candidates, list(_BOOKING), UPDATE_ORDER))
         self.bookings = LatestRows(
@@ -37,11 +40,12 @@ class BalanceAlerts(StreamJob):
         self.alerts = LatestRows(folder / "alerts", _DAY | figures, keys=list(_DAY))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        signed = (f"IF(status = '{status}', sign * amount_usd, NULL) AS {name}" for name, status in _AMOUNTS.items())
-        changed = self.days.add(batch_id, self.bookings.upsert(batch_id, batch).selectExpr(*_DAY, *signed))
+        signed = F.expr("sign * amount_usd")
+        amounts = {name: F.when(F.col("status") == status, signed) for name, status in _AMOUNTS.items()}
+        changed = self.days.add(batch_id, self.bookings.upsert(batch_id, batch).withColumns(amounts))
         touched = changed.select("organization_id").distinct()
         days = self.days.read(before=batch_id + 1, among=touched)
-        balances = with_balances(days.selectExpr(*_DAY, *(f"{cents(name)} AS {name}" for name in _AMOUNTS)))
+        balances = with_balances(days.withColumns({name: cents(F.col(name)) for name in _AMOUNTS}))
         self.alerts.replace(batch_id, self.alerts.read(before=batch_id, among=touched), ratio_alerts(balances))
 
     def result(self) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import AMOUNT_USD, usd_sum
+from ledgerloom.functions.money import usd_sum, with_usd
 from ledgerloom.models.statuses import FAILED
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.sessions import with_session_start
@@ -34,8 +34,8 @@ class FailureBursts(StreamJob):
     """
 
     def __init__(self, folder: Folder, updates: DataFrame) -> None:
-        failures = updates.where(f"NOT is_deleted AND {FAILED} AND organization_id IS NOT NULL")
-        super().__init__(folder, failures.selectExpr(*_FAILURE, f"{AMOUNT_USD} AS amount_usd"))
+        failures = updates.where("NOT is_deleted AND organization_id IS NOT NULL").where(FAILED)
+        super().__init__(folder, with_usd(failures).select(*_FAILURE, "amount_usd"))
         self.failures = LiveTable(folder / "failures", _FAILURE | {"amount_usd": "decimal(23,8)"})
         self.bursts = LatestRows(folder / "bursts", _BURST, keys=["organization_id", "first_at"])
 
@@ -54,7 +54,7 @@ class FailureBursts(StreamJob):
 
 
 def _earliest(times: DataFrame) -> DataFrame:
-    return times.toDF("organization_id", "time").groupBy("organization_id").agg(F.expr("min(time) AS since"))
+    return times.toDF("organization_id", "time").groupBy("organization_id").agg(F.min("time").alias("since"))
 
 
 def _bursts(failures: DataFrame) -> DataFrame:
@@ -62,9 +62,9 @@ def _bursts(failures: DataFrame) -> DataFrame:
         with_session_start(failures, "organization_id", "updated_at", MAX_GAP, "first_at")
         .groupBy("organization_id", "first_at")
         .agg(
-            F.expr("max(updated_at) AS last_at"),
-            F.expr("count(*) AS failures"),
-            F.expr("count(DISTINCT invoice_id) AS invoices"),
-            F.expr(f"{usd_sum('amount_usd')} AS failed_usd"),
+            F.max("updated_at").alias("last_at"),
+            F.count("*").alias("failures"),
+            F.count_distinct("invoice_id").alias("invoices"),
+            usd_sum().alias("failed_usd"),
         )
     )

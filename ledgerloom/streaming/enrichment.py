@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import AMOUNT_USD
+from ledgerloom.functions.money import with_usd
 from ledgerloom.models.statuses import PAID
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.timeline import Timeline
@@ -13,14 +13,18 @@ from ledgerloom.streaming.tables import LatestRows, LiveTable
 
 _WHEN = {"organization_id": "bigint", "updated_at": "timestamp_ntz"}
 _PAYMENT = {"update_id": "bigint", "invoice_id": "bigint", **_WHEN, "amount_usd": "decimal(23,8)"}
-_STATE = dict.fromkeys(["organization_update_id", "legal_entity_country_code", "count_total_contracts_active"], "bigint")
+_STATE = {
+    "organization_update_id": "bigint",
+    "legal_entity_country_code": "bigint",
+    "count_total_contracts_active": "bigint",
+}
 
 
 class PaymentEnrichment(StreamJob):
     """Stores each payment at once with the best match so far, and matches it again if a better one arrives."""
 
     def __init__(self, folder: Folder, invoice_updates: DataFrame, organization_updates: DataFrame) -> None:
-        payments = invoice_updates.where(f"NOT is_deleted AND {PAID}").selectExpr("*", f"{AMOUNT_USD} AS amount_usd")
+        payments = with_usd(invoice_updates.where("NOT is_deleted").where(PAID))
         states = organization_updates.withColumnRenamed("update_id", "organization_update_id").select(*_WHEN, *_STATE)
         super().__init__(folder, payments.select(*_PAYMENT).unionByName(states, allowMissingColumns=True))
         self.states = LiveTable(folder / "organization_states", _WHEN | _STATE)
@@ -28,7 +32,7 @@ class PaymentEnrichment(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new_states = self.states.add(batch_id, batch.where("update_id IS NULL"))
-        changed = new_states.groupBy("organization_id").agg(F.expr("min(updated_at) AS since"))
+        changed = new_states.groupBy("organization_id").agg(F.min("updated_at").alias("since"))
         stored = self.payments.read(before=batch_id, among=changed.select("organization_id"))
         outdated = lookup(stored, changed, "organization_id").where("updated_at >= since")
         payments = batch.where("update_id IS NOT NULL").select(*_PAYMENT).union(outdated.select(*_PAYMENT))
@@ -42,7 +46,7 @@ class PaymentEnrichment(StreamJob):
 def _with_state_in_force(payments: DataFrame, states: DataFrame) -> DataFrame:
     """An as-of join by one ordered pass over both sides, so that no payment is paired with every state."""
     events = payments.where("organization_id IS NOT NULL").unionByName(
-        states.selectExpr(*_WHEN, f"struct({', '.join(_STATE)}) AS state"), allowMissingColumns=True
+        states.select(*_WHEN, F.struct(*_STATE).alias("state")), allowMissingColumns=True
     )
     # A state has no payment id, and nulls sort first, so it precedes the payments of the same instant.
     timeline = Timeline.of(events, "organization_id", ["updated_at", "update_id", "state"])

@@ -1,5 +1,7 @@
 """The invoice feed's quality, day by day."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,16 +12,11 @@ from ledgerloom.storage.folders import Folder
 from ledgerloom.streaming.job import StreamJob
 from ledgerloom.streaming.tables import LatestRows, RunningSums
 
-# Which distinct updates each count takes in. An update is late if the daily reload would miss it.
-COUNTED_UPDATES = {
-    "updates": "true",
-    "late": f"received_at - updated_at > INTERVAL {DAYS_TO_RELOAD} DAYS",
-    "missing_parent": "parent_invoice_id IS NULL",
-    "missing_money": "amount IS NULL OR fx_rate IS NULL",
-    "unknown_status": f"NOT {is_one_of('status', STATUSES)}",
-}
+# An update is late if the daily reload would miss it.
+MAX_DELAY = timedelta(days=DAYS_TO_RELOAD)
 
-_COUNTS = dict.fromkeys(["deliveries", *COUNTED_UPDATES], "bigint")
+_DAY = {"received_day": "date"}
+_BLOCK = _DAY | {"block": "bigint"}
 
 
 class FeedQuality(StreamJob):
@@ -30,21 +27,26 @@ class FeedQuality(StreamJob):
     """
 
     def __init__(self, folder: Folder, updates: DataFrame) -> None:
-        distinct = (
-            f"bit_count(bit_or(IF({counted}, shiftleft(1L, CAST(update_id & 63 AS INT)), 0L))) AS {name}"
-            for name, counted in COUNTED_UPDATES.items()
-        )
-        blocks = updates.groupBy(
-            F.expr("CAST(received_at AS DATE) AS received_day"), F.expr("shiftright(update_id, 6) AS block")
+        counted = {
+            "updates": F.lit(True),
+            "late": F.col("received_at") - F.col("updated_at") > MAX_DELAY,
+            "missing_parent": F.isnull("parent_invoice_id"),
+            "missing_money": F.isnull("amount") | F.isnull("fx_rate"),
+            "unknown_status": ~is_one_of("status", STATUSES),
+        }
+        block, bit = F.shiftright("update_id", 6), F.expr("shiftleft(1L, CAST(update_id & 63 AS INT))")
+        blocks = updates.groupBy(F.col("received_at").cast("date").alias("received_day"), block.alias("block")).agg(
+            F.count("*").alias("deliveries"),
+            *(F.bit_count(F.bit_or(F.when(applies, bit))).alias(name) for name, applies in counted.items()),
         )
-        super().__init__(folder, blocks.agg(F.expr("count(*) AS deliveries"), *map(F.expr, distinct)))
-        block = {"received_day": "date", "block": "bigint"}
-        self.blocks = LatestRows(folder / "blocks", block | _COUNTS, keys=list(block))
-        self.days = RunningSums(folder / "days", {"received_day": "date"} | _COUNTS, keys=["received_day"])
+        super().__init__(folder, blocks)
+        self._counts = dict.fromkeys(["deliveries", *counted], "bigint")
+        self.blocks = LatestRows(folder / "blocks", _BLOCK | self._counts, keys=list(_BLOCK))
+        self.days = RunningSums(folder / "days", _DAY | self._counts, keys=list(_DAY))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        signed = (f"sign * {name} AS {name}" for name in _COUNTS)
-        self.days.add(batch_id, self.blocks.upsert(batch_id, batch).selectExpr("received_day", *signed))
+        signed = {name: F.col("sign") * F.col(name) for name in self._counts}
+        self.days.add(batch_id, self.blocks.upsert(batch_id, batch).withColumns(signed))
 
     def result(self) -> DataFrame:
         return self.days.read()

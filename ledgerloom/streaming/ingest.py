@@ -1,8 +1,9 @@
 """Invoice CSV pieces, ingested as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import AMOUNT_USD, cents
+from ledgerloom.functions.money import cents, with_usd
 from ledgerloom.sources.invoice_files import LOADED_COLUMNS, REJECTED_COLUMNS, parse_invoice_lines
 from ledgerloom.storage.folders import Folder
 from ledgerloom.storage.tables import Journal
@@ -26,15 +27,16 @@ class InvoiceFilesIngest(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        outcome = F.col("outcome")
+        counts = {name: (outcome == counted).cast("int") for name, counted in _LINE_COUNTS.items()}
+        loaded_usd = F.when(outcome == "loaded", F.col("amount_usd"))
         batch.persist()
         try:
-            self.invoices.append(batch.where("outcome = 'loaded'").select(*LOADED_COLUMNS), str(batch_id))
-            self.rejected.append(batch.where("outcome = 'rejected'").select(*REJECTED_COLUMNS), str(batch_id))
-            counts = (f"IF(outcome = '{outcome}', 1, 0) AS {name}" for name, outcome in _LINE_COUNTS.items())
-            loaded_usd = f"IF(outcome = 'loaded', {AMOUNT_USD}, NULL) AS amount_usd"
-            self.files.add(batch_id, batch.selectExpr("file_name", *counts, loaded_usd))
+            self.invoices.append(batch.where(outcome == "loaded").select(*LOADED_COLUMNS), str(batch_id))
+            self.rejected.append(batch.where(outcome == "rejected").select(*REJECTED_COLUMNS), str(batch_id))
+            self.files.add(batch_id, with_usd(batch).withColumns({**counts, "amount_usd": loaded_usd}))
         finally:
             batch.unpersist()
 
     def result(self) -> DataFrame:
-        return self.files.read().selectExpr("file_name", *_LINE_COUNTS, f"{cents('amount_usd')} AS amount_usd")
+        return self.files.read().withColumn("amount_usd", cents(F.col("amount_usd")))

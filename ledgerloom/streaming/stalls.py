@@ -1,5 +1,7 @@
 """Invoices that wait too long for their next change."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from ledgerloom.streaming.job import StreamJob
 from ledgerloom.streaming.tables import LatestRows, LiveTable
 
 WAITING_STATUSES = ("pending", "processing")
-MAX_SILENCE = "INTERVAL 168 HOURS"
+MAX_SILENCE = timedelta(days=7)
 
 _UPDATE = {"update_id": "bigint", "invoice_id": "bigint", "organization_id": "bigint", "status": "string"}
 
@@ -23,8 +25,8 @@ class StalledInvoices(StreamJob):
     """
 
     def __init__(self, folder: Folder, updates: DataFrame) -> None:
-        waiting = f"NOT is_deleted AND {is_one_of('status', WAITING_STATUSES)} AS waiting"
-        super().__init__(folder, updates.selectExpr(*_UPDATE, "updated_at", waiting))
+        waiting = ~F.col("is_deleted") & is_one_of("status", WAITING_STATUSES)
+        super().__init__(folder, updates.select(*_UPDATE, "updated_at", waiting.alias("waiting")))
         self.updates = LiveTable(folder / "updates", _UPDATE | {"updated_at": "timestamp_ntz", "waiting": "boolean"})
         times = dict.fromkeys(["stalled_since", "resumed_at"], "timestamp_ntz")
         self.waits = LatestRows(folder / "waits", _UPDATE | times, keys=["invoice_id", "update_id"])
@@ -36,12 +38,12 @@ class StalledInvoices(StreamJob):
         waits = (
             Timeline.of(history, "invoice_id", UPDATE_ORDER)
             .with_next("resumed_at", "updated_at")
-            .where(f"waiting AND (resumed_at IS NULL OR resumed_at - updated_at > {MAX_SILENCE})")
-            .rows.withColumnRenamed("updated_at", "stalled_since")
+            .rows.where("waiting")
+            .where(F.isnull("resumed_at") | (F.expr("resumed_at - updated_at") > MAX_SILENCE))
+            .withColumnRenamed("updated_at", "stalled_since")
         )
         self.waits.replace(batch_id, self.waits.read(before=batch_id, among=touched), waits)
 
     def result(self) -> DataFrame:
         clock = self.updates.read().agg(F.max("updated_at")).scalar()
-        waits = self.waits.read().withColumn("clock", clock)
-        return waits.where(f"coalesce(resumed_at, clock) - stalled_since > {MAX_SILENCE}").drop("clock")
+        return self.waits.read().where(F.coalesce("resumed_at", clock) - F.col("stalled_since") > MAX_SILENCE)

@@ -11,6 +11,7 @@ from math import inf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.logic import any_of
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ranking import last_per_key
 from ledgerloom.storage.folders import Folder
@@ -23,7 +24,7 @@ _BASE = "base"
 
 @dataclass(frozen=True)
 class LiveTable:
-    """The rows of all batches so far."""
+    """The rows of all batches so far. ``columns`` maps names to SQL types."""
 
     folder: Folder
     columns: Mapping[str, str]
@@ -40,8 +41,8 @@ class LiveTable:
         _, journal = self._journal(before)
         entries = [entry for key, entry in journal.entries().items() if key == _BASE or int(key) < before]
         if not entries:
-            nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in self.columns.items())
-            return self.folder.spark.sql(f"SELECT {nulls} LIMIT 0")
+            nulls = (F.lit(None).cast(sql_type).alias(name) for name, sql_type in self.columns.items())
+            return self.folder.spark.range(1).select(*nulls).limit(0)
         rows = Version.read(*entries)
         if among is not None:
             rows = lookup(rows, among, *among.columns, how="semi")
@@ -51,8 +52,12 @@ class LiveTable:
         return rows
 
     def _stamped(self, rows: DataFrame, batch_id: int, live: bool = True) -> DataFrame:
-        typed = (f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self.columns.items())
-        return rows.selectExpr(*typed, f"{batch_id}L AS batch_id", f"{live} AS live")
+        typed = (F.col(name).cast(sql_type) for name, sql_type in self.columns.items())
+        return rows.select(*typed, F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(live).alias("live"))
+
+    def _has(self, batch_id: int) -> bool:
+        _, journal = self._journal(batch_id)
+        return journal.entry(str(batch_id)).exists()
 
     def _store(self, batch_id: int, changes: DataFrame) -> DataFrame:
         first_batch, journal = self._journal(batch_id)
@@ -83,8 +88,8 @@ class RunningSums(LiveTable):
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         measures = [name for name in self.columns if name not in self.keys]
-        sums = rows.groupBy(*self.keys).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures))
-        return sums.where(" OR ".join(f"{name} <> 0" for name in measures))
+        sums = rows.groupBy(*self.keys).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in measures))
+        return sums.where(any_of(F.col(name) != 0 for name in measures))
 
 
 @dataclass(frozen=True)
@@ -95,9 +100,12 @@ class LatestRows(LiveTable):
 
     def upsert(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store ``rows``; return them with ``sign`` 1 and the rows that they replace with ``sign`` -1."""
+        if self._has(batch_id):
+            # Spark commits a stream's state only as the rows are read, so a replay has to read them too.
+            rows.write.format("noop").mode("append").save()
         new = self.add(batch_id, rows)
         old = self.read(before=batch_id, among=new.select(*self.keys))
-        return new.selectExpr("*", "1 AS sign").union(old.selectExpr("*", "-1"))
+        return new.withColumn("sign", F.lit(1)).union(old.withColumn("sign", F.lit(-1)))
 
     def replace(self, batch_id: int, old: DataFrame, new: DataFrame) -> None:
         """Take out the rows ``old`` and put in the rows ``new``."""

@@ -1,8 +1,9 @@
 """Live USD totals per organization and status. Sums are stored unrounded, and rounded when read."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import AMOUNT_USD, cents
+from ledgerloom.functions.money import cents, with_usd
 from ledgerloom.models.invoice_dates import invoices_by_day
 from ledgerloom.operators.ranking import last_per_key
 from ledgerloom.sources.schemas import UPDATE_ORDER
@@ -10,8 +11,6 @@ from ledgerloom.storage.folders import Folder
 from ledgerloom.streaming.job import StreamJob
 from ledgerloom.streaming.tables import LatestRows, RunningSums
 
-_ROUNDED = ("* EXCEPT (amount_usd)", f"{cents('amount_usd')} AS amount_usd")
-
 
 class DailyStatusAmounts(StreamJob):
     """Adds arriving invoices to the amounts of their frozen day.
@@ -37,21 +36,19 @@ class DailyStatusAmounts(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.amounts.add(batch_id, invoices_by_day(batch, self._invoice_dates).selectExpr("*", "1 AS invoice_rows"))
+        self.amounts.add(batch_id, invoices_by_day(batch, self._invoice_dates).withColumn("invoice_rows", F.lit(1)))
 
     def result(self) -> DataFrame:
-        return self.amounts.read().selectExpr(*_ROUNDED)
+        return self.amounts.read().withColumn("amount_usd", cents(F.col("amount_usd")))
 
 
 class CurrentStatusTotals(StreamJob):
     """Moves an invoice's money whenever it changes: its old state leaves the totals, and its new one enters."""
 
     def __init__(self, folder: Folder, updates: DataFrame) -> None:
-        states = updates.selectExpr(
-            "invoice_id", *UPDATE_ORDER, "is_deleted", "organization_id", "status", f"{AMOUNT_USD} AS amount_usd"
-        )
-        super().__init__(folder, last_per_key(states, ["invoice_id"], UPDATE_ORDER))
         group = {"organization_id": "bigint", "status": "string"}
+        states = with_usd(updates).select("invoice_id", *UPDATE_ORDER, "is_deleted", *group, "amount_usd")
+        super().__init__(folder, last_per_key(states, ["invoice_id"], UPDATE_ORDER))
         self.invoices = LatestRows(
             folder / "invoices",
             {"invoice_id": "bigint", "is_deleted": "boolean", **group, "amount_usd": "decimal(23,8)"},
@@ -63,7 +60,8 @@ class CurrentStatusTotals(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         moves = self.invoices.upsert(batch_id, batch).where("NOT is_deleted")
-        self.totals.add(batch_id, moves.selectExpr(*self.totals.keys, "sign AS invoices", "sign * amount_usd AS amount_usd"))
+        signed = moves.selectExpr(*self.totals.keys, "sign AS invoices", "sign * amount_usd AS amount_usd")
+        self.totals.add(batch_id, signed)
 
     def result(self) -> DataFrame:
-        return self.totals.read().selectExpr(*_ROUNDED)
+        return self.totals.read().withColumn("amount_usd", cents(F.col("amount_usd")))
