@@ -42,7 +42,9 @@ def deliver(folder: Path | str, name: str, rows: Sequence[dict]) -> None:
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     schema = pa.schema({column: ARROW_TYPES[sql_type] for column, sql_type in TABLES[name].items()})
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), table / f"{uuid4().hex}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), table / "_arriving")
+    (table / "_arriving").rename(table / f"{uuid4().hex}.parquet")
 
 
 def organization(organization_id: int | None, created: date | str | None, **others: object) -> dict:
