@@ -10,6 +10,12 @@ from pyspark.sql import SparkSession
 from ledgerloom.session import session_builder
 from tests.made_up import messy_tables, write_source
 
+# The tests of skew read task metrics from the event log, which these events would make very large.
+PLAN_EVENTS = (
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -20,6 +26,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        .config("spark.eventLog.enabled", "true")
+        .config("spark.eventLog.dir", str(tmp_path_factory.mktemp("events")))
+        .config("spark.eventLog.compress", "false")
+        .config("spark.eventLog.rolling.enabled", "false")
+        .config("spark.eventLog.excludedPatterns", ",".join(PLAN_EVENTS))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
