@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.alerts.balance import episodes, largest_invoices, ratio_alerts, swing_alerts, threshold_sweep
 from ledgerloom.alerts.notices import store_new_notices, task_notices
+from ledgerloom.alerts.sensitivity import alerts_by_draw
 from ledgerloom.models.books import Books
 from ledgerloom.models.daily_fact import RATIO
 from ledgerloom.period import CLOSED_PERIOD, Period
@@ -15,41 +16,76 @@ from ledgerloom.storage.warehouse import Warehouse
 
 
 def balance_ratio_check(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
-    """The organization-days whose balance is over 1.5 times the previous day's."""
+    """The organization-days whose balance is over 1.5 times the previous day's.
+
+    A balance is running paid minus refunded. The ratio is absolute and rounded to two places, so a change of
+    sign can appear, but a fall towards zero or a start from zero can't.
+    """
     return ratio_alerts(Books(spark, source).steps(period)).select("organization_id", "dt", F.col("ratio").alias(RATIO))
 
 
 def balance_ratio_check_since(
     spark: SparkSession, source: str, since: date | None = None, period: Period = CLOSED_PERIOD
 ) -> DataFrame:
-    """The ratio check for recent days, by default the last month; balances still carry all history."""
+    """The ratio check for recent days, by default the last month; balances still carry all history.
+
+    One row per alerting organization-day from ``since`` on, with both balances.
+    """
     since = since or period.last_day.replace(day=1)
     return ratio_alerts(Books(spark, source).steps(period)).where(F.col("dt") >= since)
 
 
 def balance_swing_alerts(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
-    """Every daily balance change of over 50%, falls and changes of sign included."""
+    """Every daily balance change of over 50%, falls and changes of sign included.
+
+    One row per organization-day after a nonzero balance, whose ``kind`` is sign_change, growth or shrink.
+    """
     return swing_alerts(Books(spark, source).steps(period))
 
 
 def alert_invoice_drilldown(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
-    """The three largest invoices behind each balance alert."""
+    """The three largest invoices behind each balance alert.
+
+    One row per alert and position: that day's payments and refunds by absolute USD value, then by invoice id.
+    """
     books = Books(spark, source)
     return largest_invoices(ratio_alerts(books.steps(period)), books.dated)
 
 
 def alert_episodes(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
-    """Alert days at most a week apart merged into episodes, so that one incident gives one notice."""
+    """Alert days at most a week apart merged into episodes, so that one incident gives one notice.
+
+    One row per episode, with its highest ratio and the balances before and after it.
+    """
     return episodes(ratio_alerts(Books(spark, source).steps(period)))
 
 
 def alert_threshold_sweep(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
-    """How many alerts other ratio limits would have raised."""
+    """How many alerts other ratio limits would have raised.
+
+    One row per limit, with the organization-days above it and their distinct organizations and dates.
+    """
     return threshold_sweep(Books(spark, source).steps(period))
 
 
+def alert_date_sensitivity(
+    spark: SparkSession, source: str, period: Period = CLOSED_PERIOD, draws: int = 4
+) -> DataFrame:
+    """Whether each organization would still alert if the stand-in dates had been drawn differently.
+
+    One row per organization that alerts under the frozen dates or any fresh draw. ``alerting_share`` is the
+    share of the fresh draws in which it alerts at least once.
+    """
+    books = Books(spark, source)
+    return alerts_by_draw(books.dimension, books.invoices, books.invoice_dates, period, range(1, draws + 1))
+
+
 def run_results_alerts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store one alert for every tagged check that reported failures in a check task's result file."""
+    """Store one alert for every tagged check that reported failures in a check task's result file.
+
+    One row per result file and check, with a message that is ready to post. Only a check's first item counts,
+    broken documents give nothing, and a rerun stores no alert twice.
+    """
     books = Books(spark, source)
     notices = task_notices(result_items(books.read("run_results")), books.read("check_nodes"))
     return store_new_notices(Warehouse.at(spark, output).audit("task_alerts"), notices)

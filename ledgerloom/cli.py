@@ -32,6 +32,7 @@ OPTIONS = {
     "max_bytes": {"type": int, "help": "size limit of a piece, besides its header"},
     "columns": {"nargs": "+", "help": "the columns whose combination should be unique"},
     "size": {"type": int, "help": "rows to draw per status"},
+    "draws": {"type": int, "help": "how many fresh draws of the dates to try"},
     "seed": {"type": int, "help": "seed of the random draw"},
 }
 

@@ -1,7 +1,7 @@
 """Strict conversions from text. Each gives null for text in any other form and never fails.
 
 Spark's casts alone are too forgiving: they accept padding, zone offsets and partial dates. So a
-pattern settles the form first, and the cast is left to judge range and calendar.
+pattern settles the form first, and the cast is left to check range and calendar.
 """
 
 from pyspark.sql import Column

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.incremental.history import organization_versions, restatements, status_transitions
 from ledgerloom.incremental.reload import DAYS_TO_RELOAD, DailyTable, load_balances, reload_balances
-from ledgerloom.incremental.upserts import merge_invoices, merge_organizations, start_dimension, start_invoices
+from ledgerloom.incremental.upserts import merge_invoices, merge_organizations
 from ledgerloom.models.books import Books
 from ledgerloom.period import CLOSED_PERIOD, Period
 from ledgerloom.storage.warehouse import Warehouse
@@ -23,7 +23,11 @@ def daily_fact_recent_reload(
     period: Period = CLOSED_PERIOD,
     days_to_reload: int = DAYS_TO_RELOAD,
 ) -> DataFrame:
-    """Bring the stored daily balances up to date by reloading the last days; backfill them if there are none."""
+    """Bring the stored daily balances up to date by reloading the last days; backfill them if there are none.
+
+    One row per organization and day. The ``reloaded`` days carry on from the stored day before them, and
+    earlier files are left alone.
+    """
     books = Books(spark, source)
     dimension, dated = books.dimension, books.dated
     balances = DailyTable(Warehouse.at(spark, output).mart("daily_balances"))
@@ -35,33 +39,49 @@ def daily_fact_recent_reload(
 
 
 def invoice_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Merge the feed of late, repeated and deleting invoice changes into a stored copy of the invoices."""
+    """Merge the feed of late, repeated and deleting invoice changes into a stored copy of the invoices.
+
+    An invoice's latest update replaces all its rows, or deletes them. ``last_update_id`` is null in untouched
+    rows. The feed may be applied twice, or in slices in any order.
+    """
     books = Books(spark, source)
     table = Warehouse.at(spark, output).mart("current_invoices")
-    start_invoices(table, books.invoices)
-    return merge_invoices(table, books.read("invoice_updates"))
+    return merge_invoices(table, books.invoices, books.read("invoice_updates"))
 
 
 def organization_dimension_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Merge the feed of organization changes into a stored copy of the dimension."""
+    """Merge the feed of organization changes into a stored copy of the dimension.
+
+    An organization's latest update replaces all its rows. ``action`` says whether a row was kept, updated or
+    inserted.
+    """
     books = Books(spark, source)
     table = Warehouse.at(spark, output).mart("current_organizations")
-    start_dimension(table, books.dimension.drop("load_date"))
-    return merge_organizations(table, books.read("organization_updates"))
+    return merge_organizations(table, books.dimension, books.read("organization_updates"))
 
 
 def organization_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store the versions of each organization's country and active contracts, which the dimension overwrites."""
+    """Store the versions of each organization's country and active contracts, which the dimension overwrites.
+
+    One row per organization and version, valid until just before ``valid_to``. An update that changes neither
+    value starts none.
+    """
     versions = organization_versions(Books(spark, source).read("organization_updates"))
     return Warehouse.at(spark, output).mart("organization_history").replace(versions)
 
 
 def balance_restatement(spark: SparkSession, source: str) -> DataFrame:
-    """Which past daily balances the invoice changes restate, and by how much."""
+    """Which past daily balances the invoice changes restate, and by how much.
+
+    One row per organization-day whose payments less refunds differ after the changes, with the running change.
+    """
     books = Books(spark, source)
     return restatements(books.invoices, books.read("invoice_updates"), books.invoice_dates)
 
 
 def invoice_status_transitions(spark: SparkSession, source: str) -> DataFrame:
-    """How invoices move between statuses, and how long they stay in each before moving on."""
+    """How invoices move between statuses, and how long they stay in each before moving on.
+
+    One row per pair of statuses. Deletions and updates without a status are ignored.
+    """
     return status_transitions(Books(spark, source).read("invoice_updates"))

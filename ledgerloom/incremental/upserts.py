@@ -4,6 +4,8 @@ A stored row remembers the update that it came from, and a deleted invoice stays
 So an older update never undoes a newer one, and a feed may be applied twice, or in slices in any order.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,43 +15,70 @@ from ledgerloom.operators.ranking import last_per_key
 from ledgerloom.sources.schemas import INVOICE, UPDATE_ORDER
 from ledgerloom.storage.tables import Table
 
-_NO_UPDATE = ("CAST(NULL AS TIMESTAMP_NTZ) AS updated_at", "CAST(NULL AS BIGINT) AS update_id")
+# A table is rewritten once its changed rows exceed this share of it.
+REWRITE_SHARE = 0.05
+
 
+@dataclass(frozen=True)
+class MergedTable:
+    """A table that takes updates by ``key``.
+
+    A small feed shouldn't rewrite a large table. So changed rows are stored beside the table and laid
+    over it by readers, until there are enough of them to be worth a rewrite.
+    """
 
-def merge_latest(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """``stored``, with all rows of each updated key replaced by the key's latest update."""
-    applied = stored.where("update_id IS NOT NULL")
-    latest = last_per_key(applied.unionByName(updates.select(*stored.columns)), [key], UPDATE_ORDER)
-    untouched = lookup(stored.where("update_id IS NULL"), updates.select(key).distinct(), key, how="anti")
-    return untouched.unionByName(latest)
+    table: Table
+    key: str
 
+    def create(self, rows: DataFrame) -> None:
+        """Store the rows to merge into, unless there are some already."""
+        no_update = {"updated_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("bigint")}
+        self.table.create(rows.withColumns(no_update))
 
-def start_invoices(table: Table, invoices: DataFrame) -> None:
-    """Store a copy of the invoices to merge into, unless there is one."""
-    table.create(invoices.selectExpr(*INVOICE, *_NO_UPDATE, "false AS is_deleted"))
+    def merge(self, updates: DataFrame) -> None:
+        """Replace all rows of each updated key by the key's latest update."""
+        stored = self.table.read()
+        changes = updates.select(*stored.columns)
+        if self._changes.exists():
+            changes = changes.union(self._changes.read())
+        changes = self._changes.replace(last_per_key(changes, [self.key], UPDATE_ORDER))
+        if changes.count() > REWRITE_SHARE * stored.count():
+            self.table.replace(self.read())
 
+    def read(self) -> DataFrame:
+        stored = self.table.read()
+        if not self._changes.exists():
+            return stored
+        changes = self._changes.read()
+        untouched = lookup(stored.where("update_id IS NULL"), changes.select(self.key), self.key, how="anti")
+        updated = stored.where("update_id IS NOT NULL").union(changes)
+        return untouched.union(last_per_key(updated, [self.key], UPDATE_ORDER))
 
-def merge_invoices(table: Table, updates: DataFrame) -> DataFrame:
-    """Apply inserts, updates and deletions to the stored invoices; return the invoices that now exist."""
-    merged = table.replace(merge_latest(table.read(), updates, "invoice_id"))
-    return merged.where("NOT is_deleted").selectExpr(*INVOICE, "update_id AS last_update_id")
+    @property
+    def _changes(self) -> Table:
+        """The changes to the table's current version; a rewritten table starts without any."""
+        return Table(self.table.folder / f"changes-to-{self.table.current().folder.name}")
 
 
-def start_dimension(table: Table, dimension: DataFrame) -> None:
-    """Store a copy of the organization dimension to merge into, unless there is one."""
-    table.create(dimension.selectExpr("*", *_NO_UPDATE, "'kept' AS action"))
+def merge_invoices(table: Table, invoices: DataFrame, updates: DataFrame) -> DataFrame:
+    """Apply inserts, updates and deletions to a table that starts as ``invoices``; return those that now exist."""
+    merged = MergedTable(table, "invoice_id")
+    merged.create(invoices.withColumn("is_deleted", F.lit(False)))
+    merged.merge(updates)
+    return merged.read().where("NOT is_deleted").select(*INVOICE, F.col("update_id").alias("last_update_id"))
 
 
-def merge_organizations(table: Table, updates: DataFrame) -> DataFrame:
-    """Apply updates to the stored dimension and return it.
+def merge_organizations(table: Table, dimension: DataFrame, updates: DataFrame) -> DataFrame:
+    """Apply updates to a table that starts as the ``dimension``, and return it.
 
     ``action`` compares a row with the dimension as first stored: ``kept``, ``updated`` or ``inserted``.
     """
-    stored = table.read()
-    original_ids = stored.where("action <> 'inserted'").select("organization_id").distinct()
-    labelled = (
+    merged = MergedTable(table, "organization_id")
+    merged.create(dimension.drop("load_date").withColumn("action", F.lit("kept")))
+    original_ids = table.read().where("action <> 'inserted'").select("organization_id").distinct()
+    merged.merge(
         organization_dimension(last_per_key(updates, ["organization_id"], UPDATE_ORDER))
         .join(original_ids.withColumn("action", F.lit("updated")), "organization_id", "left")
         .fillna("inserted", "action")
     )
-    return table.replace(merge_latest(stored, labelled, "organization_id")).drop(*UPDATE_ORDER)
+    return merged.read().drop(*UPDATE_ORDER)

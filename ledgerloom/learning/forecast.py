@@ -2,7 +2,8 @@
 
 How much an organization has yet to pay depends on how fast it has paid so far and on its age. For
 each week of age, history gives the median multiple of that daily rate by which balances went on to
-change. The median minimizes absolute error, and the odd huge invoice doesn't move it.
+change. The median minimizes absolute error, and the odd huge invoice doesn't move it. For the same
+reason, an organization's largest day counts as an average one in its rate.
 """
 
 from datetime import date
@@ -47,11 +48,13 @@ def _snapshots(steps: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     history = {
         "first_dt": F.min("dt").over(to_date()),
         "paid_to_date": F.sum(F.col("paid_usd").cast("double")).over(to_date()),
+        "largest_paid": F.max(F.col("paid_usd").cast("double")).over(to_date()),
         "paying_days": F.count_if(F.col("paid_usd") > 0).over(to_date()),
     }
     earliest = F.ceil(F.datediff("dt", F.lit(cutoff)) / horizon_days).cast("int")
     latest = F.floor(F.datediff("last_dt", F.lit(cutoff)) / horizon_days).cast("int")
     age_days = F.datediff("dt", "first_dt")
+    usually_paid = F.expr("greatest(try_divide(paid_to_date - largest_paid, paying_days - 1) * paying_days, 0)")
     return (
         steps.withColumns(history)
         .where(earliest <= latest)
@@ -64,6 +67,6 @@ def _snapshots(steps: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
             F.lead("balance_usd").over(by_day()).alias("next_balance_usd"),
             "paying_days",
             F.least(F.floor(age_days / 7), F.lit(MATURE_WEEKS)).alias("age_weeks"),
-            (F.greatest("paid_to_date", F.lit(0)) / (age_days + 1)).alias("daily_rate"),
+            (usually_paid / (age_days + 1)).alias("daily_rate"),
         )
     )

@@ -16,7 +16,10 @@ SCORED_FROM = date(2024, 1, 1)
 
 
 def invoice_failure_model(spark: SparkSession, source: str, since: date = SCORED_FROM) -> DataFrame:
-    """Learn from the invoices before ``since`` which payments fail, and score those from then on."""
+    """Learn from the invoices before ``since`` which payments fail, and score those from then on.
+
+    One row per later paid or failed invoice. Nothing that results from the payment enters its probability.
+    """
     books = Books(spark, source)
     attempts = payment_attempts(books.dated)
     model = FailureModel.fit(attempts.where(F.col("dt") < since), books.organizations)
@@ -24,15 +27,25 @@ def invoice_failure_model(spark: SparkSession, source: str, since: date = SCORED
 
 
 def organization_segments(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:
-    """Five segments of organizations by invoice volume, payments, failures and refunds."""
+    """Five segments of organizations by invoice volume, payments, failures and refunds.
+
+    One row per organization with invoices, so that alerts and reports can compare like with like.
+    """
     return with_segments(organization_behaviour(Books(spark, source).invoices), seed=seed)
 
 
 def organization_balance_forecast(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
-    """Forecast each organization's balance on the period's last day from 30 days before, beside the actual one."""
+    """Forecast each organization's balance on the period's last day from 30 days before, beside the actual one.
+
+    One row per organization that exists at the cutoff. Nothing dated after the cutoff enters the forecast.
+    """
     return forecast_balances(Books(spark, source).steps(period), period.last_day - timedelta(HORIZON_DAYS))
 
 
 def balance_anomaly_scores(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
-    """Score how unusual each daily balance move is for an organization of that age and size."""
+    """Score how unusual each daily balance move is for an organization of that age and size.
+
+    One row per organization-day with a move. The fixed check's ``ratio`` stands beside the score for
+    comparison.
+    """
     return score_moves(Books(spark, source).steps(period))

@@ -4,7 +4,7 @@ All invoices of a parent share one date, drawn shortly after the parent's earlie
 created. Drawn dates are frozen, because a new draw would move money to other days.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import with_usd
@@ -27,15 +27,16 @@ def parent_origins(dimension: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
-def draw_dates(dimension: DataFrame, invoices: DataFrame, seed: int = 0) -> DataFrame:
-    """A ``random_date`` for each parent; null if none of its organizations has a known creation.
-
-    The draw hashes the seed and the parent's id, so a retried task gives the same dates again.
-    """
+def drawn_date(seed: int) -> Column:
+    """A date for a row of ``parent_origins``. It hashes the parent's id, so a retried task draws the same."""
     choices = MAX_OFFSET_DAYS - MIN_OFFSET_DAYS + 1
     offset = MIN_OFFSET_DAYS + F.pmod(F.xxhash64(F.lit(seed), "parent_invoice_id"), choices).cast("int")
-    origins = parent_origins(dimension, invoices)
-    return origins.select("parent_invoice_id", F.date_add(creation_day(), offset).alias("random_date"))
+    return F.date_add(creation_day(), offset)
+
+
+def draw_dates(dimension: DataFrame, invoices: DataFrame, seed: int = 0) -> DataFrame:
+    """A ``random_date`` for each parent; null if none of its organizations has a known creation."""
+    return parent_origins(dimension, invoices).select("parent_invoice_id", drawn_date(seed).alias("random_date"))
 
 
 def freeze_dates(frozen: Journal, invoice_dates: DataFrame) -> DataFrame:

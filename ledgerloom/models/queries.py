@@ -15,25 +15,40 @@ from ledgerloom.storage.warehouse import DIMENSION, FACT, MAPPING, Warehouse
 
 
 def organization_dimension_build(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store the organization dimension: every raw column, the parsed creation time and the load time."""
+    """Store the organization dimension: every raw column, the parsed creation time and the load time.
+
+    One row per raw row: repeats and null ids stay, for the checks to report. Unreadable creation text gives a
+    null time.
+    """
     return Warehouse.at(spark, output).model(DIMENSION).replace(described(Books(spark, source).dimension))
 
 
 def earliest_creation_per_parent(spark: SparkSession, source: str) -> DataFrame:
-    """When each parent invoice's earliest organization was created, which anchors its stand-in date."""
+    """When each parent invoice's earliest organization was created, which anchors its stand-in date.
+
+    One row per parent, null included. The time is null only if none of its organizations has a known creation.
+    """
     books = Books(spark, source)
     return parent_origins(books.dimension, books.invoices).select("parent_invoice_id", "created_date_ts")
 
 
 def invoice_date_mapping_build(spark: SparkSession, source: str, output: str | None = None, seed: int = 0) -> DataFrame:
-    """Draw a stand-in date for each parent invoice and store the dates in the staging area."""
+    """Draw a stand-in date for each parent invoice and store the dates in the staging area.
+
+    One row per parent, null included, dated 2 to 101 days after its earliest organization's creation. The daily
+    fact doesn't read this draw, only the frozen one.
+    """
     books = Books(spark, source)
     drawn = draw_dates(books.dimension, books.invoices, seed)
     return Warehouse.at(spark, output).model(MAPPING).replace(described(drawn))
 
 
 def invoice_date_mapping_freeze(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Freeze the dates twice with different seeds, and show that the second draw moves no parent."""
+    """Freeze the dates twice with different seeds, and show that the second draw moves no parent.
+
+    One row per parent, with its date as read after each freeze. A finished copy is never touched again, and a
+    half-written one counts as absent.
+    """
     books = Books(spark, source)
     frozen = Warehouse.at(spark, output).frozen_mapping
     first = freeze_dates(frozen, draw_dates(books.dimension, books.invoices, seed=1)).alias("first")
@@ -44,7 +59,10 @@ def invoice_date_mapping_freeze(spark: SparkSession, source: str, output: str |
 
 
 def frozen_mapping_extend(spark: SparkSession, source: str, output: str | None = None, seed: int = 0) -> DataFrame:
-    """Add dates for new parents to a stored copy of the frozen mapping, moving no date already given."""
+    """Add dates for new parents to a stored copy of the frozen mapping, moving no date already given.
+
+    One row per non-null parent; ``added`` marks those that the first copy lacked. A second run adds nothing.
+    """
     books = Books(spark, source)
     frozen = Warehouse.at(spark, output).frozen_mapping
     freeze_dates(frozen, books.invoice_dates)
@@ -52,7 +70,10 @@ def frozen_mapping_extend(spark: SparkSession, source: str, output: str | None =
 
 
 def dated_invoices(spark: SparkSession, source: str) -> DataFrame:
-    """Every invoice whose parent is mapped, with its frozen date and its USD value."""
+    """Every invoice whose parent is mapped, with its frozen date and its USD value.
+
+    Repeated rows stay, as do null and future dates. Invoices with a null or unmapped parent are dropped.
+    """
     books = Books(spark, source)
     return with_dates(books.invoices, books.invoice_dates)
 
@@ -60,7 +81,11 @@ def dated_invoices(spark: SparkSession, source: str) -> DataFrame:
 def organizations_daily_build(
     spark: SparkSession, source: str, output: str | None = None, period: Period = CLOSED_PERIOD, by_month: bool = False
 ) -> DataFrame:
-    """Store the daily fact: amounts per status, running totals, balances and the day-on-day ratio."""
+    """Store the daily fact: amounts per status, running totals, balances and the day-on-day ratio.
+
+    One row per organization and day, from its creation to the end of the period. An invoice counts on its
+    parent's frozen date, once for each dimension row that its organization has by then.
+    """
     books = Books(spark, source)
     fact = daily_fact(books.dimension, books.dated, period)
     return Warehouse.at(spark, output, by_month).model(FACT).replace(described(fact))
@@ -69,7 +94,11 @@ def organizations_daily_build(
 def daily_fact_dynamic_statuses(
     spark: SparkSession, source: str, output: str | None = None, period: Period = CLOSED_PERIOD
 ) -> DataFrame:
-    """Store the daily fact with columns for the statuses found in the data, and report which arose."""
+    """Store the daily fact with columns for the statuses found in the data, and report which arose.
+
+    One row per status. Only text made of a-z, 0-9 and underscores is ``usable`` in a column name; its total is
+    read back from the stored fact.
+    """
     books = Books(spark, source)
     statuses = find_statuses(books.invoices)
     fact = daily_fact(books.dimension, books.dated, period, statuses)
@@ -79,7 +108,10 @@ def daily_fact_dynamic_statuses(
 def single_organization_daily(
     spark: SparkSession, source: str, organization_id: int | None = None, period: Period = CLOSED_PERIOD
 ) -> DataFrame:
-    """The daily balances of one organization, by default the busiest, from its own invoices alone."""
+    """The daily balances of one organization, by default the busiest, from its own invoices alone.
+
+    One row per day, with payments, refunds, both balances and their ratio, for looking into an alert.
+    """
     dimension, dated = _one_organization(Books(spark, source), organization_id, period)
     return daily_balances(dimension, dated, period)
 

@@ -41,7 +41,8 @@ SELECT dt, organization_id,
     (paid_earlier - refunded_earlier)::DECIMAL(18, 2) AS total_previous_simplified_balance_usd,
     -- Whole hundredths by integer division, because dividing decimals would give a double.
     (0.01 * coalesce(
-        (20000 * abs(total_simplified_balance_usd)::DECIMAL(30, 2) + 100 * abs(total_previous_simplified_balance_usd))::HUGEINT
+        (20000 * abs(total_simplified_balance_usd)::DECIMAL(30, 2)
+            + 100 * abs(total_previous_simplified_balance_usd))::HUGEINT
         // nullif(200 * abs(total_previous_simplified_balance_usd)::DECIMAL(30, 2), 0)::HUGEINT,
         0
     ))::DECIMAL(18, 2) AS total_simplified_balance_day_on_day_ratio

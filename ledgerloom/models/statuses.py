@@ -12,6 +12,9 @@ from ledgerloom.functions.parsing import matches
 # A balance is paid minus refunded, so these two have columns even if no invoice has them.
 BALANCE_STATUSES = ("paid", "refunded")
 
+# An invoice in one of these is still waiting to be paid.
+OUTSTANDING_STATUSES = ("open", "pending", "processing")
+
 # SQL conditions on an invoice.
 PAID = "status = 'paid'"
 REFUNDED = "status = 'refunded'"

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.partitions import shuffle_partitions
 from ledgerloom.storage.scratch import stage
 
-# A stratum is cut into 65,536 buckets by the leading bits of its rows' hashes.
-_BUCKET_BITS = 16
+# A stratum has at least this many buckets per draw and per shuffle partition, so few are drawn and each is small.
+_BUCKET_FACTOR = 32
 
 
 def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int) -> DataFrame:
@@ -21,8 +22,9 @@ def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int) -> Da
         raise ValueError(f"the sample size must be positive, not {size}")
     # A hash skips null arguments, so which of them are null is hashed too.
     content_hash = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
+    bucket_bits = (_BUCKET_FACTOR * max(size, shuffle_partitions(rows))).bit_length()
     hashed = rows.withColumn("_hash", content_hash).withColumn(
-        "_bucket", F.struct(F.col(stratum).alias("stratum"), F.shiftright("_hash", 64 - _BUCKET_BITS).alias("number"))
+        "_bucket", F.struct(F.col(stratum).alias("stratum"), F.shiftright("_hash", 64 - bucket_bits).alias("number"))
     )
     in_stratum = Window.partitionBy("_bucket.stratum")
     drawn_buckets = stage(

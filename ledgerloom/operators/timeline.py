@@ -11,10 +11,10 @@ from ledgerloom.operators.partitions import shuffle_partitions
 from ledgerloom.storage.scratch import stage
 
 # A key with about this many rows or more is spread over several tasks.
-HOT_KEY_ROWS = 20_000
+HOT_KEY_ROWS = 100_000
 
 # How many rows of a key at that limit the sample is expected to hold.
-_SAMPLED_ROWS = 40
+_SAMPLED_ROWS = 100
 
 
 @dataclass(frozen=True)

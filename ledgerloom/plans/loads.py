@@ -1,4 +1,4 @@
-"""The regular load, and the first load from raw files."""
+"""The regular load, a trial of it, and the first load from raw files."""
 
 from collections.abc import Collection
 
@@ -48,6 +48,23 @@ def run_load(
     return run
 
 
+def run_trial(raw: RawTables, warehouse: Warehouse, period: Period | None = None, run_id: str | None = None) -> Run:
+    """Build and check all three models, but store only the check results and the alert.
+
+    This tells whether the source is fit to be loaded, without replacing a table that others read.
+    """
+    run = Run.start(warehouse, run_id)
+    dimension = organization_dimension(raw.organizations)
+    dated = invoices_by_day(raw.invoices, raw.invoice_dates)
+    in_parallel(
+        raw.spark,
+        lambda: run.check(DIMENSION, dimension),
+        lambda: run.check(MAPPING, draw_dates(dimension, raw.invoices)),
+        lambda: run.check(FACT, daily_fact(dimension, dated, period)),
+    )
+    return run
+
+
 def run_first_load(
     lines: DataFrame,
     organizations: DataFrame,

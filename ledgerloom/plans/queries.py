@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.period import CLOSED_PERIOD, Period
-from ledgerloom.plans.loads import run_first_load, run_load
+from ledgerloom.plans.loads import run_first_load, run_load, run_trial
 from ledgerloom.sources.raw import RawTables
-from ledgerloom.sources.text_files import read_numbered_lines
 from ledgerloom.storage.warehouse import DIMENSION, MAPPING, MODELS, Warehouse
 
 
@@ -20,7 +19,11 @@ def core_load_run(
     run_id: str | None = None,
     by_month: bool = False,
 ) -> DataFrame:
-    """The whole load: build dimension, date mapping and fact, check them and raise the balance alert."""
+    """The whole load: build dimension, date mapping and fact, check them and raise the balance alert.
+
+    One row per model, with its rows, checks, summed failures and whether it alerted. A failed check stops no
+    build. Starting again under the same ``run_id`` does only what is unfinished.
+    """
     return run_load(RawTables(spark, source), Warehouse.at(spark, output, by_month), period, run_id).summary()
 
 
@@ -31,8 +34,12 @@ def quality_check_suite(
     period: Period = CLOSED_PERIOD,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Build the three models and report the failures of each of their seven checks."""
-    run = run_load(RawTables(spark, source), Warehouse.at(spark, output), period, run_id)
+    """Build the three models and report the failures of each of their seven checks.
+
+    One row per check, passed or not. The results are stored under the run's id, but no model is replaced, so
+    this can vet a source ahead of the load.
+    """
+    run = run_trial(RawTables(spark, source), Warehouse.at(spark, output), period, run_id)
     return run.check_results().select("check_name", "model", "failures", "passed", "alerts")
 
 
@@ -43,7 +50,10 @@ def single_model_run_and_test(
     period: Period = CLOSED_PERIOD,
     model: str = DIMENSION,
 ) -> DataFrame:
-    """Rebuild one model from its stored upstream models, and run only its checks."""
+    """Rebuild one model from its stored upstream models, and run only its checks.
+
+    One row per check of that model. This is the unit of work to give to a scheduler.
+    """
     run = run_load(RawTables(spark, source), Warehouse.at(spark, output), period, models=[model])
     return run.check_results().select("model", "check_name", "rows_checked", "failures", "passed")
 
@@ -62,8 +72,7 @@ def first_load_from_files(
     The summary has one more row, for the raw invoices, whose failures are the rejected lines.
     """
     raw, warehouse = RawTables(spark, source), Warehouse.at(spark, output)
-    lines = read_numbered_lines(spark, pieces) if pieces else raw.read("invoice_file_lines")
-    run = run_first_load(lines, raw.organizations, warehouse, period, run_id)
+    run = run_first_load(raw.invoice_lines(pieces), raw.organizations, warehouse, period, run_id)
     landed = warehouse.landed("invoices")
     landing = landed.accepted().agg(
         F.lit("invoices").alias("model"),
@@ -78,7 +87,11 @@ def first_load_from_files(
 def core_load_restart(
     spark: SparkSession, source: str, output: str | None = None, period: Period = CLOSED_PERIOD
 ) -> DataFrame:
-    """Stop a load before the fact, start it again, and report which tables the restart left alone."""
+    """Stop a load before the fact, start it again, and report which tables the restart left alone.
+
+    A recovery drill. One row per model: the ``attempt`` that stored it, its rows, and whether those are
+    ``unchanged`` since the stop, load times and random dates included.
+    """
     raw, warehouse = RawTables(spark, source), Warehouse.at(spark, output)
     finished = (DIMENSION, MAPPING)
     stopped = run_load(raw, warehouse, period, models=finished)

@@ -7,9 +7,11 @@ counts (check_name, model, failures) AS (
     SELECT 'unique_organization_id', 'd_organizations', count(organization_id)
     FROM (SELECT organization_id FROM dimension GROUP BY ALL HAVING count(*) > 1)
     UNION ALL
-    SELECT 'first_payment_after_creation', 'd_organizations', count(*) FROM dimension WHERE first_payment_date < created_day
+    SELECT 'first_payment_after_creation', 'd_organizations', count(*) FROM dimension
+    WHERE first_payment_date < created_day
     UNION ALL
-    SELECT 'not_null_parent_invoice_id', 's_invoice_dates_mapping', count(*) FROM mapping WHERE parent_invoice_id IS NULL
+    SELECT 'not_null_parent_invoice_id', 's_invoice_dates_mapping', count(*) FROM mapping
+    WHERE parent_invoice_id IS NULL
     UNION ALL
     SELECT 'unique_parent_invoice_id', 's_invoice_dates_mapping', count(parent_invoice_id)
     FROM (SELECT parent_invoice_id FROM mapping GROUP BY ALL HAVING count(*) > 1)

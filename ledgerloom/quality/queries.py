@@ -12,8 +12,8 @@ from ledgerloom.operators.sampling import stratified_sample
 from ledgerloom.period import CLOSED_PERIOD, Period
 from ledgerloom.quality.checks import KeyCheck, key_failures
 from ledgerloom.quality.profiles import column_profile, repeated_keys
-from ledgerloom.quality.reconciliation import invoice_coverage, mapping_drift
-from ledgerloom.quality.run_results import result_items, weekly_check_history
+from ledgerloom.quality.reconciliation import invoice_coverage, mapping_drift, overstatements, payment_date_issues
+from ledgerloom.quality.run_results import incidents, result_items, weekly_check_history
 from ledgerloom.quality.screening import screen_invoices, screening_report
 from ledgerloom.quality.suite import FIRST_PAYMENT_AFTER_CREATION
 from ledgerloom.storage.warehouse import Warehouse
@@ -23,9 +23,15 @@ TABLE_KEYS = {"organizations": "organization_id", "invoices": "invoice_id", "map
 # Invoices that agree in these columns may have been billed twice.
 SAME_BILL = ("organization_id", "parent_invoice_id", "currency", "amount")
 
+# Invoices that were paid together should agree in these columns.
+SAME_PAYMENT = ("organization_id", "payment_currency", "payment_method")
+
 
 def key_check_failures(spark: SparkSession, source: str) -> DataFrame:
-    """The key values that are null or repeated in the organization, invoice and mapping tables."""
+    """The key values that are null or repeated in the organization, invoice and mapping tables.
+
+    One row per table and failing value, with its number of rows. Nulls fail ``not_null``, never ``unique``.
+    """
     books = Books(spark, source)
     failures = (
         key_failures(books.read(table), key).select(F.lit(table).alias("table_name"), "*")
@@ -35,7 +41,10 @@ def key_check_failures(spark: SparkSession, source: str) -> DataFrame:
 
 
 def first_payment_check_failures(spark: SparkSession, source: str) -> DataFrame:
-    """The organization rows whose first payment is before their creation, and by how many days."""
+    """The organization rows whose first payment is before their creation, and by how many days.
+
+    Days are compared, not times. A row passes if either date is unknown.
+    """
     return FIRST_PAYMENT_AFTER_CREATION.violations(Books(spark, source).dimension).select(
         "organization_id",
         "first_payment_date",
@@ -45,25 +54,58 @@ def first_payment_check_failures(spark: SparkSession, source: str) -> DataFrame:
 
 
 def unique_combination_failures(spark: SparkSession, source: str, columns: Sequence[str] = SAME_BILL) -> DataFrame:
-    """The combinations of invoice columns that occur more than once; by default, possible double billing."""
+    """The combinations of invoice columns that occur more than once; by default, possible double billing.
+
+    One row per combination, with its rows and distinct invoice ids. Nulls equal each other.
+    """
     check = KeyCheck("unique_combination", tuple(columns))
     return check.violations(Books(spark, source).invoices, F.count_distinct("invoice_id").alias("invoice_ids"))
 
 
 def invoice_coverage_reconciliation(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
-    """How many invoices and how much money never reach the daily fact, and why."""
+    """How many invoices and how much money never reach the daily fact, and why.
+
+    One row per outcome and status. Each invoice row gets the first outcome that applies, so the rows add up to
+    the table.
+    """
     books = Books(spark, source)
     return invoice_coverage(books.dimension, books.invoices, books.invoice_dates, period)
 
 
 def frozen_mapping_drift(spark: SparkSession, source: str) -> DataFrame:
-    """The parents whose frozen date no longer fits today's invoices and organizations."""
+    """The parents whose frozen date no longer fits today's invoices and organizations.
+
+    One row per parent that is missing from the mapping, obsolete, undated though its creation is known, dated
+    though it isn't, or dated outside the range of a draw.
+    """
     books = Books(spark, source)
     return mapping_drift(books.dimension, books.invoices, books.invoice_dates)
 
 
+def balance_overstatement(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
+    """By how much repeated organization rows and copied invoices inflate each closing balance.
+
+    One row per organization whose balance on the period's last day would be another without them.
+    """
+    books = Books(spark, source)
+    return overstatements(books.dimension, books.invoices, books.invoice_dates, period)
+
+
+def payment_date_mismatches(spark: SparkSession, source: str) -> DataFrame:
+    """The organizations whose first and last payment dates contradict each other or their invoices.
+
+    One row per organization row at fault, with the first issue that applies and its id's paid invoice rows.
+    """
+    books = Books(spark, source)
+    return payment_date_issues(books.organizations, books.invoices)
+
+
 def invoice_source_checks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Validate the raw invoices, store passing and failing rows apart, and count the breaches of each rule."""
+    """Validate the raw invoices, store passing and failing rows apart, and count the breaches of each rule.
+
+    One row per rule, also if nothing breaks it, and one for ``any_rule``. Failing rows are stored with the
+    rules they broke.
+    """
     books = Books(spark, source)
     table = Warehouse.at(spark, output).landed("screened_invoices")
     screen_invoices(books.invoices, books.organizations, books.invoice_dates, table)
@@ -71,20 +113,51 @@ def invoice_source_checks(spark: SparkSession, source: str, output: str | None =
 
 
 def repeated_invoice_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Tell harmless copies of an invoice from conflicting versions, and name the columns in conflict."""
+    """Tell harmless copies of an invoice from conflicting versions, and name the columns in conflict.
+
+    One row per invoice id that occurs more than once. Pure copies have one version and no differing column.
+    """
     return repeated_keys(Books(spark, source).invoices, "invoice_id")
 
 
+def transaction_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """The transactions whose invoices disagree on who paid, in which currency or by which method.
+
+    One row per such transaction, with the differing columns. Null counts as a value of its own.
+    """
+    payments = Books(spark, source).invoices.select("transaction_id", *SAME_PAYMENT)
+    return repeated_keys(payments, "transaction_id").where("versions > 1")
+
+
 def invoice_column_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Nulls, distinct values and extremes of every column of the raw invoices."""
+    """Nulls, distinct values and extremes of every column of the raw invoices.
+
+    One row per column, all exact. Numbers have extremes, and text has its greatest length.
+    """
     return column_profile(Books(spark, source).invoices)
 
 
 def invoice_audit_sample(spark: SparkSession, source: str, size: int = 100, seed: int = 0) -> DataFrame:
-    """A repeatable random sample for manual audit: ``size`` invoices of each status, with their weights."""
+    """A repeatable random sample for manual audit: ``size`` invoices of each status, with their weights.
+
+    Every row of a status has the same chance, and smaller statuses are taken whole. The same seed and rows give
+    the same sample.
+    """
     return stratified_sample(Books(spark, source).invoices, "status", size, seed)
 
 
 def check_failure_history(spark: SparkSession, source: str) -> DataFrame:
-    """Each check's passes, failures and breakdowns, week by week, over all stored check runs."""
+    """Each check's passes, failures and breakdowns, week by week, over all stored check runs.
+
+    One row per check and week from Monday. A run broke if it has no failure count; documents that aren't valid
+    JSON add nothing.
+    """
     return weekly_check_history(result_items(Books(spark, source).read("run_results")))
+
+
+def check_incidents(spark: SparkSession, source: str) -> DataFrame:
+    """When each check began to fail and when it recovered, to see how long problems stay open.
+
+    One row per workflow, check and stretch of failing runs. ``recovered_at`` is null while it still fails.
+    """
+    return incidents(result_items(Books(spark, source).read("run_results")))

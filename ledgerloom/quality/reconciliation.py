@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import usd_sum, with_usd
-from ledgerloom.models.invoice_dates import MAX_OFFSET_DAYS, MIN_OFFSET_DAYS, parent_origins
-from ledgerloom.models.organizations import creation_day
+from ledgerloom.functions.money import cents, usd_sum, with_usd
+from ledgerloom.models.balances import balance_steps
+from ledgerloom.models.invoice_dates import MAX_OFFSET_DAYS, MIN_OFFSET_DAYS, invoices_by_day, parent_origins
+from ledgerloom.models.organizations import creation_day, earliest_creations
+from ledgerloom.models.statuses import PAID
 from ledgerloom.operators.joins import lookup
 from ledgerloom.period import Period
 
@@ -65,6 +67,39 @@ def mapping_drift(dimension: DataFrame, invoices: DataFrame, invoice_dates: Data
     )
 
 
+def overstatements(dimension: DataFrame, invoices: DataFrame, invoice_dates: DataFrame, period: Period) -> DataFrame:
+    """The closing balances that would differ if each organization were listed once and no invoice row were copied."""
+
+    def closing(listed: DataFrame, billed: DataFrame, name: str) -> DataFrame:
+        steps = balance_steps(listed, invoices_by_day(billed, invoice_dates), period)
+        return steps.groupBy("organization_id").agg(F.max_by("balance_usd", "dt").alias(name))
+
+    return (
+        closing(dimension, invoices, "reported_usd")
+        .join(closing(earliest_creations(dimension), invoices.distinct(), "without_repeats_usd"), "organization_id")
+        .withColumn("overstated_usd", cents(F.expr("reported_usd - without_repeats_usd")))
+        .where("overstated_usd <> 0")
+    )
+
+
+def payment_date_issues(organizations: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The organization rows whose payment dates contradict each other or the invoices, each with its ``issue``."""
+    first, last = F.col("first_payment_date"), F.col("last_payment_date")
+    issue = (
+        F.when(last < first, "last_before_first")
+        .when(first.isNull() != last.isNull(), "one_date_missing")
+        .when(first.isNull() & (F.col("paid_rows") > 0), "paid_without_dates")
+        .when(first.isNotNull() & (F.col("paid_rows") == 0), "dates_without_payment")
+    )
+    payments = invoices.where(PAID).groupBy("organization_id").agg(F.count("*").alias("paid_rows"))
+    return (
+        lookup(organizations.where("organization_id IS NOT NULL"), payments, "organization_id")
+        .fillna(0, "paid_rows")
+        .select("organization_id", issue.alias("issue"), first, last, "paid_rows")
+        .where("issue IS NOT NULL")
+    )
+
+
 def _first_two_creations(dimension: DataFrame) -> DataFrame:
     """Per organization id: the days from which it has one dimension row, and from which it has several."""
     return (

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.partitions import on_all_cores
+from ledgerloom.operators.timeline import Timeline
+from ledgerloom.storage.scratch import stage
 
 ITEM_SCHEMA = "unique_id STRING, failures BIGINT, compiled_code STRING"
 
@@ -44,3 +46,31 @@ def weekly_check_history(items: DataFrame) -> DataFrame:
         F.max("failures").alias("max_failures"),
         F.max(F.when(failed, F.col("started_at"))).alias("last_failed_at"),
     )
+
+
+def incidents(items: DataFrame) -> DataFrame:
+    """Per workflow and check, each stretch of failing runs up to the next pass. Broken runs tell nothing either way."""
+    order = ["started_at", "result_id"]
+    # Staged, so that the documents are parsed only once.
+    runs = stage(
+        items.where("failures IS NOT NULL").select(
+            F.struct("dag_id", "unique_id").alias("check"),
+            *order,
+            "failures",
+            F.when(F.col("failures") <= 0, F.struct(*order)).alias("pass"),
+        ),
+        "check-runs",
+    )
+    return (
+        Timeline.of(runs, "check", order)
+        .with_next("next_pass", "pass")
+        .rows.where("failures > 0")
+        .groupBy("check.dag_id", "check.unique_id", "next_pass")
+        .agg(
+            F.count("*").alias("failed_runs"),
+            F.max("failures").alias("max_failures"),
+            F.min("started_at").alias("first_failed_at"),
+        )
+        .withColumn("recovered_at", F.col("next_pass.started_at"))
+        .drop("next_pass")
+    )

@@ -28,8 +28,8 @@ def screen_invoices(invoices: DataFrame, organizations: DataFrame, invoice_dates
     known = organizations.select("organization_id").distinct().withColumn("has_organization", F.lit(True))
     linked = lookup(lookup(invoices, known, "organization_id"), invoice_dates, "parent_invoice_id")
     breaches = (F.when(kept, F.array()).otherwise(F.lit([name])) for name, kept in invoice_rules().items())
-    judged = linked.select(*invoices.columns, F.concat(*breaches).alias("broken_rules"))
-    table.replace(judged, F.size("broken_rules") == 0, invoices.columns, judged.columns)
+    screened = linked.select(*invoices.columns, F.concat(*breaches).alias("broken_rules"))
+    table.replace(screened, F.size("broken_rules") == 0, invoices.columns, screened.columns)
 
 
 def screening_report(table: SplitTable) -> DataFrame:

@@ -2,7 +2,8 @@ WITH columns AS (
     SELECT invoice_id, position, column_name, count(DISTINCT [cell]) > 1 AS differs FROM ${invoice_cells} GROUP BY ALL
 ),
 differences AS (
-    SELECT invoice_id, coalesce(string_agg(column_name, ',' ORDER BY position) FILTER (differs), '') AS differing_columns
+    SELECT invoice_id,
+        coalesce(string_agg(column_name, ',' ORDER BY position) FILTER (differs), '') AS differing_columns
     FROM columns
     GROUP BY ALL
 )

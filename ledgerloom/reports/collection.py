@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import sum_where, usd_sum, with_usd
 from ledgerloom.functions.text import ascii_lower, ascii_upper, is_one_of, stripped
-from ledgerloom.models.statuses import FAILED, PAID, PAYMENT_ATTEMPTED
-
-OUTSTANDING_STATUSES = ("open", "pending", "processing")
+from ledgerloom.models.statuses import FAILED, OUTSTANDING_STATUSES, PAID, PAYMENT_ATTEMPTED
 
 AGE_BUCKETS = {
     "usd_0_30": "age <= 30",
@@ -57,30 +55,29 @@ def failure_rates(invoices: DataFrame) -> DataFrame:
 def parent_summaries(invoices: DataFrame, invoice_dates: DataFrame) -> DataFrame:
     """Each parent invoice with its date, size, organizations, statuses and how much of it is paid.
 
-    In one aggregation, two distinct counts would triple every row and the set of statuses would force a
-    sort of them all. Narrow aggregations of their own are cheaper, and meet again without another shuffle.
+    Distinct counts repeat every row for each counted column, so they get a narrow aggregation of their own.
     """
     by_parent = with_usd(invoices.where("parent_invoice_id IS NOT NULL")).groupBy("parent_invoice_id")
-    sums = by_parent.agg(
+    sizes = by_parent.agg(
+        F.count_distinct("organization_id").alias("organizations"),
+        F.count_distinct("transaction_id").alias("transactions"),
+    )
+    figures = by_parent.agg(
         F.count("*").alias("invoice_rows"),
+        F.array_join(F.sort_array(F.collect_set("status")), ",").alias("statuses"),
         usd_sum().alias("billed_usd"),
         usd_sum(where=PAID).alias("paid_usd"),
         (F.count_if(F.expr(PAID)) == F.count("*")).alias("fully_paid"),
     )
-    return (
-        sums.join(by_parent.agg(F.count_distinct("organization_id").alias("organizations")), "parent_invoice_id")
-        .join(by_parent.agg(F.count_distinct("transaction_id").alias("transactions")), "parent_invoice_id")
-        .join(by_parent.agg(F.collect_set("status").alias("statuses")), "parent_invoice_id")
-        .join(invoice_dates, "parent_invoice_id", "left")
-        .select(
-            "parent_invoice_id",
-            "random_date",
-            "invoice_rows",
-            "organizations",
-            "transactions",
-            F.array_join(F.sort_array("statuses"), ",").alias("statuses"),
-            "billed_usd",
-            "paid_usd",
-            "fully_paid",
-        )
+    summaries = sizes.join(figures, "parent_invoice_id").join(invoice_dates, "parent_invoice_id", "left")
+    return summaries.select(
+        "parent_invoice_id",
+        "random_date",
+        "invoice_rows",
+        "organizations",
+        "transactions",
+        "statuses",
+        "billed_usd",
+        "paid_usd",
+        "fully_paid",
     )

@@ -1,15 +1,18 @@
-"""Exchange rates that are wrong, missing or at odds with the payment."""
+"""Exchange rates that are wrong, missing, outdated or at odds with the payment."""
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import cents, usd_sum, with_usd
+from ledgerloom.functions.text import is_one_of
 from ledgerloom.functions.times import month_of
-from ledgerloom.models.statuses import PAID
+from ledgerloom.models.statuses import OUTSTANDING_STATUSES, PAID
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.median import lower_median
+from ledgerloom.operators.ranking import last_per_key
 
 # A rate is an outlier beyond this share of the usual rate.
 RATE_TOLERANCE = Decimal("0.20")
@@ -52,6 +55,20 @@ def filled_rates(dated: DataFrame) -> DataFrame:
     )
 
 
+def revaluations(dated: DataFrame, as_of: date) -> DataFrame:
+    """What is outstanding in each currency on ``as_of``, in USD as booked and at the currency's latest median rate."""
+    known = dated.where((F.col("dt") <= as_of) & (F.col("fx_rate") > 0))
+    rates = last_per_key(lower_median(known, ["currency", "dt"], "fx_rate", "rate"), ["currency"], ["dt"])
+    return (
+        known.where(is_one_of("status", OUTSTANDING_STATUSES) & F.isnotnull("amount"))
+        .groupBy("currency")
+        .agg(F.count("*").alias("invoice_rows"), cents(F.sum("amount")).alias("amount"), usd_sum().alias("booked_usd"))
+        .join(rates.withColumnRenamed("dt", "rate_dt"), "currency")
+        .withColumn("revalued_usd", cents(F.expr("amount * rate")))
+        .withColumn("gain_usd", cents(F.expr("revalued_usd - booked_usd")))
+    )
+
+
 def settlement_gaps(invoices: DataFrame) -> DataFrame:
     """Invoiced against settled USD of the paid invoices, by invoice and payment currency."""
     invoiced, settled = usd_sum(where="comparable"), usd_sum("payment_usd", where="comparable")

@@ -11,113 +11,191 @@ from ledgerloom.storage.warehouse import Warehouse
 
 
 def latest_organization_position(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
-    """Each organization's current balance, with its peak, its last movement and its time below zero."""
+    """Each organization's current balance, with its peak, its last movement and its time below zero.
+
+    One row per organization that has days in the period, also without invoices.
+    """
     return positions.latest_positions(Books(spark, source).steps(period))
 
 
 def monthly_organization_statement(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
-    """Monthly statements with opening balance, payments, refunds and closing balance."""
+    """Monthly statements with opening balance, payments, refunds and closing balance.
+
+    One row per organization and month of its life. Opening plus paid minus refunded equals closing.
+    """
     return positions.monthly_statements(Books(spark, source).steps(period))
 
 
 def balance_intervals(
     spark: SparkSession, source: str, output: str | None = None, period: Period = CLOSED_PERIOD
 ) -> DataFrame:
-    """Store the daily balances as validity intervals, since most days repeat the day before."""
+    """Store the daily balances as validity intervals, since most days repeat the day before.
+
+    One row per organization and longest run of days with one balance. Both ends are included.
+    """
     intervals = positions.validity_intervals(Books(spark, source).steps(period), period)
     return Warehouse.at(spark, output).mart("balance_intervals").replace(intervals)
 
 
 def trailing_window_totals(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
-    """Trailing 7-day and 30-day payments and the refund share for every organization and day."""
+    """Trailing 7-day and 30-day payments and the refund share for every organization and day.
+
+    The windows end on the day itself. The share is 30-day refunds over 30-day payments, and null without
+    payments.
+    """
     return positions.trailing_totals(Books(spark, source).steps(period, to_expand=True), period)
 
 
 def company_daily_totals(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
-    """Payments, refunds and balances summed over all organizations, for every day."""
+    """Payments, refunds and balances summed over all organizations, for every day.
+
+    One row per day of the period, with how many organizations exist and how many are below zero.
+    """
     return positions.company_totals(Books(spark, source).steps(period), period)
 
 
 def refund_balance_lookup(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
-    """The balance that each refund met, to find refunds larger than what had been paid in."""
+    """The balance that each refund met, to find refunds larger than what had been paid in.
+
+    One row per refund that reaches the fact. It is ``uncovered`` if it exceeds the balance of the day before.
+    """
     books = Books(spark, source)
     return positions.refund_cover(books.steps(period), books.dated)
 
 
 def organization_dimension_enriched(spark: SparkSession, source: str) -> DataFrame:
-    """Each organization with lifetime invoice figures, main currency and time to first payment."""
+    """Each organization with lifetime invoice figures, main currency and time to first payment.
+
+    One row per organization id. All its invoices count, dated or not.
+    """
     books = Books(spark, source)
     return revenue.enriched_organizations(books.dimension, books.invoices)
 
 
 def country_month_rollup(spark: SparkSession, source: str) -> DataFrame:
-    """Paid and refunded USD by country and month, with subtotals and a grand total."""
+    """Paid and refunded USD by country and month, with subtotals and a grand total.
+
+    ``level`` tells a subtotal's null from an unknown country. An organization whose rows disagree has the
+    smallest code.
+    """
     books = Books(spark, source)
     return revenue.country_months(books.organizations, books.dated)
 
 
 def top_organizations_by_month(spark: SparkSession, source: str) -> DataFrame:
-    """The ten organizations that paid most in each month, with their share of the month's payments."""
+    """The ten organizations that paid most in each month, with their share of the month's payments.
+
+    Only organizations whose payments sum to more than zero take part, and ties go to the smaller id.
+    """
     return revenue.top_payers(Books(spark, source).dated)
 
 
 def cohort_paid_curve(spark: SparkSession, source: str, as_of: date = CLOSED_PERIOD.last_day) -> DataFrame:
-    """How many organizations of each creation month pay, and how much, in each month of their life."""
+    """How many organizations of each creation month pay, and how much, in each month of their life.
+
+    One row per cohort and month of age reached by ``as_of``, also without payments.
+    """
     books = Books(spark, source)
     return revenue.cohort_curves(books.dimension, books.dated, as_of)
 
 
 def outstanding_invoice_ageing(spark: SparkSession, source: str, as_of: date = CLOSED_PERIOD.last_day) -> DataFrame:
-    """Each organization's unpaid invoices in age buckets."""
+    """Each organization's unpaid invoices in age buckets.
+
+    One row per organization, null included, over its open, pending and processing invoices dated by ``as_of``.
+    """
     return collection.ageing(Books(spark, source).dated, as_of)
 
 
 def payment_failure_rates(spark: SparkSession, source: str) -> DataFrame:
-    """How often payments fail, by payment method and currency."""
+    """How often payments fail, by payment method and currency.
+
+    One row per pair, over the paid and failed invoices. Padding and ASCII case are ignored, and blank text is
+    null.
+    """
     return collection.failure_rates(Books(spark, source).invoices)
 
 
 def parent_invoice_summary(spark: SparkSession, source: str) -> DataFrame:
-    """Each parent invoice's date, size, organizations and statuses, and how much of it is paid."""
+    """Each parent invoice's date, size, organizations and statuses, and how much of it is paid.
+
+    One row per non-null parent, over its direct invoices.
+    """
     books = Books(spark, source)
     return collection.parent_summaries(books.invoices, books.invoice_dates)
 
 
 def fx_rate_outliers(spark: SparkSession, source: str) -> DataFrame:
-    """The invoices whose exchange rate is over 20% off the usual rate of their currency and month."""
+    """The invoices whose exchange rate is over 20% off the usual rate of their currency and month.
+
+    The usual rate is the exact lower median of the positive rates. ``error_usd`` is what the odd rate adds to
+    the invoice's value.
+    """
     return exchange_rates.rate_outliers(Books(spark, source).dated)
 
 
 def missing_fx_rate_fill(spark: SparkSession, source: str) -> DataFrame:
-    """The invoices that lack an exchange rate, valued at their currency's last known rate."""
+    """The invoices that lack an exchange rate, valued at their currency's last known rate.
+
+    That rate is the lower median of the latest day, up to the invoice's own, on which the currency has a
+    positive rate.
+    """
     return exchange_rates.filled_rates(Books(spark, source).dated)
 
 
+def open_invoice_revaluation(spark: SparkSession, source: str, as_of: date = CLOSED_PERIOD.last_day) -> DataFrame:
+    """What exchange rates have added to or taken from the unpaid invoices since they were booked.
+
+    One row per currency, over its outstanding invoices that have an amount and a positive rate.
+    """
+    return exchange_rates.revaluations(Books(spark, source).dated, as_of)
+
+
 def fx_settlement_gaps(spark: SparkSession, source: str) -> DataFrame:
-    """What was invoiced against what was paid, in USD, for each pair of invoice and payment currency."""
+    """What was invoiced against what was paid, in USD, for each pair of invoice and payment currency.
+
+    Only paid invoices with both amounts and both rates are compared. One is mismatched if the two differ by
+    over 1%.
+    """
     return exchange_rates.settlement_gaps(Books(spark, source).invoices)
 
 
 def invoice_root_resolution(spark: SparkSession, source: str) -> DataFrame:
-    """Each invoice's original root, however long its chain of parents, with circular links flagged."""
+    """Each invoice's original root, however long its chain of parents, with circular links flagged.
+
+    One row per invoice id. Root and depth are null if the links run into a cycle.
+    """
     return links.invoice_roots(Books(spark, source).invoices)
 
 
 def organization_billing_groups(spark: SparkSession, source: str) -> DataFrame:
-    """The groups of organizations that are billed together, directly or through others."""
+    """The groups of organizations that are billed together, directly or through others.
+
+    One row per organization with invoices. Sharing a parent invoice links two of them, and a group is named by
+    its smallest id.
+    """
     return links.billing_groups(Books(spark, source).invoices)
 
 
 def approx_monthly_distinct_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Estimated distinct invoices, parents and organizations per month, per year and overall."""
+    """Estimated distinct invoices, parents and organizations per month, per year and overall.
+
+    One row per level and period. The row counts are exact; the estimates have a standard error below 1%.
+    """
     return estimates.distinct_counts(Books(spark, source).dated)
 
 
 def approx_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Estimated quantiles of invoice values in USD for each status and currency."""
+    """Estimated quantiles of invoice values in USD for each status and currency.
+
+    One row per group and quantile ``p``, with the group's exact size ``n``.
+    """
     return estimates.amount_quantiles(Books(spark, source).invoices)
 
 
 def approx_ratio_quantiles(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
-    """Estimated quantiles of the balance ratio on days with a movement, to see how unusual 1.5 is."""
+    """Estimated quantiles of the balance ratio on days with a movement, to see how unusual 1.5 is.
+
+    One row per quantile ``p``. Days that follow a balance of zero are left out.
+    """
     return estimates.ratio_quantiles(Books(spark, source).steps(period))

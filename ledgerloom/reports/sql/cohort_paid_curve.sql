@@ -15,4 +15,5 @@ curve AS (
         ON i.organization_id = l.organization_id AND date_trunc('month', i.dt) = cohort + to_months(age_months)
     GROUP BY ALL
 )
-SELECT *, (sum(paid_usd) OVER (PARTITION BY cohort ORDER BY age_months))::DECIMAL(18, 2) AS cumulative_paid_usd FROM curve
+SELECT *, (sum(paid_usd) OVER (PARTITION BY cohort ORDER BY age_months))::DECIMAL(18, 2) AS cumulative_paid_usd
+FROM curve

@@ -6,8 +6,9 @@ WITH movements AS (
     WHERE status IN ('paid', 'refunded')
 )
 SELECT
-    CASE grouping(country_code, month) WHEN 0 THEN 'country_month' WHEN 1 THEN 'country' WHEN 2 THEN 'month' ELSE 'total' END
-        AS level,
+    CASE grouping(country_code, month)
+        WHEN 0 THEN 'country_month' WHEN 1 THEN 'country' WHEN 2 THEN 'month' ELSE 'total'
+    END AS level,
     country_code, month,
     count(*) AS invoice_rows,
     count(DISTINCT organization_id) AS organizations,

@@ -1,4 +1,6 @@
-WITH RECURSIVE billed AS (SELECT DISTINCT organization_id, parent_invoice_id FROM invoices WHERE organization_id IS NOT NULL),
+WITH RECURSIVE billed AS (
+    SELECT DISTINCT organization_id, parent_invoice_id FROM invoices WHERE organization_id IS NOT NULL
+),
 links AS (
     SELECT DISTINCT a.organization_id AS one, b.organization_id AS other
     FROM billed AS a JOIN billed AS b USING (parent_invoice_id)

@@ -1,5 +1,6 @@
 WITH payers AS (
-    SELECT date_trunc('month', dt)::DATE AS month, organization_id, round(sum(amount_usd), 2)::DECIMAL(18, 2) AS paid_usd
+    SELECT date_trunc('month', dt)::DATE AS month, organization_id,
+        round(sum(amount_usd), 2)::DECIMAL(18, 2) AS paid_usd
     FROM ${invoices_by_day}
     WHERE status = 'paid' AND organization_id IS NOT NULL
     GROUP BY ALL

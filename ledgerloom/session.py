@@ -12,11 +12,10 @@ Result = TypeVar("Result")
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins leave it to adaptive execution to split hot keys, and to broadcast or hash sides that it has measured.
+    # Joins leave it to adaptive execution to split hot keys and to broadcast sides that it has measured.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Recording a Python call site for every expression triples the time it takes to build the fact's plan.
+    # Recording a Python call site for every expression slows the building of wide plans such as the fact's.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Sketch aggregates have a few hundred groups, which would otherwise trigger a sort of all rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",

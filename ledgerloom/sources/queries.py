@@ -10,29 +10,46 @@ from ledgerloom.storage.scratch import scratch_folder
 from ledgerloom.storage.warehouse import Warehouse
 
 
-def invoice_files_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Load the lines of an invoice export's CSV pieces into a typed table, setting malformed lines aside."""
+def invoice_files_load(
+    spark: SparkSession, source: str, output: str | None = None, pieces: str | None = None
+) -> DataFrame:
+    """Load the lines of an invoice export's CSV pieces into a typed table, setting malformed lines aside.
+
+    One row per good line, with its file and line number. Headers and empty lines are skipped, and nothing is
+    trimmed or rounded. The lines come from the files in the folder ``pieces``, or else from the source's table
+    of lines.
+    """
     table = Warehouse.at(spark, output).landed("invoices")
-    load_invoice_lines(RawTables(spark, source).read("invoice_file_lines"), table)
+    load_invoice_lines(RawTables(spark, source).invoice_lines(pieces), table)
     return table.accepted()
 
 
 def invoice_files_split_export(
     spark: SparkSession, source: str, output: str | None = None, max_bytes: int = MAX_PIECE_BYTES
 ) -> DataFrame:
-    """Export the invoices as CSV pieces of bounded size, each with the header, and read them back."""
+    """Export the invoices as CSV pieces of bounded size, each with the header, and read them back.
+
+    One row per invoice, with its ``piece`` and that file's size without the header. Every value survives, and
+    null stays apart from empty text. The ``output`` folder must not exist yet.
+    """
     path = output or scratch_folder(spark, "invoice-pieces").path
     write_pieces(RawTables(spark, source).invoices, path, max_bytes)
     return read_pieces(spark, path)
 
 
 def declared_type_violations(spark: SparkSession, source: str) -> DataFrame:
-    """The values of the untyped organization export that don't convert to their declared type."""
+    """The values of the untyped organization export that don't convert to their declared type.
+
+    One row per row and column at fault, with the raw text. Null and blank text are absent values, and pass.
+    """
     return type_violations(RawTables(spark, source).read("organizations_text"))
 
 
 def organization_text_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Load the untyped organization export into a typed table, setting aside rows without a usable id."""
+    """Load the untyped organization export into a typed table, setting aside rows without a usable id.
+
+    One row per loaded row. Its other values that don't convert become null, and ``bad_values`` counts them.
+    """
     table = Warehouse.at(spark, output).landed("organizations")
     load_organization_text(RawTables(spark, source).read("organizations_text"), table)
     return table.accepted()

@@ -3,9 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgerloom.sources.csv_format import read_csv
 from ledgerloom.sources.schemas import TABLES, ddl
+from ledgerloom.sources.text_files import numbered, read_lines
 from ledgerloom.storage.folders import Folder
 from ledgerloom.storage.tables import TableNotFound
 from ledgerloom.storage.warehouse import FROZEN_MAPPING, Warehouse
@@ -14,6 +16,10 @@ from ledgerloom.storage.warehouse import FROZEN_MAPPING, Warehouse
 BATCH_BYTES = 256 * 2**30
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+
+
 @dataclass(frozen=True)
 class RawTables:
     """Reads each table with its declared schema.
@@ -35,12 +41,16 @@ class RawTables:
         except TableNotFound:
             raise TableNotFound(f"{self.path} has no {name}.parquet, {name}.csv or landed table {name}") from None
 
-    def stream(self, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """The table's Parquet files, present and future, as a stream."""
         location = self._folder / f"{name}.parquet"
         # A file stream wants a folder or a pattern, so a lone file is named by a pattern.
         path = f"{self.path}/{{{name}.parquet}}" if location.is_file() else location.path
-        return self.spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+        return stream_reader(self.spark).schema(ddl(TABLES[name])).parquet(path)
+
+    def invoice_lines(self, pieces: str | None = None) -> DataFrame:
+        """The numbered lines of the CSV files in the folder ``pieces``, or else the source's table of lines."""
+        return numbered(read_lines(self.spark.read, pieces)) if pieces else self.read("invoice_file_lines")
 
     @property
     def organizations(self) -> DataFrame:

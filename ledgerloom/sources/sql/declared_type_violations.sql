@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT row_id, column_name,
-        CASE WHEN column_name = 'created_date' THEN 'timestamp' WHEN column_name LIKE '%date' THEN 'date' ELSE 'integer' END
+        CASE WHEN column_name = 'created_date' THEN 'timestamp' WHEN column_name LIKE '%date' THEN 'date'
+            ELSE 'integer' END
             AS declared_type,
         raw_value
     FROM (UNPIVOT organizations_text ON COLUMNS(* EXCLUDE (row_id)) INTO NAME column_name VALUE raw_value)

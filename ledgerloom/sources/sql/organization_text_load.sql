@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT t.*, coalesce(v.bad, []) AS bad
     FROM organizations_text AS t
     LEFT JOIN (
@@ -19,6 +19,6 @@ typed AS (
             AS count_total_contracts_active,
         created_date,
         len(bad)::INT AS bad_values
-    FROM judged
+    FROM checked
 )
 SELECT * FROM typed WHERE organization_id IS NOT NULL

@@ -1,27 +1,27 @@
 """Numbered lines from text files."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgerloom.operators.joins import lookup
 from ledgerloom.storage.scratch import stage
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` from 1 and ``line`` for all files under ``path``.
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Each ``line`` of the files under ``path``, with its ``file_name`` and the offset of its ``block``."""
+    return reader.text(path, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_name", "_metadata.file_block_start AS block", "value AS line"
+    )
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """Give the lines that come straight from ``read_lines`` their ``line_no`` within the file, from 1.
 
     Large files are read in parallel blocks. A task numbers a block's lines as it reads them, and the
     line counts of the file's earlier blocks supply the offset, so no file has to pass through one task.
     """
-    lines = stage(
-        spark.read.text(path, recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS serial",
-            "value AS line",
-        ),
-        "lines",
-    )
+    lines = stage(lines.withColumn("serial", F.monotonically_increasing_id()), "lines")
     last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = stage(
         lines.groupBy("file_name", "block")

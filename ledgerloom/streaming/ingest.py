@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import cents, with_usd
 from ledgerloom.sources.invoice_files import LOADED_COLUMNS, REJECTED_COLUMNS, parse_invoice_lines
+from ledgerloom.sources.text_files import numbered
 from ledgerloom.storage.folders import Folder
 from ledgerloom.storage.tables import Journal
 from ledgerloom.streaming.job import StreamJob
@@ -17,7 +18,7 @@ class InvoiceFilesIngest(StreamJob):
     """Appends good lines to the raw invoices and bad ones to their quarantine, and reports on each file."""
 
     def __init__(self, folder: Folder, lines: DataFrame) -> None:
-        super().__init__(folder, parse_invoice_lines(lines))
+        super().__init__(folder, lines)
         self.invoices = Journal(folder / "invoices")
         self.rejected = Journal(folder / "rejected_lines")
         self.files = RunningSums(
@@ -30,13 +31,20 @@ class InvoiceFilesIngest(StreamJob):
         outcome = F.col("outcome")
         counts = {name: (outcome == counted).cast("int") for name, counted in _LINE_COUNTS.items()}
         loaded_usd = F.when(outcome == "loaded", F.col("amount_usd"))
-        batch.persist()
+        parsed = parse_invoice_lines(batch).persist()
         try:
-            self.invoices.append(batch.where(outcome == "loaded").select(*LOADED_COLUMNS), str(batch_id))
-            self.rejected.append(batch.where(outcome == "rejected").select(*REJECTED_COLUMNS), str(batch_id))
-            self.files.add(batch_id, with_usd(batch).withColumns({**counts, "amount_usd": loaded_usd}))
+            self.invoices.append(parsed.where(outcome == "loaded").select(*LOADED_COLUMNS), str(batch_id))
+            self.rejected.append(parsed.where(outcome == "rejected").select(*REJECTED_COLUMNS), str(batch_id))
+            self.files.add(batch_id, with_usd(parsed).withColumns({**counts, "amount_usd": loaded_usd}))
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     def result(self) -> DataFrame:
         return self.files.read().withColumn("amount_usd", cents(F.col("amount_usd")))
+
+
+class RawPiecesIngest(InvoiceFilesIngest):
+    """The same for a stream of the files themselves. A batch holds whole files, so it can number their lines."""
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        super().apply(numbered(batch), batch_id)

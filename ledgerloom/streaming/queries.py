@@ -5,62 +5,96 @@ Given the same ``output`` again, each resumes from its checkpoint and reads only
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.sources.raw import RawTables
+from ledgerloom.sources.raw import RawTables, stream_reader
+from ledgerloom.sources.text_files import read_lines
 from ledgerloom.storage.warehouse import Warehouse
 from ledgerloom.streaming.balance_alerts import BalanceAlerts
 from ledgerloom.streaming.bursts import FailureBursts
 from ledgerloom.streaming.enrichment import PaymentEnrichment
 from ledgerloom.streaming.feed_quality import FeedQuality
-from ledgerloom.streaming.ingest import InvoiceFilesIngest
+from ledgerloom.streaming.ingest import InvoiceFilesIngest, RawPiecesIngest
 from ledgerloom.streaming.stalls import StalledInvoices
 from ledgerloom.streaming.totals import CurrentStatusTotals, DailyStatusAmounts
 
 
-def stream_invoice_files_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Ingest the lines of invoice CSV pieces, each exactly once, with a load report per file."""
+def stream_invoice_files_ingest(
+    spark: SparkSession, source: str, output: str | None = None, pieces: str | None = None
+) -> DataFrame:
+    """Ingest the lines of invoice CSV pieces, each exactly once, with a load report per file.
+
+    Good lines are appended to the raw invoices and bad ones to their quarantine. The lines come from the files
+    in the folder ``pieces``, or else from the source's table of lines.
+    """
+    warehouse = Warehouse.at(spark, output)
+    if pieces:
+        return RawPiecesIngest(warehouse.stream("invoice_pieces"), read_lines(stream_reader(spark), pieces)).catch_up()
     lines = RawTables(spark, source).stream("invoice_file_lines")
-    return InvoiceFilesIngest(Warehouse.at(spark, output).stream("invoice_files"), lines).catch_up()
+    return InvoiceFilesIngest(warehouse.stream("invoice_files"), lines).catch_up()
 
 
 def stream_daily_status_amounts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Keep the daily USD amounts per organization and status current while invoices stream in."""
+    """Keep the daily USD amounts per organization and status current while invoices stream in.
+
+    One row per organization, frozen day and status. Only whole sums are rounded, so batching doesn't matter.
+    """
     raw = RawTables(spark, source)
     folder = Warehouse.at(spark, output).stream("daily_status_amounts")
     return DailyStatusAmounts(folder, raw.stream("invoices"), raw.invoice_dates).catch_up()
 
 
 def stream_balance_alerts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Raise the day-on-day balance alert from the invoice feed, and correct it when late updates come."""
+    """Raise the day-on-day balance alert from the invoice feed, and correct it when late updates come.
+
+    One row per alerting organization-day. An invoice's first payment and first refund are booked on the day
+    they happened.
+    """
     updates = RawTables(spark, source).stream("invoice_updates")
     return BalanceAlerts(Warehouse.at(spark, output).stream("balance_alerts"), updates).catch_up()
 
 
 def stream_current_status_totals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Keep totals per organization and current invoice status, moving an invoice's money as it changes."""
+    """Keep totals per organization and current invoice status, moving an invoice's money as it changes.
+
+    One row per organization and status that hold an invoice. Only an invoice's latest update counts.
+    """
     updates = RawTables(spark, source).stream("invoice_updates")
     return CurrentStatusTotals(Warehouse.at(spark, output).stream("current_status_totals"), updates).catch_up()
 
 
 def stream_feed_quality(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Count the invoice feed's repeats, late changes and unusable values, day by day."""
+    """Count the invoice feed's repeats, late changes and unusable values, day by day.
+
+    One row per day of receipt. ``deliveries`` counts copies too; all other columns count distinct updates.
+    """
     updates = RawTables(spark, source).stream("invoice_updates")
     return FeedQuality(Warehouse.at(spark, output).stream("feed_quality"), updates).catch_up()
 
 
 def stream_stalled_invoices(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Flag the invoices that sit in pending or processing for over seven days without any change."""
+    """Flag the invoices that sit in pending or processing for over seven days without any change.
+
+    One row per update that such a silence follows. ``resumed_at`` is null if it lasts to the feed's latest
+    change.
+    """
     updates = RawTables(spark, source).stream("invoice_updates")
     return StalledInvoices(Warehouse.at(spark, output).stream("stalled_invoices"), updates).catch_up()
 
 
 def stream_failure_bursts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Detect three or more failed payments of one organization, each within half an hour of the last."""
+    """Detect three or more failed payments of one organization, each within half an hour of the last.
+
+    One row per burst, with its span, failures, distinct invoices and USD. A late failure can join two bursts.
+    """
     updates = RawTables(spark, source).stream("invoice_updates")
     return FailureBursts(Warehouse.at(spark, output).stream("failure_bursts"), updates).catch_up()
 
 
 def stream_payment_enrichment(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Give each payment the country and contract count that its organization had when it happened."""
+    """Give each payment the country and contract count that its organization had when it happened.
+
+    One row per paid update, matched to the last organization update at or before it, even one that arrives
+    later.
+    """
     raw = RawTables(spark, source)
     folder = Warehouse.at(spark, output).stream("payment_enrichment")
     return PaymentEnrichment(folder, raw.stream("invoice_updates"), raw.stream("organization_updates")).catch_up()

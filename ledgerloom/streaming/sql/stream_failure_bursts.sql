@@ -1,6 +1,7 @@
 WITH failures AS (
     SELECT *,
-        updated_at > lag(updated_at) OVER (PARTITION BY organization_id ORDER BY updated_at) + INTERVAL 30 MINUTES AS is_new
+        updated_at > lag(updated_at) OVER (PARTITION BY organization_id ORDER BY updated_at) + INTERVAL 30 MINUTES
+            AS is_new
     FROM ${distinct_invoice_updates}
     WHERE NOT is_deleted AND status = 'failed' AND organization_id IS NOT NULL
 )

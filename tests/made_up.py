@@ -96,8 +96,11 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "organizations_text": [{"row_id": n, **_organization_text(random)} for n in range(200)],
         "run_results": [_run_result(random, n) for n in range(200)],
         "check_nodes": [
-            {"unique_id": name, "depends_on": [], "tags": tags}
-            for name, tags in zip("abcde", (["slack_test"], ["slack_test", None, "slack_test"], ["Slack_Test"], [], None))
+            {"unique_id": "a", "depends_on": [], "tags": ["slack_test"]},
+            {"unique_id": "b", "depends_on": [], "tags": ["slack_test", None, "slack_test"]},
+            {"unique_id": "c", "depends_on": [], "tags": ["Slack_Test"]},
+            {"unique_id": "d", "depends_on": [], "tags": []},
+            {"unique_id": "e", "depends_on": [], "tags": None},
         ],
     }
 

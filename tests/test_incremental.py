@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from ledgerloom.incremental import upserts
 from ledgerloom.incremental.queries import (
     daily_fact_recent_reload,
     invoice_status_transitions,
@@ -14,6 +15,7 @@ from ledgerloom.incremental.queries import (
 from ledgerloom.operators import timeline
 from ledgerloom.period import Period
 from ledgerloom.plain_sql import statement
+from ledgerloom.storage.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, assert_returns, values
 from tests.made_up import invoice, messy_tables, on_days, organization, update, write_source
 
@@ -21,16 +23,27 @@ from tests.made_up import invoice, messy_tables, on_days, organization, update,
 @pytest.mark.parametrize(
     ("merge", "feed"), [(invoice_upsert, "invoice_updates"), (organization_dimension_upsert, "organization_updates")]
 )
-def test_a_feed_may_be_applied_in_slices_backwards_and_twice(spark, tmp_path, merge, feed):
+@pytest.mark.parametrize("rewrite_shares", [(0, 0, 0), (9, 9, 9), (0, 9, 9), (9, 0, 9)])
+def test_a_feed_may_be_applied_in_slices_backwards_and_twice(spark, tmp_path, monkeypatch, merge, feed, rewrite_shares):
     tables = messy_tables(seed=3)
     newest_first = sorted(tables[feed], key=lambda row: row["updated_at"], reverse=True)
     half = len(newest_first) // 2
     for number, rows in enumerate((newest_first[:half], newest_first[half:], newest_first[::3])):
+        monkeypatch.setattr(upserts, "REWRITE_SHARE", rewrite_shares[number])
         source = write_source(tmp_path / f"slice-{number}", **tables | {feed: rows})
         merged = merge(spark, source, str(tmp_path / "warehouse"))
     assert_matches_sql(merged, write_source(tmp_path / "whole", **tables), merge.__name__)
 
 
+@pytest.mark.parametrize(("deleted", "versions"), [(5, 1), (6, 2)])
+def test_only_a_large_feed_rewrites_the_table(spark, tmp_path, deleted, versions):
+    stored = [{"invoice_id": number} for number in range(100)]
+    feed = [update(number, timedelta(0), stored[number], is_deleted=True) for number in range(deleted)]
+    source = write_source(tmp_path, invoices=stored, invoice_updates=feed)
+    assert invoice_upsert(spark, source, source).count() == 100 - deleted
+    assert len(Warehouse.at(spark, source).mart("current_invoices").versions()) == versions
+
+
 def test_only_a_newer_update_brings_a_deleted_invoice_back(spark, tmp_path):
     def apply(hour: int, status: str, is_deleted: bool = False) -> list[tuple]:
         change = update(hour, timedelta(hours=hour), invoice(1, status, "5", invoice_id=7), is_deleted=is_deleted)

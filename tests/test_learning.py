@@ -22,7 +22,8 @@ ATTEMPTS = f"FROM ({statement('invoices_by_day')}) WHERE status IN ('paid', 'fai
 def with_later_invoices_changed(folder, since: date, change) -> str:
     """The messy tables, in which ``change`` has been applied to the invoices dated ``since`` or later."""
     tables = messy_tables(seed=1)
-    later = {row["parent_invoice_id"] for row in tables["map_invoice_dates"] if (row["random_date"] or date.min) >= since}
+    dated = (row for row in tables["map_invoice_dates"] if row["random_date"])
+    later = {row["parent_invoice_id"] for row in dated if row["random_date"] >= since}
     invoices = [row | change(row) if row["parent_invoice_id"] in later else row for row in tables["invoices"]]
     return write_source(folder, **tables | {"invoices": invoices})
 
@@ -77,6 +78,15 @@ def test_the_forecast_beats_predicting_no_change(spark, large_sample):
     assert error <= 0.85 * float(naive_error)
 
 
+def test_one_huge_payment_is_not_taken_for_a_habit(spark, tmp_path):
+    created = {number: date(2023, 11, 1) + timedelta(3 * number) for number in range(45)}
+    dated = [(day + timedelta(age), invoice(key, "paid", "100")) for key, day in created.items() for age in range(90)]
+    dated.append((created[44], invoice(44, "paid", "50000000")))
+    source = write_source(tmp_path, organizations=[organization(*row) for row in created.items()], **on_days(*dated))
+    lucky = organization_balance_forecast(spark, source).where("organization_id = 44").first()
+    assert lucky.forecast_balance_usd == pytest.approx(float(lucky.actual_balance_usd), abs=500)
+
+
 def test_invoices_after_the_cutoff_affect_no_forecast(spark, messy, tmp_path):
     changed = with_later_invoices_changed(tmp_path, date(2024, 4, 1), lambda row: invoice(0, "refunded", "777"))
     forecasts = (organization_balance_forecast(spark, source) for source in (messy, changed))

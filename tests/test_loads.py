@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from ledgerloom.models.daily_fact import BALANCE
 from ledgerloom.period import Period
 from ledgerloom.plans import loads
-from ledgerloom.plans.queries import core_load_run, first_load_from_files, single_model_run_and_test
+from ledgerloom.plans.queries import (
+    core_load_run,
+    first_load_from_files,
+    quality_check_suite,
+    single_model_run_and_test,
+)
 from ledgerloom.plans.runs import CHECK_RESULTS, LOAD_ALERTS
 from ledgerloom.sources.schemas import INVOICE, INVOICE_HEADER
 from ledgerloom.storage.tables import TableNotFound
@@ -58,12 +63,19 @@ def test_runs_keep_each_others_results_and_a_clean_run_raises_no_alert(spark, em
     assert warehouse.audit(LOAD_ALERTS).read().isEmpty()
 
 
+def test_the_check_suite_stores_its_results_but_replaces_no_model(spark, messy, output, warehouse):
+    quality_check_suite(spark, messy, output, run_id="trial")
+    assert values(warehouse.audit(CHECK_RESULTS).read(), "run_id") == [("trial",)] * 7
+    assert version_counts(warehouse) == [0, 0, 0]
+
+
 def test_one_model_is_rebuilt_from_its_upstream_model_as_stored(spark, messy, empty, output, warehouse):
     with pytest.raises(TableNotFound, match=DIMENSION):
         single_model_run_and_test(spark, messy, output, model=MAPPING)
     single_model_run_and_test(spark, empty, output, model=DIMENSION)
     results = single_model_run_and_test(spark, messy, output, model=MAPPING)
-    assert values(results, "check_name", "failures") == [("not_null_parent_invoice_id", 1), ("unique_parent_invoice_id", 0)]
+    failures = dict(values(results, "check_name", "failures"))
+    assert failures == {"not_null_parent_invoice_id": 1, "unique_parent_invoice_id": 0}
     assert version_counts(warehouse) == [1, 1, 0]
     assert warehouse.model(MAPPING).read().where("random_date IS NOT NULL").isEmpty()
 

@@ -7,7 +7,8 @@ from decimal import Decimal
 import pytest
 
 from ledgerloom.alerts.balance import threshold_sweep
-from ledgerloom.alerts.queries import run_results_alerts
+from ledgerloom.alerts.queries import alert_date_sensitivity, balance_ratio_check, run_results_alerts
+from ledgerloom.models.queries import invoice_date_mapping_build
 from ledgerloom.quality.checks import ALERT_TAG, DailyKeyCheck, KeyCheck, RowCheck, not_null, run_checks, unique
 from ledgerloom.quality.queries import invoice_audit_sample, invoice_source_checks
 from ledgerloom.quality.run_results import result_items
@@ -102,6 +103,22 @@ def test_a_rerun_stores_only_new_task_alerts(spark, tmp_path):
     assert_matches_sql(alerts.drop("message"), source, "failed_alerting_checks")
 
 
+def test_date_sensitivity_equals_running_the_check_once_per_draw(spark, messy, tmp_path):
+    def alert_days(source: str) -> Counter:
+        return Counter(row.organization_id for row in balance_ratio_check(spark, source).collect())
+
+    def redrawn(seed: int) -> str:
+        dates = invoice_date_mapping_build(spark, messy, seed=seed).toArrow().to_pylist()
+        return write_source(tmp_path / str(seed), **messy_tables(seed=1) | {"map_invoice_dates": dates})
+
+    frozen, one, two = alert_days(messy), alert_days(redrawn(1)), alert_days(redrawn(2))
+    assert frozen != one != two
+    assert values(alert_date_sensitivity(spark, messy, draws=2)) == [
+        (key, frozen[key], (one[key] + two[key]) / 2, ((key in one) + (key in two)) / 2)
+        for key in sorted(frozen | one | two)
+    ]
+
+
 def test_a_ratio_limit_below_one_is_refused(spark):
     with pytest.raises(ValueError, match="below 1"):
         threshold_sweep(spark.range(0), [Decimal("0.5")])

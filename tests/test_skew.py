@@ -32,6 +32,7 @@ SHUFFLING_QUERIES = {
         "earliest_creation_per_parent",
         "organizations_daily_build",
         "alert_invoice_drilldown",
+        "alert_date_sensitivity",
         "invoice_coverage_reconciliation",
         "invoice_source_checks",
         "repeated_invoice_audit",
@@ -49,6 +50,7 @@ SHUFFLING_QUERIES = {
     "invoice_updates": ["invoice_status_transitions", "stream_current_status_totals", "stream_stalled_invoices"],
     "organization_updates": ["organization_history", "organization_dimension_upsert"],
 }
+CASES = [(table, name) for table, names in SHUFFLING_QUERIES.items() for name in names]
 
 
 @pytest.fixture(scope="module")
@@ -93,7 +95,7 @@ def busiest_task(spark, configure, monkeypatch):
     return measure
 
 
-@pytest.mark.parametrize(("table", "name"), [(table, name) for table, names in SHUFFLING_QUERIES.items() for name in names])
+@pytest.mark.parametrize(("table", "name"), CASES)
 def test_no_task_reads_a_hot_key_whole(spark, skewed, busiest_task, table, name):
     assert 0 < busiest_task(lambda: queries()[name](spark, skewed)) < RawTables(spark, skewed).read(table).count() / 8
 

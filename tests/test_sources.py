@@ -11,7 +11,7 @@ from ledgerloom.sources.invoice_files import parse_invoice_lines
 from ledgerloom.sources.queries import invoice_files_load, invoice_files_split_export, organization_text_load
 from ledgerloom.sources.raw import RawTables
 from ledgerloom.sources.schemas import INVOICE, INVOICE_HEADER
-from ledgerloom.sources.text_files import read_numbered_lines
+from ledgerloom.sources.text_files import numbered, read_lines
 from ledgerloom.storage.tables import TableNotFound
 from ledgerloom.storage.warehouse import Warehouse
 from tests.comparison import assert_returns, values
@@ -121,7 +121,8 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, configure, tmp_pa
     configure({"spark.sql.files.maxPartitionBytes": 700})
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text("".join(f"{name} {number}\r\n" for number in range(1, 501)))
-    lines = [(Path(file).name, number, text) for file, number, text in values(read_numbered_lines(spark, str(tmp_path)))]
+    read = values(numbered(read_lines(spark.read, str(tmp_path))))
+    lines = [(Path(file).name, number, text) for file, number, text in read]
     assert lines == [(name, number, f"{name} {number}") for name in ("a.csv", "b.csv") for number in range(1, 501)]
 
 

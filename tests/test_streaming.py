@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerloom.operators import timeline
 from ledgerloom.sources.raw import RawTables
+from ledgerloom.sources.schemas import INVOICE_HEADER
 from ledgerloom.storage.folders import Folder
 from ledgerloom.streaming import queries, tables
 from ledgerloom.streaming.feed_quality import FeedQuality
@@ -83,6 +84,16 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
         running.stop()
 
 
+def test_csv_files_are_ingested_once_as_they_arrive(spark, empty, tmp_path):
+    pieces = tmp_path / "pieces"
+    pieces.mkdir()
+    for copies in (1, 2):
+        # The last line is corrupted on purpose.
+        (pieces / f"{copies}.csv").write_text(f"{INVOICE_HEADER}\n" + "1,,,,,paid,,,,10.00,,0.5,\n" * copies + "cut")
+        report = queries.stream_invoice_files_ingest(spark, empty, str(tmp_path / "warehouse"), str(pieces))
+    assert values(report.drop("file_name")) == [(1, 1, 1, 5), (2, 1, 1, 10)]
+
+
 def test_a_late_payment_withdraws_an_alert(feed):
     def paid(number: int, day: int) -> dict:
         return update(number, timedelta(days=day), invoice(1, "paid", "10", invoice_id=number))
