@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.models.activity import by_day, to_date
 from ledgerloom.models.statuses import MOVES_BALANCE
-from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ranking import top_per_group
 
 # A balance above this multiple of the previous day's raises the alert.
@@ -37,13 +36,16 @@ def swing_alerts(steps: DataFrame) -> DataFrame:
 
 
 def largest_invoices(alerts: DataFrame, dated: DataFrame, count: int = 3) -> DataFrame:
-    """For each alert, the day's ``count`` payments and refunds that are largest in absolute value."""
+    """For each alert, the day's ``count`` payments and refunds that are largest in absolute value.
+
+    Each day is cut to its largest invoices ahead of the join, so a very busy day is never shuffled.
+    """
     movements = dated.where(MOVES_BALANCE).where("amount_usd IS NOT NULL")
-    behind = lookup(movements, alerts, "organization_id", "dt", how="inner")
-    order = [F.abs("amount_usd").desc(), F.asc_nulls_last("invoice_id"), "status", "amount_usd"]
-    return top_per_group(behind, ["organization_id", "dt"], order, count).select(
-        "organization_id", "dt", "ratio", "position", "invoice_id", "status", "amount_usd"
-    )
+    size, day = F.abs("amount_usd"), ["organization_id", "dt"]
+    # Doubles settle most comparisons faster than wide decimals do, and in the same order.
+    order = [size.cast("double").desc(), size.desc(), F.asc_nulls_last("invoice_id"), "status", "amount_usd"]
+    largest = top_per_group(movements, day, order, count)
+    return largest.join(alerts, day).select(*day, "ratio", "position", "invoice_id", "status", "amount_usd")
 
 
 def episodes(alerts: DataFrame, max_gap_days: int = 7) -> DataFrame:

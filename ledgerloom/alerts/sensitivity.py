@@ -9,7 +9,7 @@ from ledgerloom.alerts.balance import ratio_alerts
 from ledgerloom.functions.money import with_usd
 from ledgerloom.models.balances import balance_steps
 from ledgerloom.models.invoice_dates import drawn_date, parent_origins
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import skewed_lookup
 from ledgerloom.period import Period
 
 
@@ -28,7 +28,7 @@ def alerts_by_draw(
         .join(invoice_dates, "parent_invoice_id", "left")
         .select("parent_invoice_id", F.array("random_date", *map(drawn_date, seeds)).alias("days"))
     )
-    dated = with_usd(lookup(invoices, days, "parent_invoice_id", how="inner"))
+    dated = with_usd(skewed_lookup(invoices, days, "parent_invoice_id", how="inner"))
     steps = balance_steps(
         _apart_by_draw(dimension.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(len(seeds)))))),
         _apart_by_draw(dated.select("*", F.posexplode("days").alias("draw", "dt"))),

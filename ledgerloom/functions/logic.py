@@ -2,10 +2,16 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
+
+
+def none_null(*columns: str) -> Column:
+    """Whether all the columns have a value. Unlike ``dropna``, this is a filter that Spark can push into a scan."""
+    return reduce(and_, map(F.isnotnull, columns))

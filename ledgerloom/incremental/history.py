@@ -8,7 +8,7 @@ from ledgerloom.functions.times import seconds_between
 from ledgerloom.models.activity import to_date
 from ledgerloom.models.invoice_dates import invoices_by_day
 from ledgerloom.models.statuses import MOVES_BALANCE, PAID, REFUNDED
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import skewed_lookup
 from ledgerloom.operators.ranking import last_per_key
 from ledgerloom.operators.timeline import Timeline
 from ledgerloom.sources.schemas import INVOICE, UPDATE_ORDER
@@ -74,13 +74,13 @@ def restatements(invoices: DataFrame, updates: DataFrame, invoice_dates: DataFra
         return cents(usd_sum(where=f"{side} AND {PAID}") - usd_sum(where=f"{side} AND {REFUNDED}"))
 
     updated_ids = updates.select("invoice_id").distinct().withColumn("is_updated", F.lit(True))
-    original = lookup(invoices, updated_ids, "invoice_id").selectExpr(
+    original = skewed_lookup(invoices, updated_ids, "invoice_id").selectExpr(
         *INVOICE, "true AS is_before", "is_updated IS NULL AS is_after"
     )
     latest = last_per_key(updates, ["invoice_id"], UPDATE_ORDER).where("NOT is_deleted")
     rows = original.unionByName(latest.selectExpr(*INVOICE, "false AS is_before", "true AS is_after"))
     return (
-        invoices_by_day(rows.where(MOVES_BALANCE).where("organization_id IS NOT NULL"), invoice_dates)
+        invoices_by_day(rows.where(MOVES_BALANCE).where("organization_id IS NOT NULL"), invoice_dates, origin=invoices)
         .groupBy("organization_id", "dt")
         .agg(net("is_before").alias("before_usd"), net("is_after").alias("after_usd"))
         .where("before_usd <> after_usd")

@@ -29,12 +29,11 @@ def daily_fact_recent_reload(
     earlier files are left alone.
     """
     books = Books(spark, source)
-    dimension, dated = books.dimension, books.dated
-    balances = DailyTable(Warehouse.at(spark, output).mart("daily_balances"))
+    balances = DailyTable(Warehouse.at(spark, output).mart("daily_balances", daily=True))
     if not balances.table.exists():
         backfill = replace(period, last_day=max(period.first_day, period.last_day - BACKFILL_LAG))
-        load_balances(balances, dimension, dated, backfill)
-    reload_balances(balances, dimension, dated, period, days_to_reload)
+        load_balances(balances, books.dimension, books.dated, backfill)
+    reload_balances(balances, books.dimension, books.dated, period, days_to_reload)
     return balances.read().drop("previous_balance_usd")
 
 

@@ -51,6 +51,7 @@ def reload_balances(
     """Recompute the period's last days from their own invoices and the stored balances of the day before.
 
     If the table ends before those days, the reload reaches back further, so that no day is missed.
+    Changes to the source that concern earlier days are not picked up; they need a longer reload.
     """
     if days_to_reload < 1:
         raise ValueError(f"at least one day must be reloaded, not {days_to_reload}")

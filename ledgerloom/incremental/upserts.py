@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.models.organizations import organization_dimension
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import skewed_lookup
 from ledgerloom.operators.ranking import last_per_key
 from ledgerloom.sources.schemas import INVOICE, UPDATE_ORDER
 from ledgerloom.storage.tables import Table
@@ -50,9 +50,9 @@ class MergedTable:
         if not self._changes.exists():
             return stored
         changes = self._changes.read()
-        untouched = lookup(stored.where("update_id IS NULL"), changes.select(self.key), self.key, how="anti")
+        untouched = skewed_lookup(stored.where("update_id IS NULL"), changes.select(self.key), self.key, how="anti")
         updated = stored.where("update_id IS NOT NULL").union(changes)
-        return untouched.union(last_per_key(updated, [self.key], UPDATE_ORDER))
+        return untouched.unionByName(last_per_key(updated, [self.key], UPDATE_ORDER))
 
     @property
     def _changes(self) -> Table:

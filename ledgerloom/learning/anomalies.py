@@ -50,7 +50,7 @@ def score_moves(steps: DataFrame, score_limit: float = SCORE_LIMIT) -> DataFrame
     blended_variance = (F.sum(F.pow("error", 2)) + _PRIOR_MOVES * variance) / (F.count("*") + _PRIOR_MOVES)
     spreads = errors.groupBy("size_class").agg(F.greatest(F.sqrt(blended_variance), F.lit(_MIN_SPREAD)).alias("spread"))
     return (
-        lookup(errors, spreads, "size_class")
+        lookup(errors, stage(spreads, "spreads"), "size_class")
         .selectExpr(*moves.columns, "power(10, expected) AS expected_move_usd", "error / spread AS score")
         .withColumn("is_anomaly", F.col("score") > score_limit)
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.models.organizations import countries
 from ledgerloom.models.statuses import FAILED, PAYMENT_ATTEMPTED
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, skewed_lookup
 from ledgerloom.storage.scratch import stage
 
 # With its USD value and its organization's country, this is all that the model sees of an invoice.
@@ -65,13 +65,14 @@ class FailureModel:
             .groupBy("organization_id")
             .agg((surprise / (evidence + ORGANIZATION_PENALTY)).alias("shift"))
         )
-        return cls(regression, located.join(shifts, "organization_id", "full"))
+        return cls(regression, stage(located.join(shifts, "organization_id", "full"), "organization-shifts"))
 
     def score(self, attempts: DataFrame) -> DataFrame:
         """Add ``failure_probability``; unseen values and organizations count as average."""
         log_odds = F.col("base_odds") + F.zeroifnull("shift")
         bounded = F.least(F.greatest(log_odds, F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))
-        scored = self.regression.transform(_with_tokens(lookup(attempts, self.organizations, "organization_id")))
+        placed = skewed_lookup(attempts, self.organizations, "organization_id")
+        scored = self.regression.transform(_with_tokens(placed))
         return scored.select(*attempts.columns, (1 / (1 + F.exp(-bounded))).alias("failure_probability"))
 
 

@@ -1,6 +1,7 @@
-"""The lazy inputs that most queries share, derived from one source folder."""
+"""The inputs that most queries share, derived from one source folder."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -13,13 +14,13 @@ from ledgerloom.sources.raw import RawTables
 
 @dataclass(frozen=True)
 class Books(RawTables):
-    """The raw tables and the models over them. Nothing is stored or computed until it is used."""
+    """The raw tables and the models over them. None of them is stored."""
 
-    @property
+    @cached_property
     def dimension(self) -> DataFrame:
         return organization_dimension(self.organizations)
 
-    @property
+    @cached_property
     def dated(self) -> DataFrame:
         """The invoices on their frozen days."""
         return invoices_by_day(self.invoices, self.invoice_dates)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import with_usd
 from ledgerloom.models.organizations import creation_day, earliest_creations
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import skewed_lookup
 from ledgerloom.storage.tables import Journal
 
 # A stand-in date lies this many days after creation, both ends included.
@@ -21,7 +21,7 @@ def parent_origins(dimension: DataFrame, invoices: DataFrame) -> DataFrame:
     """Per parent, null included: its ``invoice_rows`` and its organizations' earliest ``created_date_ts``."""
     links = invoices.select("parent_invoice_id", "organization_id")
     return (
-        lookup(links, earliest_creations(dimension), "organization_id")
+        skewed_lookup(links, earliest_creations(dimension), "organization_id")
         .groupBy("parent_invoice_id")
         .agg(F.min("created_date_ts").alias("created_date_ts"), F.count("*").alias("invoice_rows"))
     )
@@ -52,16 +52,16 @@ def extend_dates(frozen: Journal, dimension: DataFrame, invoices: DataFrame, see
     return frozen.read()
 
 
-def with_dates(invoices: DataFrame, invoice_dates: DataFrame) -> DataFrame:
+def with_dates(invoices: DataFrame, invoice_dates: DataFrame, origin: DataFrame | None = None) -> DataFrame:
     """The invoices whose parent is mapped, with its ``random_date`` and their exact ``amount_usd``.
 
-    The mapping grows with the invoices, so at scale this is a shuffle join of two scans, in which
-    adaptive execution splits a very large parent over several tasks.
+    If the invoices are costly to derive, very large parents are looked for in their stored ``origin``.
     """
-    dated = invoices.join(invoice_dates.select("parent_invoice_id", "random_date"), "parent_invoice_id")
+    dated = skewed_lookup(invoices, invoice_dates, "parent_invoice_id", how="inner", origin=origin)
     return with_usd(dated.select(*invoices.columns, "random_date"))
 
 
-def invoices_by_day(invoices: DataFrame, invoice_dates: DataFrame) -> DataFrame:
+def invoices_by_day(invoices: DataFrame, invoice_dates: DataFrame, origin: DataFrame | None = None) -> DataFrame:
     """The invoices that have a day, with that day as ``dt`` and their exact ``amount_usd``."""
-    return with_dates(invoices, invoice_dates.where("random_date IS NOT NULL")).withColumnRenamed("random_date", "dt")
+    dated = with_dates(invoices, invoice_dates.where("random_date IS NOT NULL"), origin)
+    return dated.withColumnRenamed("random_date", "dt")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.logic import none_null
 from ledgerloom.functions.parsing import to_timestamp
 
 
@@ -19,7 +20,8 @@ def creation_day() -> Column:
 
 def earliest_creations(dimension: DataFrame) -> DataFrame:
     """One row per organization id that has a known creation time, with the earliest of its rows."""
-    return dimension.groupBy("organization_id").agg(F.min("created_date_ts").alias("created_date_ts")).dropna()
+    earliest = dimension.groupBy("organization_id").agg(F.min("created_date_ts").alias("created_date_ts"))
+    return earliest.where(none_null("organization_id", "created_date_ts"))
 
 
 def countries(organizations: DataFrame) -> DataFrame:

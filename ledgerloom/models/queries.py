@@ -7,7 +7,14 @@ from ledgerloom.models.balances import busiest_organization, daily_balances
 from ledgerloom.models.books import Books
 from ledgerloom.models.daily_fact import daily_fact
 from ledgerloom.models.dictionary import described
-from ledgerloom.models.invoice_dates import draw_dates, extend_dates, freeze_dates, parent_origins, with_dates
+from ledgerloom.models.invoice_dates import (
+    draw_dates,
+    extend_dates,
+    freeze_dates,
+    invoices_by_day,
+    parent_origins,
+    with_dates,
+)
 from ledgerloom.models.status_report import status_report
 from ledgerloom.models.statuses import find_statuses
 from ledgerloom.period import CLOSED_PERIOD, Period
@@ -126,8 +133,7 @@ def single_organization_fact(
 
 def _one_organization(books: Books, organization_id: int | None, period: Period) -> tuple[DataFrame, DataFrame]:
     """The organization's dimension rows and dated invoices; the filter reaches both scans."""
-    dimension = books.dimension
     if organization_id is None:
-        organization_id = busiest_organization(dimension, books.invoices, period)
+        organization_id = busiest_organization(books.dimension, books.invoices, period)
     chosen = F.col("organization_id") == organization_id
-    return dimension.where(chosen), books.dated.where(chosen)
+    return books.dimension.where(chosen), invoices_by_day(books.invoices.where(chosen), books.invoice_dates)

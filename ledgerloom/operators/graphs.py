@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, skewed_lookup
 from ledgerloom.storage.scratch import stage
 
 # Joins per pass. Three make every unfinished walk four times as long.
@@ -23,9 +23,9 @@ def resolve_roots(links: DataFrame) -> DataFrame:
     links = stage(links, "links")
     edges = links.where("parent IS NOT NULL")
     # Most nodes are leaves. They take no part in the passes and just adopt their parent's result.
-    inner = edges.join(edges.selectExpr("parent AS node").distinct(), "node", "semi")
+    inner = stage(edges.join(edges.selectExpr("parent AS node").distinct(), "node", "semi"), "inner-links")
     parents = _climb(inner).selectExpr("node AS parent", "root", "depth", "true AS is_inner")
-    return lookup(links, parents, "parent").selectExpr(
+    return skewed_lookup(links, parents, "parent").selectExpr(
         "node",
         "IF(is_inner, root, coalesce(parent, node)) AS root",
         "CASE WHEN is_inner THEN depth + 1 WHEN parent IS NULL THEN 0 ELSE 1 END AS depth",

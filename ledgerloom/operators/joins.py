@@ -1,20 +1,37 @@
-"""A many-to-one join whose hot keys get split."""
+"""Many-to-one joins that don't send a hot key to one task. In both, null keys match nothing."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.logic import none_null
+from ledgerloom.operators.skew import find_hot_keys, is_small
+
+
+def skewed_lookup(
+    rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", origin: DataFrame | None = None
+) -> DataFrame:
+    """Join stored ``rows`` to a ``table`` that has one row per key, without shuffling the rows of hot keys.
+
+    Those rows are joined where they are read, to a broadcast of the table's one row for each hot key.
+    Finding the keys costs a scan of the key columns, of the rows' stored ``origin`` if they are derived.
+    It is spared if the whole table is small enough for Spark to broadcast.
+    """
+    is_hot = None if is_small(table) else find_hot_keys(origin or rows, *keys)
+    if is_hot is None:
+        return rows.join(table, list(keys), how)
+    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), list(keys), how)
+    return rows.where(~is_hot).join(table, list(keys), how).union(hot)
+
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key. Null keys match nothing.
+    """Join ``rows`` that are too costly to sample to a ``table`` that has one row per key.
 
     Adaptive execution splits a hot key over many tasks, but only if both sides come straight from a
     shuffle and nothing later relies on the join's partitioning. A table that was just grouped by the
     same key fails that test and would send the whole hot key to one task. Null-safe equality has a
     partitioning of its own, so here the split is always possible.
-
-    Nothing is hinted: Spark broadcasts the table only if it finds it small.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    keyed = table.dropna(subset=keys).withColumnsRenamed(aliases)
+    keyed = table.where(none_null(*keys)).withColumnsRenamed(aliases)
     equal = [F.equal_null(key, alias) for key, alias in aliases.items()]
     return rows.join(keyed, equal, how).drop(*aliases.values())

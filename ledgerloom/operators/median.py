@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.logic import none_null
+
 
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, weight: str | None = None) -> DataFrame:
     """Per group, the middle of the decimal column ``value``; of two middles, the lower.
@@ -18,7 +20,7 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, we
     # A band that can't be null adds no filter to the join below, so both of its sides share one shuffle.
     band = F.zeroifnull(F.floor(value, decimal.scale - decimal.precision // 2))
     counts = (
-        rows.dropna(subset=[*keys, value])
+        rows.where(none_null(*keys, value))
         .groupBy(*keys, value)
         .agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
         .withColumn("_band", band)

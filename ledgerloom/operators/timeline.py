@@ -6,16 +6,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.partitions import shuffle_partitions
+from ledgerloom.operators.skew import find_hot_keys
 from ledgerloom.storage.scratch import stage
 
-# A key with about this many rows or more is spread over several tasks.
-HOT_KEY_ROWS = 100_000
-
-# How many rows of a key at that limit the sample is expected to hold.
-_SAMPLED_ROWS = 100
-
 
 @dataclass(frozen=True)
 class Timeline:
@@ -34,16 +28,13 @@ class Timeline:
     @classmethod
     def of(cls, events: DataFrame, key: str, order: Sequence[str]) -> "Timeline":
         """Equal rows count once; ``order`` must tell a key's other rows apart, and ``key`` is never null."""
-        fraction = min(1.0, _SAMPLED_ROWS / HOT_KEY_ROWS)
-        sizes = events.select(key).sample(fraction, seed=0).groupBy(key).count()
-        hot_keys = sizes.where(F.col("count") >= HOT_KEY_ROWS * fraction).select(key)
-        if hot_keys.isEmpty():
+        is_hot = find_hot_keys(events, key)
+        if is_hot is None:
             return cls(key, order, events.repartition(key).distinct(), None)
 
-        hot_keys = stage(hot_keys, "hot-keys")
-        ordinary = lookup(events, hot_keys, key, how="anti").repartition(key).distinct()
+        ordinary = events.where(~is_hot).repartition(key).distinct()
         sliced = (
-            lookup(events, hot_keys, key, how="semi")
+            events.where(is_hot)
             .distinct()
             .repartitionByRange(shuffle_partitions(events), key, *order)
             .withColumn("_slice", F.spark_partition_id())

@@ -48,14 +48,15 @@ def single_model_run_and_test(
     source: str,
     output: str | None = None,
     period: Period = CLOSED_PERIOD,
+    run_id: str | None = None,
     model: str = DIMENSION,
 ) -> DataFrame:
     """Rebuild one model from its stored upstream models, and run only its checks.
 
     One row per check of that model. This is the unit of work to give to a scheduler.
     """
-    run = run_load(RawTables(spark, source), Warehouse.at(spark, output), period, models=[model])
-    return run.check_results().select("model", "check_name", "rows_checked", "failures", "passed")
+    run = run_load(RawTables(spark, source), Warehouse.at(spark, output), period, run_id, models=[model])
+    return run.check_results([model]).select("model", "check_name", "rows_checked", "failures", "passed")
 
 
 def first_load_from_files(
@@ -93,8 +94,8 @@ def core_load_restart(
     ``unchanged`` since the stop, load times and random dates included.
     """
     raw, warehouse = RawTables(spark, source), Warehouse.at(spark, output)
-    finished = (DIMENSION, MAPPING)
-    stopped = run_load(raw, warehouse, period, models=finished)
+    stopped = run_load(raw, warehouse, period, models=(DIMENSION, MAPPING))
+    finished = [model for model in MODELS if warehouse.model(model).exists()]
     at_stop = {model: warehouse.model(model).read().agg(_checksum()).first()[0] for model in finished}
     run_load(raw, warehouse, period, stopped.run_id)
 

@@ -1,6 +1,7 @@
 """One run of a load. Starting it again under the same id does only what is still unfinished."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from urllib.parse import quote
@@ -38,7 +39,7 @@ class Run:
         run_id = run_id or f"{now:%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
         starts = warehouse.runs / f"run-{quote(run_id, safe='')}"
         attempt = len(starts.find("start-*.json")) + 1
-        starts.write_json(f"start-{attempt}.json", {"run_id": run_id, "started_at": now.isoformat()})
+        starts.write_json(f"start-{attempt}-{uuid4().hex[:8]}.json", {"run_id": run_id, "started_at": now.isoformat()})
         log.info("run %s: attempt %d", run_id, attempt)
         return cls(warehouse, run_id, attempt, now)
 
@@ -50,7 +51,7 @@ class Run:
         log.info("run %s: building %s", self.run_id, model)
         return self.warehouse.model(model).replace(described(rows), run_id=self.run_id, attempt=self.attempt)
 
-    def check(self, model: str, stored: DataFrame) -> None:
+    def check(self, model: str, rows: DataFrame) -> None:
         """Store the model's check results, and an alert if a tagged check failed; each once per run."""
         checks, table = CHECKS[model], self._record(CHECK_RESULTS, model)
         if not table.exists():
@@ -61,7 +62,7 @@ class Run:
                 "started_at": F.lit(self.started_at),
                 "checked_at": F.current_timestamp(),
             }
-            table.replace(run_checks(stored, checks).withColumns(stamps))
+            table.replace(run_checks(rows, checks).withColumns(stamps))
         if any(check.alerts for check in checks):
             self._record(LOAD_ALERTS, model).create(load_notices(table.read()))
 
@@ -73,8 +74,9 @@ class Run:
         newest_first = reversed(self.warehouse.model(model).versions())
         return next((version for version in newest_first if version.notes.get("run_id") == self.run_id), None)
 
-    def check_results(self) -> DataFrame:
-        tables = (self._record(CHECK_RESULTS, model) for model in MODELS)
+    def check_results(self, models: Iterable[str] = MODELS) -> DataFrame:
+        """One row per check, for those of the ``models`` that this run has checked."""
+        tables = (self._record(CHECK_RESULTS, model) for model in models)
         return Version.read(*(table.current() for table in tables if table.exists()))
 
     def summary(self) -> DataFrame:

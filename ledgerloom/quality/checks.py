@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.logic import none_null
+
 # Checks with this tag raise an alert when they fail.
 ALERT_TAG = "slack_test"
 
@@ -57,7 +59,7 @@ class KeyCheck(Check):
 
     def violations(self, rows: DataFrame, *measures: Column) -> DataFrame:
         """The repeated combinations with their ``row_count`` and any further aggregate ``measures``."""
-        keyed = rows.dropna(subset=self.columns) if self.skip_nulls else rows
+        keyed = rows.where(none_null(*self.columns)) if self.skip_nulls else rows
         return keyed.groupBy(*self.columns).agg(F.count("*").alias("row_count"), *measures).where("row_count > 1")
 
 

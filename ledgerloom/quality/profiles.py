@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StructField
 
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import skewed_lookup
+from ledgerloom.storage.scratch import stage
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -51,9 +52,10 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
         return F.when((F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1), column)
 
     differing = (named_if_differing(column) for column in rows.columns if column != key)
-    repeated = rows.groupBy(key).agg(F.count("*").alias("row_count")).where("row_count > 1")
+    # Staging shows Spark how few keys repeat, which can spare it a shuffle of the whole rows.
+    repeated = stage(rows.groupBy(key).agg(F.count("*").alias("row_count")).where("row_count > 1"), "repeated-keys")
     return (
-        lookup(rows, repeated, key, how="inner")
+        skewed_lookup(rows, repeated, key, how="inner")
         .distinct()
         .groupBy(key, "row_count")
         .agg(F.count("*").alias("versions"), F.concat_ws(",", *differing).alias("differing_columns"))

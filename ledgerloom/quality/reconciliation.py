@@ -8,7 +8,7 @@ from ledgerloom.models.balances import balance_steps
 from ledgerloom.models.invoice_dates import MAX_OFFSET_DAYS, MIN_OFFSET_DAYS, invoices_by_day, parent_origins
 from ledgerloom.models.organizations import creation_day, earliest_creations
 from ledgerloom.models.statuses import PAID
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, skewed_lookup
 from ledgerloom.period import Period
 
 
@@ -28,7 +28,7 @@ def invoice_coverage(dimension: DataFrame, invoices: DataFrame, invoice_dates: D
         .otherwise("counted")
     )
     daily = (
-        lookup(with_usd(invoices), invoice_dates.withColumn("is_mapped", F.lit(True)), "parent_invoice_id")
+        skewed_lookup(with_usd(invoices), invoice_dates.withColumn("is_mapped", F.lit(True)), "parent_invoice_id")
         .groupBy("organization_id", "random_date", "status", why_undated.alias("why_undated"))
         .agg(
             F.count("*").alias("invoice_rows"),
@@ -93,7 +93,7 @@ def payment_date_issues(organizations: DataFrame, invoices: DataFrame) -> DataFr
     )
     payments = invoices.where(PAID).groupBy("organization_id").agg(F.count("*").alias("paid_rows"))
     return (
-        lookup(organizations.where("organization_id IS NOT NULL"), payments, "organization_id")
+        skewed_lookup(organizations.where("organization_id IS NOT NULL"), payments, "organization_id")
         .fillna(0, "paid_rows")
         .select("organization_id", issue.alias("issue"), first, last, "paid_rows")
         .where("issue IS NOT NULL")

@@ -13,6 +13,7 @@ from ledgerloom.models.statuses import OUTSTANDING_STATUSES, PAID
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.median import lower_median
 from ledgerloom.operators.ranking import last_per_key
+from ledgerloom.storage.scratch import stage
 
 # A rate is an outlier beyond this share of the usual rate.
 RATE_TOLERANCE = Decimal("0.20")
@@ -24,7 +25,8 @@ SETTLEMENT_TOLERANCE = Decimal("0.01")
 def rate_outliers(dated: DataFrame) -> DataFrame:
     """The invoices whose rate is far from the median of their currency and month, with the USD at stake."""
     rated = dated.where("currency IS NOT NULL AND fx_rate IS NOT NULL").withColumn("month", month_of("dt"))
-    usual = lower_median(rated.where("fx_rate > 0"), ["currency", "month"], "fx_rate", "usual_rate")
+    # Once staged, the medians are known to be few, and the invoices aren't shuffled to meet them.
+    usual = stage(lower_median(rated.where("fx_rate > 0"), ["currency", "month"], "fx_rate", "usual_rate"), "rates")
     error = F.col("fx_rate") - F.col("usual_rate")
     return (
         lookup(rated, usual, "currency", "month", how="inner")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import sum_where, usd_sum, with_usd
 from ledgerloom.models.statuses import PAID
 from ledgerloom.operators.graphs import connected_components, resolve_roots
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, skewed_lookup
 
 
 def invoice_roots(invoices: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def billing_groups(invoices: DataFrame) -> DataFrame:
         .agg(F.min("organization_id").alias("smallest"), F.max("organization_id").alias("largest"))
         .where("smallest < largest")
     )
-    edges = lookup(invoices, shared_parents, "parent_invoice_id", how="inner")
+    edges = skewed_lookup(invoices, shared_parents, "parent_invoice_id", how="inner")
     components = connected_components(edges.selectExpr("organization_id AS a", "smallest AS b"))
     members = (
         invoices.groupBy("organization_id")

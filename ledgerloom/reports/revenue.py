@@ -12,8 +12,8 @@ from ledgerloom.models.statuses import MOVES_BALANCE, PAID, REFUNDED
 from ledgerloom.operators.days import expand_months
 from ledgerloom.operators.ranking import top_per_group
 
-# The levels of the country and month report, in the order of their grouping ids.
-LEVELS = ["country_month", "country", "month", "total"]
+# The levels of the country and month report below the total, in the order of their grouping ids.
+LEVELS = ["country_month", "country", "month"]
 
 
 def enriched_organizations(dimension: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -67,20 +67,22 @@ def country_months(organizations: DataFrame, dated: DataFrame) -> DataFrame:
             sum_where("amount_usd", REFUNDED).alias("refunded_usd"),
         )
     )
+    measures = [
+        F.zeroifnull(F.sum("invoice_rows")).alias("invoice_rows"),
+        F.count_distinct("organization_id").alias("organizations"),
+        usd_sum("paid_usd").alias("paid_usd"),
+        usd_sum("refunded_usd").alias("refunded_usd"),
+    ]
     levels = (
         monthly.join(countries(organizations), "organization_id", "left")
-        .cube("country_code", "month")
-        .agg(
-            F.get(F.lit(LEVELS), F.grouping_id().cast("int")).alias("level"),
-            F.sum("invoice_rows").alias("invoice_rows"),
-            F.count_distinct("organization_id").alias("organizations"),
-            usd_sum("paid_usd").alias("paid_usd"),
-            usd_sum("refunded_usd").alias("refunded_usd"),
-        )
+        .groupingSets([("country_code", "month"), ("country_code",), ("month",)], "country_code", "month")
+        .agg(F.get(F.lit(LEVELS), F.grouping_id().cast("int")).alias("level"), *measures)
+    )
+    # Unlike a grouping set, a plain aggregation gives a grand total even of no rows.
+    total = monthly.agg(F.lit("total").alias("level"), *measures)
+    return levels.unionByName(total, allowMissingColumns=True).select(
+        "level", "country_code", "month", "invoice_rows", "organizations", "paid_usd", "refunded_usd"
     )
-    # A cube of no rows has no grand total, but the report always has one.
-    total = dated.sparkSession.sql("SELECT 'total' AS level")
-    return levels.join(total, "level", "full").fillna(0, ["invoice_rows", "organizations", "paid_usd", "refunded_usd"])
 
 
 def top_payers(dated: DataFrame, count: int = 10) -> DataFrame:

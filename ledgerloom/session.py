@@ -12,9 +12,13 @@ Result = TypeVar("Result")
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins leave it to adaptive execution to split hot keys and to broadcast sides that it has measured.
+    # Joins of derived rows leave it to adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A hot key's rows compress so well that many millions of them stay under the default threshold.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Beyond 2,000 partitions, Spark would report average block sizes, in which no hot key stands out.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a Python call site for every expression slows the building of wide plans such as the fact's.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Sketch aggregates have a few hundred groups, which would otherwise trigger a sort of all rows.

@@ -18,7 +18,7 @@ MODELS = tuple(MODEL_AREAS)
 
 FROZEN_MAPPING = "map_invoice_dates"
 
-# Most of the fact's values repeat the day before. Deltas store that faster than dictionaries do.
+# In daily tables most values repeat the day before. Deltas store that faster than dictionaries do.
 DELTA_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 
@@ -48,9 +48,9 @@ class Warehouse:
         """A raw table as it was landed or frozen here."""
         return self.frozen_mapping.read() if name == FROZEN_MAPPING else self.landed(name).accepted()
 
-    def mart(self, name: str) -> Table:
-        """A table derived for reporting."""
-        return Table(self.root / "marts" / name)
+    def mart(self, name: str, daily: bool = False) -> Table:
+        """A table derived for reporting; a ``daily`` one has a row for every organization and day."""
+        return Table(self.root / "marts" / name, options=DELTA_ENCODING if daily else {})
 
     def audit(self, name: str) -> Journal:
         """A record that every run adds to, such as check results or alerts."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.logic import any_of
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import skewed_lookup
 from ledgerloom.operators.ranking import last_per_key
 from ledgerloom.storage.folders import Folder
 from ledgerloom.storage.tables import Journal, Version
@@ -45,7 +45,7 @@ class LiveTable:
             return self.folder.spark.range(1).select(*nulls).limit(0)
         rows = Version.read(*entries)
         if among is not None:
-            rows = lookup(rows, among, *among.columns, how="semi")
+            rows = skewed_lookup(rows, among, *among.columns, how="semi")
         return (self._fold(rows) if len(entries) > 1 else rows).select(*self.columns)
 
     def _fold(self, rows: DataFrame) -> DataFrame:

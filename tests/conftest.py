@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from ledgerloom.operators import skew
 from ledgerloom.session import session_builder
 from tests.made_up import messy_tables, write_source
 
@@ -24,6 +25,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .master("local[*]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Block sizes are then reported as they are in the wide shuffles of a cluster.
+        .config("spark.shuffle.minNumPartitionsToHighlyCompress", "16")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.eventLog.enabled", "true")
@@ -53,6 +57,13 @@ def configure(spark: SparkSession):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def as_if_large(configure, monkeypatch) -> None:
+    """Treat small tables like large ones: none is broadcast whole, and a key of a few rows can be hot."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -73,7 +73,7 @@ def update(update_id: int, after: timedelta, state: dict, **others: object) -> d
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
-    """Small tables in which nulls, repeats, ties and values on a boundary are the rule."""
+    """Small tables in which nulls, repeats, ties and values on a boundary are the rule. The id 0 is always hot."""
     random = Random(seed)
 
     def with_copies(rows: list[dict]) -> list[dict]:
@@ -82,13 +82,16 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
 
     def feed(states: list[dict], key: str, ids: range) -> list[dict]:
         update_ids = random.sample(range(-5000, 5000), len(states))
-        return with_copies([_change(random, n, row | {key: random.choice(ids)}) for n, row in zip(update_ids, states)])
+        return with_copies([_change(random, n, row | {key: _id(random, ids)}) for n, row in zip(update_ids, states)])
 
     return {
         "organizations": with_copies([_organization(random) for _ in range(30)]),
-        "invoices": with_copies([_invoice(random) for _ in range(900)]),
-        "map_invoice_dates": [{"parent_invoice_id": n, "random_date": _day(random)} for n in (None, *range(-20, 560))],
-        "invoice_updates": feed([_invoice(random) for _ in range(900)], "invoice_id", range(-60, 120)),
+        "invoices": with_copies([_invoice(random) for _ in range(1300)]),
+        "map_invoice_dates": [
+            {"parent_invoice_id": parent, "random_date": date(2024, 3, 20) if parent == 0 else _day(random)}
+            for parent in (None, *range(-20, 560))
+        ],
+        "invoice_updates": feed([_invoice(random) for _ in range(1300)], "invoice_id", range(-60, 120)),
         "organization_updates": feed([_organization(random) for _ in range(150)], "organization_id", range(-6, 6)),
         "invoice_file_lines": [
             {"file_name": f"piece {n % 3}.csv", "line_no": n // 3 + 1, "line": _line(random)} for n in range(600)
@@ -105,6 +108,10 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def _id(random: Random, others: Sequence[int | None]) -> int | None:
+    return 0 if random.random() < 0.3 else random.choice(others)
+
+
 def _day(random: Random) -> date | None:
     edges = (None, date(2019, 1, 13), date(2019, 1, 14), date(2023, 12, 31), date(2024, 4, 30), date(2024, 5, 1))
     return random.choice(edges) if random.random() < 0.2 else date(2024, 2, 20) + timedelta(random.randrange(70))
@@ -132,10 +139,10 @@ def _invoice(random: Random) -> dict:
 
     currencies = (None, "", "USD", "USD", "EUR", "EUR", " usd", "ÄÖÜ", "USD\n")
     return {
-        "invoice_id": random.choice((None, 2**63 - 1)) if random.random() < 0.05 else random.randrange(600),
-        "parent_invoice_id": random.choice((None, 0)) if random.random() < 0.05 else random.randrange(600),
+        "invoice_id": random.choice((None, 2**63 - 1)) if random.random() < 0.05 else _id(random, range(600)),
+        "parent_invoice_id": None if random.random() < 0.05 else _id(random, range(600)),
         "transaction_id": random.choice((None, 0, 1, 2)),
-        "organization_id": 0 if random.random() < 0.3 else random.choice((None, -(2**63), *range(-3, 14))),
+        "organization_id": _id(random, (None, -(2**63), *range(-3, 14))),
         "type": random.choice((None, "fee", *ODD_TEXTS)),
         "status": random.choice((None, "", "Paid", "paid ", "on_hold", *STATUSES, *["paid", "refunded", "failed"] * 4)),
         "currency": random.choice(currencies),

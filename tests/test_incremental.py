@@ -12,7 +12,6 @@ from ledgerloom.incremental.queries import (
     organization_dimension_upsert,
     organization_history,
 )
-from ledgerloom.operators import timeline
 from ledgerloom.period import Period
 from ledgerloom.plain_sql import statement
 from ledgerloom.storage.warehouse import Warehouse
@@ -57,8 +56,7 @@ def test_only_a_newer_update_brings_a_deleted_invoice_back(spark, tmp_path):
 
 
 @pytest.mark.parametrize("history", [organization_history, invoice_status_transitions])
-def test_histories_are_the_same_when_keys_are_sliced(spark, messy, monkeypatch, history):
-    monkeypatch.setattr(timeline, "HOT_KEY_ROWS", 8)
+def test_histories_are_the_same_when_keys_are_sliced(spark, messy, as_if_large, history):
     assert_matches_sql(history(spark, messy), messy, history.__name__)
 
 

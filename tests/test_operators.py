@@ -11,14 +11,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import timeline
 from ledgerloom.operators.days import date_spine, expand_months
 from ledgerloom.operators.graphs import connected_components, resolve_roots
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, skewed_lookup
 from ledgerloom.operators.median import lower_median
 from ledgerloom.operators.ranking import first_per_key, last_per_key, top_per_group
 from ledgerloom.operators.sampling import stratified_sample
 from ledgerloom.operators.sessions import with_session_start
+from ledgerloom.operators.skew import find_hot_keys
+from ledgerloom.operators.timeline import Timeline
 from ledgerloom.period import Period
 from tests.comparison import values
 
@@ -48,6 +49,25 @@ def test_a_null_key_looks_up_nothing(frame, how, expected):
     assert values(lookup(rows, table, "key", how=how)) == expected
 
 
+@pytest.fixture
+def lopsided(spark):
+    """Of 900 rows, null and the key -1 hold a third each."""
+    return spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS key", "id")
+
+
+def test_hot_keys_are_looked_for_only_in_large_tables(lopsided, request):
+    assert find_hot_keys(lopsided, "key") is None
+    request.getfixturevalue("as_if_large")
+    assert set(values(lopsided.where(find_hot_keys(lopsided, "key")), "key")) == {(None,), (-1,)}
+    assert find_hot_keys(lopsided, "id") is None
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_joining_hot_keys_apart_gives_the_plain_join(frame, lopsided, as_if_large, how):
+    table = frame([(None, "null"), (-1, "hot"), (2, "cold"), (-5, "unused")], "key", "name")
+    assert values(skewed_lookup(lopsided, table, "key", how=how)) == values(lopsided.join(table, "key", how))
+
+
 @pytest.mark.parametrize("limit", [3, 1200])
 def test_top_rows(spark, limit):
     rows = spark.range(5000).selectExpr("id % 2 AS key", "id")
@@ -91,9 +111,10 @@ def test_sessions_end_only_after_more_than_the_gap(frame):
     assert values(with_session_start(events, "key", "time", gap, "start")) == expected
 
 
-@pytest.mark.parametrize("hot_key_rows", [30, 1_000_000])
-def test_a_timeline_is_the_same_whether_or_not_keys_are_sliced(frame, monkeypatch, hot_key_rows):
-    monkeypatch.setattr(timeline, "HOT_KEY_ROWS", hot_key_rows)
+@pytest.mark.parametrize("sliced", [True, False])
+def test_a_timeline_is_the_same_whether_or_not_keys_are_sliced(frame, request, sliced):
+    if sliced:
+        request.getfixturevalue("as_if_large")
     random, expected = Random(0), []
     for key, size in enumerate((400, 60, 5, 1)):
         marks = [time if random.random() < 0.02 else None for time in range(size)]
@@ -101,8 +122,8 @@ def test_a_timeline_is_the_same_whether_or_not_keys_are_sliced(frame, monkeypatc
             earlier = [None, *(other for other in marks[:time] if other is not None)]
             later = [*(other for other in marks[time + 1 :] if other is not None), None]
             expected.append((key, time, mark, earlier[-1], later[0], time + 1))
-    events = timeline.Timeline.of(frame(expected * 2, "key", "time", "mark"), "key", ["time"])
-    assert (events.sliced is not None) == (hot_key_rows == 30)
+    events = Timeline.of(frame(expected * 2, "key", "time", "mark"), "key", ["time"])
+    assert (events.sliced is not None) == sliced
     annotated = events.with_previous("earlier", "mark").with_next("later", "mark").with_position("position")
     assert values(annotated.rows) == expected
 

@@ -1,28 +1,31 @@
 """Every query whose result SQL can state returns exactly what its plain statement does."""
 
+import re
+
 import pytest
 
 from ledgerloom.catalog import queries
 from ledgerloom.plain_sql import has_statement
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, physical_plan
 
 STATED = [name for name in queries() if has_statement(name)]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, source, name):
-    assert_matches_sql(queries()[name](spark, source), source, name)
+def test_query_matches_its_statement_without_a_nested_loop(spark, source, name):
+    result = queries()[name](spark, source)
+    assert_matches_sql(result, source, name)
+    assert not re.search("NestedLoop|CartesianProduct", physical_plan(result))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_session_settings_change_no_result(spark, configure, messy, name):
+def test_session_settings_and_hot_keys_change_no_result(spark, configure, as_if_large, messy, name):
     configure(
         {
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.ansi.enabled": False,
             "spark.sql.adaptive.enabled": False,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.shuffle.partitions": 3,
+            "spark.sql.shuffle.partitions": 5,
         }
     )
     assert_matches_sql(queries()[name](spark, messy), messy, name)

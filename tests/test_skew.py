@@ -10,14 +10,13 @@ from pathlib import Path
 import pytest
 
 from ledgerloom.catalog import queries
-from ledgerloom.operators import timeline
+from ledgerloom.operators.joins import lookup, skewed_lookup
 from ledgerloom.sources.raw import RawTables
 from ledgerloom.sources.schemas import TABLES
 from tests.comparison import database
 
 SMALL_CLUSTER = {
     "spark.sql.shuffle.partitions": 32,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -76,10 +75,9 @@ def skewed(large_sample, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def busiest_task(spark, configure, monkeypatch):
+def busiest_task(spark, configure, as_if_large):
     """Build and run a query; give the most shuffled rows that any of its tasks read."""
     configure(SMALL_CLUSTER)
-    monkeypatch.setattr(timeline, "HOT_KEY_ROWS", 500)
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
     listeners = spark.sparkContext._jsc.sc().listenerBus()
 
@@ -100,7 +98,10 @@ def test_no_task_reads_a_hot_key_whole(spark, skewed, busiest_task, table, name)
     assert 0 < busiest_task(lambda: queries()[name](spark, skewed)) < RawTables(spark, skewed).read(table).count() / 8
 
 
-def test_a_plain_join_to_a_grouped_table_would_not_be_split(spark, skewed, busiest_task):
+def test_both_lookups_spread_a_key_that_a_plain_join_would_not(spark, configure, skewed, busiest_task):
     raw = RawTables(spark, skewed)
-    listed = raw.organizations.groupBy("organization_id").count()
-    assert busiest_task(lambda: raw.invoices.join(listed, "organization_id")) > raw.invoices.count() / 4
+    listed, invoice_rows = raw.organizations.groupBy("organization_id").count(), raw.invoices.count()
+    assert busiest_task(lambda: raw.invoices.join(listed, "organization_id")) > invoice_rows / 4
+    assert busiest_task(lambda: lookup(raw.invoices, listed, "organization_id")) < invoice_rows / 8
+    configure({"spark.sql.adaptive.enabled": False})
+    assert busiest_task(lambda: skewed_lookup(raw.invoices, listed, "organization_id")) < invoice_rows / 8

@@ -5,7 +5,6 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerloom.operators import timeline
 from ledgerloom.sources.raw import RawTables
 from ledgerloom.sources.schemas import INVOICE_HEADER
 from ledgerloom.storage.folders import Folder
@@ -52,9 +51,8 @@ def die_after(monkeypatch, owner: type, method: str) -> None:
 
 
 @pytest.mark.parametrize("query", STREAMS)
-def test_shuffled_batches_crashes_and_compaction_change_nothing(feed, tmp_path, monkeypatch, query):
+def test_shuffled_batches_crashes_and_compaction_change_nothing(feed, as_if_large, tmp_path, monkeypatch, query):
     monkeypatch.setattr(tables, "BATCHES_PER_BASE", 2)
-    monkeypatch.setattr(timeline, "HOT_KEY_ROWS", 10)
     messy = messy_tables(seed=4)
     deliver(tmp_path / "source", "map_invoice_dates", messy["map_invoice_dates"])
     first, second, third, last = ({name: messy[name][start::4] for name in STREAMS[query]} for start in range(4))
