@@ -24,7 +24,7 @@ def load_notices(results: DataFrame) -> DataFrame:
     """A notice for each alerting check that failed, from the stored check results of a load."""
     return (
         results.where("alerts AND NOT passed")
-        .select("run_id", "model", "check_name", "started_at", "checked_at", "failures", "rule")
+        .select("run_id", "trial", "model", "check_name", "started_at", "checked_at", "failures", "rule")
         .withColumn("message", _message("check_name", LOAD_LINES))
     )
 

@@ -12,6 +12,7 @@ from ledgerloom.learning.segments import organization_behaviour, with_segments
 from ledgerloom.models.books import Books
 from ledgerloom.period import CLOSED_PERIOD, Period
 
+# The failure model learns from the invoices before this day.
 SCORED_FROM = date(2024, 1, 1)
 
 

@@ -13,6 +13,7 @@ from ledgerloom.operators.days import expand_days
 from ledgerloom.period import Period
 from ledgerloom.sources.schemas import STATUSES
 
+# The names of the fact's balance columns.
 DAILY_BALANCE = "daily_simplified_balance_usd"
 BALANCE = "total_simplified_balance_usd"
 PREVIOUS_BALANCE = "total_previous_simplified_balance_usd"

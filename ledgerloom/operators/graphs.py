@@ -46,9 +46,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return _climb(reduce(DataFrame.union, merges)).selectExpr("node", "root AS component")
         roots = _climb(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent")))
         merges.append(roots.select("node", "root"))
-        edges = lookup(edges, roots.selectExpr("node AS a", "root AS root_of_a"), "a")
-        edges = lookup(edges, roots.selectExpr("node AS b", "root AS root_of_b"), "b")
-        edges = edges.selectExpr("coalesce(root_of_a, a) AS a", "coalesce(root_of_b, b) AS b")
+        moved = skewed_lookup(edges, roots.selectExpr("node AS a", "root AS root_of_a"), "a")
+        moved = skewed_lookup(moved, roots.selectExpr("node AS b", "root AS root_of_b"), "b", origin=edges)
+        edges = moved.selectExpr("coalesce(root_of_a, a) AS a", "coalesce(root_of_b, b) AS b")
 
 
 def _climb(edges: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The day on which the daily tables begin.
 FIRST_DAY = date(2019, 1, 14)
 
 

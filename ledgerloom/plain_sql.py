@@ -1,7 +1,8 @@
 """Plain DuckDB statements of what the queries return, kept in each package's ``sql`` folder.
 
 They are written for clarity, not speed, and share no logic with the Spark jobs, so tests can
-compare the two. ``${name}`` in a statement stands for the statement of that name.
+compare the two. For a random, estimated or learned result, a statement gives the part that is exact.
+``${name}`` in a statement stands for the statement of that name.
 """
 
 import re

@@ -53,7 +53,7 @@ def run_trial(raw: RawTables, warehouse: Warehouse, period: Period | None = None
 
     This tells whether the source is fit to be loaded, without replacing a table that others read.
     """
-    run = Run.start(warehouse, run_id)
+    run = Run.start(warehouse, run_id, trial=True)
     dimension = organization_dimension(raw.organizations)
     dated = invoices_by_day(raw.invoices, raw.invoice_dates)
     in_parallel(

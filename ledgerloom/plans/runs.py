@@ -25,15 +25,19 @@ LOAD_ALERTS = "load_alerts"
 
 @dataclass(frozen=True)
 class Run:
-    """A task counts as finished when its output is, so no separate record can fall out of step."""
+    """A task counts as finished when its output is, so no separate record can fall out of step.
+
+    A ``trial`` keeps its results and alerts apart from those of the load with the same id.
+    """
 
     warehouse: Warehouse
     run_id: str
     attempt: int
     started_at: datetime
+    trial: bool
 
     @classmethod
-    def start(cls, warehouse: Warehouse, run_id: str | None = None) -> "Run":
+    def start(cls, warehouse: Warehouse, run_id: str | None = None, trial: bool = False) -> "Run":
         """Record a start of ``run_id``, or of a new run; ``attempt`` counts the starts."""
         now = datetime.now(UTC)
         run_id = run_id or f"{now:%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
@@ -41,7 +45,7 @@ class Run:
         attempt = len(starts.find("start-*.json")) + 1
         starts.write_json(f"start-{attempt}-{uuid4().hex[:8]}.json", {"run_id": run_id, "started_at": now.isoformat()})
         log.info("run %s: attempt %d", run_id, attempt)
-        return cls(warehouse, run_id, attempt, now)
+        return cls(warehouse, run_id, attempt, now, trial)
 
     def build(self, model: str, rows: DataFrame) -> DataFrame:
         """Replace the model with ``rows``, unless an earlier attempt did; return it as stored."""
@@ -58,6 +62,7 @@ class Run:
             log.info("run %s: checking %s", self.run_id, model)
             stamps = {
                 "run_id": F.lit(self.run_id),
+                "trial": F.lit(self.trial),
                 "model": F.lit(model),
                 "started_at": F.lit(self.started_at),
                 "checked_at": F.current_timestamp(),
@@ -93,4 +98,5 @@ class Run:
         )
 
     def _record(self, journal: str, model: str) -> Table:
-        return self.warehouse.audit(journal).entry(f"{self.run_id}.{model}")
+        key = f"{self.run_id}.{model}"
+        return self.warehouse.audit(journal).entry(f"{key}.trial" if self.trial else key)

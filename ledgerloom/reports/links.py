@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import sum_where, usd_sum, with_usd
 from ledgerloom.models.statuses import PAID
 from ledgerloom.operators.graphs import connected_components, resolve_roots
-from ledgerloom.operators.joins import lookup, skewed_lookup
+from ledgerloom.operators.joins import skewed_lookup
+from ledgerloom.storage.scratch import stage
 
 
 def invoice_roots(invoices: DataFrame) -> DataFrame:
@@ -35,13 +36,14 @@ def billing_groups(invoices: DataFrame) -> DataFrame:
     )
     edges = skewed_lookup(invoices, shared_parents, "parent_invoice_id", how="inner")
     components = connected_components(edges.selectExpr("organization_id AS a", "smallest AS b"))
-    members = (
+    members = stage(
         invoices.groupBy("organization_id")
         .agg(sum_where("amount_usd", PAID).alias("paid_usd"))
         .join(components, F.expr("organization_id = node"), "left")
-        .selectExpr("organization_id", "coalesce(component, organization_id) AS group_id", "paid_usd")
+        .selectExpr("organization_id", "coalesce(component, organization_id) AS group_id", "paid_usd"),
+        "members",
     )
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), usd_sum("paid_usd").alias("group_paid_usd")
     )
-    return lookup(members.drop("paid_usd"), groups, "group_id")
+    return skewed_lookup(members, groups, "group_id").select("organization_id", *groups.columns)

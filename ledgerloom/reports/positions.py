@@ -7,8 +7,9 @@ from ledgerloom.functions.money import cents, usd_sum
 from ledgerloom.models.activity import day_before_next, to_date
 from ledgerloom.models.statuses import REFUNDED
 from ledgerloom.operators.days import date_spine, expand_days, expand_months
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import skewed_lookup
 from ledgerloom.period import Period
+from ledgerloom.storage.scratch import stage
 
 # Each trailing total, with the daily amount that it adds up and the days that it covers.
 TRAILING_TOTALS = {
@@ -112,9 +113,10 @@ def refund_cover(steps: DataFrame, dated: DataFrame) -> DataFrame:
     Every day with a refund begins a step, so an equality join finds the balance.
     """
     priors = steps.select("organization_id", "dt", F.zeroifnull("previous_balance_usd").alias("prior_balance_usd"))
+    refunds = stage(dated.where(REFUNDED).select("invoice_id", "organization_id", "dt", "amount_usd"), "refunds")
     return (
-        lookup(dated.where(REFUNDED), priors, "organization_id", "dt", how="inner")
-        .select("invoice_id", "organization_id", "dt", "amount_usd", "prior_balance_usd")
+        skewed_lookup(refunds, priors, "organization_id", "dt", how="inner")
+        .select(*refunds.columns, "prior_balance_usd")
         .withColumn("uncovered", F.expr("coalesce(amount_usd > prior_balance_usd, false)"))
     )
 

@@ -1,4 +1,4 @@
-"""Spark settings that suit these jobs. Results don't depend on them, so any session will do."""
+"""The Spark session: settings that suit these jobs, and running jobs side by side. No result depends on either."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.sources.csv_format import DIALECT, read_csv
 from ledgerloom.sources.schemas import INVOICE, INVOICE_HEADER
 
+# The default size of a piece, which keeps it under an upload limit of 250 MiB.
 MAX_PIECE_BYTES = 249 * 2**20
 
 LINE_END = "\n"

@@ -8,6 +8,7 @@ from ledgerloom.storage.folders import Folder
 from ledgerloom.storage.scratch import scratch_folder
 from ledgerloom.storage.tables import Journal, SplitTable, Table
 
+# The table names of the three models.
 DIMENSION = "d_organizations"
 MAPPING = "s_invoice_dates_mapping"
 FACT = "f_organizations_daily"

@@ -22,14 +22,7 @@ def source(request):
 
 
 def test_distinct_counts(spark, source):
-    rows = database(source).sql(
-        f"""SELECT level, period, count(*),
-                   count(DISTINCT invoice_id), count(DISTINCT parent_invoice_id), count(DISTINCT organization_id)
-            FROM ({statement("invoices_by_day")}),
-                 (VALUES ('month', date_trunc('month', dt)::DATE), ('year', date_trunc('year', dt)::DATE),
-                         ('total', NULL)) AS levels (level, period)
-            GROUP BY ALL"""
-    )
+    rows = database(source).sql(statement("exact_distinct_counts"))
     exact = {row[:2]: row[2:] for row in rows.fetchall()}
     estimated = {row[:2]: row[2:] for row in approx_monthly_distinct_counts(spark, source).collect()}
     assert estimated.keys() == exact.keys()
@@ -39,10 +32,7 @@ def test_distinct_counts(spark, source):
 
 
 def test_amount_quantiles(spark, source):
-    rows = database(source).sql(
-        f"""SELECT status, currency, list(round(amount_usd, 2)) FROM ({statement("valued_invoices")})
-            WHERE amount_usd IS NOT NULL GROUP BY ALL"""
-    )
+    rows = database(source).sql(statement("values_by_status_and_currency"))
     groups = {(status, currency): amounts for status, currency, amounts in rows.fetchall()}
     estimates = {group: [] for group in groups}
     for row in approx_amount_quantiles(spark, source).orderBy("p").collect():
@@ -53,10 +43,7 @@ def test_amount_quantiles(spark, source):
 
 
 def test_ratio_quantiles(spark, source):
-    moves = database(source).sql(
-        f"SELECT ratio FROM ({statement('daily_balances')}) WHERE previous_balance_usd NOT IN (0, balance_usd)"
-    )
-    ratios = [ratio for (ratio,) in moves.fetchall()]
+    ratios = [ratio for (ratio,) in database(source).sql(statement("ratios_of_moves")).fetchall()]
     estimates = approx_ratio_quantiles(spark, source).collect()
     assert [row.n for row in estimates] == [len(ratios)] * 5
     for row in estimates:

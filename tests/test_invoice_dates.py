@@ -7,7 +7,7 @@ from ledgerloom.models.queries import (
     organization_dimension_build,
 )
 from ledgerloom.plain_sql import statement
-from tests.comparison import assert_returns, database, values
+from tests.comparison import assert_matches_sql, assert_returns, database, values
 
 
 def offsets(source, mapping) -> dict[int | None, int]:
@@ -59,11 +59,6 @@ def test_extending_adds_the_missing_parents_once(spark, source, tmp_path):
     extended = frozen_mapping_extend(spark, source, str(tmp_path))
     kept, added = extended.where("NOT added").drop("added"), extended.where("added")
     assert_returns(kept, source, "FROM map_invoice_dates WHERE parent_invoice_id IS NOT NULL")
-    assert_returns(
-        added.select("parent_invoice_id"),
-        source,
-        """SELECT DISTINCT parent_invoice_id FROM invoices ANTI JOIN map_invoice_dates USING (parent_invoice_id)
-           WHERE parent_invoice_id IS NOT NULL""",
-    )
+    assert_matches_sql(added.select("parent_invoice_id"), source, "unmapped_parents")
     assert set(offsets(source, added)) <= {None, *range(2, 102)}
     assert values(frozen_mapping_extend(spark, source, str(tmp_path), seed=9)) == values(extended)

@@ -13,11 +13,9 @@ from ledgerloom.learning.queries import (
     organization_segments,
 )
 from ledgerloom.plain_sql import statement
-from tests.comparison import assert_returns, assert_same_rows, database, values
+from tests.comparison import assert_matches_sql, assert_same_rows, database, values
 from tests.made_up import invoice, messy_tables, on_days, organization, write_source
 
-ATTEMPTS = f"FROM ({statement('invoices_by_day')}) WHERE status IN ('paid', 'failed')"
-
 
 def with_later_invoices_changed(folder, since: date, change) -> str:
     """The messy tables, in which ``change`` has been applied to the invoices dated ``since`` or later."""
@@ -30,8 +28,7 @@ def with_later_invoices_changed(folder, since: date, change) -> str:
 
 def test_every_later_attempt_gets_a_probability(spark, source):
     scored = invoice_failure_model(spark, source)
-    expected = f"SELECT invoice_id, dt, status = 'failed' AS failed {ATTEMPTS} AND dt >= DATE '2024-01-01'"
-    assert_returns(scored.drop("failure_probability"), source, expected)
+    assert_matches_sql(scored.drop("failure_probability"), source, "scored_attempts")
     assert all(0 < probability < 1 for (probability,) in values(scored, "failure_probability"))
 
 
@@ -40,7 +37,7 @@ def test_failure_probabilities_beat_the_overall_share(spark, large_sample):
     ((model_loss, naive_loss),) = tables.sql(
         f"""SELECT avg(-ln(if(failed, failure_probability, 1 - failure_probability))),
                    avg(-ln(if(failed, share, 1 - share)))
-            FROM scored, (SELECT avg((status = 'failed')::INT) AS share {ATTEMPTS} AND dt < DATE '2024-01-01')"""
+            FROM scored, ({statement("training_failure_share")})"""
     ).fetchall()
     assert model_loss <= 0.95 * naive_loss
 
@@ -56,15 +53,8 @@ def test_the_outcome_of_a_scored_payment_affects_no_probability(spark, messy, tm
 
 
 def test_forecasts_stand_beside_the_true_balances(spark, source):
-    forecast = organization_balance_forecast(spark, source)
-    assert_returns(
-        forecast.where("forecast_balance_usd IS NOT NULL").drop("forecast_balance_usd"),
-        source,
-        f"""SELECT organization_id,
-                   min(balance_usd) FILTER (dt = DATE '2024-03-31') AS cutoff_balance_usd,
-                   min(balance_usd) FILTER (dt = DATE '2024-04-30') AS actual_balance_usd
-            FROM ({statement("daily_balances")}) GROUP BY ALL HAVING cutoff_balance_usd IS NOT NULL""",
-    )
+    forecast = organization_balance_forecast(spark, source).where("forecast_balance_usd IS NOT NULL")
+    assert_matches_sql(forecast.drop("forecast_balance_usd"), source, "balances_around_forecast")
 
 
 def test_the_forecast_beats_predicting_no_change(spark, large_sample):
@@ -94,15 +84,8 @@ def test_invoices_after_the_cutoff_affect_no_forecast(spark, messy, tmp_path):
 
 
 def test_every_organization_gets_its_figures_and_a_segment(spark, source):
-    assert_returns(
-        organization_segments(spark, source).where("segment BETWEEN 0 AND 4").drop("segment"),
-        source,
-        f"""SELECT organization_id, count(*) AS invoice_rows,
-                   coalesce(sum(amount_usd) FILTER (status = 'paid'), 0)::DECIMAL(18, 2) AS paid_usd,
-                   count(*) FILTER (status = 'failed') / count(*) AS failed_share,
-                   count(*) FILTER (status = 'refunded') / count(*) AS refunded_share
-            FROM ({statement("valued_invoices")}) WHERE organization_id IS NOT NULL GROUP BY ALL""",
-    )
+    segmented = organization_segments(spark, source).where("segment BETWEEN 0 AND 4")
+    assert_matches_sql(segmented.drop("segment"), source, "organization_behaviour")
 
 
 def test_segments_are_close_to_the_best_of_many_clusterings(spark, large_sample):
@@ -138,15 +121,11 @@ def test_few_kinds_of_organization_each_get_a_segment(spark, tmp_path, kinds):
 
 
 def test_every_move_gets_a_score(spark, source):
-    assert_returns(
-        balance_anomaly_scores(spark, source).where("NOT isnan(score) AND score IS NOT NULL").select("dt", "move_usd"),
-        source,
-        f"""SELECT dt, (paid_usd - refunded_usd)::DECIMAL(18, 2) AS move_usd
-            FROM ({statement("daily_balances")}) WHERE move_usd <> 0""",
-    )
+    scored = balance_anomaly_scores(spark, source).where("NOT isnan(score) AND score IS NOT NULL")
+    assert_matches_sql(scored.drop("expected_move_usd", "score", "is_anomaly"), source, "balance_moves")
 
 
-def test_a_move_is_judged_by_the_size_of_its_organization(spark, tmp_path):
+def test_a_move_is_scored_by_the_size_of_its_organization(spark, tmp_path):
     random, created = Random(0), date(2024, 1, 1)
     usual = {number: 10 if number < 20 else 10_000 for number in range(40)}
     dated = [

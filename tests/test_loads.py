@@ -18,8 +18,8 @@ from ledgerloom.plans.queries import (
 from ledgerloom.plans.runs import CHECK_RESULTS, LOAD_ALERTS
 from ledgerloom.sources.schemas import INVOICE, INVOICE_HEADER
 from ledgerloom.storage.tables import TableNotFound
-from ledgerloom.storage.warehouse import DIMENSION, FACT, MAPPING, MODELS, Warehouse
-from tests.comparison import assert_matches_sql, values
+from ledgerloom.storage.warehouse import DIMENSION, FACT, FROZEN_MAPPING, MAPPING, MODELS, Warehouse
+from tests.comparison import assert_matches_sql, assert_returns, values
 from tests.made_up import invoice, organization, write_source
 
 
@@ -69,6 +69,11 @@ def test_the_check_suite_stores_its_results_but_replaces_no_model(spark, messy,
     assert version_counts(warehouse) == [0, 0, 0]
 
 
+def test_a_load_does_not_take_over_the_results_of_a_trial_with_its_run_id(spark, empty, messy, output):
+    quality_check_suite(spark, empty, output, run_id="monday")
+    assert_matches_sql(core_load_run(spark, messy, output, run_id="monday"), messy, "core_load_run")
+
+
 def test_one_model_is_rebuilt_from_its_upstream_model_as_stored(spark, messy, empty, output, warehouse):
     with pytest.raises(TableNotFound, match=DIMENSION):
         single_model_run_and_test(spark, messy, output, model=MAPPING)
@@ -85,10 +90,17 @@ def test_an_unknown_model_is_refused(spark, messy):
         single_model_run_and_test(spark, messy, model="f_other")
 
 
-def test_the_first_load_reports_on_the_lines_and_all_models(spark, source):
-    assert values(first_load_from_files(spark, source), "model", "checks_run") == sorted(
-        [(DIMENSION, 3), (MAPPING, 2), (FACT, 2), ("invoices", 1)]
-    )
+def test_the_first_load_equals_a_regular_load_of_its_good_lines_and_dates(spark, source, tmp_path, output, warehouse):
+    summary = first_load_from_files(spark, source, output)
+    assert values(summary, "model", "checks_run") == sorted([(DIMENSION, 3), (MAPPING, 2), (FACT, 2), ("invoices", 1)])
+    assert_matches_sql(warehouse.source_table("invoices"), source, "invoice_files_load")
+    assert_returns(warehouse.source_table("organizations"), source, "FROM organizations")
+    assert values(warehouse.source_table(FROZEN_MAPPING).drop("added")) == values(warehouse.model(MAPPING).read())
+
+    names = ("organizations", "invoices", FROZEN_MAPPING)
+    landed = write_source(tmp_path, **{name: warehouse.source_table(name).toArrow().to_pylist() for name in names})
+    assert_matches_sql(warehouse.model(FACT).read(), landed, "organizations_daily_build")
+    assert_matches_sql(summary.where("model <> 'invoices'"), landed, "core_load_run")
 
 
 def test_a_first_load_from_pieces_is_the_source_of_later_loads(spark, tmp_path, output, warehouse):

@@ -32,6 +32,7 @@ SHUFFLING_QUERIES = {
         "organizations_daily_build",
         "alert_invoice_drilldown",
         "alert_date_sensitivity",
+        "refund_balance_lookup",
         "invoice_coverage_reconciliation",
         "invoice_source_checks",
         "repeated_invoice_audit",

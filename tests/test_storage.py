@@ -1,11 +1,13 @@
 """Tables are never seen half-written, and working data goes where the cluster says."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.session import in_parallel
 from ledgerloom.storage.folders import Folder
-from ledgerloom.storage.scratch import stage
+from ledgerloom.storage.scratch import scratch_folder, stage
 from ledgerloom.storage.tables import Journal, SplitTable, Table, TableNotFound
 from tests.comparison import values
 
@@ -67,6 +69,13 @@ def test_staged_rows_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    cluster = Mock(conf={})
+    cluster.sparkContext = Mock(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "numbers")
+
+
 def test_a_failed_action_lets_the_others_finish(spark, folder, doomed):
     with pytest.raises(Exception, match="executor lost"):
         in_parallel(spark, doomed.collect, lambda: Table(folder).replace(spark.range(1)))
