@@ -1,7 +1,7 @@
 """Tables that micro-batches change. A batch writes only its own changes, once, under its id.
 
-Reading folds the changes together. Every few batches the fold is stored as a new base, so that
-readers never have many changes to go through.
+Reading folds the changes together. Now and then the fold is stored as a new base, so that readers
+have fewer changes to go through.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,7 +17,10 @@ from ledgerloom.operators.ranking import last_per_key
 from ledgerloom.storage.folders import Folder
 from ledgerloom.storage.tables import Journal, Version
 
+# A new base waits for this many batches, and for this share of all batches before them. At a fixed
+# interval, the cost of rewriting a growing table would rise with the square of its age.
 BATCHES_PER_BASE = 16
+GROWTH_PER_BASE = 0.25
 
 _BASE = "base"
 
@@ -62,7 +65,7 @@ class LiveTable:
     def _store(self, batch_id: int, changes: DataFrame) -> DataFrame:
         first_batch, journal = self._journal(batch_id)
         stored = journal.append(changes, str(batch_id))
-        if batch_id + 1 - first_batch >= BATCHES_PER_BASE:
+        if batch_id + 1 - first_batch >= max(BATCHES_PER_BASE, GROWTH_PER_BASE * first_batch):
             base = self._stamped(self._fold(journal.read()), batch_id)
             Journal(self.folder / f"from-{batch_id + 1}").append(base, _BASE)
         return stored

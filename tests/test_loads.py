@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.models.daily_fact import BALANCE
+from ledgerloom.models.queries import frozen_mapping_extend
 from ledgerloom.period import Period
 from ledgerloom.plans import loads
 from ledgerloom.plans.queries import (
@@ -16,6 +17,7 @@ from ledgerloom.plans.queries import (
     single_model_run_and_test,
 )
 from ledgerloom.plans.runs import CHECK_RESULTS, LOAD_ALERTS
+from ledgerloom.sources.queries import invoice_files_load
 from ledgerloom.sources.schemas import INVOICE, INVOICE_HEADER
 from ledgerloom.storage.tables import TableNotFound
 from ledgerloom.storage.warehouse import DIMENSION, FACT, FROZEN_MAPPING, MAPPING, MODELS, Warehouse
@@ -107,18 +109,30 @@ def test_a_first_load_from_pieces_is_the_source_of_later_loads(spark, tmp_path,
     period, pieces = Period(date(2024, 1, 1), date(2024, 6, 30)), tmp_path / "pieces"
     source = write_source(tmp_path, organizations=[organization(1, period.first_day)])
     pieces.mkdir()
-    for first in (0, 20):
-        with (pieces / f"invoices_{first}.csv").open("w", newline="") as piece:
+
+    def export(parents: range) -> None:
+        with (pieces / f"invoices_{parents.start}.csv").open("w", newline="") as piece:
             # The second line is corrupted on purpose.
             piece.write(f"{INVOICE_HEADER}\ncut,off\n")
-            rows = (invoice(1, "paid", "2.50", parent_invoice_id=parent) for parent in range(first, first + 20))
+            rows = (invoice(1, "paid", "2.50", parent_invoice_id=parent) for parent in parents)
             csv.DictWriter(piece, INVOICE).writerows(rows)
 
+    def closing_balance():
+        return warehouse.model(FACT).read().agg(F.max_by(BALANCE, "dt")).first()[0]
+
+    export(range(20))
+    export(range(20, 40))
     summary = first_load_from_files(spark, source, output, period, pieces=str(pieces))
     assert values(summary.where("model = 'invoices'"), "row_count", "failures") == [(40, 2)]
-    first_fact = warehouse.model(FACT).read()
-    assert first_fact.agg(F.max_by(BALANCE, "dt")).first()[0] == 100
+    assert closing_balance() == 100
 
+    first_fact = warehouse.model(FACT).read()
     core_load_run(spark, output, output, period)
     assert version_counts(warehouse) == [2, 2, 2]
     assert values(warehouse.model(FACT).read()) == values(first_fact)
+
+    export(range(40, 44))
+    invoice_files_load(spark, source, output, str(pieces))
+    assert frozen_mapping_extend(spark, output, output).where("added").count() == 4
+    core_load_run(spark, output, output, period)
+    assert closing_balance() == 110

@@ -69,6 +69,16 @@ def test_shuffled_batches_crashes_and_compaction_change_nothing(feed, as_if_larg
     assert_matches_sql(feed(query, **last), tmp_path / "source", query.__name__)
 
 
+def test_bases_get_rarer_and_every_past_state_stays_readable(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_BASE", 1)
+    table = tables.RunningSums(Folder(spark, str(tmp_path)), {"key": "string", "total": "bigint"}, keys=["key"])
+    for batch_id in range(12):
+        table.add(batch_id, spark.sql("SELECT 'a' AS key, 1 AS total"))
+    assert {folder.name for folder in tmp_path.iterdir()} == {f"from-{n}" for n in (0, 1, 2, 3, 4, 5, 7, 9, 12)}
+    for batch_id in (6, 9, 11, 12):
+        assert values(table.read(before=batch_id)) == [("a", batch_id)]
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     source = write_source(tmp_path)
     job = FeedQuality(Folder(spark, source) / "job", RawTables(spark, source).stream("invoice_updates"))
