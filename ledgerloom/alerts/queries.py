@@ -10,12 +10,12 @@ from ledgerloom.alerts.notices import store_new_notices, task_notices
 from ledgerloom.alerts.sensitivity import alerts_by_draw
 from ledgerloom.models.books import Books
 from ledgerloom.models.daily_fact import RATIO
-from ledgerloom.period import CLOSED_PERIOD, Period
+from ledgerloom.period import Period
 from ledgerloom.quality.run_results import result_items
 from ledgerloom.storage.warehouse import Warehouse
 
 
-def balance_ratio_check(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
+def balance_ratio_check(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
     """The organization-days whose balance is over 1.5 times the previous day's.
 
     A balance is running paid minus refunded. The ratio is absolute and rounded to two places, so a change of
@@ -25,17 +25,17 @@ def balance_ratio_check(spark: SparkSession, source: str, period: Period = CLOSE
 
 
 def balance_ratio_check_since(
-    spark: SparkSession, source: str, since: date | None = None, period: Period = CLOSED_PERIOD
+    spark: SparkSession, source: str, since: date | None = None, period: Period | None = None
 ) -> DataFrame:
     """The ratio check for recent days, by default the last month; balances still carry all history.
 
     One row per alerting organization-day from ``since`` on, with both balances.
     """
-    since = since or period.last_day.replace(day=1)
+    since = since or (period or Period()).last_day.replace(day=1)
     return ratio_alerts(Books(spark, source).steps(period)).where(F.col("dt") >= since)
 
 
-def balance_swing_alerts(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
+def balance_swing_alerts(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
     """Every daily balance change of over 50%, falls and changes of sign included.
 
     One row per organization-day after a nonzero balance, whose ``kind`` is sign_change, growth or shrink.
@@ -43,7 +43,7 @@ def balance_swing_alerts(spark: SparkSession, source: str, period: Period = CLOS
     return swing_alerts(Books(spark, source).steps(period))
 
 
-def alert_invoice_drilldown(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
+def alert_invoice_drilldown(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
     """The three largest invoices behind each balance alert.
 
     One row per alert and position: that day's payments and refunds by absolute USD value, then by invoice id.
@@ -52,7 +52,7 @@ def alert_invoice_drilldown(spark: SparkSession, source: str, period: Period = C
     return largest_invoices(ratio_alerts(books.steps(period)), books.dated)
 
 
-def alert_episodes(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
+def alert_episodes(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
     """Alert days at most a week apart merged into episodes, so that one incident gives one notice.
 
     One row per episode, with its highest ratio and the balances before and after it.
@@ -60,7 +60,7 @@ def alert_episodes(spark: SparkSession, source: str, period: Period = CLOSED_PER
     return episodes(ratio_alerts(Books(spark, source).steps(period)))
 
 
-def alert_threshold_sweep(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
+def alert_threshold_sweep(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
     """How many alerts other ratio limits would have raised.
 
     One row per limit, with the organization-days above it and their distinct organizations and dates.
@@ -69,7 +69,7 @@ def alert_threshold_sweep(spark: SparkSession, source: str, period: Period = CLO
 
 
 def alert_date_sensitivity(
-    spark: SparkSession, source: str, period: Period = CLOSED_PERIOD, draws: int = 4
+    spark: SparkSession, source: str, period: Period | None = None, draws: int = 4
 ) -> DataFrame:
     """Whether each organization would still alert if the stand-in dates had been drawn differently.
 
@@ -77,7 +77,7 @@ def alert_date_sensitivity(
     share of the fresh draws in which it alerts at least once.
     """
     books = Books(spark, source)
-    return alerts_by_draw(books.dimension, books.invoices, books.invoice_dates, period, range(1, draws + 1))
+    return alerts_by_draw(books.dimension, books.invoices, books.invoice_dates, period or Period(), range(1, draws + 1))
 
 
 def run_results_alerts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from ledgerloom.catalog import queries
-from ledgerloom.period import FIRST_DAY, Period, today
+from ledgerloom.period import FIRST_DAY, Period
 from ledgerloom.session import session_builder
 from ledgerloom.storage.tables import TableNotFound
 from ledgerloom.storage.warehouse import MODELS
@@ -25,7 +25,7 @@ OPTIONS = {
     "run_id": {"help": "name of this run; give a stopped run's name to resume it"},
     "model": {"choices": MODELS, "help": "the model to rebuild"},
     "by_month": {"action": "store_true", "help": "store the fact in one subfolder per month"},
-    "as_of": {**_DAY, "default": today(), "help": "report date (default: today)"},
+    "as_of": {**_DAY, "help": "report date (default: today)"},
     "since": {**_DAY, "help": "first day to report on"},
     "organization_id": {"type": int, "help": "the organization (default: the one with most invoices)"},
     "days_to_reload": {"type": int, "help": "how many recent days to recompute"},
@@ -44,8 +44,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
     try:
-        if "first_day" in options:
-            options["period"] = Period(options.pop("first_day"), options.pop("last_day"))
+        if days := {name: options.pop(name) for name in ("first_day", "last_day") if name in options}:
+            options["period"] = Period(**days)
         result = query(session_builder().getOrCreate(), **options)
         if save:
             result.write.parquet(save)
@@ -71,8 +71,8 @@ def _add_options(command: argparse.ArgumentParser, query: Callable[..., DataFram
     _, *parameters = inspect.signature(query).parameters
     for parameter in parameters:
         if parameter == "period":
-            command.add_argument("--first-day", **_DAY, default=FIRST_DAY, help=f"first day (default: {FIRST_DAY})")
-            command.add_argument("--last-day", **_DAY, default=today(), help="last day (default: today)")
+            command.add_argument("--first-day", **_DAY, help=f"first day (default: {FIRST_DAY})")
+            command.add_argument("--last-day", **_DAY, help="last day (default: today)")
         else:
             command.add_argument(f"--{parameter.replace('_', '-')}", **OPTIONS[parameter])
     command.add_argument("--save", help="new folder to write the result to (default: show its first rows)")

@@ -9,7 +9,7 @@ from ledgerloom.incremental.history import organization_versions, restatements,
 from ledgerloom.incremental.reload import DAYS_TO_RELOAD, DailyTable, load_balances, reload_balances
 from ledgerloom.incremental.upserts import merge_invoices, merge_organizations
 from ledgerloom.models.books import Books
-from ledgerloom.period import CLOSED_PERIOD, Period
+from ledgerloom.period import Period
 from ledgerloom.storage.warehouse import Warehouse
 
 # A backfill ends this long before the period does, and leaves the rest to the reload.
@@ -20,7 +20,7 @@ def daily_fact_recent_reload(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    period: Period = CLOSED_PERIOD,
+    period: Period | None = None,
     days_to_reload: int = DAYS_TO_RELOAD,
 ) -> DataFrame:
     """Bring the stored daily balances up to date by reloading the last days; backfill them if there are none.
@@ -28,7 +28,7 @@ def daily_fact_recent_reload(
     One row per organization and day. The ``reloaded`` days carry on from the stored day before them, and
     earlier files are left alone.
     """
-    books = Books(spark, source)
+    books, period = Books(spark, source), period or Period()
     balances = DailyTable(Warehouse.at(spark, output).mart("daily_balances", daily=True))
     if not balances.table.exists():
         backfill = replace(period, last_day=max(period.first_day, period.last_day - BACKFILL_LAG))

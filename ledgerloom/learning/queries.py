@@ -10,18 +10,16 @@ from ledgerloom.learning.forecast import HORIZON_DAYS, forecast_balances
 from ledgerloom.learning.payment_failures import FailureModel, payment_attempts
 from ledgerloom.learning.segments import organization_behaviour, with_segments
 from ledgerloom.models.books import Books
-from ledgerloom.period import CLOSED_PERIOD, Period
+from ledgerloom.period import Period, today
 
-# The failure model learns from the invoices before this day.
-SCORED_FROM = date(2024, 1, 1)
 
-
-def invoice_failure_model(spark: SparkSession, source: str, since: date = SCORED_FROM) -> DataFrame:
+def invoice_failure_model(spark: SparkSession, source: str, since: date | None = None) -> DataFrame:
     """Learn from the invoices before ``since`` which payments fail, and score those from then on.
 
-    One row per later paid or failed invoice. Nothing that results from the payment enters its probability.
+    One row per later paid or failed invoice, by default those since the year began. Nothing that results from
+    the payment enters its probability.
     """
-    books = Books(spark, source)
+    books, since = Books(spark, source), since or today().replace(month=1, day=1)
     attempts = payment_attempts(books.dated)
     model = FailureModel.fit(attempts.where(F.col("dt") < since), books.organizations)
     return model.score(attempts.where(F.col("dt") >= since)).select("invoice_id", "dt", "failed", "failure_probability")
@@ -35,15 +33,16 @@ def organization_segments(spark: SparkSession, source: str, seed: int = 0) -> Da
     return with_segments(organization_behaviour(Books(spark, source).invoices), seed=seed)
 
 
-def organization_balance_forecast(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
+def organization_balance_forecast(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
     """Forecast each organization's balance on the period's last day from 30 days before, beside the actual one.
 
     One row per organization that exists at the cutoff. Nothing dated after the cutoff enters the forecast.
     """
+    period = period or Period()
     return forecast_balances(Books(spark, source).steps(period), period.last_day - timedelta(HORIZON_DAYS))
 
 
-def balance_anomaly_scores(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
+def balance_anomaly_scores(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
     """Score how unusual each daily balance move is for an organization of that age and size.
 
     One row per organization-day with a move. The fixed check's ``ratio`` stands beside the score for

@@ -25,5 +25,6 @@ class Books(RawTables):
         """The invoices on their frozen days."""
         return invoices_by_day(self.invoices, self.invoice_dates)
 
-    def steps(self, period: Period, to_expand: bool = False) -> DataFrame:
-        return balance_steps(self.dimension, self.dated, period, to_expand=to_expand)
+    def steps(self, period: Period | None, to_expand: bool = False) -> DataFrame:
+        """The balance steps; without a period, up to today."""
+        return balance_steps(self.dimension, self.dated, period or Period(), to_expand=to_expand)

@@ -17,7 +17,7 @@ from ledgerloom.models.invoice_dates import (
 )
 from ledgerloom.models.status_report import status_report
 from ledgerloom.models.statuses import find_statuses
-from ledgerloom.period import CLOSED_PERIOD, Period
+from ledgerloom.period import Period
 from ledgerloom.storage.warehouse import DIMENSION, FACT, MAPPING, Warehouse
 
 
@@ -86,7 +86,7 @@ def dated_invoices(spark: SparkSession, source: str) -> DataFrame:
 
 
 def organizations_daily_build(
-    spark: SparkSession, source: str, output: str | None = None, period: Period = CLOSED_PERIOD, by_month: bool = False
+    spark: SparkSession, source: str, output: str | None = None, period: Period | None = None, by_month: bool = False
 ) -> DataFrame:
     """Store the daily fact: amounts per status, running totals, balances and the day-on-day ratio.
 
@@ -99,7 +99,7 @@ def organizations_daily_build(
 
 
 def daily_fact_dynamic_statuses(
-    spark: SparkSession, source: str, output: str | None = None, period: Period = CLOSED_PERIOD
+    spark: SparkSession, source: str, output: str | None = None, period: Period | None = None
 ) -> DataFrame:
     """Store the daily fact with columns for the statuses found in the data, and report which arose.
 
@@ -113,20 +113,22 @@ def daily_fact_dynamic_statuses(
 
 
 def single_organization_daily(
-    spark: SparkSession, source: str, organization_id: int | None = None, period: Period = CLOSED_PERIOD
+    spark: SparkSession, source: str, organization_id: int | None = None, period: Period | None = None
 ) -> DataFrame:
     """The daily balances of one organization, by default the busiest, from its own invoices alone.
 
     One row per day, with payments, refunds, both balances and their ratio, for looking into an alert.
     """
+    period = period or Period()
     dimension, dated = _one_organization(Books(spark, source), organization_id, period)
     return daily_balances(dimension, dated, period)
 
 
 def single_organization_fact(
-    spark: SparkSession, source: str, organization_id: int | None = None, period: Period = CLOSED_PERIOD
+    spark: SparkSession, source: str, organization_id: int | None = None, period: Period | None = None
 ) -> DataFrame:
     """All columns of the daily fact for one organization, by default the busiest, from its own invoices alone."""
+    period = period or Period()
     dimension, dated = _one_organization(Books(spark, source), organization_id, period)
     return daily_fact(dimension, dated, period).where("organization_id IS NOT NULL")
 

@@ -1,5 +1,6 @@
 """The span of calendar days that the daily tables cover."""
 
+import os
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
@@ -9,9 +10,14 @@ from pyspark.sql import functions as F
 # The day on which the daily tables begin.
 FIRST_DAY = date(2019, 1, 14)
 
+# A scheduler that repeats the work of a past day names that day in this environment variable.
+TODAY_VARIABLE = "LEDGERLOOM_TODAY"
+
 
 def today() -> date:
-    return datetime.now(UTC).date()
+    """The day that jobs run for: the date on the UTC clock, unless the environment names another."""
+    named = os.environ.get(TODAY_VARIABLE)
+    return date.fromisoformat(named) if named else datetime.now(UTC).date()
 
 
 @dataclass(frozen=True)
@@ -32,7 +38,3 @@ class Period:
     def contains(self, column: str) -> Column:
         """Whether the column's date lies in this period."""
         return F.col(column).between(self.first_day, self.last_day)
-
-
-# The last closed period, on which the ready-made queries report unless they are given another.
-CLOSED_PERIOD = Period(last_day=date(2024, 4, 30))

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.period import CLOSED_PERIOD, Period
+from ledgerloom.period import Period
 from ledgerloom.plans.loads import run_first_load, run_load, run_trial
 from ledgerloom.sources.raw import RawTables
 from ledgerloom.storage.warehouse import DIMENSION, MAPPING, MODELS, Warehouse
@@ -15,7 +15,7 @@ def core_load_run(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    period: Period = CLOSED_PERIOD,
+    period: Period | None = None,
     run_id: str | None = None,
     by_month: bool = False,
 ) -> DataFrame:
@@ -31,7 +31,7 @@ def quality_check_suite(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    period: Period = CLOSED_PERIOD,
+    period: Period | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
     """Build the three models and report the failures of each of their seven checks.
@@ -47,7 +47,7 @@ def single_model_run_and_test(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    period: Period = CLOSED_PERIOD,
+    period: Period | None = None,
     run_id: str | None = None,
     model: str = DIMENSION,
 ) -> DataFrame:
@@ -63,7 +63,7 @@ def first_load_from_files(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    period: Period = CLOSED_PERIOD,
+    period: Period | None = None,
     run_id: str | None = None,
     pieces: str | None = None,
 ) -> DataFrame:
@@ -86,7 +86,7 @@ def first_load_from_files(
 
 
 def core_load_restart(
-    spark: SparkSession, source: str, output: str | None = None, period: Period = CLOSED_PERIOD
+    spark: SparkSession, source: str, output: str | None = None, period: Period | None = None
 ) -> DataFrame:
     """Stop a load before the fact, start it again, and report which tables the restart left alone.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.models.books import Books
 from ledgerloom.models.organizations import creation_day
 from ledgerloom.operators.sampling import stratified_sample
-from ledgerloom.period import CLOSED_PERIOD, Period
+from ledgerloom.period import Period
 from ledgerloom.quality.checks import KeyCheck, key_failures
 from ledgerloom.quality.profiles import column_profile, repeated_keys
 from ledgerloom.quality.reconciliation import invoice_coverage, mapping_drift, overstatements, payment_date_issues
@@ -62,14 +62,14 @@ def unique_combination_failures(spark: SparkSession, source: str, columns: Seque
     return check.violations(Books(spark, source).invoices, F.count_distinct("invoice_id").alias("invoice_ids"))
 
 
-def invoice_coverage_reconciliation(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
+def invoice_coverage_reconciliation(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
     """How many invoices and how much money never reach the daily fact, and why.
 
     One row per outcome and status. Each invoice row gets the first outcome that applies, so the rows add up to
     the table.
     """
     books = Books(spark, source)
-    return invoice_coverage(books.dimension, books.invoices, books.invoice_dates, period)
+    return invoice_coverage(books.dimension, books.invoices, books.invoice_dates, period or Period())
 
 
 def frozen_mapping_drift(spark: SparkSession, source: str) -> DataFrame:
@@ -82,13 +82,13 @@ def frozen_mapping_drift(spark: SparkSession, source: str) -> DataFrame:
     return mapping_drift(books.dimension, books.invoices, books.invoice_dates)
 
 
-def balance_overstatement(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
+def balance_overstatement(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
     """By how much repeated organization rows and copied invoices inflate each closing balance.
 
     One row per organization whose balance on the period's last day would be another without them.
     """
     books = Books(spark, source)
-    return overstatements(books.dimension, books.invoices, books.invoice_dates, period)
+    return overstatements(books.dimension, books.invoices, books.invoice_dates, period or Period())
 
 
 def payment_date_mismatches(spark: SparkSession, source: str) -> DataFrame:

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.models.books import Books
-from ledgerloom.period import CLOSED_PERIOD, Period
+from ledgerloom.period import Period, today
 from ledgerloom.reports import collection, estimates, exchange_rates, links, positions, revenue
 from ledgerloom.storage.warehouse import Warehouse
 
 
-def latest_organization_position(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
+def latest_organization_position(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
     """Each organization's current balance, with its peak, its last movement and its time below zero.
 
     One row per organization that has days in the period, also without invoices.
@@ -18,7 +18,7 @@ def latest_organization_position(spark: SparkSession, source: str, period: Perio
     return positions.latest_positions(Books(spark, source).steps(period))
 
 
-def monthly_organization_statement(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
+def monthly_organization_statement(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
     """Monthly statements with opening balance, payments, refunds and closing balance.
 
     One row per organization and month of its life. Opening plus paid minus refunded equals closing.
@@ -27,34 +27,37 @@ def monthly_organization_statement(spark: SparkSession, source: str, period: Per
 
 
 def balance_intervals(
-    spark: SparkSession, source: str, output: str | None = None, period: Period = CLOSED_PERIOD
+    spark: SparkSession, source: str, output: str | None = None, period: Period | None = None
 ) -> DataFrame:
     """Store the daily balances as validity intervals, since most days repeat the day before.
 
     One row per organization and longest run of days with one balance. Both ends are included.
     """
+    period = period or Period()
     intervals = positions.validity_intervals(Books(spark, source).steps(period), period)
     return Warehouse.at(spark, output).mart("balance_intervals").replace(intervals)
 
 
-def trailing_window_totals(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
+def trailing_window_totals(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
     """Trailing 7-day and 30-day payments and the refund share for every organization and day.
 
     The windows end on the day itself. The share is 30-day refunds over 30-day payments, and null without
     payments.
     """
+    period = period or Period()
     return positions.trailing_totals(Books(spark, source).steps(period, to_expand=True), period)
 
 
-def company_daily_totals(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
+def company_daily_totals(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
     """Payments, refunds and balances summed over all organizations, for every day.
 
     One row per day of the period, with how many organizations exist and how many are below zero.
     """
+    period = period or Period()
     return positions.company_totals(Books(spark, source).steps(period), period)
 
 
-def refund_balance_lookup(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
+def refund_balance_lookup(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
     """The balance that each refund met, to find refunds larger than what had been paid in.
 
     One row per refund that reaches the fact. It is ``uncovered`` if it exceeds the balance of the day before.
@@ -90,21 +93,21 @@ def top_organizations_by_month(spark: SparkSession, source: str) -> DataFrame:
     return revenue.top_payers(Books(spark, source).dated)
 
 
-def cohort_paid_curve(spark: SparkSession, source: str, as_of: date = CLOSED_PERIOD.last_day) -> DataFrame:
+def cohort_paid_curve(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """How many organizations of each creation month pay, and how much, in each month of their life.
 
     One row per cohort and month of age reached by ``as_of``, also without payments.
     """
     books = Books(spark, source)
-    return revenue.cohort_curves(books.dimension, books.dated, as_of)
+    return revenue.cohort_curves(books.dimension, books.dated, as_of or today())
 
 
-def outstanding_invoice_ageing(spark: SparkSession, source: str, as_of: date = CLOSED_PERIOD.last_day) -> DataFrame:
+def outstanding_invoice_ageing(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Each organization's unpaid invoices in age buckets.
 
     One row per organization, null included, over its open, pending and processing invoices dated by ``as_of``.
     """
-    return collection.ageing(Books(spark, source).dated, as_of)
+    return collection.ageing(Books(spark, source).dated, as_of or today())
 
 
 def payment_failure_rates(spark: SparkSession, source: str) -> DataFrame:
@@ -143,12 +146,12 @@ def missing_fx_rate_fill(spark: SparkSession, source: str) -> DataFrame:
     return exchange_rates.filled_rates(Books(spark, source).dated)
 
 
-def open_invoice_revaluation(spark: SparkSession, source: str, as_of: date = CLOSED_PERIOD.last_day) -> DataFrame:
+def open_invoice_revaluation(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """What exchange rates have added to or taken from the unpaid invoices since they were booked.
 
     One row per currency, over its outstanding invoices that have an amount and a positive rate.
     """
-    return exchange_rates.revaluations(Books(spark, source).dated, as_of)
+    return exchange_rates.revaluations(Books(spark, source).dated, as_of or today())
 
 
 def fx_settlement_gaps(spark: SparkSession, source: str) -> DataFrame:
@@ -193,7 +196,7 @@ def approx_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
     return estimates.amount_quantiles(Books(spark, source).invoices)
 
 
-def approx_ratio_quantiles(spark: SparkSession, source: str, period: Period = CLOSED_PERIOD) -> DataFrame:
+def approx_ratio_quantiles(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
     """Estimated quantiles of the balance ratio on days with a movement, to see how unusual 1.5 is.
 
     One row per quantile ``p``. Days that follow a balance of zero are left out.

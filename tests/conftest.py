@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgerloom.operators import skew
+from ledgerloom.period import TODAY_VARIABLE
 from ledgerloom.session import session_builder
 from tests.made_up import messy_tables, write_source
 
@@ -42,6 +43,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def on_the_day_of_the_samples(monkeypatch) -> None:
+    """The sample tables and the plain statements stand as of this day."""
+    monkeypatch.setenv(TODAY_VARIABLE, "2024-04-30")
+
+
 @pytest.fixture
 def configure(spark: SparkSession):
     """Change session settings until the end of the test."""

@@ -1,6 +1,6 @@
 """The daily fact on hand-made cases whose answers can be checked by eye."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
@@ -10,7 +10,7 @@ from ledgerloom.models.books import Books
 from ledgerloom.models.daily_fact import BALANCE, PREVIOUS_BALANCE, RATIO, daily_fact
 from ledgerloom.models.queries import daily_fact_dynamic_statuses, organizations_daily_build, single_organization_fact
 from ledgerloom.models.statuses import status_columns
-from ledgerloom.period import Period, today
+from ledgerloom.period import TODAY_VARIABLE, Period
 from ledgerloom.storage.warehouse import FACT, Warehouse
 from tests.comparison import assert_matches_sql, final_plan, values
 from tests.made_up import invoice, on_days, organization, write_source
@@ -49,8 +49,12 @@ def test_the_null_organization_has_no_days_between_the_lead_in_and_its_own_creat
     assert values(fact.where("organization_id IS NULL"), "dt", BALANCE) == [(day(1), 0), (day(5), 0)]
 
 
-def test_the_fact_runs_to_today_without_a_period(fact_of):
-    assert values(fact_of([], period=None), "dt")[-1] == (today(),)
+def test_the_fact_and_the_queries_run_to_today_without_a_period(spark, fact_of, tmp_path, monkeypatch):
+    monkeypatch.delenv(TODAY_VARIABLE)
+    today, paid = datetime.now(UTC).date(), invoice(1, "paid", "10")
+    fact = fact_of([organization(1, day(1))], (day(1), paid), (today, paid), period=None)
+    assert values(fact, "dt")[-1] == values(organizations_daily_build(spark, str(tmp_path)), "dt")[-1] == (today,)
+    assert values(balance_ratio_check(spark, str(tmp_path))) == [(1, today, 2)]
 
 
 def test_invoices_outside_an_organizations_days_are_dropped(fact_of):
