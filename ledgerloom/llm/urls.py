@@ -1,10 +1,10 @@
 """The parts of a URL, and one canonical spelling for the many that name the same page."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.text import ascii_lower
+
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 
 # Query parameters that only tell a site where its visitor came from.
@@ -13,7 +13,7 @@ TRACKING_PARAMETERS = r"(?i)^(utm_\w*|fbclid|gclid|msclkid|ref)(=|$)"
 
 def host(url: Column | str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case; else empty."""
-    return F.translate(_part(url, 1), ascii_uppercase, ascii_lowercase)
+    return ascii_lower(_part(url, 1))
 
 
 def path(url: Column | str) -> Column:
@@ -28,8 +28,7 @@ def canonical(url: Column | str) -> Column:
     needless escapes and a final ``index.html`` go. The other parameters are sorted.
     """
     site = F.regexp_replace(host(url), r"^(.*@)?(www\.)?|\.?(:80|:443|:)?\z", "")
-    segments = F.aggregate(F.split(_with_plain_escapes(path(url)), "/"), F.array().cast("array<string>"), _walk)
-    page = F.regexp_replace(F.array_join(segments, "/"), r"(^|/)index\.html?\z", "")
+    page = F.regexp_replace(_without_detours(_with_plain_escapes(path(url))), r"(^|/)index\.html?\z", "")
     parameters = F.split(_with_plain_escapes(_part(url, 3)), "&")
     meaningful = F.filter(parameters, lambda parameter: (parameter != "") & ~parameter.rlike(TRACKING_PARAMETERS))
     query = F.array_join(F.sort_array(meaningful), "&")
@@ -40,10 +39,19 @@ def _part(url: Column | str, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, group), F.lit(""))
 
 
-def _walk(segments: Column, segment: Column) -> Column:
-    up = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0)))
-    down = F.array_append(segments, segment)
-    return F.when(segment.isin("", "."), segments).when(segment == "..", up).otherwise(down)
+def _without_detours(written: Column) -> Column:
+    """Drop empty and dot segments. Read from the end, each ``..`` also takes out the next segment that would stay."""
+
+    def step(walk: Column, segment: Column) -> Column:
+        is_up = segment == ".."
+        ups = F.when(is_up, walk["ups"] + 1).otherwise(F.greatest(walk["ups"] - 1, F.lit(0)))
+        rest = F.when(is_up | (walk["ups"] > 0), walk["rest"]).otherwise(F.concat(F.lit("/"), segment, walk["rest"]))
+        return F.struct(ups.alias("ups"), rest.alias("rest"))
+
+    segments = F.filter(F.split(written, "/"), lambda segment: ~segment.isin("", "."))
+    walked = F.aggregate(F.reverse(segments), F.struct(F.lit(0).alias("ups"), F.lit("").alias("rest")), step)
+    resolved = F.ltrim(walked["rest"], F.lit("/"))
+    return F.when(F.array_contains(segments, ".."), resolved).otherwise(F.array_join(segments, "/"))
 
 
 def _with_plain_escapes(part: Column) -> Column:
