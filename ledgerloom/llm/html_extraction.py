@@ -54,10 +54,15 @@ def main_text(html: str) -> str:
     _measure(page.elements, blocks)
     for block in blocks:
         _pass_points(block)
-    best = max(page.elements, key=_score)
-    if not _score(best):
+    scores = {element: _score(element) for element in page.elements}
+    best = max(scores, key=scores.get)
+    if not scores[best]:
         return ""
-    kept = _with_siblings(_whole_article(best), page.elements)
+    # A wrapper that adds no text is as good as what it wraps.
+    for element in reversed(page.elements[1:]):
+        if element.chars == element.parent.chars:
+            scores[element.parent] = max(scores[element.parent], scores[element])
+    kept = _with_siblings(_whole_article(best), scores, enough=SIBLING_SHARE * scores[best])
     for element in page.elements:
         if element.parent in kept and not _is_link_list(element):
             kept.add(element)
@@ -65,18 +70,9 @@ def main_text(html: str) -> str:
 
 
 def _furniture(page: Page) -> set[Element]:
-    """The elements that their markup sets apart from the article, and all within them.
-
-    A form or a marked container may instead frame the page. It then holds most of the text, and the title too.
-    """
-    _measure(page.elements, page.blocks)
+    """The elements that their markup sets apart from the article, and all within them."""
     marked = {element for element in page.elements if _is_marked(element)}
-    around_title: set[Element] = set()
-    for element in reversed(page.elements):
-        if element in around_title or (element.tag in ("main", "h1") and element not in marked):
-            around_title.add(element.parent)
-    large = (element for element in marked & around_title if 2 * element.chars > page.elements[0].chars)
-    marked -= {element for element in large if element.tag == "form" or element.tag not in FURNITURE_TAGS}
+    marked -= _frames(page, marked)
     furniture: set[Element] = set()
     for element in page.elements:
         if (element in marked or element.parent in furniture) and not _is_title(element, furniture):
@@ -84,6 +80,24 @@ def _furniture(page: Page) -> set[Element]:
     return furniture
 
 
+def _frames(page: Page, marked: set[Element]) -> set[Element]:
+    """The forms and plain containers that frame the whole page, however they are marked.
+
+    They hold most of its text along with the title, or nearly all of it along with what is marked as the article.
+    """
+    _measure(page.elements, page.blocks)
+    shares = dict.fromkeys(page.elements, 1.0)
+    for element in reversed(page.elements[1:]):
+        own = 0.5 if element.tag in ("main", "h1") else 0.9 if _is_article(element) else 1
+        shares[element.parent] = min(shares[element.parent], shares[element], 1 if element in marked else own)
+    plain = (element for element in marked if element.tag == "form" or element.tag not in FURNITURE_TAGS)
+    return {element for element in plain if element.chars > shares[element] * page.elements[0].chars}
+
+
+def _is_article(element: Element) -> bool:
+    return element.tag in ("article", "main") or bool(element.attributes and _names(element) & ARTICLE_WORDS)
+
+
 def _is_marked(element: Element) -> bool:
     if element.tag in FURNITURE_TAGS:
         return True
@@ -99,8 +113,9 @@ def _is_title(element: Element, furniture: set[Element]) -> bool:
 
 
 def _names(element: Element) -> set[str]:
-    """The words of its classes, id and role. A class such as ``has-sidebar`` or ``tag-ads`` names something else."""
-    names = " ".join(element.attributes.get(attribute, "") for attribute in ("class", "id", "role", "itemprop"))
+    """The words that say what it is. A heading's id, or a class such as ``has-sidebar``, says something else."""
+    naming = ("class",) if element.tag in _HEADINGS else ("class", "id", "role", "itemprop")
+    names = " ".join(element.attributes.get(attribute, "") for attribute in naming)
     own = (name for name in names.split() if not name.startswith(("has-", "no-", "with-", "tag-", "category-")))
     return {word.lower() for name in own for word in _NAME_WORD.findall(name)}
 
@@ -135,10 +150,7 @@ def _link_density(element: Element) -> float:
 
 
 def _score(element: Element) -> float:
-    if not element.points:
-        return 0.0
-    is_article = element.tag in ("article", "main") or bool(element.attributes and _names(element) & ARTICLE_WORDS)
-    return element.points * (1 - _link_density(element)) * (ARTICLE_FACTOR if is_article else 1)
+    return element.points * (1 - _link_density(element)) * (ARTICLE_FACTOR if _is_article(element) else 1)
 
 
 def _whole_article(best: Element) -> Element:
@@ -152,9 +164,8 @@ def _whole_article(best: Element) -> Element:
     return best
 
 
-def _with_siblings(best: Element, elements: list[Element]) -> set[Element]:
+def _with_siblings(best: Element, scores: dict[Element, float], enough: float) -> set[Element]:
     """Siblings continue the article if they are marked up like it, score well, or are loose paragraphs."""
-    enough = SIBLING_SHARE * max(_score(element) for element in elements if element.chars == best.chars)
 
     def continues(sibling: Element) -> bool:
         is_alike = (sibling.tag, sibling.attributes.get("class")) == (best.tag, best.attributes.get("class"))
@@ -162,9 +173,9 @@ def _with_siblings(best: Element, elements: list[Element]) -> set[Element]:
             return True
         if best.tag in ("article", "main") and not is_alike:
             return False
-        return _score(sibling) >= enough or (sibling.tag in PARAGRAPH_TAGS and sibling.chars > 80)
+        return scores[sibling] >= enough or (sibling.tag in PARAGRAPH_TAGS and sibling.chars > 80)
 
-    siblings = (element for element in elements if element.parent is best.parent and _link_density(element) < 0.25)
+    siblings = (element for element in scores if element.parent is best.parent and _link_density(element) < 0.25)
     return {best, *filter(continues, siblings)}
 
 
