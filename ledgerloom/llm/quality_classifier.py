@@ -49,7 +49,9 @@ def train_quality_model(
         pc.list_flatten(sample["sizes"]).to_numpy(),
         pc.list_value_length(sample["sizes"]).to_numpy(),
     )
-    return fit_chains(lines.in_context(), _line_labels(lines, sample["label"].to_numpy()), lines.counts)
+    # Documents are chained in pairs, so that the model sees what a change between good and bad looks like.
+    paired = lines._replace(counts=np.add.reduceat(lines.counts, np.arange(0, len(lines.counts), 2)))
+    return fit_chains(paired.in_context(), _line_labels(lines, sample["label"].to_numpy()), paired.counts)
 
 
 def score_quality(docs: DataFrame, model: ChainModel, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -80,10 +82,7 @@ def _quality(model: ChainModel, text: str) -> Column:
 
 
 def _line_labels(lines: Lines, document_labels: np.ndarray) -> np.ndarray:
-    """Lines take their document's label, except the few in a bad document that look good on their own.
-
-    Without those exceptions no chain would ever change its label, and the model would learn that none can.
-    """
+    """Lines take their document's label, except the few in a bad document that look good on their own."""
     inherited = np.repeat(document_labels, lines.counts)
     unchained = np.ones(len(inherited), int)
     looks_good = fit_chains(lines.alone(), inherited, unchained).marginals(lines.alone(), unchained) > 0.5
