@@ -48,7 +48,7 @@ def freeze_dates(frozen: Journal, invoice_dates: DataFrame) -> DataFrame:
 def extend_dates(frozen: Journal, dimension: DataFrame, invoices: DataFrame, seed: int = 0) -> DataFrame:
     """Append dates, marked ``added``, for the parents that the frozen mapping lacks; return all of it."""
     drawn = draw_dates(dimension, invoices.where("parent_invoice_id IS NOT NULL"), seed)
-    frozen.append(drawn.join(frozen.read(), "parent_invoice_id", "anti").selectExpr("*", "true AS added"))
+    frozen.extend(drawn.join(frozen.read(), "parent_invoice_id", "anti").selectExpr("*", "true AS added"))
     return frozen.read()
 
 

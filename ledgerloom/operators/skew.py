@@ -19,17 +19,22 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def find_hot_keys(rows: DataFrame, *keys: str) -> Column | None:
-    """A condition for the keys, null included, that would fill a shuffle partition alone; None if there are none.
+    """A condition for the keys of ``hot_key_hashes``; None if there are none."""
+    hashes = hot_key_hashes(rows, *keys)
+    return F.xxhash64(*keys).isin(hashes) if hashes else None
+
+
+def hot_key_hashes(rows: DataFrame, *keys: str) -> list[int]:
+    """The XXH64 hashes of the keys, null included, that would fill a shuffle partition alone.
 
     There can't be more such keys than partitions. They are found in a sample of the key columns, so a
     caller's result must not depend on which keys count as hot.
     """
     if is_small(rows):
-        return None
+        return []
     key_hash, partitions = F.xxhash64(*keys), shuffle_partitions(rows)
     fraction = min(1.0, _SAMPLED_ROWS / HOT_KEY_ROWS)
     sample = rows.select(key_hash.alias("key_hash")).sample(fraction, seed=0)
     sizes = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(partitions + 1))
     limit = max(sizes.pop(None, 0) / partitions, HOT_KEY_ROWS * fraction)
-    hot_hashes = [value for value, size in sizes.items() if size >= limit]
-    return key_hash.isin(hot_hashes) if hot_hashes else None
+    return [value for value, size in sizes.items() if size >= limit]

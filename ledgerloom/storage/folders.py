@@ -1,6 +1,8 @@
 """Listings and small JSON records, through the session's Hadoop file systems."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -20,6 +22,12 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same in any session."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -55,6 +63,18 @@ class Folder:
         if not system.rename(draft, path):
             raise OSError(f"could not create {self.path}/{name}")
 
+    @contextmanager
+    def appearing_whole(self) -> Iterator[str]:
+        """Give the path of a hidden draft to fill, and then make that this folder, which must not exist yet."""
+        system, path = self._resolve()
+        if system.exists(path):
+            raise ValueError(f"{self.path} exists already")
+        parent, _, name = self.uri.rpartition("/")
+        draft = Folder(self.spark, f"{parent}/.{name}.{uuid4().hex}.draft")
+        yield draft.path
+        if system.exists(path) or not system.rename(draft._resolve()[1], path):
+            raise OSError(f"could not create {self.path}")
+
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

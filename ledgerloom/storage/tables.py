@@ -7,7 +7,8 @@ added after the data. Nothing is ever deleted. A table has one writer at a time.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from datetime import UTC, date, datetime
+from functools import cached_property, reduce
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
@@ -15,7 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.period import Period
+from ledgerloom.storage.buckets import Buckets
 from ledgerloom.storage.folders import Folder
+from ledgerloom.storage.scratch import stage
 
 MARKER = "_finished.json"
 
@@ -38,11 +42,34 @@ class Version:
     def notes(self) -> dict:
         return self._marker["notes"]
 
+    @property
+    def finished_at(self) -> datetime:
+        return datetime.fromisoformat(self._marker["finished_at"])
+
+    @property
+    def sql_name(self) -> str:
+        """How Spark SQL can name these files in any session."""
+        return f"parquet.`{self.folder.uri.replace('`', '``')}`"
+
     def read(self, *others: "Version") -> DataFrame:
         """The rows of this write, and of ``others`` with the same columns, in one scan."""
+        return self._scan(*others).drop(*self._marker["hidden"])
+
+    def read_days(self, days: Period) -> DataFrame:
+        """The rows whose ``dt`` is among the ``days``. Of subfolders named by their first day, the rest are skipped."""
+        rows = self._scan().where(days.contains("dt"))
+        for name in self._marker["hidden"]:
+            starts = (date.fromisoformat(found.removeprefix(f"{name}=")) for (found,) in self.folder.find(f"{name}=*"))
+            first = max((start for start in starts if start <= days.first_day), default=days.first_day)
+            if name in rows.columns:
+                rows = rows.where(F.col(name).between(first, days.last_day)).drop(name)
+        return rows
+
+    def _scan(self, *others: "Version") -> DataFrame:
         schema = StructType.fromJson(self._marker["schema"])
-        rows = self.folder.spark.read.schema(schema).parquet(*(version.folder.path for version in (self, *others)))
-        return rows.drop(*self._marker["hidden"])
+        if self._marker.get("buckets") and not others:
+            return Buckets(*self._marker["buckets"]).read(self.folder, schema)
+        return self.folder.spark.read.schema(schema).parquet(*(version.folder.path for version in (self, *others)))
 
 
 @dataclass(frozen=True)
@@ -50,11 +77,13 @@ class Table:
     """A table whose content is its latest finished version.
 
     ``partitions`` names the SQL expressions that sort rows into subfolders; ``options`` go to the Parquet writer.
+    A table with ``buckets`` has neither.
     """
 
     folder: Folder
     partitions: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict)
+    buckets: Buckets | None = None
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
@@ -69,17 +98,27 @@ class Table:
             raise TableNotFound(f"no finished table at {self.folder.path}")
         return versions[-1]
 
-    def read(self) -> DataFrame:
-        return self.current().read()
+    def read(self, days: Period | None = None) -> DataFrame:
+        """All rows, or those of a daily table that are dated within ``days``."""
+        return self.current().read_days(days) if days else self.current().read()
 
     def replace(self, rows: DataFrame, **notes: object) -> DataFrame:
         """Make ``rows``, which may be derived from this table, its content; return them as stored."""
         numbers = [int(name[1:].partition("-")[0]) for name, _ in self.folder.find(f"v*/{MARKER}")]
         target = self.folder / f"v{max(numbers, default=0) + 1:08d}-{uuid4().hex[:8]}"
-        partitioned = rows.withColumns({name: F.expr(value) for name, value in self.partitions.items()})
-        partitioned.write.options(**self.options).parquet(target.path, partitionBy=list(self.partitions))
-        hidden = [name for name in self.partitions if name not in rows.columns]
-        target.write_json(MARKER, {"schema": rows.schema.jsonValue(), "hidden": hidden, "notes": notes})
+        if self.buckets:
+            self.buckets.write(rows, target)
+        else:
+            partitioned = rows.withColumns({name: F.expr(value) for name, value in self.partitions.items()})
+            partitioned.write.options(**self.options).parquet(target.path, partitionBy=list(self.partitions))
+        marker = {
+            "schema": rows.schema.jsonValue(),
+            "hidden": [name for name in self.partitions if name not in rows.columns],
+            "buckets": self.buckets,
+            "finished_at": datetime.now(UTC).isoformat(),
+            "notes": notes,
+        }
+        target.write_json(MARKER, marker)
         return Version(target).read()
 
     def create(self, rows: DataFrame) -> DataFrame:
@@ -92,18 +131,25 @@ class Journal:
     """An append-only table. Each append has a key, and repeating a key adds nothing."""
 
     folder: Folder
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def entries(self) -> dict[str, Version]:
         found = self.folder.find(f"entry-*/v*/{MARKER}")
         return {unquote(entry.removeprefix("entry-")): Version(self.folder / entry / name) for entry, name, _ in found}
 
     def entry(self, key: str) -> Table:
-        return Table(self.folder / f"entry-{quote(key, safe='')}")
+        return Table(self.folder / f"entry-{quote(key, safe='')}", options=self.options)
 
     def append(self, rows: DataFrame, key: str | None = None) -> DataFrame:
         """Add ``rows`` under ``key``, or under a new one; return what is stored under it."""
         return self.entry(key or uuid4().hex).create(rows)
 
+    def extend(self, rows: DataFrame) -> None:
+        """Append ``rows`` to a journal that exists, leaving no entry for readers to visit if there are none."""
+        rows = stage(rows, "new-entry")
+        if not rows.isEmpty():
+            self.append(rows)
+
     def exists(self) -> bool:
         return bool(self.entries())
 
@@ -116,19 +162,22 @@ class Journal:
 
 @dataclass(frozen=True)
 class SplitTable:
-    """Accepted rows and their quarantine, in two folders that one pass over the input replaces together."""
+    """Accepted rows and their quarantine, which one pass over the input replaces or extends together."""
 
     folder: Folder
 
     def replace(self, rows: DataFrame, accept: Column, accepted: Sequence[str], rejected: Sequence[str]) -> None:
         """Keep the columns ``accepted`` of the rows where ``accept`` holds, and ``rejected`` of the others."""
-        on_accepted_side = F.col("side") == "accepted"
-        stored = (
-            rows.withColumn("side", F.when(accept, "accepted").otherwise("rejected"))
-            .select(*dict.fromkeys([*accepted, *rejected]), "side")
-            .withColumns({name: F.when(~on_accepted_side, F.col(name)) for name in rejected if name not in accepted})
-        )
-        self._table.replace(stored, accepted=list(accepted), rejected=list(rejected))
+        sided, superseded = _with_side(rows, accept, accepted, rejected), list(self._additions.entries())
+        self._table.replace(sided, accepted=accepted, rejected=rejected, superseded=superseded)
+
+    def append(
+        self, key: str, rows: DataFrame, accept: Column, accepted: Sequence[str], rejected: Sequence[str]
+    ) -> None:
+        """Add to both sides in the same way, once for each ``key``."""
+        entry = self._additions.entry(key)
+        if not entry.exists():
+            entry.replace(_with_side(rows, accept, accepted, rejected), accepted=accepted, rejected=rejected)
 
     def accepted(self) -> DataFrame:
         return self._side("accepted")
@@ -140,6 +189,28 @@ class SplitTable:
     def _table(self) -> Table:
         return Table(self.folder, partitions={"side": "side"})
 
+    @property
+    def _additions(self) -> Journal:
+        return Journal(self.folder / "additions")
+
     def _side(self, side: str) -> DataFrame:
-        version = self._table.current()
-        return version.read().where(F.col("side") == side).select(*version.notes[side])
+        replaced = self._table.versions()[-1:]
+        superseded = {key for version in replaced for key in version.notes.get("superseded", ())}
+        added = [version for key, version in self._additions.entries().items() if key not in superseded]
+        parts = [
+            Version.read(*versions).where(F.col("side") == side).select(*versions[0].notes[side])
+            for versions in (replaced, added)
+            if versions
+        ]
+        if not parts:
+            raise TableNotFound(f"no finished table at {self.folder.path}")
+        return reduce(DataFrame.unionByName, parts)
+
+
+def _with_side(rows: DataFrame, accept: Column, accepted: Sequence[str], rejected: Sequence[str]) -> DataFrame:
+    on_accepted_side = F.col("side") == "accepted"
+    return (
+        rows.withColumn("side", F.when(accept, "accepted").otherwise("rejected"))
+        .select(*dict.fromkeys([*accepted, *rejected]), "side")
+        .withColumns({name: F.when(~on_accepted_side, F.col(name)) for name in rejected if name not in accepted})
+    )

@@ -19,6 +19,10 @@ MODELS = tuple(MODEL_AREAS)
 
 FROZEN_MAPPING = "map_invoice_dates"
 
+# The marts that the change feeds are merged into.
+CURRENT_INVOICES = "current_invoices"
+CURRENT_ORGANIZATIONS = "current_organizations"
+
 # In daily tables most values repeat the day before. Deltas store that faster than dictionaries do.
 DELTA_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 

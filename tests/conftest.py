@@ -1,7 +1,8 @@
 """One Spark session for all tests, and the source folders that they read."""
 
+import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from ledgerloom.period import TODAY_VARIABLE
 from ledgerloom.session import session_builder
 from tests.made_up import messy_tables, write_source
 
-# The tests of skew read task metrics from the event log, which these events would make very large.
+# Some tests read task metrics from the event log, which these events would make very large.
 PLAN_EVENTS = (
     "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
     "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
@@ -71,6 +72,23 @@ def as_if_large(configure, monkeypatch) -> None:
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
 
 
+@pytest.fixture
+def task_metrics(spark: SparkSession) -> Callable[[Callable], list[dict]]:
+    """Run an action, and give the metrics of each of its tasks from Spark's event log."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    listeners = spark.sparkContext._jsc.sc().listenerBus()
+
+    def measure(action: Callable) -> list[dict]:
+        listeners.waitUntilEmpty()
+        with log.open() as events:
+            events.seek(0, 2)
+            action()
+            listeners.waitUntilEmpty()
+            return [json.loads(event)["Task Metrics"] for event in events if '"Task Metrics"' in event]
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
