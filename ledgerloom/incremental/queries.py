@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.incremental.history import organization_versions, restatements, status_transitions
 from ledgerloom.incremental.reload import DAYS_TO_RELOAD, DailyTable, load_balances, reload_balances
-from ledgerloom.incremental.upserts import merge_invoices, merge_organizations
+from ledgerloom.incremental.upserts import existing_invoices, merge_invoices, merge_organizations
 from ledgerloom.models.books import Books
 from ledgerloom.period import Period
-from ledgerloom.storage.warehouse import Warehouse
+from ledgerloom.sources.schemas import UPDATE_ORDER
+from ledgerloom.storage.warehouse import CURRENT_INVOICES, CURRENT_ORGANIZATIONS, Warehouse
 
 # A backfill ends this long before the period does, and leaves the rest to the reload.
 BACKFILL_LAG = timedelta(days=2)
@@ -25,8 +26,8 @@ def daily_fact_recent_reload(
 ) -> DataFrame:
     """Bring the stored daily balances up to date by reloading the last days; backfill them if there are none.
 
-    One row per organization and day. The ``reloaded`` days carry on from the stored day before them, and
-    earlier files are left alone.
+    One row per organization and day. The ``reloaded`` days carry on from the stored day before them. Earlier days
+    are left alone, and so are later ones unless a changed balance reaches them.
     """
     books, period = Books(spark, source), period or Period()
     balances = DailyTable(Warehouse.at(spark, output).mart("daily_balances", daily=True))
@@ -44,8 +45,8 @@ def invoice_upsert(spark: SparkSession, source: str, output: str | None = None)
     rows. The feed may be applied twice, or in slices in any order.
     """
     books = Books(spark, source)
-    table = Warehouse.at(spark, output).mart("current_invoices")
-    return merge_invoices(table, books.invoices, books.read("invoice_updates"))
+    table = Warehouse.at(spark, output).mart(CURRENT_INVOICES)
+    return existing_invoices(merge_invoices(table, books.invoices, books.read("invoice_updates")))
 
 
 def organization_dimension_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -55,8 +56,8 @@ def organization_dimension_upsert(spark: SparkSession, source: str, output: str
     inserted.
     """
     books = Books(spark, source)
-    table = Warehouse.at(spark, output).mart("current_organizations")
-    return merge_organizations(table, books.dimension, books.read("organization_updates"))
+    table = Warehouse.at(spark, output).mart(CURRENT_ORGANIZATIONS)
+    return merge_organizations(table, books.dimension, books.read("organization_updates")).read().drop(*UPDATE_ORDER)
 
 
 def organization_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

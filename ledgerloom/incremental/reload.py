@@ -1,43 +1,75 @@
 """Reloading only the most recent days of the daily balances."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.models.balances import daily_balances
+from ledgerloom.models.balances import balance_steps, daily_balances
 from ledgerloom.period import Period
-from ledgerloom.storage.tables import Table, TableNotFound
+from ledgerloom.storage.tables import Table, Version
 
 DAYS_TO_RELOAD = 4
 
+# Readers visit at most this many writes. Beyond it, neighbouring ones are merged.
+MAX_STRETCHES = 8
+
+# A write has a subfolder for each month that is this recent, and one for each year before.
+RECENT = timedelta(days=60)
+
+_DAY = timedelta(days=1)
+
 
 @dataclass(frozen=True)
 class DailyTable:
-    """A table by ``dt`` in which a write replaces the days from its first on, and leaves earlier files alone."""
+    """A table by ``dt`` in which a write replaces its own days, and leaves the files of all others alone.
+
+    Each write notes which write now holds each stretch of days.
+    """
 
     table: Table
 
     def replace_days(self, rows: DataFrame, days: Period) -> None:
-        self.table.replace(rows, first_day=str(days.first_day), last_day=str(days.last_day))
+        kept = []
+        for held, version in self._stretches() if self.table.exists() else ():
+            before = (held.first_day, min(held.last_day, days.first_day - _DAY))
+            after = (max(held.first_day, days.last_day + _DAY), held.last_day)
+            kept += [(str(first), str(last), version.folder.name) for first, last in (before, after) if first <= last]
+        unit = f"IF(last_day(dt) >= DATE '{days.last_day - RECENT}', 'month', 'year')"
+        by_date = replace(self.table, partitions={"days_from": f"trunc(dt, {unit})"})
+        by_date.replace(rows, first_day=str(days.first_day), last_day=str(days.last_day), kept=kept)
+        if len(kept) >= MAX_STRETCHES:
+            self._merge_neighbours()
 
     def last_day(self) -> date:
-        return date.fromisoformat(self.table.current().notes["last_day"])
+        return max(days.last_day for days, _ in self._stretches())
 
-    def read(self) -> DataFrame:
-        """Each write's days up to where a later write takes over; a filter on ``dt`` skips the other writes."""
+    def read(self, days: Period | None = None) -> DataFrame:
+        """All rows, or those of the ``days``, for which only the folders that hold them are read."""
         parts = []
-        taken_from = date.max
-        for version in reversed(self.table.versions()):
-            first_day = date.fromisoformat(version.notes["first_day"])
-            if first_day < taken_from:
-                parts.append(version.read().where((F.col("dt") >= first_day) & (F.col("dt") < taken_from)))
-                taken_from = first_day
-        if not parts:
-            raise TableNotFound(f"no finished table at {self.table.folder.path}")
-        return reduce(DataFrame.union, parts)
+        for held, version in self._stretches():
+            wanted = days or held
+            first, last = max(held.first_day, wanted.first_day), min(held.last_day, wanted.last_day)
+            if first <= last:
+                parts.append(version.read_days(Period(first, last)))
+        return reduce(DataFrame.union, parts) if parts else self.table.read().limit(0)
+
+    def _stretches(self) -> list[tuple[Period, Version]]:
+        newest = self.table.current()
+        own = [newest.notes["first_day"], newest.notes["last_day"], newest.folder.name]
+        return [
+            (Period(date.fromisoformat(first), date.fromisoformat(last)), Version(self.table.folder / name))
+            for first, last, name in sorted([own, *newest.notes["kept"]])
+        ]
+
+    def _merge_neighbours(self) -> None:
+        """Rewrite as one the run of stretches that has the fewest days."""
+        held = [days for days, _ in self._stretches()]
+        runs = (Period(first.first_day, last.last_day) for first, last in zip(held, held[MAX_STRETCHES // 2 :]))
+        shortest = min(runs, key=lambda run: run.days)
+        self.replace_days(self.read(shortest), shortest)
 
 
 def load_balances(table: DailyTable, dimension: DataFrame, dated: DataFrame, period: Period) -> None:
@@ -50,13 +82,24 @@ def reload_balances(
 ) -> None:
     """Recompute the period's last days from their own invoices and the stored balances of the day before.
 
-    If the table ends before those days, the reload reaches back further, so that no day is missed.
+    If the table ends before those days, the reload reaches back further, so that no day is missed. If it goes
+    on after them, the later days stay as they are, unless a closing balance changed and has to be carried on.
     Changes to the source that concern earlier days are not picked up; they need a longer reload.
     """
     if days_to_reload < 1:
         raise ValueError(f"at least one day must be reloaded, not {days_to_reload}")
-    last_kept = min(period.last_day - timedelta(days_to_reload), table.last_day())
-    recent = Period(max(last_kept + timedelta(1), period.first_day), period.last_day)
-    kept = table.read().where(F.col("dt") == last_kept)
-    openings = kept.selectExpr("organization_id", "balance_usd AS opening_usd")
+    last_stored = table.last_day()
+    last_kept = min(period.last_day - timedelta(days_to_reload), last_stored)
+    recent = Period(max(last_kept + _DAY, period.first_day), period.last_day)
+    openings = _balances_on(table, recent.first_day - _DAY).withColumnRenamed("balance_usd", "opening_usd")
+    if last_stored > recent.last_day:
+        steps = balance_steps(dimension, dated, recent, openings)
+        closings = steps.where(F.col("last_dt") == recent.last_day).select("organization_id", "balance_usd")
+        both = closings.union(_balances_on(table, recent.last_day))
+        if not both.groupBy(*both.columns).count().where("count = 1").isEmpty():
+            recent = replace(recent, last_day=last_stored)
     table.replace_days(daily_balances(dimension, dated, recent, openings).selectExpr("*", "true AS reloaded"), recent)
+
+
+def _balances_on(table: DailyTable, day: date) -> DataFrame:
+    return table.read(Period(day, day)).select("organization_id", "balance_usd")

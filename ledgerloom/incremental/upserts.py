@@ -6,25 +6,29 @@ So an older update never undoes a newer one, and a feed may be applied twice, or
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.models.organizations import organization_dimension
-from ledgerloom.operators.joins import skewed_lookup
+from ledgerloom.operators.partitions import shuffle_partitions
 from ledgerloom.operators.ranking import last_per_key
+from ledgerloom.operators.skew import hot_key_hashes
 from ledgerloom.sources.schemas import INVOICE, UPDATE_ORDER
-from ledgerloom.storage.tables import Table
+from ledgerloom.storage.buckets import Buckets
+from ledgerloom.storage.folders import Folder
+from ledgerloom.storage.tables import Table, Version
 
 # A table is rewritten once its changed rows exceed this share of it.
-REWRITE_SHARE = 0.05
+REWRITE_SHARE = 0.3
 
 
 @dataclass(frozen=True)
 class MergedTable:
     """A table that takes updates by ``key``.
 
-    A small feed shouldn't rewrite a large table. So changed rows are stored beside the table and laid
-    over it by readers, until there are enough of them to be worth a rewrite.
+    A small feed shouldn't rewrite a large table. So changed rows are stored beside the table and laid over it
+    by readers, until there are enough of them to be worth a rewrite. Both are bucketed alike, so that only the
+    feed is ever shuffled. The rows of a hot key get a ``salt`` that spreads them over all buckets.
     """
 
     table: Table
@@ -32,44 +36,81 @@ class MergedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Store the rows to merge into, unless there are some already."""
-        no_update = {"updated_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("bigint")}
-        self.table.create(rows.withColumns(no_update))
+        if self.table.exists():
+            return
+        layout = {"buckets": shuffle_partitions(rows), "hot_hashes": hot_key_hashes(rows, self.key)}
+        place = F.xxhash64(*rows.columns, F.spark_partition_id())
+        added = {
+            "updated_at": F.lit(None).cast("timestamp_ntz"),
+            "update_id": F.lit(None).cast("bigint"),
+            "salt": F.when(self._is_hot(layout), place).otherwise(0),
+        }
+        self._store(self.table.folder, rows.withColumns(added), layout)
 
     def merge(self, updates: DataFrame) -> None:
         """Replace all rows of each updated key by the key's latest update."""
-        stored = self.table.read()
-        changes = updates.select(*stored.columns)
-        if self._changes.exists():
-            changes = changes.union(self._changes.read())
-        changes = self._changes.replace(last_per_key(changes, [self.key], UPDATE_ORDER))
+        base = self.table.current()
+        stored, overlay = base.read(), self._overlay(base)
+        changes = updates.withColumn("salt", F.lit(0).cast("bigint")).select(*stored.columns)
+        if overlay.exists():
+            changes = changes.union(overlay.read())
+        latest = last_per_key(changes, self._bucket_keys, UPDATE_ORDER).alias("new")
+        is_known = [F.expr(f"old.{name} = new.{name}") for name in self._bucket_keys]
+        is_known.append(F.expr("(old.updated_at, old.update_id) >= (new.updated_at, new.update_id)"))
+        merged_before = stored.where("update_id IS NOT NULL").alias("old")
+        changes = self._store(overlay.folder, latest.join(merged_before, is_known, "anti"), base.notes)
         if changes.count() > REWRITE_SHARE * stored.count():
-            self.table.replace(self.read())
+            self._store(self.table.folder, self._laid_over(base, changes), base.notes)
 
-    def read(self) -> DataFrame:
-        stored = self.table.read()
-        if not self._changes.exists():
-            return stored
-        changes = self._changes.read()
-        untouched = skewed_lookup(stored.where("update_id IS NULL"), changes.select(self.key), self.key, how="anti")
-        updated = stored.where("update_id IS NOT NULL").union(changes)
-        return untouched.unionByName(last_per_key(updated, [self.key], UPDATE_ORDER))
+    def state(self) -> list[str]:
+        """Names what is stored now, so that it can still be read after further merges."""
+        base = self.table.current()
+        return [version.folder.name for version in (base, *self._overlay(base).versions()[-1:])]
+
+    def read(self, state: list[str] | None = None) -> DataFrame:
+        base_name, *overlay_name = state or self.state()
+        base = Version(self.table.folder / base_name)
+        if not overlay_name:
+            return base.read().drop("salt")
+        return self._laid_over(base, Version(self._overlay(base).folder / overlay_name[0]).read()).drop("salt")
 
     @property
-    def _changes(self) -> Table:
-        """The changes to the table's current version; a rewritten table starts without any."""
-        return Table(self.table.folder / f"changes-to-{self.table.current().folder.name}")
+    def _bucket_keys(self) -> list[str]:
+        return [self.key, "salt"]
+
+    def _laid_over(self, base: Version, changes: DataFrame) -> DataFrame:
+        untouched = base.read().join(changes, self._bucket_keys, "anti")
+        if base.notes["hot_hashes"]:
+            # There is one change to a key, and no more hot keys than buckets.
+            untouched = untouched.join(F.broadcast(changes.where(self._is_hot(base.notes))), self.key, "anti")
+        return changes.unionByName(untouched)
+
+    def _store(self, folder: Folder, rows: DataFrame, layout: dict) -> DataFrame:
+        return Table(folder, buckets=Buckets(layout["buckets"], self._bucket_keys)).replace(rows, **layout)
+
+    def _is_hot(self, layout: dict) -> Column:
+        return F.xxhash64(self.key).isin(layout["hot_hashes"])
 
+    def _overlay(self, base: Version) -> Table:
+        """The changes to a version of the table; a rewritten table starts without any."""
+        return Table(self.table.folder / f"changes-to-{base.folder.name}")
 
-def merge_invoices(table: Table, invoices: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply inserts, updates and deletions to a table that starts as ``invoices``; return those that now exist."""
+
+def merge_invoices(table: Table, invoices: DataFrame, updates: DataFrame) -> MergedTable:
+    """Apply inserts, updates and deletions to a table that starts as ``invoices``."""
     merged = MergedTable(table, "invoice_id")
     merged.create(invoices.withColumn("is_deleted", F.lit(False)))
     merged.merge(updates)
+    return merged
+
+
+def existing_invoices(merged: MergedTable) -> DataFrame:
+    """The invoices that are not deleted, each with the update that it came from."""
     return merged.read().where("NOT is_deleted").select(*INVOICE, F.col("update_id").alias("last_update_id"))
 
 
-def merge_organizations(table: Table, dimension: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply updates to a table that starts as the ``dimension``, and return it.
+def merge_organizations(table: Table, dimension: DataFrame, updates: DataFrame) -> MergedTable:
+    """Apply updates to a table that starts as the ``dimension``.
 
     ``action`` compares a row with the dimension as first stored: ``kept``, ``updated`` or ``inserted``.
     """
@@ -81,4 +122,4 @@ def merge_organizations(table: Table, dimension: DataFrame, updates: DataFrame)
         .join(original_ids.withColumn("action", F.lit("updated")), "organization_id", "left")
         .fillna("inserted", "action")
     )
-    return merged.read().drop(*UPDATE_ORDER)
+    return merged

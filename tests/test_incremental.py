@@ -1,10 +1,11 @@
 """Merges and reloads end where a full rebuild would."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
 
-from ledgerloom.incremental import upserts
+from ledgerloom.incremental import reload, upserts
 from ledgerloom.incremental.queries import (
     daily_fact_recent_reload,
     invoice_status_transitions,
@@ -15,7 +16,7 @@ from ledgerloom.incremental.queries import (
 from ledgerloom.period import Period
 from ledgerloom.plain_sql import statement
 from ledgerloom.storage.warehouse import Warehouse
-from tests.comparison import assert_matches_sql, assert_returns, values
+from tests.comparison import assert_matches_sql, assert_returns, final_plan, values
 from tests.made_up import invoice, messy_tables, on_days, organization, update, write_source
 
 
@@ -35,7 +36,8 @@ def test_a_feed_may_be_applied_in_slices_backwards_and_twice(spark, tmp_path, mo
 
 
 @pytest.mark.parametrize(("deleted", "versions"), [(5, 1), (6, 2)])
-def test_only_a_large_feed_rewrites_the_table(spark, tmp_path, deleted, versions):
+def test_only_a_large_feed_rewrites_the_table(spark, tmp_path, monkeypatch, deleted, versions):
+    monkeypatch.setattr(upserts, "REWRITE_SHARE", 0.05)
     stored = [{"invoice_id": number} for number in range(100)]
     feed = [update(number, timedelta(0), stored[number], is_deleted=True) for number in range(deleted)]
     source = write_source(tmp_path, invoices=stored, invoice_updates=feed)
@@ -43,6 +45,12 @@ def test_only_a_large_feed_rewrites_the_table(spark, tmp_path, deleted, versions
     assert len(Warehouse.at(spark, source).mart("current_invoices").versions()) == versions
 
 
+def test_a_merged_table_is_read_without_a_shuffle(spark, messy, as_if_large, monkeypatch):
+    monkeypatch.setattr(upserts, "REWRITE_SHARE", 9)
+    plan = final_plan(invoice_upsert(spark, messy))
+    assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_only_a_newer_update_brings_a_deleted_invoice_back(spark, tmp_path):
     def apply(hour: int, status: str, is_deleted: bool = False) -> list[tuple]:
         change = update(hour, timedelta(hours=hour), invoice(1, status, "5", invoice_id=7), is_deleted=is_deleted)
@@ -85,3 +93,34 @@ def test_a_reload_carries_on_from_the_stored_balance_without_older_invoices(spar
     reload(days[8], paid_on=days[0])
     balances = values(reload(days[9], paid_on=days[6]), "dt", "balance_usd", "ratio")
     assert balances[5:8] == [(days[5], 10, 1), (days[6], 20, 2), (days[7], 20, 1)]
+
+
+@pytest.mark.parametrize("source_changes", [False, True])
+def test_reloading_earlier_days_keeps_the_later_ones_and_equals_a_rebuild(spark, messy, tmp_path, source_changes):
+    output, last_day, tables = str(tmp_path / "warehouse"), date(2024, 3, 10), messy_tables(seed=1)
+    daily_fact_recent_reload(spark, messy, output)
+    if source_changes:
+        added = on_days((last_day, invoice(0, "paid", "7")), (last_day, invoice(99, "paid", "3")))
+        added["organizations"] = [organization(99, last_day)]
+        tables |= {name: tables[name] + rows for name, rows in added.items()}
+    source = write_source(tmp_path, **tables)
+    reloaded = daily_fact_recent_reload(spark, source, output, Period(last_day=last_day))
+    expected = f"SELECT * EXCLUDE (previous_balance_usd) FROM ({statement('daily_balances')})"
+    assert_returns(reloaded.drop("reloaded"), source, expected)
+    assert set(values(reloaded.where("dt = '2024-04-01'"), "reloaded")) == {(source_changes,)}
+
+
+def test_nightly_writes_are_merged_and_one_day_reads_one_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reload, "MAX_STRETCHES", 3)
+    table, nights = reload.DailyTable(Warehouse.at(spark, str(tmp_path)).mart("days")), range(1, 7)
+
+    def store(first: date, last: date) -> None:
+        table.replace_days(spark.sql("SELECT explode(sequence(?, ?)) AS dt", [first, last]), Period(first, last))
+
+    store(date(2022, 1, 1), date(2023, 12, 31))
+    for night in nights:
+        store(date(2024, 1, night) - timedelta(1), date(2024, 1, night))
+    assert values(table.read()) == [(date(2022, 1, 1) + timedelta(day),) for day in range(730 + len(nights))]
+    assert final_plan(table.read()).count("FileScan") <= 3
+    one_day = final_plan(table.read(Period(date(2023, 12, 24), date(2023, 12, 24))))
+    assert one_day.count("FileScan") == 1 and re.search(r"PartitionFilters: \[[^]]*>= 2023-12-01", one_day)
