@@ -2,14 +2,16 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions)
+    """Whether one of the conditions holds. They are joined pairwise, so that thousands don't nest deeply."""
+    first, *others = conditions
+    return any_of([first, *others[1::2]]) | any_of(others[::2]) if others else first
 
 
 def none_null(*columns: str) -> Column:

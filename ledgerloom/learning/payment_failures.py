@@ -7,8 +7,9 @@ its own, from how far its past failures departed from those odds.
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,8 @@ from ledgerloom.storage.scratch import stage
 INVOICE_TRAITS = ("type", "currency", "payment_method")
 TRAITS = (*INVOICE_TRAITS, "country_code")
 
-# This many of the commonest trait values get a weight each; rarer ones count as average.
-WEIGHTED_VALUES = 256
+# Every trait value is hashed to one of this many weights, so none is left out, however many there are.
+WEIGHTS = 2**17
 
 # Inverse prior variances, in log odds: they keep rare values and small organizations near the average.
 TRAIT_PENALTY = 8.0
@@ -61,7 +62,8 @@ class FailureModel:
         surprise = F.sum(F.expr("failures - attempts * prediction"))
         evidence = F.sum(F.expr("attempts * prediction * (1 - prediction)"))
         shifts = (
-            regression.transform(_with_tokens(counts))
+            _with_base_odds(counts, regression)
+            .withColumn("prediction", 1 / (1 + F.exp(-F.col("base_odds"))))
             .groupBy("organization_id")
             .agg((surprise / (evidence + ORGANIZATION_PENALTY)).alias("shift"))
         )
@@ -72,7 +74,7 @@ class FailureModel:
         log_odds = F.col("base_odds") + F.zeroifnull("shift")
         bounded = F.least(F.greatest(log_odds, F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))
         placed = skewed_lookup(attempts, self.organizations, "organization_id")
-        scored = self.regression.transform(_with_tokens(placed))
+        scored = _with_base_odds(placed, self.regression)
         return scored.select(*attempts.columns, (1 / (1 + F.exp(-bounded))).alias("failure_probability"))
 
 
@@ -82,21 +84,28 @@ def _fit_regression(counts: DataFrame) -> PipelineModel:
     cells = stage(
         counts.unionByName(prior, allowMissingColumns=True)
         .groupBy(*TRAITS, "size")
-        .agg(F.sum("attempts").alias("attempts"), (F.sum("failures") / F.sum("attempts")).alias("label")),
+        .agg(F.sum("attempts").alias("attempts"), F.sum("failures").alias("failures"))
+        .selectExpr(*TRAITS, "size", "stack(2, 1D, failures, 0D, attempts - failures) AS (label, attempts)")
+        .where("attempts > 0"),
         "attempt-cells",
     )
     penalty = TRAIT_PENALTY / cells.agg(F.sum("attempts")).first()[0]
     stages = [
-        CountVectorizer(inputCol="tokens", outputCol="traits", vocabSize=WEIGHTED_VALUES),
-        VectorAssembler(inputCols=["traits", "size"], outputCol="features"),
-        GeneralizedLinearRegression(
-            family="binomial", weightCol="attempts", linkPredictionCol="base_odds", regParam=penalty, tol=1e-3
-        ),
+        FeatureHasher(inputCols=[*map(_token, TRAITS), "size"], outputCol="features", numFeatures=WEIGHTS),
+        LogisticRegression(family="binomial", weightCol="attempts", regParam=penalty, standardization=False, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(_with_tokens(cells))
 
 
+def _with_base_odds(rows: DataFrame, regression: PipelineModel) -> DataFrame:
+    return regression.transform(_with_tokens(rows)).withColumn("base_odds", vector_to_array("rawPrediction")[1])
+
+
 def _with_tokens(rows: DataFrame) -> DataFrame:
-    """Add one token per trait, such as ``currency=eur``, whatever the value's case or padding."""
-    tokens = (F.concat_ws("=", F.lit(trait), F.lower(F.trim(F.col(trait).cast("string")))) for trait in TRAITS)
-    return rows.withColumn("tokens", F.array(*tokens))
+    """Add each trait as text, whatever its case or padding. Null is a value of its own."""
+    texts = {trait: F.lower(F.trim(F.col(trait).cast("string"))) for trait in TRAITS}
+    return rows.withColumns({_token(trait): F.concat_ws("=", F.lit(""), text) for trait, text in texts.items()})
+
+
+def _token(trait: str) -> str:
+    return f"{trait}_token"

@@ -25,9 +25,6 @@ PAYMENT_ATTEMPTED = "status IN ('paid', 'failed')"
 # Only such text can be part of a column name.
 USABLE_STATUS = "[a-z0-9_]+"
 
-# More statuses than this mean that the status column holds something else.
-MAX_STATUSES = 1000
-
 
 @dataclass(frozen=True)
 class StatusColumns:
@@ -54,7 +51,10 @@ def status_columns(statuses: Iterable[str]) -> list[StatusColumns]:
 
 def find_statuses(invoices: DataFrame) -> list[str]:
     """The usable statuses that occur in the invoices, and the balance statuses, in column order."""
-    found = invoices.select("status").distinct().where(matches(F.col("status"), USABLE_STATUS)).take(MAX_STATUSES + 1)
-    if len(found) > MAX_STATUSES:
-        raise ValueError(f"the invoices have more than {MAX_STATUSES} statuses, too many to make columns of")
+    found = invoices.select("status").distinct().where(matches(F.col("status"), USABLE_STATUS)).collect()
     return sorted({*(row.status for row in found), *BALANCE_STATUSES})
+
+
+def statuses_of(fact: DataFrame) -> list[str]:
+    """The statuses that a fact has columns for."""
+    return [found[1] for column in fact.columns if (found := re.fullmatch(r"daily_(\w+)_amount_usd", column))]

@@ -1,5 +1,6 @@
 """The daily fact on hand-made cases whose answers can be checked by eye."""
 
+import re
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
@@ -9,7 +10,7 @@ from ledgerloom.alerts.queries import balance_ratio_check
 from ledgerloom.models.books import Books
 from ledgerloom.models.daily_fact import BALANCE, PREVIOUS_BALANCE, RATIO, daily_fact
 from ledgerloom.models.queries import daily_fact_dynamic_statuses, organizations_daily_build, single_organization_fact
-from ledgerloom.models.statuses import status_columns
+from ledgerloom.models.statuses import find_statuses, status_columns
 from ledgerloom.period import TODAY_VARIABLE, Period
 from ledgerloom.storage.warehouse import FACT, Warehouse
 from tests.comparison import assert_matches_sql, final_plan, values
@@ -115,16 +116,23 @@ def test_statuses_found_in_the_data_get_columns_in_order(spark, tmp_path):
     assert len(set(Warehouse.at(spark, source).model(FACT).read().columns)) == 6 + 3 * 5
 
 
+def test_any_number_of_statuses_is_found(spark):
+    assert len(find_statuses(spark.range(1001).selectExpr("concat('s', id) AS status"))) == 1001 + 2
+
+
 def test_a_status_that_is_no_name_is_refused():
     with pytest.raises(ValueError, match="paid late"):
         status_columns(["paid late"])
 
 
-def test_a_fact_stored_by_month_reads_the_same_and_describes_its_columns(spark, messy):
-    fact = organizations_daily_build(spark, messy, by_month=True)
+def test_a_fact_stored_by_month_reads_the_same_and_describes_its_columns(spark, messy, tmp_path):
+    fact = organizations_daily_build(spark, messy, str(tmp_path), by_month=True)
     assert_matches_sql(fact, messy, "organizations_daily_build")
     assert any("/month=2024-04-01/" in file for file in fact.inputFiles())
     assert all(field.metadata["comment"] for field in fact.schema)
+    one_day = Warehouse.at(spark, str(tmp_path)).model(FACT).read(Period(date(2024, 3, 9), date(2024, 3, 9)))
+    assert values(one_day) == values(fact.where("dt = '2024-03-09'")) != []
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2024-03-01", final_plan(one_day))
 
 
 def test_dense_days_are_made_last_and_without_a_nested_loop(spark, sample):

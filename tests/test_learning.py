@@ -42,6 +42,19 @@ def test_failure_probabilities_beat_the_overall_share(spark, large_sample):
     assert model_loss <= 0.95 * naive_loss
 
 
+def test_the_rarest_of_300_trait_values_moves_its_probability(spark, tmp_path):
+    def attempts(day: date, kind: str, status: str, amounts: list[str]) -> list[tuple]:
+        return [(day, invoice(None, status, amount, type=kind, invoice_id=len(kind))) for amount in amounts]
+
+    past, now = date(2023, 6, 1), date(2024, 2, 1)
+    dated = [row for n in range(299) for row in attempts(past, f"common {n}", "paid", ["100", "1000", "9999"] * 9)]
+    dated += attempts(past, "rare", "failed", ["1000"] * 20) + attempts(past, "common 0", "failed", ["1000"] * 400)
+    dated += attempts(now, "rare", "paid", ["1000"]) + attempts(now, "unseen", "paid", ["1000"])
+    scored = invoice_failure_model(spark, write_source(tmp_path, **on_days(*dated)))
+    (_, rare), (_, unseen) = values(scored, "invoice_id", "failure_probability")
+    assert rare > 3 * unseen
+
+
 def test_the_outcome_of_a_scored_payment_affects_no_probability(spark, messy, tmp_path):
     def other_outcome(row: dict) -> dict:
         flipped = {"paid": "failed", "failed": "paid"}.get(row["status"])
