@@ -50,6 +50,10 @@ class Timeline:
         sliced = None if self.sliced is None else self.sliced.where(condition)
         return replace(self, ordinary=self.ordinary.where(condition), sliced=sliced)
 
+    def with_column(self, name: str, value: Column) -> "Timeline":
+        sliced = None if self.sliced is None else self.sliced.withColumn(name, value)
+        return replace(self, ordinary=self.ordinary.withColumn(name, value), sliced=sliced)
+
     def with_previous(self, name: str, column: str) -> "Timeline":
         """Add the nearest non-null value of ``column`` among the key's earlier events."""
         return self._with_nearest(name, column, F.asc, F.max_by)

@@ -4,19 +4,41 @@ from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.sources.schemas import ddl
+from ledgerloom.sources.text_files import read_lines, records
+from ledgerloom.storage.scratch import stage
 
 # Quotes are doubled, spaces are kept, null is an empty field and empty text is "".
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], line_end: str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """Read files whose header names the ``columns``; any other header or a malformed record fails the job.
 
-    A quoted field may hold line breaks, so a file can't be split over tasks and a large table should
-    come in pieces. Without a ``line_end``, each file's own is detected.
+    A quoted field may hold line breaks, so Spark's own reader gives each file to one task. Files that are too
+    large for that are read as lines in parallel, joined into records, and parsed once into scratch space.
     """
-    # The reader takes "" for null unless null has another spelling, so it gets one that no text has.
-    reader = spark.read.schema(ddl(columns)).options(**DIALECT, nullValue=uuid4().hex)
-    return reader.csv(path, multiLine=True, lineSep=line_end, enforceSchema=False, mode="FAILFAST")
+    whole_files, lines = read_whole_files(spark, path, columns), read_lines(spark.read, path)
+    if lines.rdd.getNumPartitions() <= 2 * whole_files.rdd.getNumPartitions():
+        return whole_files
+    names = ",".join(columns)
+    is_header = F.lower(F.replace("line", F.lit('"'))) == names
+    wrong_header = F.raise_error(F.concat("file_name", F.lit(f" doesn't start with the header {names}")))
+    is_data = F.when(F.col("line_no") > 1, F.col("line") != "").when(is_header, False).otherwise(wrong_header)
+    row = F.from_csv("line", ddl(columns), {name: str(value) for name, value in _strict_options().items()})
+    return stage(records(lines, len(columns)).where(is_data).select(F.inline(F.array(row))), "csv-records")
+
+
+def read_whole_files(
+    spark: SparkSession, path: str, columns: Mapping[str, str], line_end: str | None = None
+) -> DataFrame:
+    """The same with a task for each file, which suits pieces. Without a ``line_end``, each file's own is detected."""
+    reader = spark.read.schema(ddl(columns)).options(**_strict_options())
+    return reader.csv(path, multiLine=True, lineSep=line_end, enforceSchema=False)
+
+
+def _strict_options() -> dict[str, object]:
+    # The parser takes "" for null unless null has another spelling, so it gets one that no text has.
+    return DIALECT | {"nullValue": uuid4().hex, "mode": "FAILFAST"}

@@ -6,8 +6,9 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.sources.csv_format import DIALECT, read_csv
+from ledgerloom.sources.csv_format import DIALECT, read_whole_files
 from ledgerloom.sources.schemas import INVOICE, INVOICE_HEADER
+from ledgerloom.storage.folders import Folder
 
 # The default size of a piece, which keeps it under an upload limit of 250 MiB.
 MAX_PIECE_BYTES = 249 * 2**20
@@ -35,25 +36,19 @@ def write_pieces(invoices: DataFrame, path: str, max_bytes: int = MAX_PIECE_BYTE
 
     Spark's writer bounds a file by its number of records, which the longest record turns into a bound on
     bytes without a shuffle. Unusually long records get pieces of their own, lest they shrink all others.
-    The folder's ``_SUCCESS`` file appears only after the last piece.
+    The folder appears only with its last piece, so an export that stopped is never read and can be run again.
     """
-    classes = _size_classes(invoices, max_bytes)
-    for size in classes:
-        (
-            invoices.where(_text_bytes().between(size.least_text, size.most_text))
-            .select(*INVOICE)
-            .toDF(*INVOICE_HEADER.split(","))
-            .write.mode("errorifexists" if size is classes[0] else "append")
-            .options(**DIALECT, lineSep=LINE_END, maxRecordsPerFile=size.per_piece(max_bytes))
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", size is classes[-1])
-            .csv(path)
-        )
+    with Folder(invoices.sparkSession, path).appearing_whole() as draft:
+        for size in _size_classes(invoices, max_bytes):
+            rows = invoices.where(_text_bytes().between(size.least_text, size.most_text)).select(*INVOICE)
+            writer = rows.toDF(*INVOICE_HEADER.split(",")).write.mode("append")
+            writer.options(**DIALECT, lineSep=LINE_END, maxRecordsPerFile=size.per_piece(max_bytes)).csv(draft)
 
 
 def read_pieces(spark: SparkSession, path: str) -> DataFrame:
     """The exported invoices, each with its ``piece`` and that file's ``piece_bytes`` besides the header."""
     piece, piece_bytes = F.col("_metadata.file_name"), F.col("_metadata.file_size") - len(INVOICE_HEADER + LINE_END)
-    return read_csv(spark, path, INVOICE, LINE_END).withColumns({"piece": piece, "piece_bytes": piece_bytes})
+    return read_whole_files(spark, path, INVOICE, LINE_END).withColumns({"piece": piece, "piece_bytes": piece_bytes})
 
 
 def _size_classes(invoices: DataFrame, max_bytes: int) -> list[_SizeClass]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.logic import any_of
 from ledgerloom.functions.parsing import matches
 from ledgerloom.sources.schemas import INVOICE, INVOICE_HEADER
+from ledgerloom.sources.text_files import FIELD
 from ledgerloom.storage.tables import SplitTable
 
 LOADED_COLUMNS = ("file_name", "line_no", *INVOICE)
@@ -24,12 +25,9 @@ NUMBER_FORMS = {
     "decimal(10,6)": r"-?[0-9]++(?:\.[0-9]{1,6}+0*+)?+",
 }
 
-# Any field, quoted or bare. Possessive quantifiers keep matching linear, and off the stack, at any length.
-_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
-
 # A whole line, in which each number is in its form, quoted or bare, or else absent.
 _RECORD = ",".join(
-    f'(?:{form}|"(?:{form})?+")?+' if (form := NUMBER_FORMS.get(sql_type)) else _FIELD for sql_type in INVOICE.values()
+    f'(?:{form}|"(?:{form})?+")?+' if (form := NUMBER_FORMS.get(sql_type)) else FIELD for sql_type in INVOICE.values()
 )
 
 
@@ -76,6 +74,6 @@ def _fields(line: Column) -> Column:
         inside = F.substring(field, 2, F.length(field) - 2)
         return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    well_quoted = matches(line, f"{_FIELD}(?:,{_FIELD})*+")
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
+    well_quoted = matches(line, f"{FIELD}(?:,{FIELD})*+")
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, F.transform(as_written, unquoted))

@@ -16,8 +16,8 @@ def invoice_files_load(
     """Load the lines of an invoice export's CSV pieces into a typed table, setting malformed lines aside.
 
     One row per good line, with its file and line number. Headers and empty lines are skipped, and nothing is
-    trimmed or rounded. The lines come from the files in the folder ``pieces``, or else from the source's table
-    of lines.
+    trimmed or rounded. The lines come from the source's table of lines, or from the files in the folder
+    ``pieces``, in which a quoted field may span lines.
     """
     table = Warehouse.at(spark, output).landed("invoices")
     load_invoice_lines(RawTables(spark, source).invoice_lines(pieces), table)

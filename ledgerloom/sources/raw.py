@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from ledgerloom.sources.csv_format import read_csv
-from ledgerloom.sources.schemas import TABLES, ddl
-from ledgerloom.sources.text_files import numbered, read_lines
+from ledgerloom.sources.schemas import INVOICE, TABLES, ddl
+from ledgerloom.sources.text_files import read_lines, records
 from ledgerloom.storage.folders import Folder
 from ledgerloom.storage.tables import TableNotFound
 from ledgerloom.storage.warehouse import FROZEN_MAPPING, Warehouse
@@ -49,8 +49,8 @@ class RawTables:
         return stream_reader(self.spark).schema(ddl(TABLES[name])).parquet(path)
 
     def invoice_lines(self, pieces: str | None = None) -> DataFrame:
-        """The numbered lines of the CSV files in the folder ``pieces``, or else the source's table of lines."""
-        return numbered(read_lines(self.spark.read, pieces)) if pieces else self.read("invoice_file_lines")
+        """The numbered records of the CSV files in the folder ``pieces``, or else the source's table of lines."""
+        return records(read_lines(self.spark.read, pieces), len(INVOICE)) if pieces else self.read("invoice_file_lines")
 
     @property
     def organizations(self) -> DataFrame:
@@ -65,6 +65,10 @@ class RawTables:
         """The frozen stand-in date of each parent invoice."""
         return self.read(FROZEN_MAPPING)
 
+    @property
+    def uri(self) -> str:
+        return self._folder.uri
+
     @property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)

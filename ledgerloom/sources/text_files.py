@@ -1,16 +1,25 @@
-"""Numbered lines from text files."""
+"""Numbered lines and CSV records from text files of any size."""
 
 from pyspark.sql import DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from ledgerloom.functions.parsing import matches
 from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.timeline import Timeline
 from ledgerloom.storage.scratch import stage
 
+# Any field, quoted or bare. Possessive quantifiers keep matching linear, and off the stack, at any length.
+_IN_QUOTES = '(?:[^"]++|"")*+'
+FIELD = f'(?:"{_IN_QUOTES}"|[^",]*+)'
+
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Each ``line`` of the files under ``path``, with its ``file_name`` and the offset of its ``block``."""
-    return reader.text(path, recursiveFileLookup=True).selectExpr(
+    """Each ``line`` of the files under ``path``, with its ``file_name`` and the offset of its ``block``.
+
+    A line ends at a line feed. A carriage return before it stays, as it may be part of a quoted field.
+    """
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_name", "_metadata.file_block_start AS block", "value AS line"
     )
 
@@ -30,3 +39,49 @@ def numbered(lines: DataFrame) -> DataFrame:
         "blocks",
     )
     return lookup(lines, shifts, "file_name", "block").selectExpr("file_name", "serial + shift AS line_no", "line")
+
+
+def records(lines: DataFrame, fields: int) -> DataFrame:
+    """The CSV records of the lines that come straight from ``read_lines``, each numbered by its first line.
+
+    Lines are joined where a quoted field holds line breaks, provided that this gives a record of so many
+    ``fields``. So a stray quote spoils its own line, and not those after it.
+    """
+    lines, place = numbered(lines), ["file_name", "line_no"]
+    continued = stage(_lines_of_long_records(lines), "continued-lines")
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("parts")
+    joined = F.array_join("parts.line", "\n")
+    is_record = matches(joined, f"{FIELD}(?:,{FIELD}){{{fields - 1}}}\r?")
+    whole = F.array(F.struct(F.col("first_line_no").alias("line_no"), joined.alias("line")))
+    long = lines.join(continued, place).groupBy("file_name", "first_line_no").agg(parts)
+    long = long.select("file_name", F.inline(F.when(is_record, whole).otherwise(F.col("parts"))))
+    line = F.col("line")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return lines.join(continued, place, "anti").union(long).withColumn("line", without_return)
+
+
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    """The ``first_line_no`` for each line of a record that spans several.
+
+    Only its first and last line have an odd number of quotes. Most such lines can be read only as a first or
+    only as a last one; the others take turns, counted from the nearest earlier line that leaves no doubt.
+    """
+    line = F.col("line")
+    odd = lines.where((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1).select(
+        "file_name",
+        "line_no",
+        matches(line, f'(?:{FIELD},)*+"{_IN_QUOTES}').alias("may_open"),
+        matches(line, f'{_IN_QUOTES}"(?:,{FIELD})*+\r?').alias("may_close"),
+    )
+    in_doubt = F.col("may_open") & F.col("may_close")
+    turns = F.col("position") - F.zeroifnull("anchor.position") + F.zeroifnull(F.col("anchor.may_open").cast("int"))
+    return (
+        Timeline.of(stage(odd, "odd-lines"), "file_name", ["line_no"])
+        .with_position("position")
+        .with_column("certain", F.when(~in_doubt, F.struct("position", "may_open")))
+        .with_column("own", F.struct("line_no", "may_close"))
+        .with_previous("anchor", "certain")
+        .with_next("next", "own")
+        .rows.where(F.when(in_doubt, turns % 2 == 1).otherwise(F.col("may_open")) & F.col("next.may_close"))
+        .selectExpr("file_name", "line_no AS first_line_no", "explode(sequence(line_no, next.line_no)) AS line_no")
+    )

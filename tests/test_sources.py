@@ -3,19 +3,22 @@
 import csv
 from decimal import Decimal
 from pathlib import Path
+from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from ledgerloom.plans.queries import first_load_from_files
 from ledgerloom.sources.invoice_export import MAX_PIECE_BYTES
 from ledgerloom.sources.invoice_files import parse_invoice_lines
 from ledgerloom.sources.queries import invoice_files_load, invoice_files_split_export, organization_text_load
 from ledgerloom.sources.raw import RawTables
 from ledgerloom.sources.schemas import INVOICE, INVOICE_HEADER
-from ledgerloom.sources.text_files import numbered, read_lines
+from ledgerloom.sources.text_files import read_lines, records
 from ledgerloom.storage.tables import TableNotFound
 from ledgerloom.storage.warehouse import Warehouse
 from tests.comparison import assert_returns, values
-from tests.made_up import invoice, write_source
+from tests.made_up import ODD_TEXTS, invoice, write_source
 
 
 def line(**fields: str) -> str:
@@ -90,8 +93,8 @@ def test_rejected_organizations_keep_their_text(spark, messy, tmp_path):
 )
 def test_pieces_stay_within_the_limit_and_lose_nothing(spark, request, tmp_path, tables, max_bytes):
     source, folder = request.getfixturevalue(tables), tmp_path / "pieces"
-    records = invoice_files_split_export(spark, source, str(folder), max_bytes)
-    assert_returns(records.select(*INVOICE), source, "FROM invoices")
+    exported = invoice_files_split_export(spark, source, str(folder), max_bytes)
+    assert_returns(exported.select(*INVOICE), source, "FROM invoices")
     assert (folder / "_SUCCESS").exists()
     sizes = {}
     for piece in folder.glob("*.csv"):
@@ -101,7 +104,7 @@ def test_pieces_stay_within_the_limit_and_lose_nothing(spark, request, tmp_path,
         assert all(len(row) == len(INVOICE) for row in rows)
         sizes[piece.name] = len(piece.read_bytes().partition(b"\n")[2])
     assert max(sizes.values()) <= max_bytes
-    assert set(values(records, "piece", "piece_bytes")) <= set(sizes.items())
+    assert set(values(exported, "piece", "piece_bytes")) <= set(sizes.items())
 
 
 def test_control_characters_survive_the_export(spark, tmp_path):
@@ -121,7 +124,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, configure, tmp_pa
     configure({"spark.sql.files.maxPartitionBytes": 700})
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text("".join(f"{name} {number}\r\n" for number in range(1, 501)))
-    read = values(numbered(read_lines(spark.read, str(tmp_path))))
+    read = values(records(read_lines(spark.read, str(tmp_path)), fields=1))
     lines = [(Path(file).name, number, text) for file, number, text in read]
     assert lines == [(name, number, f"{name} {number}") for name in ("a.csv", "b.csv") for number in range(1, 501)]
 
@@ -136,6 +139,58 @@ def test_exported_pieces_serve_as_a_source_table(spark, messy, tmp_path):
     assert_returns(RawTables(spark, str(tmp_path)).invoices, messy, "FROM invoices")
 
 
+def test_one_large_file_is_exported_by_several_tasks(spark, configure, as_if_large, tmp_path):
+    random = Random(0)
+    texts = (None, *ODD_TEXTS, "\n", '"\n"', "\n,", ",\n", "a\n\nb\n", '\n1,2,3,4,"', "\0", "#")
+    rows = [{"invoice_id": n, "type": random.choice(texts), "status": random.choice(texts)} for n in range(2000)]
+    with (tmp_path / "invoices.csv").open("w", newline="", encoding="utf-8") as file:
+        file.write(f"{INVOICE_HEADER}\r\n")
+        for row in rows:
+            escaped = {name: str(value).replace('"', '""') for name, value in row.items() if value is not None}
+            file.write(line(**{name: f'"{text}"' for name, text in escaped.items()}) + "\r\n")
+    configure({"spark.sql.files.maxPartitionBytes": 5000, "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1})
+    exported = invoice_files_split_export(spark, str(tmp_path))
+    assert values(exported, *rows[0]) == [tuple(row.values()) for row in rows]
+    assert len({piece.split("-")[1] for (piece,) in values(exported, "piece")}) > 2
+
+
+def test_a_large_file_with_another_header_is_refused(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": 1000})
+    (tmp_path / "invoices.csv").write_text(f"{line()}\n" * 500)
+    with pytest.raises(Exception, match="doesn't start with the header"):
+        RawTables(spark, str(tmp_path)).invoices.collect()
+
+
+def test_stray_quotes_spoil_only_their_own_lines(spark, tmp_path):
+    written = [line(type='a"b'), line(type='"open'), line(type='"two\nlines"'), '"open', line(), 'shut"', line()]
+    (tmp_path / "piece.csv").write_text("\n".join(written))
+    found = values(records(read_lines(spark.read, str(tmp_path)), len(INVOICE)), "line_no", "line")
+    assert found == list(zip((1, 2, 3, 5, 6, 7, 8), written))
+
+
+def test_the_first_load_takes_every_invoice_of_an_export(spark, sample, tmp_path):
+    pieces = str(tmp_path / "pieces")
+    exported = invoice_files_split_export(spark, sample, pieces)
+    summary = first_load_from_files(spark, sample, pieces=pieces)
+    assert values(summary.where("model = 'invoices'"), "row_count", "failures") == [(exported.count(), 0)]
+
+
+def test_an_export_that_stops_is_never_read_and_can_be_run_again(spark, messy, tmp_path, monkeypatch):
+    def write_and_die(*arguments):
+        write(*arguments)
+        raise OSError("power cut")
+
+    write, target = DataFrameWriter.csv, str(tmp_path / "invoices.csv")
+    with monkeypatch.context() as dying, pytest.raises(OSError, match="power cut"):
+        dying.setattr(DataFrameWriter, "csv", write_and_die)
+        invoice_files_split_export(spark, messy, target)
+    with pytest.raises(TableNotFound):
+        RawTables(spark, str(tmp_path)).read("invoices")
+    assert_returns(invoice_files_split_export(spark, messy, target).select(*INVOICE), messy, "FROM invoices")
+    with pytest.raises(ValueError, match="exists already"):
+        invoice_files_split_export(spark, messy, target)
+
+
 def test_a_missing_source_table_is_named(spark, tmp_path):
     with pytest.raises(TableNotFound, match="invoices.parquet"):
         RawTables(spark, str(tmp_path)).read("invoices")
