@@ -32,12 +32,12 @@ class BalanceAlerts(StreamJob):
             .select(*_BOOKING, *UPDATE_ORDER, *_DAY, "amount_usd")
         )
         super().__init__(folder, first_per_key(candidates, list(_BOOKING), UPDATE_ORDER))
-        self.bookings = LatestRows(
-            folder / "bookings", _BOOKING | _DAY | {"amount_usd": "decimal(23,8)"}, keys=list(_BOOKING)
-        )
-        self.days = RunningSums(folder / "days", _DAY | dict.fromkeys(_AMOUNTS, "decimal(38,8)"), keys=list(_DAY))
+        booked = _BOOKING | _DAY | {"amount_usd": "decimal(23,8)"}
+        self.bookings = LatestRows(folder / "bookings", booked, keys=list(_BOOKING), found_by="invoice_id")
+        sums = dict.fromkeys(_AMOUNTS, "decimal(38,8)")
+        self.days = RunningSums(folder / "days", _DAY | sums, keys=list(_DAY), found_by="organization_id")
         figures = dict.fromkeys(["balance_usd", "previous_balance_usd", "ratio"], "decimal(18,2)")
-        self.alerts = LatestRows(folder / "alerts", _DAY | figures, keys=list(_DAY))
+        self.alerts = LatestRows(folder / "alerts", _DAY | figures, keys=list(_DAY), found_by="organization_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         signed = F.expr("sign * amount_usd")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import usd_sum, with_usd
 from ledgerloom.models.statuses import FAILED
-from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.sessions import with_session_start
 from ledgerloom.storage.folders import Folder
 from ledgerloom.streaming.job import StreamJob
@@ -36,17 +35,16 @@ class FailureBursts(StreamJob):
     def __init__(self, folder: Folder, updates: DataFrame) -> None:
         failures = updates.where("NOT is_deleted AND organization_id IS NOT NULL").where(FAILED)
         super().__init__(folder, with_usd(failures).select(*_FAILURE, "amount_usd"))
-        self.failures = LiveTable(folder / "failures", _FAILURE | {"amount_usd": "decimal(23,8)"})
-        self.bursts = LatestRows(folder / "bursts", _BURST, keys=["organization_id", "first_at"])
+        columns, key = _FAILURE | {"amount_usd": "decimal(23,8)"}, "organization_id"
+        self.failures = LiveTable(folder / "failures", columns, found_by=key, time="updated_at")
+        self.bursts = LatestRows(folder / "bursts", _BURST, keys=[key, "first_at"], found_by=key, time="last_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new = self.failures.add(batch_id, batch)
         touched = _earliest(new.select("organization_id", "updated_at"))
-        stored = self.bursts.read(before=batch_id, among=touched.select("organization_id"))
-        reopened = lookup(stored, touched, "organization_id").where(F.expr("since - last_at") <= MAX_GAP)
+        reopened = self.bursts.read(before=batch_id, among=touched.withColumn("since", F.col("since") - MAX_GAP))
         redone = _earliest(touched.union(reopened.select("organization_id", "first_at")))
-        earlier = lookup(self.failures.read(before=batch_id), redone, "organization_id", how="inner")
-        failures = new.union(earlier.where("updated_at >= since").drop("since")).distinct()
+        failures = new.union(self.failures.read(before=batch_id, among=redone)).distinct()
         self.bursts.replace(batch_id, reopened, _bursts(failures))
 
     def result(self) -> DataFrame:

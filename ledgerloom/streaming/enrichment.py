@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import with_usd
 from ledgerloom.models.statuses import PAID
-from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.timeline import Timeline
 from ledgerloom.storage.folders import Folder
 from ledgerloom.streaming.job import StreamJob
@@ -27,14 +26,19 @@ class PaymentEnrichment(StreamJob):
         payments = with_usd(invoice_updates.where("NOT is_deleted").where(PAID))
         states = organization_updates.withColumnRenamed("update_id", "organization_update_id").select(*_WHEN, *_STATE)
         super().__init__(folder, payments.select(*_PAYMENT).unionByName(states, allowMissingColumns=True))
-        self.states = LiveTable(folder / "organization_states", _WHEN | _STATE)
-        self.payments = LatestRows(folder / "payments", _PAYMENT | _STATE, keys=["organization_id", "update_id"])
+        self.states = LiveTable(folder / "organization_states", _WHEN | _STATE, found_by="organization_id")
+        self.payments = LatestRows(
+            folder / "payments",
+            _PAYMENT | _STATE,
+            keys=["organization_id", "update_id"],
+            found_by="organization_id",
+            time="updated_at",
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new_states = self.states.add(batch_id, batch.where("update_id IS NULL"))
         changed = new_states.groupBy("organization_id").agg(F.min("updated_at").alias("since"))
-        stored = self.payments.read(before=batch_id, among=changed.select("organization_id"))
-        outdated = lookup(stored, changed, "organization_id").where("updated_at >= since")
+        outdated = self.payments.read(before=batch_id, among=changed)
         payments = batch.where("update_id IS NOT NULL").select(*_PAYMENT).union(outdated.select(*_PAYMENT))
         old_states = self.states.read(before=batch_id, among=payments.select("organization_id").distinct())
         self.payments.add(batch_id, _with_state_in_force(payments, new_states.union(old_states)))

@@ -41,7 +41,7 @@ class FeedQuality(StreamJob):
         )
         super().__init__(folder, blocks)
         self._counts = dict.fromkeys(["deliveries", *counted], "bigint")
-        self.blocks = LatestRows(folder / "blocks", _BLOCK | self._counts, keys=list(_BLOCK))
+        self.blocks = LatestRows(folder / "blocks", _BLOCK | self._counts, keys=list(_BLOCK), found_by="block")
         self.days = RunningSums(folder / "days", _DAY | self._counts, keys=list(_DAY))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

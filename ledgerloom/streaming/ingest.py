@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import cents, with_usd
 from ledgerloom.sources.invoice_files import LOADED_COLUMNS, REJECTED_COLUMNS, parse_invoice_lines
-from ledgerloom.sources.text_files import numbered
+from ledgerloom.sources.schemas import INVOICE
+from ledgerloom.sources.text_files import records
 from ledgerloom.storage.folders import Folder
-from ledgerloom.storage.tables import Journal
+from ledgerloom.storage.tables import SplitTable
 from ledgerloom.streaming.job import StreamJob
 from ledgerloom.streaming.tables import RunningSums
 
@@ -17,10 +18,9 @@ _LINE_COUNTS = {f"{outcome}_lines": outcome for outcome in ("loaded", "rejected"
 class InvoiceFilesIngest(StreamJob):
     """Appends good lines to the raw invoices and bad ones to their quarantine, and reports on each file."""
 
-    def __init__(self, folder: Folder, lines: DataFrame) -> None:
+    def __init__(self, folder: Folder, lines: DataFrame, invoices: SplitTable) -> None:
         super().__init__(folder, lines)
-        self.invoices = Journal(folder / "invoices")
-        self.rejected = Journal(folder / "rejected_lines")
+        self.invoices = invoices
         self.files = RunningSums(
             folder / "files",
             {"file_name": "string", **dict.fromkeys(_LINE_COUNTS, "bigint"), "amount_usd": "decimal(38,8)"},
@@ -33,8 +33,8 @@ class InvoiceFilesIngest(StreamJob):
         loaded_usd = F.when(outcome == "loaded", F.col("amount_usd"))
         parsed = parse_invoice_lines(batch).persist()
         try:
-            self.invoices.append(parsed.where(outcome == "loaded").select(*LOADED_COLUMNS), str(batch_id))
-            self.rejected.append(parsed.where(outcome == "rejected").select(*REJECTED_COLUMNS), str(batch_id))
+            key, kept = f"{self._folder.name}-{batch_id}", parsed.where(outcome != "skipped")
+            self.invoices.append(key, kept, outcome == "loaded", LOADED_COLUMNS, REJECTED_COLUMNS)
             self.files.add(batch_id, with_usd(parsed).withColumns({**counts, "amount_usd": loaded_usd}))
         finally:
             parsed.unpersist()
@@ -44,7 +44,7 @@ class InvoiceFilesIngest(StreamJob):
 
 
 class RawPiecesIngest(InvoiceFilesIngest):
-    """The same for a stream of the files themselves. A batch holds whole files, so it can number their lines."""
+    """The same for a stream of the files themselves. A batch holds whole files, so it can find their records."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(numbered(batch), batch_id)
+        super().apply(records(batch, len(INVOICE)), batch_id)

@@ -26,10 +26,12 @@ def stream_invoice_files_ingest(
     in the folder ``pieces``, or else from the source's table of lines.
     """
     warehouse = Warehouse.at(spark, output)
+    invoices = warehouse.landed("invoices")
     if pieces:
-        return RawPiecesIngest(warehouse.stream("invoice_pieces"), read_lines(stream_reader(spark), pieces)).catch_up()
+        lines = read_lines(stream_reader(spark), pieces)
+        return RawPiecesIngest(warehouse.stream("invoice_pieces"), lines, invoices).catch_up()
     lines = RawTables(spark, source).stream("invoice_file_lines")
-    return InvoiceFilesIngest(warehouse.stream("invoice_files"), lines).catch_up()
+    return InvoiceFilesIngest(warehouse.stream("invoice_files"), lines, invoices).catch_up()
 
 
 def stream_daily_status_amounts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

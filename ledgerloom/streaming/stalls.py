@@ -10,7 +10,7 @@ from ledgerloom.operators.timeline import Timeline
 from ledgerloom.sources.schemas import UPDATE_ORDER
 from ledgerloom.storage.folders import Folder
 from ledgerloom.streaming.job import StreamJob
-from ledgerloom.streaming.tables import LatestRows, LiveTable
+from ledgerloom.streaming.tables import Greatest, LatestRows, LiveTable
 
 WAITING_STATUSES = ("pending", "processing")
 MAX_SILENCE = timedelta(days=7)
@@ -27,12 +27,15 @@ class StalledInvoices(StreamJob):
     def __init__(self, folder: Folder, updates: DataFrame) -> None:
         waiting = ~F.col("is_deleted") & is_one_of("status", WAITING_STATUSES)
         super().__init__(folder, updates.select(*_UPDATE, "updated_at", waiting.alias("waiting")))
-        self.updates = LiveTable(folder / "updates", _UPDATE | {"updated_at": "timestamp_ntz", "waiting": "boolean"})
+        time = {"updated_at": "timestamp_ntz"}
+        self.updates = LiveTable(folder / "updates", _UPDATE | time | {"waiting": "boolean"}, found_by="invoice_id")
+        self.clock = Greatest(folder / "clock", time)
         times = dict.fromkeys(["stalled_since", "resumed_at"], "timestamp_ntz")
-        self.waits = LatestRows(folder / "waits", _UPDATE | times, keys=["invoice_id", "update_id"])
+        self.waits = LatestRows(folder / "waits", _UPDATE | times, ["invoice_id", "update_id"], found_by="invoice_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new = self.updates.add(batch_id, batch)
+        self.clock.add(batch_id, new)
         touched = new.select("invoice_id").distinct()
         history = new.union(self.updates.read(before=batch_id, among=touched))
         waits = (
@@ -45,5 +48,5 @@ class StalledInvoices(StreamJob):
         self.waits.replace(batch_id, self.waits.read(before=batch_id, among=touched), waits)
 
     def result(self) -> DataFrame:
-        clock = self.updates.read().agg(F.max("updated_at")).scalar()
+        clock = self.clock.read().scalar()
         return self.waits.read().where(F.coalesce("resumed_at", clock) - F.col("stalled_since") > MAX_SILENCE)

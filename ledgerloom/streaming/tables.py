@@ -1,19 +1,21 @@
 """Tables that micro-batches change. A batch writes only its own changes, once, under its id.
 
 Reading folds the changes together. Now and then the fold is stored as a new base, so that readers
-have fewer changes to go through.
+have fewer changes to go through. Files are sorted by a bucket of the key that batches look up, so a
+batch reads only the Parquet pages that hold its keys.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from math import inf
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.logic import any_of
 from ledgerloom.operators.joins import skewed_lookup
 from ledgerloom.operators.ranking import last_per_key
+from ledgerloom.operators.skew import is_small
 from ledgerloom.storage.folders import Folder
 from ledgerloom.storage.tables import Journal, Version
 
@@ -22,15 +24,27 @@ from ledgerloom.storage.tables import Journal, Version
 BATCHES_PER_BASE = 16
 GROWTH_PER_BASE = 0.25
 
+# Keys are hashed to this many buckets, which bounds what a batch collects to skip the others.
+BUCKETS = 1 << 16
+
+# A page is the least that a reader can skip, whereas a dictionary would have to be read whole.
+SMALL_PAGES = {"parquet.page.row.count.limit": "128", "parquet.enable.dictionary": "false"}
+
 _BASE = "base"
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """The rows of all batches so far. ``columns`` maps names to SQL types."""
+    """The rows of all batches so far. ``columns`` maps names to SQL types.
+
+    Batches look rows up by the column ``found_by``, and may ask for those from some ``time`` on. A change to
+    a row never moves its time back.
+    """
 
     folder: Folder
     columns: Mapping[str, str]
+    found_by: str | None = field(default=None, kw_only=True)
+    time: str | None = field(default=None, kw_only=True)
 
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows, unless an earlier try of that batch did; return them as stored."""
@@ -39,7 +53,8 @@ class LiveTable:
     def read(self, before: float = inf, among: DataFrame | None = None) -> DataFrame:
         """The table as it stood before the batch ``before``, which is what a replay of that batch must see.
 
-        ``among`` holds distinct values of some key columns; other rows are dropped ahead of the fold.
+        ``among`` holds distinct values of some key columns, ``found_by`` included, and perhaps the time ``since``
+        which each is wanted. Other rows are dropped ahead of the fold.
         """
         _, journal = self._journal(before)
         entries = [entry for key, entry in journal.entries().items() if key == _BASE or int(key) < before]
@@ -48,12 +63,34 @@ class LiveTable:
             return self.folder.spark.range(1).select(*nulls).limit(0)
         rows = Version.read(*entries)
         if among is not None:
-            rows = skewed_lookup(rows, among, *among.columns, how="semi")
+            rows = self._matching(rows, among)
         return (self._fold(rows) if len(entries) > 1 else rows).select(*self.columns)
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _matching(self, rows: DataFrame, among: DataFrame) -> DataFrame:
+        keys, is_timed = among.drop("since").columns, "since" in among.columns
+        if not is_small(rows):
+            earliest = F.min("since").cast("string") if is_timed else F.lit(None)
+            buckets, since = among.agg(F.collect_set(self._bucket()), earliest).first()
+            if not buckets:
+                return rows.limit(0)
+            if len(buckets) < BUCKETS / 8:
+                rows = rows.where(f"bucket IN ({', '.join(map(str, buckets))})")
+            if since:
+                rows = rows.where(F.col(self.time) >= F.lit(since).cast(self.columns[self.time]))
+        matching = skewed_lookup(rows, among, *keys, how="inner")
+        return matching.where(F.col(self.time) >= F.col("since")).drop("since") if is_timed else matching
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.col(self.found_by).cast(self.columns[self.found_by])), F.lit(BUCKETS))
+
+    def _in_file_order(self, rows: DataFrame) -> DataFrame:
+        if not self.found_by:
+            return rows
+        return rows.withColumn("bucket", self._bucket()).sortWithinPartitions("bucket", self.time or self.found_by)
+
     def _stamped(self, rows: DataFrame, batch_id: int, live: bool = True) -> DataFrame:
         typed = (F.col(name).cast(sql_type) for name, sql_type in self.columns.items())
         return rows.select(*typed, F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(live).alias("live"))
@@ -64,20 +101,34 @@ class LiveTable:
 
     def _store(self, batch_id: int, changes: DataFrame) -> DataFrame:
         first_batch, journal = self._journal(batch_id)
-        stored = journal.append(changes, str(batch_id))
+        stored = journal.append(self._in_file_order(changes), str(batch_id))
         if batch_id + 1 - first_batch >= max(BATCHES_PER_BASE, GROWTH_PER_BASE * first_batch):
             base = self._stamped(self._fold(journal.read()), batch_id)
-            Journal(self.folder / f"from-{batch_id + 1}").append(base, _BASE)
+            self._journal_from(batch_id + 1).append(self._in_file_order(base), _BASE)
         return stored
 
     def _journal(self, batch_id: float) -> tuple[int, Journal]:
         """The journal of the last base stored before ``batch_id``, and the first batch that it takes."""
         starts = sorted((int(name.removeprefix("from-")) for (name,) in self.folder.find("from-*")), reverse=True)
         for start in starts:
-            journal = Journal(self.folder / f"from-{start}")
+            journal = self._journal_from(start)
             if 0 < start <= batch_id and journal.entry(_BASE).exists():
                 return start, journal
-        return 0, Journal(self.folder / "from-0")
+        return 0, self._journal_from(0)
+
+    def _journal_from(self, batch_id: int) -> Journal:
+        return Journal(self.folder / f"from-{batch_id}", SMALL_PAGES if self.found_by else {})
+
+
+@dataclass(frozen=True)
+class Greatest(LiveTable):
+    """One row, with the greatest value of each column so far."""
+
+    def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        return super().add(batch_id, self._fold(rows))
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return rows.agg(*(F.max(name).alias(name) for name in self.columns))
 
 
 @dataclass(frozen=True)

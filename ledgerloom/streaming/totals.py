@@ -53,6 +53,7 @@ class CurrentStatusTotals(StreamJob):
             folder / "invoices",
             {"invoice_id": "bigint", "is_deleted": "boolean", **group, "amount_usd": "decimal(23,8)"},
             keys=["invoice_id"],
+            found_by="invoice_id",
         )
         self.totals = RunningSums(
             folder / "totals", {**group, "invoices": "bigint", "amount_usd": "decimal(38,8)"}, keys=list(group)

@@ -1,15 +1,22 @@
 """However the input is cut up, ordered or interrupted, each stream ends at its batch answer."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerloom.models.daily_fact import BALANCE
+from ledgerloom.models.queries import frozen_mapping_extend
+from ledgerloom.period import Period
+from ledgerloom.plans.queries import core_load_run, first_load_from_files
+from ledgerloom.sources.queries import invoice_files_load
 from ledgerloom.sources.raw import RawTables
 from ledgerloom.sources.schemas import INVOICE_HEADER
 from ledgerloom.storage.folders import Folder
+from ledgerloom.storage.warehouse import FACT, Warehouse
 from ledgerloom.streaming import queries, tables
 from ledgerloom.streaming.feed_quality import FeedQuality
+from ledgerloom.streaming.ingest import InvoiceFilesIngest
 from ledgerloom.streaming.job import StreamJob
 from tests.comparison import assert_matches_sql, values
 from tests.made_up import FEED_START, deliver, invoice, messy_tables, organization, update, write_source
@@ -102,6 +109,44 @@ def test_csv_files_are_ingested_once_as_they_arrive(spark, empty, tmp_path):
     assert values(report.drop("file_name")) == [(1, 1, 1, 5), (2, 1, 1, 10)]
 
 
+def test_a_streamed_piece_reaches_the_next_load_once_despite_a_crash(spark, tmp_path, monkeypatch):
+    def pieces(name: str, *lines: str) -> str:
+        (tmp_path / name).mkdir()
+        (tmp_path / name / f"{name}.csv").write_text("\n".join([INVOICE_HEADER, *lines]))
+        return str(tmp_path / name)
+
+    period, output = Period(date(2024, 1, 1), date(2024, 6, 30)), str(tmp_path / "warehouse")
+    source = write_source(tmp_path, organizations=[organization(1, period.first_day)])
+    # The last line is corrupted on purpose.
+    first, later = pieces("first", "1,1,,1,,paid,,,,10,,1,"), pieces("later", '2,2,,1,"a\nb",paid,,,,5,,1,', "cut")
+    first_load_from_files(spark, source, output, period, pieces=first)
+    with monkeypatch.context() as after_all_writes, pytest.raises(StreamingQueryException, match="power cut"):
+        die_after(after_all_writes, InvoiceFilesIngest, "apply")
+        queries.stream_invoice_files_ingest(spark, source, output, later)
+    queries.stream_invoice_files_ingest(spark, source, output, later)
+
+    assert values(frozen_mapping_extend(spark, output, output), "parent_invoice_id", "added") == [(1, False), (2, True)]
+    core_load_run(spark, output, output, period)
+    warehouse = Warehouse.at(spark, output)
+    assert values(warehouse.model(FACT).read(), "dt", BALANCE)[-1] == (period.last_day, 15)
+    ((file_name, *rejected),) = values(warehouse.landed("invoices").rejected(), "file_name", "line_no", "line")
+    assert file_name.endswith("/later.csv") and rejected == [4, "cut"]
+    assert values(invoice_files_load(spark, source, output, first), "invoice_id") == [(1,)]
+
+
+@pytest.mark.parametrize("query", [query for query, streamed in STREAMS.items() if "invoice_updates" in streamed])
+def test_a_small_batch_reads_a_small_part_of_the_history(feed, configure, task_metrics, query):
+    def changes(numbers: range) -> list[dict]:
+        statuses = ("paid", "failed", "pending")
+        states = {n: invoice(n % 10_000, statuses[n % 3], "1", invoice_id=n % 20_000) for n in numbers}
+        return [update(100 * n, timedelta(minutes=n), state) for n, state in states.items()]
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    feed(query, invoice_updates=changes(range(60_000)))
+    tasks = task_metrics(lambda: feed(query, invoice_updates=changes(range(60_000, 60_002))))
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 60_000 / 10
+
+
 def test_a_late_payment_withdraws_an_alert(feed):
     def paid(number: int, day: int) -> dict:
         return update(number, timedelta(days=day), invoice(1, "paid", "10", invoice_id=number))
