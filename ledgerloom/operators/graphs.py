@@ -8,10 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup, skewed_lookup
+from ledgerloom.operators.joins import skewed_lookup
+from ledgerloom.operators.skew import is_small
 from ledgerloom.storage.scratch import stage
 
-# Joins per pass. Three make every unfinished walk four times as long.
+# Joins per pass over a graph that is small enough to broadcast. Three make every unfinished walk four times as
+# long. A large graph gets one, so that nodes at which many walks meet are known from the stored pass before.
 _JUMPS = 3
 
 
@@ -58,8 +60,8 @@ def _climb(edges: DataFrame) -> DataFrame:
     while True:
         known = reduce(DataFrame.union, ended, walking)
         onward = known.selectExpr("node AS reached", "reached AS beyond", "depth AS further", "ended AS ends")
-        for _ in range(_JUMPS):
-            walking = lookup(walking, onward, "reached").selectExpr(
+        for _ in range(_JUMPS if is_small(onward) else 1):
+            walking = skewed_lookup(walking, onward, "reached").selectExpr(
                 "node",
                 "coalesce(beyond, reached) AS reached",
                 "depth + coalesce(further, 0) AS depth",

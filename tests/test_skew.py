@@ -4,16 +4,18 @@ The thresholds of adaptive execution are scaled down with the data, and Spark's
 shuffled rows each task read.
 """
 
-import json
-from pathlib import Path
+from datetime import timedelta
 
 import pytest
 
 from ledgerloom.catalog import queries
+from ledgerloom.operators.graphs import resolve_roots
 from ledgerloom.operators.joins import lookup, skewed_lookup
 from ledgerloom.sources.raw import RawTables
 from ledgerloom.sources.schemas import TABLES
+from ledgerloom.streaming.queries import stream_failure_bursts, stream_payment_enrichment
 from tests.comparison import database
+from tests.made_up import deliver, invoice, organization, update, write_source
 
 SMALL_CLUSTER = {
     "spark.sql.shuffle.partitions": 32,
@@ -76,20 +78,13 @@ def skewed(large_sample, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def busiest_task(spark, configure, as_if_large):
+def busiest_task(configure, as_if_large, task_metrics):
     """Build and run a query; give the most shuffled rows that any of its tasks read."""
     configure(SMALL_CLUSTER)
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
-    listeners = spark.sparkContext._jsc.sc().listenerBus()
 
     def measure(query) -> int:
-        listeners.waitUntilEmpty()
-        with log.open() as events:
-            events.seek(0, 2)
-            query().write.format("noop").mode("append").save()
-            listeners.waitUntilEmpty()
-            tasks = [json.loads(event) for event in events if '"Task Metrics"' in event]
-        return max(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+        tasks = task_metrics(lambda: query().write.format("noop").mode("append").save())
+        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
 
     return measure
 
@@ -106,3 +101,23 @@ def test_both_lookups_spread_a_key_that_a_plain_join_would_not(spark, configure,
     assert busiest_task(lambda: lookup(raw.invoices, listed, "organization_id")) < invoice_rows / 8
     configure({"spark.sql.adaptive.enabled": False})
     assert busiest_task(lambda: skewed_lookup(raw.invoices, listed, "organization_id")) < invoice_rows / 8
+
+
+@pytest.mark.parametrize(("stream", "status"), [(stream_failure_bursts, "failed"), (stream_payment_enrichment, "paid")])
+def test_a_late_update_to_a_hot_organization_needs_no_help(spark, configure, busiest_task, tmp_path, stream, status):
+    def change(number: int) -> dict:
+        state = invoice(number if number % 3 else 0, status, "1", invoice_id=number)
+        return update(number, timedelta(minutes=number), state)
+
+    configure({"spark.sql.adaptive.skewJoin.enabled": False})
+    source, output = write_source(tmp_path, invoice_updates=list(map(change, range(1, 9000)))), str(tmp_path / "out")
+    stream(spark, source, output)
+    deliver(source, "invoice_updates", [change(0)])
+    deliver(source, "organization_updates", [update(0, timedelta(0), organization(0, None))])
+    assert 0 < busiest_task(lambda: stream(spark, source, output)) < 9000 / 8
+
+
+def test_walks_that_meet_at_one_root_need_no_help_either(spark, configure, busiest_task):
+    configure({"spark.sql.adaptive.skewJoin.enabled": False})
+    links = spark.range(1, 9000).selectExpr("id AS node", "greatest(id - 3000, 0) AS parent")
+    assert 0 < busiest_task(lambda: resolve_roots(links)) < 9000 / 8
