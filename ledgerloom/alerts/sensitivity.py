@@ -9,8 +9,10 @@ from ledgerloom.alerts.balance import ratio_alerts
 from ledgerloom.functions.money import with_usd
 from ledgerloom.models.balances import balance_steps
 from ledgerloom.models.invoice_dates import drawn_date, parent_origins
+from ledgerloom.models.statuses import MOVES_BALANCE
 from ledgerloom.operators.joins import skewed_lookup
 from ledgerloom.period import Period
+from ledgerloom.storage.scratch import stage
 
 
 def alerts_by_draw(
@@ -19,16 +21,20 @@ def alerts_by_draw(
     """Each organization's alert days under the frozen dates, beside those under a fresh draw for each seed.
 
     An organization that alerts under every draw has a real jump; one that alerts only now and then
-    owes it to the dates. All draws go through one plan, each as an organization of its own.
+    owes it to the dates. Only parents with a frozen date are drawn anew, so every draw holds the same
+    invoices; one with no known creation keeps its date. All draws go through one plan, each as an organization
+    of its own.
     """
     if not seeds:
         raise ValueError("at least one fresh draw is needed")
-    days = (
+    fresh = (F.coalesce(drawn_date(seed), "random_date") for seed in seeds)
+    days = stage(
         parent_origins(dimension, invoices)
-        .join(invoice_dates, "parent_invoice_id", "left")
-        .select("parent_invoice_id", F.array("random_date", *map(drawn_date, seeds)).alias("days"))
+        .join(invoice_dates.where("random_date IS NOT NULL"), "parent_invoice_id")
+        .select("parent_invoice_id", F.array("random_date", *fresh).alias("days")),
+        "drawn-days",
     )
-    dated = with_usd(skewed_lookup(invoices, days, "parent_invoice_id", how="inner"))
+    dated = with_usd(skewed_lookup(invoices.where(MOVES_BALANCE), days, "parent_invoice_id", how="inner"))
     steps = balance_steps(
         _apart_by_draw(dimension.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(len(seeds)))))),
         _apart_by_draw(dated.select("*", F.posexplode("days").alias("draw", "dt"))),

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import cents, usd_sum, with_usd
+from ledgerloom.functions.money import cents, times_count, usd_sum, with_usd
 from ledgerloom.models.balances import balance_steps
 from ledgerloom.models.invoice_dates import MAX_OFFSET_DAYS, MIN_OFFSET_DAYS, invoices_by_day, parent_origins
 from ledgerloom.models.organizations import creation_day, earliest_creations
-from ledgerloom.models.statuses import PAID
+from ledgerloom.models.statuses import MOVES_BALANCE, PAID
 from ledgerloom.operators.joins import lookup, skewed_lookup
 from ledgerloom.period import Period
+from ledgerloom.storage.scratch import stage
 
 
 def invoice_coverage(dimension: DataFrame, invoices: DataFrame, invoice_dates: DataFrame, period: Period) -> DataFrame:
@@ -69,14 +70,22 @@ def mapping_drift(dimension: DataFrame, invoices: DataFrame, invoice_dates: Data
 
 def overstatements(dimension: DataFrame, invoices: DataFrame, invoice_dates: DataFrame, period: Period) -> DataFrame:
     """The closing balances that would differ if each organization were listed once and no invoice row were copied."""
+    distinct = invoices.where(MOVES_BALANCE).groupBy(*invoices.columns).agg(F.count("*").alias("copies"))
+    with_copies = times_count(F.col("amount_usd"), F.col("copies"))
+    daily = stage(
+        invoices_by_day(distinct, invoice_dates, origin=invoices)
+        .groupBy("organization_id", "dt", "status")
+        .agg(F.sum(with_copies).alias("reported_usd"), F.sum("amount_usd").alias("without_repeats_usd")),
+        "daily-amounts",
+    )
 
-    def closing(listed: DataFrame, billed: DataFrame, name: str) -> DataFrame:
-        steps = balance_steps(listed, invoices_by_day(billed, invoice_dates), period)
+    def closing(listed: DataFrame, name: str) -> DataFrame:
+        steps = balance_steps(listed, daily.withColumnRenamed(name, "amount_usd"), period)
         return steps.groupBy("organization_id").agg(F.max_by("balance_usd", "dt").alias(name))
 
     return (
-        closing(dimension, invoices, "reported_usd")
-        .join(closing(earliest_creations(dimension), invoices.distinct(), "without_repeats_usd"), "organization_id")
+        closing(dimension, "reported_usd")
+        .join(closing(earliest_creations(dimension), "without_repeats_usd"), "organization_id")
         .withColumn("overstated_usd", cents(F.expr("reported_usd - without_repeats_usd")))
         .where("overstated_usd <> 0")
     )

@@ -3,16 +3,16 @@
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import cents, usd_sum, with_usd
+from ledgerloom.functions.parsing import matches
 from ledgerloom.functions.text import is_one_of
 from ledgerloom.functions.times import month_of
 from ledgerloom.models.statuses import OUTSTANDING_STATUSES, PAID
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, skewed_lookup
 from ledgerloom.operators.median import lower_median
-from ledgerloom.operators.ranking import last_per_key
 from ledgerloom.storage.scratch import stage
 
 # A rate is an outlier beyond this share of the usual rate.
@@ -21,6 +21,10 @@ RATE_TOLERANCE = Decimal("0.20")
 # A payment doesn't match its invoice beyond this share of the invoiced value.
 SETTLEMENT_TOLERANCE = Decimal("0.01")
 
+# Open invoices are revalued only under a well-formed currency code, at the median of at least this many rates.
+CURRENCY_CODE = "[A-Z]{3}"
+MIN_QUOTES = 5
+
 
 def rate_outliers(dated: DataFrame) -> DataFrame:
     """The invoices whose rate is far from the median of their currency and month, with the USD at stake."""
@@ -41,8 +45,8 @@ def filled_rates(dated: DataFrame) -> DataFrame:
 
     Rates are carried forward over one row per currency and day, and only then joined to the invoices.
     """
-    unrated = dated.where("fx_rate IS NULL")
-    rates = lower_median(dated.where("fx_rate > 0"), ["currency", "dt"], "fx_rate", "rate")
+    unrated = stage(dated.where("fx_rate IS NULL").select("invoice_id", "currency", "dt", "amount"), "unrated")
+    rates = lower_median(_quotes(dated.where("fx_rate > 0")), ["currency", "dt"], "fx_rate", "rate", weight="quotes")
     # A day's rate sorts ahead of the row that asks for it.
     so_far = Window.partitionBy("currency").orderBy("dt", F.asc_nulls_last("rate"))
     in_force = (
@@ -52,22 +56,44 @@ def filled_rates(dated: DataFrame) -> DataFrame:
         .withColumn("filled_rate", F.last("rate", ignorenulls=True).over(so_far))
         .where("rate IS NULL")
     )
-    return lookup(unrated, in_force, "currency", "dt").selectExpr(
+    return skewed_lookup(unrated, in_force, "currency", "dt").selectExpr(
         "invoice_id", "currency", "dt", "rate_dt", "filled_rate", "amount * filled_rate AS amount_usd"
     )
 
 
 def revaluations(dated: DataFrame, as_of: date) -> DataFrame:
-    """What is outstanding in each currency on ``as_of``, in USD as booked and at the currency's latest median rate."""
-    known = dated.where((F.col("dt") <= as_of) & (F.col("fx_rate") > 0))
-    rates = last_per_key(lower_median(known, ["currency", "dt"], "fx_rate", "rate"), ["currency"], ["dt"])
+    """What is outstanding in each currency on ``as_of``, in USD as booked and at the currency's latest rate.
+
+    That rate is the median of the last day with enough invoices to outvote a wrong one. A currency without such
+    a day, or whose code is not three capitals, has no rate and no gain. ``unrevalued_rows`` counts its invoices,
+    and those of the other currencies that lack an amount or a positive rate.
+    """
+    outstanding = is_one_of("status", OUTSTANDING_STATUSES)
+    open_amount = F.when(outstanding & (F.col("fx_rate") > 0), F.col("amount"))
+    quotes = _quotes(
+        dated.where(F.col("dt") <= as_of),
+        F.count_if(outstanding).alias("open_rows"),
+        F.count(open_amount).alias("valued_rows"),
+        cents(F.sum(open_amount)).alias("amount"),
+    )
+    sound = quotes.where((F.col("fx_rate") > 0) & matches(F.col("currency"), CURRENCY_CODE))
+    busy_days = sound.groupBy("currency", "dt").agg(F.sum("quotes").alias("quotes")).where(f"quotes >= {MIN_QUOTES}")
+    latest = sound.join(busy_days.groupBy("currency").agg(F.max("dt").alias("dt")), ["currency", "dt"])
+    rates = lower_median(latest, ["currency", "dt"], "fx_rate", "rate", weight="quotes")
     return (
-        known.where(is_one_of("status", OUTSTANDING_STATUSES) & F.isnotnull("amount"))
+        with_usd(quotes.where("open_rows > 0"))
         .groupBy("currency")
-        .agg(F.count("*").alias("invoice_rows"), cents(F.sum("amount")).alias("amount"), usd_sum().alias("booked_usd"))
-        .join(rates.withColumnRenamed("dt", "rate_dt"), "currency")
+        .agg(
+            F.sum("open_rows").alias("invoice_rows"),
+            F.sum("valued_rows").alias("valued_rows"),
+            usd_sum("amount").alias("amount"),
+            usd_sum().alias("booked_usd"),
+        )
+        .join(rates.withColumnRenamed("dt", "rate_dt"), "currency", "left")
         .withColumn("revalued_usd", cents(F.expr("amount * rate")))
         .withColumn("gain_usd", cents(F.expr("revalued_usd - booked_usd")))
+        .withColumn("unrevalued_rows", F.expr("invoice_rows - IF(rate IS NULL, 0, valued_rows)"))
+        .drop("valued_rows")
     )
 
 
@@ -89,3 +115,8 @@ def settlement_gaps(invoices: DataFrame) -> DataFrame:
             F.count_if(mismatched).alias("mismatched_rows"),
         )
     )
+
+
+def _quotes(dated: DataFrame, *measures: Column) -> DataFrame:
+    """How many invoices quote each rate, by currency and day. It is staged, so that they are read only once."""
+    return stage(dated.groupBy("currency", "dt", "fx_rate").agg(F.count("*").alias("quotes"), *measures), "quotes")

@@ -149,7 +149,8 @@ def missing_fx_rate_fill(spark: SparkSession, source: str) -> DataFrame:
 def open_invoice_revaluation(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """What exchange rates have added to or taken from the unpaid invoices since they were booked.
 
-    One row per currency, over its outstanding invoices that have an amount and a positive rate.
+    One row per currency as written, null included. The gain is null where the code is malformed or too few
+    invoices vouch for a rate, and ``unrevalued_rows`` counts the invoices that it leaves out.
     """
     return exchange_rates.revaluations(Books(spark, source).dated, as_of or today())
 

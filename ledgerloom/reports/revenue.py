@@ -11,6 +11,7 @@ from ledgerloom.models.organizations import countries, creation_day, earliest_cr
 from ledgerloom.models.statuses import MOVES_BALANCE, PAID, REFUNDED
 from ledgerloom.operators.days import expand_months
 from ledgerloom.operators.ranking import top_per_group
+from ledgerloom.storage.scratch import stage
 
 # The levels of the country and month report below the total, in the order of their grouping ids.
 LEVELS = ["country_month", "country", "month"]
@@ -58,14 +59,15 @@ def enriched_organizations(dimension: DataFrame, invoices: DataFrame) -> DataFra
 
 def country_months(organizations: DataFrame, dated: DataFrame) -> DataFrame:
     """Paid and refunded USD by country and month, with subtotals for both and a grand total."""
-    monthly = (
+    monthly = stage(
         dated.where(MOVES_BALANCE)
         .groupBy("organization_id", month_of("dt").alias("month"))
         .agg(
             F.count("*").alias("invoice_rows"),
             sum_where("amount_usd", PAID).alias("paid_usd"),
             sum_where("amount_usd", REFUNDED).alias("refunded_usd"),
-        )
+        ),
+        "monthly-amounts",
     )
     measures = [
         F.zeroifnull(F.sum("invoice_rows")).alias("invoice_rows"),
@@ -87,12 +89,13 @@ def country_months(organizations: DataFrame, dated: DataFrame) -> DataFrame:
 
 def top_payers(dated: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` organizations that paid most in each month, with their share of its payments."""
-    payers = (
+    payers = stage(
         dated.where(PAID)
         .where("organization_id IS NOT NULL")
         .groupBy(month_of("dt").alias("month"), "organization_id")
         .agg(usd_sum().alias("paid_usd"))
-        .where("paid_usd > 0")
+        .where("paid_usd > 0"),
+        "payers",
     )
     months = payers.groupBy("month").agg(F.sum("paid_usd").cast("double").alias("month_usd"))
     through_position = F.sum("paid_usd").over(Window.partitionBy("month").orderBy("position"))
