@@ -13,7 +13,7 @@ from ledgerloom.period import Period
 from ledgerloom.quality.checks import KeyCheck, key_failures
 from ledgerloom.quality.profiles import column_profile, repeated_keys
 from ledgerloom.quality.reconciliation import invoice_coverage, mapping_drift, overstatements, payment_date_issues
-from ledgerloom.quality.run_results import incidents, result_items, weekly_check_history
+from ledgerloom.quality.run_results import incidents, missing_verdicts, result_items, weekly_check_history
 from ledgerloom.quality.screening import screen_invoices, screening_report
 from ledgerloom.quality.suite import FIRST_PAYMENT_AFTER_CREATION
 from ledgerloom.storage.warehouse import Warehouse
@@ -161,3 +161,13 @@ def check_incidents(spark: SparkSession, source: str) -> DataFrame:
     One row per workflow, check and stretch of failing runs. ``recovered_at`` is null while it still fails.
     """
     return incidents(result_items(Books(spark, source).read("run_results")))
+
+
+def unreported_checks(spark: SparkSession, source: str) -> DataFrame:
+    """The checks that a task had to run but left without a verdict, so that silence isn't taken for a pass.
+
+    One row per task run and check, with the ``reason``: no_document, unreadable, absent or no_count. The last
+    earlier verdict of the same workflow and task stands beside it.
+    """
+    books = Books(spark, source)
+    return missing_verdicts(books.read("run_results"), books.read("check_nodes"))

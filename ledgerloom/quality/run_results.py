@@ -1,38 +1,86 @@
 """The JSON result documents that check tasks leave behind."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.partitions import on_all_cores
 from ledgerloom.operators.timeline import Timeline
+from ledgerloom.quality.checks import ALERT_TAG
 from ledgerloom.storage.scratch import stage
 
-ITEM_SCHEMA = "unique_id STRING, failures BIGINT, compiled_code STRING"
+# Every JSON string, key or value, is parsed with an underscore put in front. That tells an item that is
+# an object from a string that only spells one.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
+_ITEM_SCHEMA = "_unique_id STRING, _failures BIGINT, _compiled_code STRING"
 
 # Items stay text at first, so that one of the wrong shape doesn't void its neighbours.
-_SEALED_SCHEMA = "ARRAY<STRUCT<results: ARRAY<STRING>, seal: BIGINT>>"
+_SEALED_SCHEMA = "ARRAY<STRUCT<_results: ARRAY<STRING>, seal: BIGINT>>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def result_items(run_results: DataFrame) -> DataFrame:
-    """Each task's row once per check in its ``document``, with the check's first result item.
+def with_items(run_results: DataFrame) -> DataFrame:
+    """Add the ``unique_id``, ``failures`` and ``compiled_code`` of each object in the ``document`` as ``items``.
 
-    A document that is not wholly valid JSON gives no rows. Spark's parser would overlook text after the
-    first value, so the document is parsed as the head of an array that must go on to a seal.
+    They are null unless the document is wholly valid JSON with a list of results. Spark's parser would overlook
+    text after the first value, so the document is parsed as the head of an array that must go on to a seal.
     """
-    seal = F.xxhash64("document")
-    sealed = F.concat(F.lit("["), "document", F.lit(',{"seal":'), seal, F.lit("}]"))
+
+    def unmarked(item: Column) -> Column:
+        unique_id, code = (F.regexp_replace(item[name], "^_", "") for name in ("_unique_id", "_compiled_code"))
+        return F.struct(unique_id.alias("unique_id"), item["_failures"].alias("failures"), code.alias("compiled_code"))
+
+    seal, marked = F.xxhash64("document"), F.regexp_replace("document", _JSON_STRING, '"_$1')
+    sealed = F.concat(F.lit("["), marked, F.lit(',{"seal":'), seal, F.lit("}]"))
     is_whole = (F.size("parsed") == 2) & (F.get("parsed", 1).seal == seal)
-    items = F.transform(F.get("parsed", 0).results, lambda item: F.from_json(item, ITEM_SCHEMA))
+    objects = F.filter(F.get("parsed", 0)["_results"], lambda item: item.startswith("{"))
+    items = F.transform(F.transform(objects, lambda item: F.from_json(item, _ITEM_SCHEMA)), unmarked)
+    parsed = on_all_cores(run_results).withColumn("parsed", F.from_json(sealed, _SEALED_SCHEMA, _STRICT))
+    return parsed.withColumn("items", F.when(is_whole, items)).drop("parsed")
+
+
+def result_items(run_results: DataFrame) -> DataFrame:
+    """Each task's row once per check in its ``document``, with the check's first item; none if it is unreadable."""
     firsts = F.filter("items", lambda item, index: F.array_position("items.unique_id", item.unique_id) == index + 1)
     task = [column for column in run_results.columns if column != "document"]
     # A plain inline could add a filter for empty lists, which would parse every document once more.
+    return with_items(run_results).select(*task, F.inline_outer(firsts)).where("unique_id IS NOT NULL")
+
+
+def missing_verdicts(run_results: DataFrame, check_nodes: DataFrame) -> DataFrame:
+    """The checks that a task owed a count for but gave none, each with the ``reason`` and its last real count.
+
+    The task ``test.X`` owes one for each check that depends on ``model.X`` alone.
+    """
+    model = F.get("depends_on", 0)
+    owed = check_nodes.where((F.size(F.array_distinct("depends_on")) == 1) & model.startswith("model.")).select(
+        F.concat(F.lit("test"), F.substr(model, F.lit(len("model.")))).alias("task_id"),
+        "unique_id",
+        F.array_contains("tags", ALERT_TAG).eqNullSafe(True).alias("alerting"),
+    )
+    position = F.array_position("items.unique_id", F.col("unique_id")).cast("int")
+    failures = F.get("items.failures", position - 1)
+    reason = (
+        F.when(F.zeroifnull(F.octet_length("document")) == 0, "no_document")
+        .when(F.isnull("items"), "unreadable")
+        .when(position == 0, "absent")
+        .when(failures.isNull() | (failures < 0), "no_count")
+    )
+    verdict = F.struct(F.col("started_at").alias("last_verdict_at"), failures.alias("last_failures"))
+    duties = with_items(run_results.where(F.col("task_id").startswith("test."))).join(owed, "task_id")
+    duties = duties.select(
+        F.struct("unique_id", "dag_id", "task_id").alias("duty"),
+        "result_id",
+        "run_id",
+        "started_at",
+        "alerting",
+        reason.alias("reason"),
+        F.when(failures >= 0, verdict).alias("verdict"),
+    )
     return (
-        on_all_cores(run_results)
-        .withColumn("parsed", F.from_json(sealed, _SEALED_SCHEMA, _STRICT))
-        .withColumn("items", F.when(is_whole, items))
-        .select(*task, F.inline_outer(firsts))
-        .where("unique_id IS NOT NULL")
+        Timeline.of(stage(duties, "duties"), "duty", ["started_at", "result_id"])
+        .with_previous("last", "verdict")
+        .rows.where("reason IS NOT NULL")
+        .select("result_id", "duty.*", "run_id", "started_at", "reason", "alerting", "last.*")
     )
 
 

@@ -99,11 +99,11 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "organizations_text": [{"row_id": n, **_organization_text(random)} for n in range(200)],
         "run_results": [_run_result(random, n) for n in range(200)],
         "check_nodes": [
-            {"unique_id": "a", "depends_on": [], "tags": ["slack_test"]},
-            {"unique_id": "b", "depends_on": [], "tags": ["slack_test", None, "slack_test"]},
-            {"unique_id": "c", "depends_on": [], "tags": ["Slack_Test"]},
+            {"unique_id": "a", "depends_on": ["model.x"], "tags": ["slack_test"]},
+            {"unique_id": "b", "depends_on": ["model.x", "model.x"], "tags": ["slack_test", None, "slack_test"]},
+            {"unique_id": "c", "depends_on": ["model.x", "model.y"], "tags": ["Slack_Test"]},
             {"unique_id": "d", "depends_on": [], "tags": []},
-            {"unique_id": "e", "depends_on": [], "tags": None},
+            {"unique_id": "e", "depends_on": ["model.y"], "tags": None},
         ],
     }
 
@@ -205,8 +205,8 @@ def _run_result(random: Random, result_id: int) -> dict:
     return {
         "result_id": result_id,
         "run_id": f"run {result_id // 3}",
-        "dag_id": "nightly",
-        "task_id": "check",
+        "dag_id": ("nightly", "hourly")[result_id % 7 == 0],
+        "task_id": ("test.x", "test.y", "check")[result_id % 3],
         "started_at": started_at,
         "ended_at": random.choice((None, started_at + timedelta(hours=9, microseconds=1500))),
         "log_url": random.choice((None, "https://example.com/log")),
