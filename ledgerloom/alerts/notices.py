@@ -8,23 +8,35 @@ from ledgerloom.quality.checks import ALERT_TAG
 from ledgerloom.storage.tables import Journal
 
 # The lines of each kind of message: a label, and the column that follows it.
-LOAD_LINES = {"Model": "model", "Run": "run_id", "Started": "started_at", "Checked": "checked_at", "Rule": "rule"}
-TASK_LINES = {
+_RUN_LINES = {
     "Workflow": "dag_id",
     "Task": "task_id",
     "Run": "run_id",
     "Started": "started_at",
     "Ended": "ended_at",
+    "Seconds": "duration_seconds",
     "Log": "log_url",
-    "Query": "compiled_code",
 }
+LOAD_LINES = _RUN_LINES | {"Failing rows": "failures_query"}
+TASK_LINES = _RUN_LINES | {"Query": "compiled_code"}
 
 
 def load_notices(results: DataFrame) -> DataFrame:
     """A notice for each alerting check that failed, from the stored check results of a load."""
     return (
         results.where("alerts AND NOT passed")
-        .select("run_id", "trial", "model", "check_name", "started_at", "checked_at", "failures", "rule")
+        .select(
+            "dag_id",
+            "run_id",
+            "task_id",
+            "check_name",
+            "started_at",
+            "ended_at",
+            _duration(),
+            "log_url",
+            "failures",
+            "failures_query",
+        )
         .withColumn("message", _message("check_name", LOAD_LINES))
     )
 
@@ -42,23 +54,28 @@ def task_notices(items: DataFrame, check_nodes: DataFrame) -> DataFrame:
             "run_id",
             "started_at",
             "ended_at",
-            seconds_between("started_at", "ended_at").cast("double").alias("duration_seconds"),
+            _duration(),
             "log_url",
             "failures",
             "compiled_code",
-            _message("unique_id", TASK_LINES).alias("message"),
         )
+        .withColumn("message", _message("unique_id", TASK_LINES))
     )
 
 
 def store_new_notices(journal: Journal, notices: DataFrame) -> DataFrame:
     """Append the task notices that the journal doesn't hold yet; return all that it holds."""
     if journal.exists():
-        notices = notices.join(journal.read(), ["result_id", "unique_id"], "anti")
-    journal.append(notices)
+        journal.extend(notices.join(journal.read(), ["result_id", "unique_id"], "anti"))
+    else:
+        journal.append(notices)
     return journal.read()
 
 
+def _duration() -> Column:
+    return seconds_between("started_at", "ended_at").cast("double").alias("duration_seconds")
+
+
 def _message(check: str, lines: dict[str, str]) -> Column:
     """A headline about the check in the column ``check``, and those of the ``lines`` that have a value."""
     headline = F.format_string("Check %s has %d failures.", check, "failures")

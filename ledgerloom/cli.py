@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.catalog import queries
 from ledgerloom.period import FIRST_DAY, Period
+from ledgerloom.plans.commands import change_feed_load, check_stored_models
 from ledgerloom.session import session_builder
 from ledgerloom.storage.tables import TableNotFound
 from ledgerloom.storage.warehouse import MODELS
@@ -21,9 +22,13 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 OPTIONS = {
     "source": {"required": True, "help": "folder of the raw tables"},
     "output": {"help": "folder to store tables in (default: a new one under spark.checkpoint.dir)"},
+    "warehouse": {"required": True, "help": "folder that a load has stored its tables in"},
     "pieces": {"help": "folder of CSV pieces (default: the source's table of lines)"},
     "run_id": {"help": "name of this run; give a stopped run's name to resume it"},
-    "model": {"choices": MODELS, "help": "the model to rebuild"},
+    "model": {"choices": MODELS, "help": "the model to work on"},
+    "discover_statuses": {"action": "store_true", "help": "give every status found in the invoices its columns"},
+    "dag_id": {"help": "name of the workflow, for the alert"},
+    "log_url": {"help": "address of the run's log, for the alert"},
     "by_month": {"action": "store_true", "help": "store the fact in one subfolder per month"},
     "as_of": {**_DAY, "help": "report date (default: today)"},
     "since": {**_DAY, "help": "first day to report on"},
@@ -58,8 +63,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerloom", description="Daily financial positions from raw invoices.")
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in queries().items():
-        purpose = inspect.getdoc(query)
+    for query in (*queries().values(), check_stored_models, change_feed_load):
+        name, purpose = query.__name__, inspect.getdoc(query)
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=purpose, argument_default=argparse.SUPPRESS)
         _add_options(command, query)

@@ -10,6 +10,7 @@ from ledgerloom.functions.money import balance_ratio, cents
 from ledgerloom.models.activity import active_days, before_day, listings, to_date, with_lead_in
 from ledgerloom.models.statuses import StatusColumns, status_columns
 from ledgerloom.operators.days import expand_days
+from ledgerloom.operators.partitions import shuffle_partitions
 from ledgerloom.period import Period
 from ledgerloom.sources.schemas import STATUSES
 
@@ -30,6 +31,13 @@ def daily_fact(
     Days before the first organization have a row with a null id, so that no date is missing.
     """
     period = period or Period()
+    return fact_of_listings(with_lead_in(listings(dimension, period), period), dated, period, statuses)
+
+
+def fact_of_listings(
+    listed: DataFrame, dated: DataFrame, period: Period, statuses: Iterable[str], day_before: DataFrame | None = None
+) -> DataFrame:
+    """The fact of the ``listed`` organizations. Totals carry on from the fact's rows of the ``day_before``, if any."""
     families = status_columns(statuses)
     through_day, earlier_days = to_date(), before_day()
     totals = {}
@@ -43,9 +51,15 @@ def daily_fact(
         PREVIOUS_BALANCE: cents(F.expr("total_previous_paid_amount_usd - total_previous_refunded_amount_usd")),
     }
     amounts = [family.daily for family in families]
+    spans = _with_quiet_spans(_daily_amounts(listed, dated, period, families), amounts)
+    if day_before is not None:
+        # That day takes part in the running sums as if its whole totals had been booked on it.
+        carried = day_before.select("organization_id", "dt", *(F.col(f.total).alias(f.daily) for f in families))
+        spans = spans.unionByName(carried, allowMissingColumns=True)
+        spans = spans.repartition(shuffle_partitions(spans), "organization_id")
     spans = (
-        _with_quiet_spans(_daily_amounts(dimension, dated, period, families), amounts)
-        .withColumns(totals)
+        spans.withColumns(totals)
+        .where("last_dt IS NOT NULL")
         .withColumns(balances)
         .withColumn(RATIO, balance_ratio(F.col(BALANCE), F.col(PREVIOUS_BALANCE)))
     )
@@ -54,7 +68,7 @@ def daily_fact(
     )
 
 
-def _daily_amounts(dimension: DataFrame, dated: DataFrame, period: Period, families: list[StatusColumns]) -> DataFrame:
+def _daily_amounts(listed: DataFrame, dated: DataFrame, period: Period, families: list[StatusColumns]) -> DataFrame:
     """Each status's amount on the active days. Sums are rounded before the pivot, which keeps its decimals narrow."""
 
     def amount(status_no: int) -> Column:
@@ -65,7 +79,7 @@ def _daily_amounts(dimension: DataFrame, dated: DataFrame, period: Period, famil
     # Statuses without columns share the number 0.
     status_no = F.zeroifnull(F.array_position(F.lit([family.status for family in families]), F.col("status")))
     active = active_days(
-        with_lead_in(listings(dimension, period), period),
+        listed,
         dated.withColumn("status_no", status_no),
         period,
         {"amount_usd": F.sum("amount_usd")},

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import usd_sum
-from ledgerloom.models.statuses import status_columns
+from ledgerloom.models.statuses import status_columns, statuses_of
 
 
 def status_report(invoices: DataFrame, fact: DataFrame, statuses: Iterable[str]) -> DataFrame:
@@ -30,3 +30,17 @@ def status_report(invoices: DataFrame, fact: DataFrame, statuses: Iterable[str])
         F.zeroifnull("count").alias("invoice_rows"),
         "column_total_usd",
     )
+
+
+def status_column_sums(fact: DataFrame) -> DataFrame:
+    """The sum of the daily, the total and the previous-total column of each of the fact's statuses."""
+    sums = (
+        F.struct(
+            F.lit(family.status).alias("status"),
+            F.lit(f"{kind}_{family.status}_amount_usd").alias("column_name"),
+            F.zeroifnull(F.sum(getattr(family, kind))).cast("decimal(28,2)").alias("column_sum"),
+        )
+        for family in status_columns(statuses_of(fact))
+        for kind in ("daily", "total", "total_previous")
+    )
+    return fact.agg(F.array(*sums).alias("sums")).select(F.inline("sums"))

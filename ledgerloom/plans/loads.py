@@ -1,6 +1,7 @@
-"""The regular load, a trial of it, and the first load from raw files."""
+"""The regular load, a trial of it, a review of what it stored, and the first load from raw files."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from ledgerloom.models.daily_fact import daily_fact
 from ledgerloom.models.invoice_dates import draw_dates, freeze_dates, invoices_by_day
 from ledgerloom.models.organizations import organization_dimension
+from ledgerloom.models.statuses import find_statuses
 from ledgerloom.period import Period
-from ledgerloom.plans.runs import Run
+from ledgerloom.plans.runs import Kind, Run, Workflow
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.invoice_files import load_invoice_lines
 from ledgerloom.sources.raw import RawTables
+from ledgerloom.sources.schemas import STATUSES
 from ledgerloom.storage.warehouse import DIMENSION, FACT, MAPPING, MODELS, Warehouse
 
 
@@ -23,73 +26,103 @@ def run_load(
     run_id: str | None = None,
     models: Collection[str] = MODELS,
     seed: int = 0,
+    discover_statuses: bool = False,
+    workflow: Workflow = Workflow(),
 ) -> Run:
     """Replace and check ``models``; any other model that they need is read as stored.
 
     The dimension is stored first, and all else then runs side by side. The fact takes its dates from
-    the source's frozen mapping; the fresh draw only goes to staging. A failed check stops nothing.
+    the source's frozen mapping; the fresh draw only goes to staging. It has columns for the documented
+    statuses, or with ``discover_statuses`` for those in the invoices. A failed check stops nothing.
     To resume a load that stopped, give its ``run_id`` again.
     """
-    if not models or not set(models) <= set(MODELS):
-        raise ValueError(f"the models must be among {', '.join(MODELS)}, not {list(models)}")
-    run = Run.start(warehouse, run_id)
+    _require_models(models)
+    settings = {"source": raw.uri, "seed": seed, "discover_statuses": discover_statuses}
+    run = Run.start(warehouse, run_id, period, workflow=workflow, **settings)
     if DIMENSION in models:
-        dimension = run.build(DIMENSION, organization_dimension(raw.organizations))
+        stored_dimension = run.build(DIMENSION, lambda: organization_dimension(raw.organizations))
     else:
-        dimension = warehouse.model(DIMENSION).read()
+        stored_dimension = warehouse.model(DIMENSION).current()
+    dimension = stored_dimension.read()
+
+    def fact() -> DataFrame:
+        statuses = find_statuses(raw.invoices) if discover_statuses else STATUSES
+        return daily_fact(dimension, invoices_by_day(raw.invoices, raw.invoice_dates), run.period, statuses)
+
     tasks = {
-        DIMENSION: lambda: run.check(DIMENSION, dimension),
-        MAPPING: lambda: run.build_and_check(MAPPING, draw_dates(dimension, raw.invoices, seed)),
-        FACT: lambda: run.build_and_check(
-            FACT, daily_fact(dimension, invoices_by_day(raw.invoices, raw.invoice_dates), period)
-        ),
+        DIMENSION: lambda: run.check(DIMENSION, stored_dimension),
+        MAPPING: lambda: run.build_and_check(MAPPING, lambda: draw_dates(dimension, raw.invoices, seed)),
+        FACT: lambda: run.build_and_check(FACT, fact),
     }
     in_parallel(raw.spark, *(task for model, task in tasks.items() if model in models))
     return run
 
 
 def run_trial(raw: RawTables, warehouse: Warehouse, period: Period | None = None, run_id: str | None = None) -> Run:
-    """Build and check all three models, but store only the check results and the alert.
+    """Build and check all three models, but store only the check results.
 
     This tells whether the source is fit to be loaded, without replacing a table that others read.
     """
-    run = Run.start(warehouse, run_id, trial=True)
+    run = Run.start(warehouse, run_id, period, Kind.TRIAL, source=raw.uri)
     dimension = organization_dimension(raw.organizations)
     dated = invoices_by_day(raw.invoices, raw.invoice_dates)
     in_parallel(
         raw.spark,
-        lambda: run.check(DIMENSION, dimension),
-        lambda: run.check(MAPPING, draw_dates(dimension, raw.invoices)),
-        lambda: run.check(FACT, daily_fact(dimension, dated, period)),
+        lambda: run.try_out(DIMENSION, dimension),
+        lambda: run.try_out(MAPPING, draw_dates(dimension, raw.invoices)),
+        lambda: run.try_out(FACT, daily_fact(dimension, dated, run.period)),
     )
     return run
 
 
+def run_review(warehouse: Warehouse, run_id: str | None = None, models: Collection[str] = MODELS) -> Run:
+    """Check ``models`` as they are stored, and store their failing rows and counts.
+
+    No raw table is read and no model changes. If one of them is not stored, nothing is checked.
+    """
+    _require_models(models)
+    stored = {model: warehouse.model(model).current() for model in models}
+    versions = {model: version.folder.name for model, version in stored.items()}
+    run = Run.start(warehouse, run_id, kind=Kind.REVIEW, **versions)
+    in_parallel(warehouse.root.spark, *(partial(run.review, model, version) for model, version in stored.items()))
+    return run
+
+
 def run_first_load(
-    lines: DataFrame,
-    organizations: DataFrame,
+    raw: RawTables,
     warehouse: Warehouse,
     period: Period | None = None,
     run_id: str | None = None,
+    pieces: str | None = None,
     seed: int = 0,
 ) -> Run:
-    """Load from the lines of CSV pieces when no dates are frozen yet: this load's draw is frozen.
+    """Load from CSV ``pieces``, or the source's table of lines, when no dates are frozen yet: this draw is frozen.
 
     The warehouse then holds the raw tables and the frozen dates, so it can be the source of later loads.
     """
-    run = Run.start(warehouse, run_id)
+    run = Run.start(warehouse, run_id, period, source=raw.uri, pieces=pieces or "", seed=seed)
+    organizations = raw.organizations
     # The dimension is stored after the raw tables, so an attempt that stored it has landed them.
     if not run.version_of(DIMENSION):
-        load_invoice_lines(lines, warehouse.landed("invoices"))
+        load_invoice_lines(raw.invoice_lines(pieces), warehouse.landed("invoices"))
         warehouse.landed("organizations").replace(organizations, F.lit(True), organizations.columns, rejected=())
     invoices = warehouse.source_table("invoices")
-    dimension = run.build(DIMENSION, organization_dimension(organizations))
-    drawn = run.build(MAPPING, draw_dates(dimension, invoices, seed))
-    dated = invoices_by_day(invoices, freeze_dates(warehouse.frozen_mapping, drawn))
+    dimension = run.build(DIMENSION, lambda: organization_dimension(organizations))
+    drawn = run.build(MAPPING, lambda: draw_dates(dimension.read(), invoices, seed))
+    frozen = freeze_dates(warehouse.frozen_mapping, drawn.read())
+
+    def fact() -> DataFrame:
+        return daily_fact(dimension.read(), invoices_by_day(invoices, frozen), run.period)
+
     in_parallel(
-        lines.sparkSession,
+        raw.spark,
         lambda: run.check(DIMENSION, dimension),
         lambda: run.check(MAPPING, drawn),
-        lambda: run.build_and_check(FACT, daily_fact(dimension, dated, period)),
+        lambda: run.build_and_check(FACT, fact),
     )
     return run
+
+
+def _require_models(models: Collection[str]) -> None:
+    if not models or not set(models) <= set(MODELS):
+        raise ValueError(f"the models must be among {', '.join(MODELS)}, not {list(models)}")

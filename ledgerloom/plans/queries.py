@@ -5,10 +5,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.models.status_report import status_column_sums
 from ledgerloom.period import Period
+from ledgerloom.plans.commands import check_stored_models
 from ledgerloom.plans.loads import run_first_load, run_load, run_trial
+from ledgerloom.plans.runs import CHECK_RESULTS, LOAD_ALERTS, Workflow
+from ledgerloom.quality.suite import RATIO_WITHIN_LIMIT
 from ledgerloom.sources.raw import RawTables
-from ledgerloom.storage.warehouse import DIMENSION, MAPPING, MODELS, Warehouse
+from ledgerloom.storage.warehouse import DIMENSION, FACT, MAPPING, MODELS, Warehouse
 
 
 def core_load_run(
@@ -18,13 +22,69 @@ def core_load_run(
     period: Period | None = None,
     run_id: str | None = None,
     by_month: bool = False,
+    discover_statuses: bool = False,
+    dag_id: str = Workflow.dag_id,
+    log_url: str | None = None,
 ) -> DataFrame:
     """The whole load: build dimension, date mapping and fact, check them and raise the balance alert.
 
     One row per model, with its rows, checks, summed failures and whether it alerted. A failed check stops no
     build. Starting again under the same ``run_id`` does only what is unfinished.
     """
-    return run_load(RawTables(spark, source), Warehouse.at(spark, output, by_month), period, run_id).summary()
+    raw, warehouse = RawTables(spark, source), Warehouse.at(spark, output, by_month)
+    workflow = Workflow(dag_id, log_url)
+    return run_load(raw, warehouse, period, run_id, discover_statuses=discover_statuses, workflow=workflow).summary()
+
+
+def core_load_status_discovery(
+    spark: SparkSession, source: str, output: str | None = None, period: Period | None = None, run_id: str | None = None
+) -> DataFrame:
+    """The whole load with fact columns for every status found in the invoices, and control totals of those.
+
+    One row per status and stored column, with the column's sum and the failures of the ratio check.
+    """
+    warehouse = Warehouse.at(spark, output)
+    run = run_load(RawTables(spark, source), warehouse, period, run_id, discover_statuses=True)
+    ratio_check = run.stored(CHECK_RESULTS, [FACT]).where(F.col("check_name") == RATIO_WITHIN_LIMIT.name)
+    sums = status_column_sums(run.version_of(FACT).read())
+    return sums.withColumn("ratio_failures", ratio_check.select("failures").scalar())
+
+
+def load_alert_notice(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    period: Period | None = None,
+    run_id: str = "manual_1",
+    dag_id: str = Workflow.dag_id,
+    log_url: str = "https://jobs.example.invalid/log/{run_id}",
+) -> DataFrame:
+    """Run the load by hand and show its alert, with the number of stored rows that the alert's query lists.
+
+    No row if no ratio is too high. ``{run_id}`` in the address of the log stands for the run's id.
+    """
+    workflow = Workflow(dag_id, log_url.replace("{run_id}", run_id))
+    run = run_load(RawTables(spark, source), Warehouse.at(spark, output), period, run_id, workflow=workflow)
+    alerts = run.stored(LOAD_ALERTS)
+    counts = (
+        F.when(F.col("failures_query") == query, spark.sql(query).agg(F.count("*")).scalar())
+        for (query,) in alerts.select("failures_query").collect()
+    )
+    listed_rows = F.coalesce(*counts, F.lit(0).cast("bigint")).alias("listed_rows")
+    return alerts.select(*alerts.drop("message").columns, listed_rows, "message")
+
+
+def stored_model_check_failures(
+    spark: SparkSession, source: str, output: str | None = None, period: Period | None = None, run_id: str | None = None
+) -> DataFrame:
+    """List every failing row of the stored models; a warehouse that lacks any of them is loaded first.
+
+    The rows are those of ``check_stored_models``, so the ratio check lists as many as the load's alert counted.
+    """
+    warehouse = Warehouse.at(spark, output)
+    if not all(warehouse.model(model).exists() for model in MODELS):
+        run_load(RawTables(spark, source), warehouse, period, run_id)
+    return check_stored_models(spark, warehouse.root.path, run_id=run_id)
 
 
 def quality_check_suite(
@@ -36,11 +96,11 @@ def quality_check_suite(
 ) -> DataFrame:
     """Build the three models and report the failures of each of their seven checks.
 
-    One row per check, passed or not. The results are stored under the run's id, but no model is replaced, so
-    this can vet a source ahead of the load.
+    One row per check, passed or not. The results are stored under the run's id, but no model is replaced and no
+    alert raised, so this can vet a source ahead of the load.
     """
     run = run_trial(RawTables(spark, source), Warehouse.at(spark, output), period, run_id)
-    return run.check_results().select("check_name", "model", "failures", "passed", "alerts")
+    return run.stored(CHECK_RESULTS).select("check_name", "model", "failures", "passed", "alerts")
 
 
 def single_model_run_and_test(
@@ -56,7 +116,7 @@ def single_model_run_and_test(
     One row per check of that model. This is the unit of work to give to a scheduler.
     """
     run = run_load(RawTables(spark, source), Warehouse.at(spark, output), period, run_id, models=[model])
-    return run.check_results([model]).select("model", "check_name", "rows_checked", "failures", "passed")
+    return run.stored(CHECK_RESULTS, [model]).select("model", "check_name", "rows_checked", "failures", "passed")
 
 
 def first_load_from_files(
@@ -72,8 +132,8 @@ def first_load_from_files(
     The lines come from the files in the folder ``pieces``, or else from the source's table of lines.
     The summary has one more row, for the raw invoices, whose failures are the rejected lines.
     """
-    raw, warehouse = RawTables(spark, source), Warehouse.at(spark, output)
-    run = run_first_load(raw.invoice_lines(pieces), raw.organizations, warehouse, period, run_id)
+    warehouse = Warehouse.at(spark, output)
+    run = run_first_load(RawTables(spark, source), warehouse, period, run_id, pieces)
     landed = warehouse.landed("invoices")
     landing = landed.accepted().agg(
         F.lit("invoices").alias("model"),

@@ -1,93 +1,142 @@
 """One run of a load. Starting it again under the same id does only what is still unfinished."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from enum import StrEnum
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.alerts.notices import load_notices
 from ledgerloom.models.dictionary import described
-from ledgerloom.quality.checks import run_checks
-from ledgerloom.quality.suite import CHECKS
+from ledgerloom.period import Period
+from ledgerloom.quality.checks import count_listed, run_checks
+from ledgerloom.quality.suite import CHECKS, failing_rows
 from ledgerloom.storage.tables import Table, Version
 from ledgerloom.storage.warehouse import MODELS, Warehouse
 
 log = logging.getLogger(__name__)
 
 CHECK_RESULTS = "check_results"
+CHECK_FAILURES = "check_failures"
 LOAD_ALERTS = "load_alerts"
 
 
-@dataclass(frozen=True)
-class Run:
-    """A task counts as finished when its output is, so no separate record can fall out of step.
+class Kind(StrEnum):
+    """A load stores models and alerts. A trial checks models that it doesn't store, and a review stored ones.
 
-    A ``trial`` keeps its results and alerts apart from those of the load with the same id.
+    Runs of different kinds are kept apart, even under one id.
     """
 
+    LOAD = "load"
+    TRIAL = "trial"
+    REVIEW = "review"
+
+
+@dataclass(frozen=True)
+class Workflow:
+    """What an alert says about who started a run, and where to read its log."""
+
+    dag_id: str = "load_core"
+    log_url: str | None = None
+
+
+@dataclass(frozen=True)
+class Run:
+    """A task counts as finished when its output is, so no separate record can fall out of step."""
+
     warehouse: Warehouse
     run_id: str
+    kind: Kind
     attempt: int
-    started_at: datetime
-    trial: bool
+    period: Period
+    workflow: Workflow
 
     @classmethod
-    def start(cls, warehouse: Warehouse, run_id: str | None = None, trial: bool = False) -> "Run":
-        """Record a start of ``run_id``, or of a new run; ``attempt`` counts the starts."""
+    def start(
+        cls,
+        warehouse: Warehouse,
+        run_id: str | None = None,
+        period: Period | None = None,
+        kind: Kind = Kind.LOAD,
+        workflow: Workflow = Workflow(),
+        **settings: str | int | bool,
+    ) -> "Run":
+        """Record a start of ``run_id``, or of a new run; ``attempt`` counts the starts.
+
+        A run keeps the period of its first start, by default up to that day. A later start with another period
+        or other ``settings`` is refused, since it would keep tables that were built for the first.
+        """
         now = datetime.now(UTC)
         run_id = run_id or f"{now:%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-        starts = warehouse.runs / f"run-{quote(run_id, safe='')}"
-        attempt = len(starts.find("start-*.json")) + 1
-        starts.write_json(f"start-{attempt}-{uuid4().hex[:8]}.json", {"run_id": run_id, "started_at": now.isoformat()})
+        starts = warehouse.runs / f"{kind}-{quote(run_id, safe='')}"
+        earlier = [name for (name,) in starts.find("start-*.json")]
+        first = starts.read_json(earlier[0])["settings"] if earlier else {}
+        period = period or Period(*map(date.fromisoformat, first.get("period", ())))
+        asked = settings | {"period": [str(period.first_day), str(period.last_day)]}
+        if earlier and asked != first:
+            raise ValueError(f"run {run_id} began with {first} and can't go on with {asked}; give a new run id")
+        attempt, record = len(earlier) + 1, {"run_id": run_id, "started_at": now.isoformat(), "settings": asked}
+        starts.write_json(f"start-{attempt}-{uuid4().hex[:8]}.json", record)
         log.info("run %s: attempt %d", run_id, attempt)
-        return cls(warehouse, run_id, attempt, now, trial)
+        return cls(warehouse, run_id, kind, attempt, period, workflow)
 
-    def build(self, model: str, rows: DataFrame) -> DataFrame:
-        """Replace the model with ``rows``, unless an earlier attempt did; return it as stored."""
+    def build(self, model: str, rows: Callable[[], DataFrame], **notes: object) -> Version:
+        """Replace the model with ``rows()``, unless an earlier attempt did; return what is stored."""
         if self.attempt > 1 and (version := self.version_of(model)):
             log.info("run %s: keeping %s", self.run_id, model)
-            return version.read()
+            return version
         log.info("run %s: building %s", self.run_id, model)
-        return self.warehouse.model(model).replace(described(rows), run_id=self.run_id, attempt=self.attempt)
+        table = self.warehouse.model(model)
+        table.replace(described(rows()), run_id=self.run_id, attempt=self.attempt, **notes)
+        return table.current()
 
-    def check(self, model: str, rows: DataFrame) -> None:
+    def check(self, model: str, stored: Version) -> None:
         """Store the model's check results, and an alert if a tagged check failed; each once per run."""
-        checks, table = CHECKS[model], self._record(CHECK_RESULTS, model)
-        if not table.exists():
-            log.info("run %s: checking %s", self.run_id, model)
-            stamps = {
-                "run_id": F.lit(self.run_id),
-                "trial": F.lit(self.trial),
-                "model": F.lit(model),
-                "started_at": F.lit(self.started_at),
-                "checked_at": F.current_timestamp(),
+        results = self._store_results(model, lambda: run_checks(stored.read(), CHECKS[model]))
+        if alerting := [check for check in CHECKS[model] if check.alerts]:
+            queries = (F.when(F.col("check_name") == check.name, check.query(stored.sql_name)) for check in alerting)
+            details = {
+                "dag_id": F.lit(self.workflow.dag_id),
+                "task_id": F.lit(f"test.{model}"),
+                "ended_at": _utc_clock(results.finished_at),
+                "log_url": F.lit(self.workflow.log_url).cast("string"),
+                "failures_query": F.coalesce(*queries),
             }
-            table.replace(run_checks(rows, checks).withColumns(stamps))
-        if any(check.alerts for check in checks):
-            self._record(LOAD_ALERTS, model).create(load_notices(table.read()))
+            self._record(LOAD_ALERTS, model).create(load_notices(results.read().withColumns(details)))
+
+    def build_and_check(self, model: str, rows: Callable[[], DataFrame], **notes: object) -> None:
+        self.check(model, self.build(model, rows, **notes))
+
+    def try_out(self, model: str, rows: DataFrame) -> None:
+        """Store the check results of rows that are not stored themselves."""
+        self._store_results(model, lambda: run_checks(rows, CHECKS[model]))
 
-    def build_and_check(self, model: str, rows: DataFrame) -> None:
-        self.check(model, self.build(model, rows))
+    def review(self, model: str, stored: Version) -> None:
+        """Store the failing rows of a stored model, and their counts."""
+        rows, listed = stored.read(), self._record(CHECK_FAILURES, model)
+        if not listed.exists():
+            listed.replace(failing_rows(model, rows).withColumn("run_id", F.lit(self.run_id)))
+        self._store_results(model, lambda: count_listed(rows, CHECKS[model], listed.read()))
 
     def version_of(self, model: str) -> Version | None:
         """The table that this run stored for the model, if it got that far."""
         newest_first = reversed(self.warehouse.model(model).versions())
         return next((version for version in newest_first if version.notes.get("run_id") == self.run_id), None)
 
-    def check_results(self, models: Iterable[str] = MODELS) -> DataFrame:
-        """One row per check, for those of the ``models`` that this run has checked."""
-        tables = (self._record(CHECK_RESULTS, model) for model in models)
+    def stored(self, journal: str, models: Iterable[str] = MODELS) -> DataFrame:
+        """What this run has added to an audit journal for the ``models``."""
+        tables = (self._record(journal, model) for model in models)
         return Version.read(*(table.current() for table in tables if table.exists()))
 
     def summary(self) -> DataFrame:
         """One row per checked model: its rows, checks, failures and whether it raised an alert."""
         return (
-            self.check_results()
+            self.stored(CHECK_RESULTS)
             .groupBy("model")
             .agg(
                 F.max("rows_checked").alias("row_count"),
@@ -97,6 +146,22 @@ class Run:
             )
         )
 
+    def _store_results(self, model: str, results: Callable[[], DataFrame]) -> Version:
+        table = self._record(CHECK_RESULTS, model)
+        if not table.exists():
+            log.info("run %s: checking %s", self.run_id, model)
+            stamps = {
+                "run_id": F.lit(self.run_id),
+                "kind": F.lit(self.kind.value),
+                "model": F.lit(model),
+                "started_at": _utc_clock(datetime.now(UTC)),
+            }
+            table.replace(results().withColumns(stamps))
+        return table.current()
+
     def _record(self, journal: str, model: str) -> Table:
-        key = f"{self.run_id}.{model}"
-        return self.warehouse.audit(journal).entry(f"{key}.trial" if self.trial else key)
+        return self.warehouse.audit(journal).entry(f"{self.run_id}.{model}.{self.kind}")
+
+
+def _utc_clock(time: datetime) -> Column:
+    return F.lit(time.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

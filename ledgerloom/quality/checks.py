@@ -1,7 +1,7 @@
 """Declarative checks. Each can list what violates it, and a set of them is counted in one plan."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,14 @@ class Check(ABC):
     def violations(self, rows: DataFrame) -> DataFrame:
         """One row per failure."""
 
+    def listing(self, rows: DataFrame) -> DataFrame:
+        """The violations, with just the columns that matter to them."""
+        return self.violations(rows)
+
+    @abstractmethod
+    def query(self, table: str) -> str:
+        """Spark SQL that gives the listing for a stored table."""
+
     def failures(self, rows: DataFrame) -> Column:
         """The number of violations, for use in an aggregation over all ``rows``."""
         return self.violations(rows).agg(F.count("*")).scalar()
@@ -35,13 +43,23 @@ class Check(ABC):
 
 @dataclass(frozen=True)
 class RowCheck(Check):
-    """The SQL predicate ``rule`` holds in every row; a row for which it is unknown passes."""
+    """The SQL predicate ``rule`` holds in every row; a row for which it is unknown passes.
+
+    The columns ``shown`` are enough to find a failing row and to see what is wrong with it.
+    """
 
     rule: str
+    shown: tuple[str, ...] = ("*",)
 
     def violations(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.expr(self.rule))
 
+    def listing(self, rows: DataFrame) -> DataFrame:
+        return self.violations(rows).select(*self.shown)
+
+    def query(self, table: str) -> str:
+        return f"SELECT {', '.join(self.shown)} FROM {table} WHERE NOT ({self.rule})"
+
     def failures(self, rows: DataFrame) -> Column:
         return F.count_if(~F.expr(self.rule))
 
@@ -62,24 +80,38 @@ class KeyCheck(Check):
         keyed = rows.where(none_null(*self.columns)) if self.skip_nulls else rows
         return keyed.groupBy(*self.columns).agg(F.count("*").alias("row_count"), *measures).where("row_count > 1")
 
+    def query(self, table: str) -> str:
+        keys, known = ", ".join(self.columns), " AND ".join(f"{column} IS NOT NULL" for column in self.columns)
+        rows = f"{table} WHERE {known}" if self.skip_nulls else table
+        return f"SELECT {keys}, count(*) AS row_count FROM {rows} GROUP BY {keys} HAVING row_count > 1"
+
 
 class DailyKeyCheck(KeyCheck):
     """A key check for dense daily tables, whose last key column is the date."""
 
     def violations(self, rows: DataFrame, *measures: Column) -> DataFrame:
-        """Pack 64 days into one bit mask before the shuffle, and count exactly only if a bit is set twice."""
+        """The days are grouped one by one only if some are known to repeat."""
+        surplus, _ = self.screen(rows, {})
+        return super().violations(rows if surplus else rows.limit(0), *measures)
+
+    def screen(self, rows: DataFrame, counts: Mapping[str, Column]) -> tuple[int, dict[str, int]]:
+        """How many rows are surplus, and any other ``counts`` from the same pass.
+
+        Before the shuffle, 64 days are packed into one bit mask; a surplus row sets a bit that is set already.
+        """
         *keys, day = self.columns
+        surplus = F.expr("count(*) - coalesce(bit_count(bit_or(shiftleft(1L, _day & 63))), 1)").alias("_surplus")
         masks = (
             rows.withColumn("_day", F.unix_date(day))
             .groupBy(*keys, F.shiftright("_day", 6))
-            .agg(F.count("*").alias("_rows"), F.expr("bit_or(shiftleft(1L, _day & 63))").alias("_days"))
+            .agg(surplus, *(count.alias(name) for name, count in counts.items()))
         )
-        is_unique = masks.where("_rows > coalesce(bit_count(_days), 1)").isEmpty()
-        return super().violations(rows.limit(0) if is_unique else rows, *measures)
+        surplus_rows, *totals = masks.agg(*(F.zeroifnull(F.sum(name)) for name in ["_surplus", *counts])).collect()[0]
+        return surplus_rows, dict(zip(counts, totals))
 
 
 def not_null(column: str) -> RowCheck:
-    return RowCheck(f"not_null_{column}", f"`{column}` IS NOT NULL")
+    return RowCheck(f"not_null_{column}", f"`{column}` IS NOT NULL", (column,))
 
 
 def unique(column: str) -> KeyCheck:
@@ -88,18 +120,37 @@ def unique(column: str) -> KeyCheck:
 
 
 def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check, passed or not. All row checks share one scan, and each key check has one shuffle."""
+    """One row per check, passed or not. The row checks and a daily key check share one scan; others have their own."""
+    daily = next((check for check in checks if isinstance(check, DailyKeyCheck)), None)
+    counts = {check.name: check.failures(rows) for check in checks if isinstance(check, RowCheck)}
+    counts["rows_checked"], counted = F.count("*"), rows
+    if daily:
+        surplus, totals = daily.screen(rows, counts)
+        known = totals if surplus else totals | {daily.name: 0}
+        counts = {name: F.lit(total).cast("bigint") for name, total in known.items()}
+        counted = rows.sparkSession.range(1, numPartitions=1)
+    counts |= {check.name: check.failures(rows) for check in checks if check.name not in counts}
+    return _results(counted, checks, counts)
+
+
+def count_listed(rows: DataFrame, checks: Sequence[Check], listed: DataFrame) -> DataFrame:
+    """The same results, from the failures as ``listed`` under their ``check_name``."""
+    counts = {check.name: F.count_if(F.col("check_name") == check.name) for check in checks}
+    return _results(listed, checks, counts | {"rows_checked": rows.agg(F.count("*")).scalar()})
+
+
+def _results(rows: DataFrame, checks: Sequence[Check], counts: Mapping[str, Column]) -> DataFrame:
     results = (
         F.struct(
             F.lit(check.name).alias("check_name"),
             F.lit(check.rule).alias("rule"),
             F.lit(check.alerts).alias("alerts"),
-            check.failures(rows).alias("failures"),
+            counts[check.name].alias("failures"),
         )
         for check in checks
     )
     return (
-        rows.agg(F.array(*results).alias("results"), F.count("*").alias("rows_checked"))
+        rows.agg(F.array(*results).alias("results"), counts["rows_checked"].alias("rows_checked"))
         .select(F.inline("results"), "rows_checked")
         .withColumn("passed", F.col("failures") == 0)
     )

@@ -1,17 +1,50 @@
 """The checks that each model must pass."""
 
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from ledgerloom.alerts.balance import RATIO_LIMIT
 from ledgerloom.models.daily_fact import RATIO
 from ledgerloom.quality.checks import ALERT_TAG, Check, DailyKeyCheck, RowCheck, not_null, unique
 from ledgerloom.storage.warehouse import DIMENSION, FACT, MAPPING
 
-FIRST_PAYMENT_AFTER_CREATION = RowCheck("first_payment_after_creation", "first_payment_date >= date(created_date_ts)")
+FIRST_PAYMENT_AFTER_CREATION = RowCheck(
+    "first_payment_after_creation",
+    "first_payment_date >= date(created_date_ts)",
+    shown=("organization_id", "first_payment_date"),
+)
+RATIO_WITHIN_LIMIT = RowCheck(
+    "check_daily_ratio_above_50pct",
+    f"{RATIO} <= {RATIO_LIMIT}",
+    shown=("organization_id", "dt", RATIO),
+    tags=(ALERT_TAG,),
+)
 
 CHECKS: dict[str, tuple[Check, ...]] = {
     DIMENSION: (not_null("organization_id"), unique("organization_id"), FIRST_PAYMENT_AFTER_CREATION),
     MAPPING: (not_null("parent_invoice_id"), unique("parent_invoice_id")),
-    FACT: (
-        DailyKeyCheck("unique_organization_day", ("organization_id", "dt")),
-        RowCheck("check_daily_ratio_above_50pct", f"{RATIO} <= {RATIO_LIMIT}", tags=(ALERT_TAG,)),
-    ),
+    FACT: (DailyKeyCheck("unique_organization_day", ("organization_id", "dt")), RATIO_WITHIN_LIMIT),
+}
+
+# The columns in which failures of all checks are listed: each one's type, and what it is called in a check.
+FAILURE_COLUMNS = {
+    "key_value": ("bigint", ("organization_id", "parent_invoice_id")),
+    "dt": ("date", ("dt", "first_payment_date")),
+    "row_count": ("bigint", ("row_count",)),
+    "ratio": ("decimal(18,2)", (RATIO,)),
 }
+
+
+def failing_rows(model: str, rows: DataFrame) -> DataFrame:
+    """One row for each failure of each of the model's checks."""
+
+    def listed(check: Check) -> DataFrame:
+        listing, columns = check.listing(rows), [F.lit(check.name).alias("check_name")]
+        for name, (sql_type, own_names) in FAILURE_COLUMNS.items():
+            value = next((F.col(own) for own in own_names if own in listing.columns), F.lit(None))
+            columns.append(value.cast(sql_type).alias(name))
+        return listing.select(columns)
+
+    return reduce(DataFrame.union, map(listed, CHECKS[model]))

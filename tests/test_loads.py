@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 
 from ledgerloom.models.daily_fact import BALANCE
 from ledgerloom.models.queries import frozen_mapping_extend
-from ledgerloom.period import Period
+from ledgerloom.period import TODAY_VARIABLE, Period
 from ledgerloom.plans import loads
+from ledgerloom.plans.commands import check_stored_models
 from ledgerloom.plans.queries import (
     core_load_run,
     first_load_from_files,
+    load_alert_notice,
     quality_check_suite,
     single_model_run_and_test,
 )
-from ledgerloom.plans.runs import CHECK_RESULTS, LOAD_ALERTS
+from ledgerloom.plans.runs import CHECK_FAILURES, CHECK_RESULTS, LOAD_ALERTS
 from ledgerloom.sources.queries import invoice_files_load
 from ledgerloom.sources.schemas import INVOICE, INVOICE_HEADER
 from ledgerloom.storage.tables import TableNotFound
 from ledgerloom.storage.warehouse import DIMENSION, FACT, FROZEN_MAPPING, MAPPING, MODELS, Warehouse
 from tests.comparison import assert_matches_sql, assert_returns, values
-from tests.made_up import invoice, organization, write_source
+from tests.made_up import invoice, on_days, organization, write_source
 
 
 @pytest.fixture
@@ -54,7 +56,7 @@ def test_a_load_that_dies_in_the_fact_resumes_there_and_alerts_once(spark, messy
     assert_matches_sql(warehouse.model(FACT).read(), messy, "organizations_daily_build")
     assert warehouse.audit(CHECK_RESULTS).read().count() == 7
     (alert,) = warehouse.audit(LOAD_ALERTS).read().collect()
-    assert alert.started_at <= alert.checked_at
+    assert alert.started_at <= alert.ended_at
     assert all(str(part) in alert.message for part in ("night's run", alert.failures, "<= 1.5"))
 
 
@@ -76,6 +78,64 @@ def test_a_load_does_not_take_over_the_results_of_a_trial_with_its_run_id(spark,
     assert_matches_sql(core_load_run(spark, messy, output, run_id="monday"), messy, "core_load_run")
 
 
+def test_a_trial_and_a_load_under_one_id_leave_one_alert(spark, messy, output, warehouse):
+    quality_check_suite(spark, messy, output, run_id="monday")
+    assert not warehouse.audit(LOAD_ALERTS).exists()
+    core_load_run(spark, messy, output, run_id="monday")
+    assert warehouse.audit(LOAD_ALERTS).read().count() == 1
+
+
+def test_a_resumed_run_keeps_its_period_and_refuses_other_settings(spark, messy, empty, output, warehouse, monkeypatch):
+    single_model_run_and_test(spark, empty, output, run_id="april")
+    monkeypatch.setenv(TODAY_VARIABLE, "2024-05-01")
+    for source, period in ((empty, Period()), (messy, None)):
+        with pytest.raises(ValueError, match="give a new run id"):
+            core_load_run(spark, source, output, period, run_id="april")
+    core_load_run(spark, empty, output, run_id="april")
+    assert values(warehouse.model(FACT).read(), "dt")[-1] == (date(2024, 4, 30),)
+
+
+def test_a_load_can_take_its_statuses_from_the_invoices(spark, tmp_path, output, warehouse):
+    day = date(2024, 1, 1)
+    source = write_source(tmp_path, organizations=[organization(1, day)], **on_days((day, invoice(1, "disputed", "4"))))
+    summary = core_load_run(spark, source, output, Period(day, day), discover_statuses=True)
+    assert sum(checks for (checks,) in values(summary, "checks_run")) == 7
+    assert values(warehouse.model(FACT).read(), "total_disputed_amount_usd") == [(4,)]
+
+
+def test_the_alert_says_how_to_list_its_rows(spark, messy, empty):
+    (alert,) = load_alert_notice(spark, messy, run_id="monday").collect()
+    assert_matches_sql(spark.newSession().sql(alert.failures_query), messy, "balance_ratio_check")
+    assert alert.listed_rows == alert.failures > 0
+    assert alert.duration_seconds == (alert.ended_at - alert.started_at).total_seconds() > 0
+    assert (alert.task_id, alert.log_url) == (f"test.{FACT}", "https://jobs.example.invalid/log/monday")
+    assert all(str(value).rstrip("0") in alert.message for value in alert)
+    assert load_alert_notice(spark, empty).isEmpty()
+
+
+def test_stored_models_are_checked_without_their_source(spark, tmp_path, output, warehouse):
+    with pytest.raises(TableNotFound):
+        check_stored_models(spark, output)
+    days, paid = [date(2024, 1, number) for number in (1, 2, 3)], invoice(1, "paid", "10")
+    listed = [organization(1, days[1], first_payment_date=days[0]), *(organization(key, None) for key in (2, 2, None))]
+    source = write_source(tmp_path / "source", organizations=listed, **on_days(*zip(days, [paid] * 3)))
+    core_load_run(spark, source, output)
+    (tmp_path / "source").rename(tmp_path / "out of reach")
+
+    assert values(check_stored_models(spark, output, run_id="look")) == [
+        ("check_daily_ratio_above_50pct", 1, days[2], None, 2),
+        ("first_payment_after_creation", 1, days[0], None, None),
+        ("not_null_organization_id", None, None, None, None),
+        ("unique_organization_id", 2, None, 2, None),
+    ]
+    results = warehouse.audit(CHECK_RESULTS).read().select("kind", "check_name", "rows_checked", "failures")
+    assert values(results.where("kind = 'review'").drop("kind")) == values(results.where("kind = 'load'").drop("kind"))
+    assert values(warehouse.audit(CHECK_FAILURES).read(), "run_id") == [("look",)] * 4
+    (alert,) = warehouse.audit(LOAD_ALERTS).read().collect()
+    assert check_stored_models(spark, output, FACT).count() == alert.failures
+    assert version_counts(warehouse) == [1, 1, 1]
+
+
 def test_one_model_is_rebuilt_from_its_upstream_model_as_stored(spark, messy, empty, output, warehouse):
     with pytest.raises(TableNotFound, match=DIMENSION):
         single_model_run_and_test(spark, messy, output, model=MAPPING)

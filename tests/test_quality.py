@@ -16,7 +16,7 @@ from ledgerloom.sources.raw import RawTables
 from ledgerloom.sources.schemas import INVOICE
 from ledgerloom.storage.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, assert_returns, final_plan, values
-from tests.made_up import deliver, messy_tables, write_source
+from tests.made_up import deliver, invoice, messy_tables, on_days, organization, write_source
 
 
 def test_each_kind_of_check_has_its_own_rule_for_nulls(spark):
@@ -36,6 +36,8 @@ def test_each_kind_of_check_has_its_own_rule_for_nulls(spark):
         ("unique_pair", 5, 1, False, False),
     ]
     assert [check.violations(rows).count() for check in checks] == [2, 1, 1, 2, 0]
+    for check in checks:
+        assert values(spark.sql(check.query("{rows}"), rows=rows)) == values(check.listing(rows))
 
 
 @pytest.mark.parametrize("repeated", [[], [(1, date(1969, 12, 31))], [(None, date(1970, 3, 5))], [(1, None)]])
@@ -43,6 +45,8 @@ def test_the_daily_key_check_misses_no_repeat(spark, repeated):
     days = [None, *(date(1969, 10, 1) + timedelta(number) for number in range(200))]
     rows = spark.createDataFrame([(key, day) for key in (None, 1) for day in days] + repeated, "key bigint, day date")
     assert values(DailyKeyCheck("daily", ("key", "day")).violations(rows)) == [(*row, 2) for row in repeated]
+    results = run_checks(rows, [DailyKeyCheck("daily", ("key", "day")), RowCheck("late", "day < '1970-04-18'")])
+    assert values(results, "check_name", "failures") == [("daily", len(repeated)), ("late", 2)]
 
 
 def test_screening_stores_every_invoice_on_one_side(spark, messy, tmp_path):
@@ -74,6 +78,8 @@ def test_the_audit_sample_draws_its_quota_of_real_rows_from_each_status(spark, s
         ('{"results": [{"unique_id": "a", "failures": 3}], "time": NaN}', []),
         ('{"results": [{"unique_id": "a", "failures": 3}], "metadata": {"cut', []),
         ('{"results": {"unique_id": "a", "failures": 3}}', []),
+        (r'{"results": ["{\"unique_id\": \"a\", \"failures\": 9}", {"unique_id": "a", "failures": 0}]}', [("a", 0)]),
+        ('{"results": [[{"unique_id": "a", "failures": 9}], {"unique_id": "_b", "failures": 1}]}', [("_b", 1)]),
     ],
 )
 def test_items_of_a_result_document(spark, document, items):
@@ -108,8 +114,10 @@ def test_date_sensitivity_equals_running_the_check_once_per_draw(spark, messy, t
         return Counter(row.organization_id for row in balance_ratio_check(spark, source).collect())
 
     def redrawn(seed: int) -> str:
-        dates = invoice_date_mapping_build(spark, messy, seed=seed).toArrow().to_pylist()
-        return write_source(tmp_path / str(seed), **messy_tables(seed=1) | {"map_invoice_dates": dates})
+        tables, drawn = messy_tables(seed=1), dict(invoice_date_mapping_build(spark, messy, seed=seed).collect())
+        for row in tables["map_invoice_dates"]:
+            row["random_date"] = row["random_date"] and (drawn.get(row["parent_invoice_id"]) or row["random_date"])
+        return write_source(tmp_path / str(seed), **tables)
 
     frozen, one, two = alert_days(messy), alert_days(redrawn(1)), alert_days(redrawn(2))
     assert frozen != one != two
@@ -119,6 +127,13 @@ def test_date_sensitivity_equals_running_the_check_once_per_draw(spark, messy, t
     ]
 
 
+def test_a_payment_without_a_frozen_date_is_in_no_draw(spark, tmp_path):
+    tables = on_days((date(2023, 2, 1), invoice(1, "paid", "10")))
+    tables["invoices"].append(invoice(1, "paid", "10", parent_invoice_id=5))
+    source = write_source(tmp_path, organizations=[organization(1, date(2023, 1, 1))], **tables)
+    assert values(alert_date_sensitivity(spark, source)) == []
+
+
 def test_a_ratio_limit_below_one_is_refused(spark):
     with pytest.raises(ValueError, match="below 1"):
         threshold_sweep(spark.range(0), [Decimal("0.5")])
