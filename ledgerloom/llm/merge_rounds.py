@@ -2,6 +2,7 @@
 
 import heapq
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -10,8 +11,8 @@ from ledgerloom.llm.batches import offsets_of
 # Marks the place of a symbol that was merged into the one before it.
 MERGED = -1
 
-# A word takes one pass for each of its merges, so the work grows with the square of its length.
-# Longer words than this, such as encoded files, take the same merges from a heap.
+# A word takes one pass for each of its merges, so the work grows with the square of its length. Longer words
+# than this are cut where no piece could span; what is still longer takes the same merges from a heap.
 LONG_WORD = 512
 
 
@@ -20,11 +21,13 @@ class MergeTable:
     """The sorted ``pairs`` of symbols that spell a piece, those ``pieces``, and each piece's rank.
 
     The last symbol that has a rank stands for no piece. It ranks worst and merges with nothing.
+    ``neighbours`` are the pairs of characters that stand side by side in some piece.
     """
 
     pairs: np.ndarray
     pieces: np.ndarray
     ranks: np.ndarray
+    neighbours: np.ndarray
 
     @classmethod
     def of(cls, ids: dict[str, int], scores: list[float]) -> "MergeTable":
@@ -37,7 +40,8 @@ class MergeTable:
         )
         pairs, pieces = zip(*merges, (np.iinfo(np.int64).max, len(scores)))
         _, ranks = np.unique(-np.array([*scores, -np.inf]), return_inverse=True)
-        return cls(np.array(pairs), np.array(pieces, np.int32), ranks)
+        neighbours = [ids[a] << 32 | ids[b] for piece in ids for a, b in pairwise(piece) if a in ids and b in ids]
+        return cls(np.array(pairs), np.array(pieces, np.int32), ranks, np.unique(neighbours))
 
     @property
     def nothing(self) -> int:
@@ -49,10 +53,20 @@ class MergeTable:
         at = self.pairs.searchsorted(pairs)
         return np.where(self.pairs[at] == pairs, self.pieces[at], self.nothing)
 
+    def may_span(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether some piece holds each pair of characters."""
+        pairs = np.int64(left) << 32 | right
+        return self.neighbours.take(self.neighbours.searchsorted(pairs), mode="clip") == pairs
+
 
 def merge_words(symbols: np.ndarray, lengths: np.ndarray, table: MergeTable) -> np.ndarray:
     """Merge within each word until no pair spells a piece. A piece stands where its first symbol stood."""
     result, offsets = np.empty_like(symbols), offsets_of(lengths)
+    if lengths.max(initial=0) > LONG_WORD:
+        is_cut = np.pad(~table.may_span(symbols[:-1], symbols[1:]), 1)
+        is_cut[offsets] = True
+        offsets = np.flatnonzero(is_cut)
+        lengths = np.diff(offsets)
     is_short = lengths <= LONG_WORD
     in_short = np.repeat(is_short, lengths)
     result[in_short] = _merge_together(symbols[in_short], lengths[is_short], table)

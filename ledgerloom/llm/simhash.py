@@ -50,7 +50,7 @@ def near_duplicate_groups(
 
     Whole texts count, however long. Null and empty ones have fingerprint 0 and link like any other. Rows with
     a null or repeated id are grouped by their own text; a group without any id has a null ``component_id``.
-    No other input column is returned, and no documents give no rows.
+    No other input column is returned, and no documents give no rows. Work grows steeply with ``max_distance``.
     """
     grouped = _grouped(docs, doc_id, text, shingle_words, max_distance)
     return grouped.select(

@@ -44,7 +44,8 @@ def test_any_ids_decode_alike(model, library, id_lists):
 
 @pytest.mark.parametrize("size", [merge_rounds.LONG_WORD - 1, merge_rounds.LONG_WORD, 20_000])
 def test_very_long_words_encode_alike(model, library, size):
-    texts = ["a" * size, " " * size + "x", "=" * size, "".join(Random(0).choices("etaoinshr𒀀", k=size)) + " end"]
+    drawn = ["".join(Random(0).choices(letters, k=size)) for letters in ("aeo", "etaoinshr𒀀", "日本語。\n", "aZ09+/")]
+    texts = ["a" * size, " " * size + "x", "=" * size, " ".join(drawn)]
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
