@@ -6,14 +6,17 @@ length, rows may repeat, and no documents give no rows. Null and empty texts go
 repeated rows go as duplicates.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.llm.packing import pack_pieces
+from ledgerloom.llm.packing import assemble_sequences, pack_pieces
 from ledgerloom.llm.quality_classifier import filter_by_quality
 from ledgerloom.llm.quality_rules import filter_by_rules
 from ledgerloom.llm.queries import SEQUENCE_TOKENS, document_pieces, labelled_quality_model, read_table
 from ledgerloom.llm.secret_scan import redact_secrets
 from ledgerloom.llm.simhash import drop_near_duplicates
+from ledgerloom.session import session_builder
 from ledgerloom.storage.scratch import stage
 
 
@@ -57,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    folders = parser.parse_args()
+    assemble_sequences(run(session_builder().getOrCreate(), folders.source)).write.parquet(folders.output)
