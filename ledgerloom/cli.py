@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.catalog import queries
 from ledgerloom.period import FIRST_DAY, Period
-from ledgerloom.plans.commands import change_feed_load, check_stored_models
+from ledgerloom.plans.commands import change_feed_load, check_stored_models, expired_folders
 from ledgerloom.session import session_builder
 from ledgerloom.storage.tables import TableNotFound
 from ledgerloom.storage.warehouse import MODELS
@@ -34,6 +34,7 @@ OPTIONS = {
     "since": {**_DAY, "help": "first day to report on"},
     "organization_id": {"type": int, "help": "the organization (default: the one with most invoices)"},
     "days_to_reload": {"type": int, "help": "how many recent days to recompute"},
+    "keep_days": {"type": int, "help": "how many days a replaced folder stays off the list"},
     "max_bytes": {"type": int, "help": "size limit of a piece, besides its header"},
     "columns": {"nargs": "+", "help": "the columns whose combination should be unique"},
     "size": {"type": int, "help": "rows to draw per status"},
@@ -63,7 +64,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerloom", description="Daily financial positions from raw invoices.")
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for query in (*queries().values(), check_stored_models, change_feed_load):
+    for query in (*queries().values(), check_stored_models, change_feed_load, expired_folders):
         name, purpose = query.__name__, inspect.getdoc(query)
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=purpose, argument_default=argparse.SUPPRESS)

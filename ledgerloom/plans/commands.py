@@ -1,5 +1,7 @@
 """Jobs on a warehouse that a load has filled. Unlike the queries, they can't start from a source folder alone."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.models.daily_fact import BALANCE, RATIO
@@ -8,6 +10,7 @@ from ledgerloom.plans.feeds import run_feed_load
 from ledgerloom.plans.loads import run_review
 from ledgerloom.plans.runs import CHECK_FAILURES, Workflow
 from ledgerloom.sources.raw import RawTables
+from ledgerloom.storage.expiry import find_expired
 from ledgerloom.storage.warehouse import FACT, MODELS, Warehouse
 
 
@@ -52,3 +55,13 @@ def change_feed_load(
             f"{RATIO} AS ratio",
         )
     )
+
+
+def expired_folders(spark: SparkSession, warehouse: str, keep_days: int = 7) -> DataFrame:
+    """List the old table versions and scratch folders that have been out of use for ``keep_days``.
+
+    One row per folder, which can be removed without changing any table. The query of an old alert names an old
+    version of the fact, so keep at least as many days as alerts stay open.
+    """
+    expired = find_expired(Warehouse.at(spark, warehouse), datetime.now(UTC) - timedelta(keep_days))
+    return spark.createDataFrame([(folder.uri, reason) for reason, folder in expired], "folder string, reason string")

@@ -4,6 +4,7 @@ import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -36,6 +37,11 @@ class Folder:
         system, path = self._resolve()
         return system.isFile(path)
 
+    def changed_at(self) -> datetime:
+        system, path = self._resolve()
+        times = (status.getModificationTime() for status in (system.getFileStatus(path), *system.listStatus(path)))
+        return datetime.fromtimestamp(max(times) / 1000, UTC)
+
     def find(self, pattern: str) -> list[list[str]]:
         """The paths under this folder that match a glob, sorted, each as its list of names."""
         system, path = (self / pattern)._resolve()

@@ -10,7 +10,11 @@ from ledgerloom.storage.folders import Folder
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new folder under ``spark.checkpoint.dir``."""
-    return Folder(spark, _shared_root(spark)) / "ledgerloom" / f"{purpose}-{uuid4().hex}"
+    return scratch_root(spark) / f"{purpose}-{uuid4().hex}"
+
+
+def scratch_root(spark: SparkSession) -> Folder:
+    return Folder(spark, _shared_root(spark)) / "ledgerloom"
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:

@@ -1,14 +1,19 @@
 """Tables are never seen half-written, and working data goes where the cluster says."""
 
+from datetime import date
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.incremental.reload import DailyTable
+from ledgerloom.period import Period
+from ledgerloom.plans.commands import expired_folders
 from ledgerloom.session import in_parallel
 from ledgerloom.storage.folders import Folder
 from ledgerloom.storage.scratch import scratch_folder, stage
 from ledgerloom.storage.tables import Journal, SplitTable, Table, TableNotFound
+from ledgerloom.storage.warehouse import Warehouse
 from tests.comparison import values
 
 
@@ -64,6 +69,17 @@ def test_rows_of_unknown_standing_go_to_quarantine(spark, folder):
     assert values(table.rejected()) == [(2, "b"), (3, "c")]
 
 
+def test_only_folders_that_nothing_reads_are_listed_as_expired(spark, folder):
+    table, days = DailyTable(Warehouse(folder).mart("days")), [date(2024, 1, 1), date(2024, 1, 2)]
+    for day in (days[0], days[1], days[1]):
+        table.replace_days(stage(spark.sql("SELECT ? AS dt", [day]), "day"), Period(day, day))
+    _, overwritten, _ = table.table.versions()
+    listed = expired_folders(spark, folder.path, keep_days=0)
+    assert values(listed.where("reason <> 'scratch'")) == [(overwritten.folder.uri, "replaced")]
+    assert listed.where("reason = 'scratch' AND folder LIKE '%/day-%'").count() == 3
+    assert overwritten.folder.exists() and expired_folders(spark, folder.path).isEmpty()
+
+
 def test_staged_rows_lie_in_the_shared_checkpoint_folder(spark):
     files = stage(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
