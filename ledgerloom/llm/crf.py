@@ -47,7 +47,7 @@ def forward_backward(
     return marginals, expected_moves * moves, log_totals.sum() + np.log(scales).sum()
 
 
-def fit_chains(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, penalty: float = 0.1) -> ChainModel:
+def fit_chains(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, penalty: float = 0.03) -> ChainModel:
     """Maximise the likelihood of the labels, less ``penalty`` times half the squared parameters."""
     later = np.setdiff1d(np.arange(len(labels)), offsets_of(lengths))
     observed = np.concatenate([labels @ features, np.bincount(2 * labels[later - 1] + labels[later], minlength=4)])

@@ -28,12 +28,13 @@ class Lines(NamedTuple):
     counts: np.ndarray
 
     def in_context(self) -> np.ndarray:
-        """A constant, each line's features, and by how much those of the lines before and after it differ."""
+        """Each line's features, by how much those of its neighbours differ, and how many neighbours it lacks."""
         offsets = offsets_of(self.counts)
+        firsts, lasts = offsets[:-1], offsets[1:] - 1
         before = np.roll(self.features, 1, axis=0) - self.features
         after = np.roll(self.features, -1, axis=0) - self.features
-        before[offsets[:-1]] = after[offsets[1:] - 1] = 0
-        return np.column_stack([self.alone(), before, after])
+        before[firsts] = after[lasts] = 0
+        return np.column_stack([self.alone(), before, after, np.bincount(np.append(firsts, lasts))])
 
     def alone(self) -> np.ndarray:
         return np.column_stack([np.ones(len(self.sizes)), self.features])

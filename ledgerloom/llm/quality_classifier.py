@@ -37,8 +37,13 @@ def train_quality_model(
         return lines.features[first : first + max_lines].ravel(), lines.sizes[first : first + max_lines]
 
     texts = docs.select(F.col(doc_id).alias("id"), whole_text(text).alias("text"))
-    marks = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
-    marks = marks.groupBy("id").agg(F.min("label").alias("label")).join(texts.select("id").distinct(), "id")
+    marks = (
+        labels.select(F.col(doc_id).alias("id"), F.col(label).try_cast("int").alias("label"))
+        .where("label IN (0, 1)")
+        .groupBy("id")
+        .agg(F.min("label").alias("label"))
+        .join(texts.select("id").distinct(), "id")
+    )
     draw = F.xxhash64("id")
     chosen = texts.join(F.broadcast(marks.orderBy(draw).limit(max_documents)), "id").distinct()
     described = per_value(example, "features array<double>, sizes array<long>", F.col("text"))
@@ -49,9 +54,7 @@ def train_quality_model(
         pc.list_flatten(sample["sizes"]).to_numpy(),
         pc.list_value_length(sample["sizes"]).to_numpy(),
     )
-    # Documents are chained in pairs, so that the model sees what a change between good and bad looks like.
-    paired = lines._replace(counts=np.add.reduceat(lines.counts, np.arange(0, len(lines.counts), 2)))
-    return fit_chains(paired.in_context(), _line_labels(lines, sample["label"].to_numpy()), paired.counts)
+    return _fit(lines, sample["label"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: ChainModel, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -81,6 +84,13 @@ def _quality(model: ChainModel, text: str) -> Column:
     return per_slice(score, "line_scores array<float>, score double", whole_text(text))
 
 
+def _fit(lines: Lines, document_labels: np.ndarray) -> ChainModel:
+    """Each document is seen alone and chained to another, which shows what a change of label looks like."""
+    paired = lines._replace(counts=np.add.reduceat(lines.counts, np.arange(0, len(lines.counts), 2)))
+    features, labels = np.vstack([lines.in_context(), paired.in_context()]), _line_labels(lines, document_labels)
+    return fit_chains(features, np.tile(labels, 2), np.append(lines.counts, paired.counts))
+
+
 def _line_labels(lines: Lines, document_labels: np.ndarray) -> np.ndarray:
     """Lines take their document's label, except the few in a bad document that look good on their own."""
     inherited = np.repeat(document_labels, lines.counts)
