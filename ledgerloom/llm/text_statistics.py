@@ -50,7 +50,8 @@ def text_statistics(text: Column | str) -> Column:
 
     ``word_chars`` counts the code points in words. ``n_lines`` counts the lines with a word, and
     ``n_dup_lines`` those that equal an earlier one. ``n_repeat_words`` counts the words in any run of three
-    that occurs more than once. A doubled word equals the one before; a plain one is letters and punctuation.
+    that occurs more than once. A doubled word equals the one before. Plain words are letters and punctuation,
+    less one for each doubled word, so that stuttering earns no credit.
     """
     fields = ", ".join(f"{name} long" for name in TextStatistics._fields)
     return per_value(measure, fields, whole_text(text))
@@ -61,6 +62,7 @@ def measure(text: str) -> TextStatistics:
     words = data.split()
     lines = [line for line in data.split(b"\n") if line.strip()]
     counts = Counter(words)
+    doubled = sum(map(eq, words, words[1:]))
     plain = capital = letterless = 0
     for word, count in zip(map(bytes.decode, counts), counts.values()):
         if word.strip(_PUNCTUATION).isalpha():
@@ -78,9 +80,9 @@ def measure(text: str) -> TextStatistics:
         n_lines=len(lines),
         n_sentences=len(_SENTENCE_END.findall(data)),
         n_exclamations=data.count(b"!"),
-        n_doubled_words=sum(map(eq, words, words[1:])),
+        n_doubled_words=doubled,
         n_function_words=sum(counts[word] for word in counts.keys() & FUNCTION_WORDS),
-        n_plain_words=plain,
+        n_plain_words=max(plain - doubled, 0),
         n_capital_words=capital,
         n_letterless_words=letterless,
     )

@@ -44,6 +44,7 @@ def test_one_failed_rule_is_outvoted_but_junk_goes(spark):
     rows = [(0, with_refrain), *((n, prose(n)) for n in range(1, 60)), *((n, junk(n)) for n in range(60, 72))]
     judged = judge_by_rules(documents(spark, rows))
     assert values(judged.where("kept"), "doc_id") == [(n,) for n in range(60)]
+    assert judged.where("doc_id >= 60 AND quality >= 0.5").isEmpty()
     assert values(judged.where("doc_id = 0"), "votes.repeated_lines") == [(-1,)]
 
 
