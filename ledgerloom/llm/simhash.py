@@ -52,7 +52,7 @@ def near_duplicate_groups(
     a null or repeated id are grouped by their own text; a group without any id has a null ``component_id``.
     No other input column is returned, and no documents give no rows. Work grows steeply with ``max_distance``.
     """
-    grouped = _grouped(docs, doc_id, text, shingle_words, max_distance)
+    grouped, _ = _grouped(docs, doc_id, text, shingle_words, max_distance)
     return grouped.select(
         F.col("key.id").alias(doc_id), "fingerprint", F.col("first.id").alias("component_id"), "component_size"
     )
@@ -63,21 +63,27 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row of each group of ``near_duplicate_groups``: that with the least id.
 
-    Null ids come last, and a hash of the row decides between equal ids. The texts of documents that are
-    alone in their group stay where they are read, but for the few that pass a Bloom filter of the others.
+    Null ids come last, and a hash of the row decides between equal ids. Nearly every text is kept or dropped where it
+    is read: it stays if a Bloom filter of the surplus rows lacks it, and goes if a second filter, of the rows
+    to keep that pass the first, lacks it. Only rows that pass both are shuffled to an exact join.
     """
     key = spare_name(docs, "key")
-    grouped = _grouped(docs, doc_id, text, shingle_words, max_distance).where("component_size > 1")
-    contested = grouped.select(F.col("key").alias(key), (F.col("key") == F.col("first")).alias("stays"))
-    contested = stage(contested.distinct(), "contested-documents")
-    possibly_contested, alone = split_by_membership(docs.withColumn(key, document_key(doc_id, text)), contested, key)
+    grouped, groups = _grouped(docs, doc_id, text, shingle_words, max_distance)
+    counted = grouped.where("component_size > 1").groupBy("key", "first").count()
+    surplus = stage(counted.where("key <> first OR count > 1").select(F.col("key").alias(key)), "surplus-documents")
+    spared, _ = split_by_membership(groups.select(F.col("first").alias(key)), surplus, key)
+    spared = stage(spared, "spared-documents")
+    suspect, cleared = split_by_membership(docs.withColumn(key, document_key(doc_id, text)), surplus, key)
+    undecided, _ = split_by_membership(suspect, spared, key)
     row = F.struct("*")
-    once = possibly_contested.groupBy(key).agg(F.min_by(row, F.xxhash64(row.cast("string"))).alias("row"))
-    return alone.union(once.join(contested.where("NOT stays"), key, "anti").select("row.*")).drop(key)
+    once = undecided.groupBy(key).agg(F.min_by(row, F.xxhash64(row.cast("string"))).alias("row"))
+    return cleared.union(once.join(spared, key, "semi").select("row.*")).drop(key)
 
 
-def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``key`` and ``fingerprint``, with the ``first`` key and the ``component_size`` of its group."""
+def _grouped(
+    docs: DataFrame, doc_id: str, text: str, shingle_words: int, max_distance: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``key`` and ``fingerprint`` with its group's ``first`` key and ``component_size``; and the groups."""
     if not 0 <= max_distance < BITS:
         raise ValueError(f"the distance must be from 0 to {BITS - 1} bits, not {max_distance}")
     rows = docs.select(document_key(doc_id, text).alias("key"), simhash(text, shingle_words).alias("fingerprint"))
@@ -90,5 +96,6 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int, max_di
     placed = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     placed = stage(placed.withColumn("component", F.coalesce("component", "fingerprint")), "placed-fingerprints")
     groups = placed.groupBy("component").agg(F.min("rank")["key"].alias("first"), F.sum("rows").alias("component_size"))
-    members = skewed_lookup(placed.select("fingerprint", "component"), stage(groups, "groups"), "component")
-    return skewed_lookup(rows, members, "fingerprint")
+    groups = stage(groups, "groups")
+    members = skewed_lookup(placed.select("fingerprint", "component"), groups, "component")
+    return skewed_lookup(rows, members, "fingerprint"), groups

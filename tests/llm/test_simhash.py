@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
-from ledgerloom.llm import pigeonhole
+from ledgerloom.llm import bloom, pigeonhole
 from ledgerloom.llm.hamming_links import link_fingerprints, plan_parts
 from ledgerloom.llm.queries import read_table, simhash_groups
 from ledgerloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -96,6 +96,12 @@ def test_odd_rows_and_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
 
+def test_one_of_each_group_stays_however_full_the_filters_are(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "KEYS_PER_BLOCK", 170)
+    docs = spark.range(3000).selectExpr("id % 2500 AS doc_id", "string(IF(id % 2500 < 1000, 0, id % 500)) AS text")
+    assert values(drop_near_duplicates(docs)) == [(0, "0"), *((1000 + n, str(n)) for n in range(1, 500))]
+
+
 def test_the_groups_of_the_sample(spark, sample, as_if_large):
     ids, texts = map(list, zip(*values(read_table(spark, sample, "documents"), "doc_id", "text")))
     fingerprints = np.array(list(map(plain_simhash, texts)), np.uint64)
