@@ -37,7 +37,9 @@ def pack_pieces(
     )
     items = stored.where(size.between(1, capacity - 1)).select(F.col(item).alias("item"), size.alias("length"))
     places = _places(items, capacity, partition_pieces, max_exchanges).withColumnRenamed("item", item)
-    return full.unionByName(stored.where(~size.eqNullSafe(capacity)).join(places, item, "left")).drop(item)
+    # Places grow with the corpus but are narrow. Hashing them spares the wide rows of ids a sort.
+    placed = stored.where(~size.eqNullSafe(capacity)).join(places.hint("shuffle_hash"), item, "left")
+    return full.unionByName(placed).drop(item)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
