@@ -25,10 +25,21 @@ def per_slice(function: Callable[[pa.Array], pa.Array], returns: str, column: Co
     return F.arrow_udf(apply, returns)(column)
 
 
-def per_value(function: Callable, returns: str, column: Column) -> Column:
-    """Apply ``function`` to each value. It gives a struct as a tuple and takes one as a dictionary."""
+def per_value(function: Callable, returns: str, column: Column, shares_worker: bool = False) -> Column:
+    """Apply ``function`` to each value. It gives a struct as a tuple and takes one as a dictionary.
+
+    A column that hands back its results slice by slice needs a Python worker to itself. One that
+    ``shares_worker`` holds those of a whole batch instead, which is cheaper for several columns at once.
+    """
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
-    return per_slice(lambda values: pa.array(list(map(function, values.to_pylist())), arrow_type), returns, column)
+
+    def of_slice(values: pa.Array) -> pa.Array:
+        return pa.array(list(map(function, values.to_pylist())), arrow_type)
+
+    def of_batch(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(of_slice, slices(batch))))
+
+    return F.arrow_udf(of_batch, returns)(column) if shares_worker else per_slice(of_slice, returns, column)
 
 
 def slices(values: pa.Array) -> Iterator[pa.Array]:

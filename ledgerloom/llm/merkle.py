@@ -34,7 +34,7 @@ Gap = tuple[int, int, int, int]
 
 def merkle_tree(text: Column | str) -> Column:
     """The tree of a whole text, with its ``root`` as 64 hex digits."""
-    return per_value(build_tree, TREE, whole_text(text))
+    return per_value(build_tree, TREE, whole_text(text), shares_worker=True)
 
 
 def tree_comparison(old: Column | str, new: Column | str) -> Column:
@@ -47,7 +47,7 @@ def tree_comparison(old: Column | str, new: Column | str) -> Column:
     def compare(pair: dict) -> tuple[float, list[Gap]] | None:
         return pair["old"] and pair["new"] and compare_trees(pair["old"], pair["new"])
 
-    return per_value(compare, COMPARISON, F.named_struct(F.lit("old"), old, F.lit("new"), new))
+    return per_value(compare, COMPARISON, F.named_struct(F.lit("old"), old, F.lit("new"), new), shares_worker=True)
 
 
 def fingerprint_documents(docs: DataFrame, text: str = "text") -> DataFrame:
