@@ -53,7 +53,7 @@ def test_commas_tell_prose_from_other_text_of_its_length():
     assert main_text(f"<div><div><p>{listing}</div>a</div><div><div><p>{sentence}</div>b</div>") == sentence
 
 
-@settings(max_examples=500, deadline=None, database=None)
+@settings(max_examples=500)
 @given(st.lists(st.sampled_from(re.findall("<[^<>]*>|[^<]{1,9}|<", "".join(LAYOUTS.values())))))
 def test_broken_markup_gives_trimmed_lines(parts):
     text = main_text("".join(parts))

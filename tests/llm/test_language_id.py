@@ -41,7 +41,7 @@ def textbook_bits(training: list[str], text: str, order: int) -> float:
     return bits
 
 
-@settings(max_examples=200, deadline=None, database=None)
+@settings(max_examples=200)
 @given(TEXTS, TEXTS, st.integers(0, 6))
 def test_code_lengths_are_exact(training, texts, order):
     tree = ContextTree.of(*np.unique(grams_of(pa.array(training), order)[0], return_counts=True), order)

@@ -12,7 +12,7 @@ PARTS = ["A. ", "B. ", "c", "3.5", "🧾", "。", "\n", "\n\n", "\r\n", "# ", "
 TEXTS = st.lists(st.sampled_from(PARTS), max_size=40).map("".join)
 
 
-@settings(max_examples=500, deadline=None, database=None)
+@settings(max_examples=500)
 @given(TEXTS, TEXTS)
 def test_applying_the_edits_gives_the_new_text(old, new):
     trees = build_tree(old), build_tree(new)

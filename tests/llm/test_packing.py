@@ -53,7 +53,7 @@ def count_valid_sequences(packed, capacity: int) -> int:
     return len(filled)
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300)
 @given(st.text() | st.lists(st.sampled_from(TRICKY)).map("".join))
 def test_the_fast_encoder_gives_the_librarys_ids(encoder, ids_of, text):
     assert encoder.faster and encoder.encode(text).tolist() == ids_of(text)
@@ -65,7 +65,7 @@ def test_endless_white_space_and_other_kinds_of_tokenizer(encoder):
     assert other.encode("Two Words").tolist() == other.tokenizer.encode("two words", add_special_tokens=False).ids
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300)
 @given(st.integers(1, 30).flatmap(lambda size: st.tuples(st.lists(st.integers(1, size), max_size=9), st.just(size))))
 def test_the_bound_never_exceeds_the_optimum(case):
     lengths, capacity = np.array(case[0], int), case[1]

@@ -29,13 +29,13 @@ def model():
     return PieceModel.load(vocabulary_path(PIECE_MODEL))
 
 
-@settings(max_examples=200, deadline=None, database=None)
+@settings(max_examples=200)
 @given(st.lists(st.text() | st.lists(st.sampled_from(TRICKY), max_size=30).map("".join), max_size=6))
 def test_any_texts_encode_alike(model, library, texts):
     assert model.encode(pa.array(texts, pa.string())).to_pylist() == [library.encode(text) for text in texts]
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300)
 @given(st.lists(st.lists(st.sampled_from([0, 1, 2, 35, 132, 153, 229, 259, 28705]) | st.integers(0, 31_999))))
 def test_any_ids_decode_alike(model, library, id_lists):
     decoded = model.decode(pa.array(id_lists, pa.list_(pa.int32())))

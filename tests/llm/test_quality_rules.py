@@ -25,7 +25,7 @@ def plain_counts(text: str) -> tuple[int, ...]:
     return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), duplicates, len(repeated)
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300)
 @given(st.lists(st.sampled_from(["a ", "b ", "é", "#", "\n", "\r", "\x0b", "\x1c", "\x85", "\xa0", "🧾"]), max_size=40))
 def test_counts_follow_their_definitions(parts):
     assert measure("".join(parts))[:5] == plain_counts("".join(parts))
