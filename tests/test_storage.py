@@ -10,6 +10,7 @@ from ledgerloom.incremental.reload import DailyTable
 from ledgerloom.period import Period
 from ledgerloom.plans.commands import expired_folders
 from ledgerloom.session import in_parallel
+from ledgerloom.storage import scratch
 from ledgerloom.storage.folders import Folder
 from ledgerloom.storage.scratch import scratch_folder, stage
 from ledgerloom.storage.tables import Journal, SplitTable, Table, TableNotFound
@@ -69,7 +70,8 @@ def test_rows_of_unknown_standing_go_to_quarantine(spark, folder):
     assert values(table.rejected()) == [(2, "b"), (3, "c")]
 
 
-def test_only_folders_that_nothing_reads_are_listed_as_expired(spark, folder):
+def test_only_folders_that_nothing_reads_are_listed_as_expired(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path / "scratch"))
     table, days = DailyTable(Warehouse(folder).mart("days")), [date(2024, 1, 1), date(2024, 1, 2)]
     for day in (days[0], days[1], days[1]):
         table.replace_days(stage(spark.sql("SELECT ? AS dt", [day]), "day"), Period(day, day))
