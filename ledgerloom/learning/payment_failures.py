@@ -56,7 +56,7 @@ class FailureModel:
         counts = attempts.groupBy("organization_id", *INVOICE_TRAITS, "size").agg(
             F.count("*").alias("attempts"), F.count_if("failed").alias("failures")
         )
-        counts = stage(lookup(counts, located, "organization_id"), "attempts")
+        counts = stage(lookup(counts, located, "organization_id", origin=attempts), "attempts")
         regression = _fit_regression(counts)
         # One Newton step from zero on each organization's penalized likelihood.
         surprise = F.sum(F.expr("failures - attempts * prediction"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.logic import none_null
+from ledgerloom.operators.partitions import shuffle_partitions
 from ledgerloom.operators.skew import find_hot_keys, is_small
 
 
@@ -23,15 +23,19 @@ def skewed_lookup(
     return rows.where(~is_hot).join(table, list(keys), how).union(hot)
 
 
-def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` that are too costly to sample to a ``table`` that has one row per key.
+def lookup(
+    rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", origin: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` that has one row per key, with each side in the plan only once.
 
-    Adaptive execution splits a hot key over many tasks, but only if both sides come straight from a
-    shuffle and nothing later relies on the join's partitioning. A table that was just grouped by the
-    same key fails that test and would send the whole hot key to one task. Null-safe equality has a
-    partitioning of its own, so here the split is always possible.
+    Hot keys are found as in ``skewed_lookup``, but salted: their rows are dealt out by the task that holds
+    them, which a retry repeats, and the table's row for each is copied once per shuffle partition.
     """
-    aliases = {key: f"_lookup_{key}" for key in keys}
-    keyed = table.where(none_null(*keys)).withColumnsRenamed(aliases)
-    equal = [F.equal_null(key, alias) for key, alias in aliases.items()]
-    return rows.join(keyed, equal, how).drop(*aliases.values())
+    is_hot = None if is_small(table) else find_hot_keys(origin or rows, *keys)
+    if is_hot is None:
+        joined = rows.join(table, list(keys), how)
+    else:
+        salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        joined = rows.withColumn("_salt", F.spark_partition_id() % salts).join(copies, [*keys, "_salt"], how)
+    return joined.select(*rows.columns, *joined.drop(*rows.columns, "_salt").columns)

@@ -38,7 +38,7 @@ def invoice_coverage(dimension: DataFrame, invoices: DataFrame, invoice_dates: D
         )
     )
     return (
-        lookup(daily, _first_two_creations(dimension), "organization_id")
+        lookup(daily, _first_two_creations(dimension), "organization_id", origin=invoices)
         .groupBy(F.coalesce("why_undated", outcome_if_dated).alias("outcome"), "status")
         .agg(
             F.sum("invoice_rows").alias("invoice_rows"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.parsing import matches
 from ledgerloom.functions.text import is_one_of
-from ledgerloom.operators.joins import skewed_lookup
+from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.schemas import STATUSES
 from ledgerloom.storage.tables import SplitTable
 
@@ -26,8 +26,8 @@ def invoice_rules() -> dict[str, Column]:
 def screen_invoices(invoices: DataFrame, organizations: DataFrame, invoice_dates: DataFrame, table: SplitTable) -> None:
     """Store the invoices that keep every rule, and quarantine the others with their ``broken_rules``."""
     known = organizations.select("organization_id").distinct().withColumn("has_organization", F.lit(True))
-    linked = skewed_lookup(invoices, known, "organization_id")
-    linked = skewed_lookup(linked, invoice_dates, "parent_invoice_id", origin=invoices)
+    linked = lookup(invoices, known, "organization_id")
+    linked = lookup(linked, invoice_dates, "parent_invoice_id", origin=invoices)
     breaches = (F.when(kept, F.array()).otherwise(F.lit([name])) for name, kept in invoice_rules().items())
     screened = linked.select(*invoices.columns, F.concat(*breaches).alias("broken_rules"))
     table.replace(screened, F.size("broken_rules") == 0, invoices.columns, screened.columns)

@@ -12,7 +12,7 @@ Result = TypeVar("Result")
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins of derived rows leave it to adaptive execution to split hot keys.
+    # Joins split their hot keys themselves; adaptive execution evens out the lesser skew that is left.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A hot key's rows compress so well that many millions of them stay under the default threshold.

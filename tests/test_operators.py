@@ -63,9 +63,10 @@ def test_hot_keys_are_looked_for_only_in_large_tables(lopsided, request):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-def test_joining_hot_keys_apart_gives_the_plain_join(frame, lopsided, as_if_large, how):
+@pytest.mark.parametrize("join", [skewed_lookup, lookup])
+def test_joining_hot_keys_apart_gives_the_plain_join(frame, lopsided, as_if_large, join, how):
     table = frame([(None, "null"), (-1, "hot"), (2, "cold"), (-5, "unused")], "key", "name")
-    assert values(skewed_lookup(lopsided, table, "key", how=how)) == values(lopsided.join(table, "key", how))
+    assert values(join(lopsided, table, "key", how=how)) == values(lopsided.join(table, "key", how))
 
 
 @pytest.mark.parametrize("limit", [3, 1200])
