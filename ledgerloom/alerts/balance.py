@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.models.activity import by_day, to_date
+from ledgerloom.models.balances import balance_steps
 from ledgerloom.models.statuses import MOVES_BALANCE
 from ledgerloom.operators.ranking import top_per_group
+from ledgerloom.period import Period
+from ledgerloom.storage.scratch import stage
 
 # A balance above this multiple of the previous day's raises the alert.
 RATIO_LIMIT = Decimal("1.5")
@@ -35,6 +38,13 @@ def swing_alerts(steps: DataFrame) -> DataFrame:
     return swings.select("organization_id", "dt", balance, previous, kind.alias("kind"))
 
 
+def invoices_behind_alerts(dimension: DataFrame, dated: DataFrame, period: Period) -> DataFrame:
+    """The ``largest_invoices`` of the period's ratio alerts. Invoices are read and dated once for both."""
+    movements = dated.where(MOVES_BALANCE).where(period.contains("dt") & F.isnotnull("amount_usd"))
+    movements = stage(movements.select("organization_id", "dt", "invoice_id", "status", "amount_usd"), "movements")
+    return largest_invoices(ratio_alerts(balance_steps(dimension, movements, period)), movements)
+
+
 def largest_invoices(alerts: DataFrame, dated: DataFrame, count: int = 3) -> DataFrame:
     """For each alert, the day's ``count`` payments and refunds that are largest in absolute value.
 

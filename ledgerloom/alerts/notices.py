@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import seconds_between
 from ledgerloom.quality.checks import ALERT_TAG
+from ledgerloom.quality.run_results import result_items
+from ledgerloom.storage.scratch import stage
 from ledgerloom.storage.tables import Journal
 
 # The lines of each kind of message: a label, and the column that follows it.
@@ -45,7 +47,7 @@ def task_notices(items: DataFrame, check_nodes: DataFrame) -> DataFrame:
     """A notice for each result item of a check task that has failures and whose check is tagged to alert."""
     return (
         items.where("failures > 0")
-        .join(check_nodes.where(F.array_contains("tags", ALERT_TAG)), "unique_id", "semi")
+        .join(_alerting(check_nodes), "unique_id", "semi")
         .select(
             "result_id",
             "unique_id",
@@ -63,13 +65,30 @@ def task_notices(items: DataFrame, check_nodes: DataFrame) -> DataFrame:
     )
 
 
-def store_new_notices(journal: Journal, notices: DataFrame) -> DataFrame:
-    """Append the task notices that the journal doesn't hold yet; return all that it holds."""
-    if journal.exists():
-        journal.extend(notices.join(journal.read(), ["result_id", "unique_id"], "anti"))
+def store_task_notices(alerts: Journal, examined: Journal, run_results: DataFrame, check_nodes: DataFrame) -> DataFrame:
+    """Append the task notices that ``alerts`` doesn't hold yet; return all that it holds.
+
+    ``examined`` keeps a digest of each result file and of the checks that were alerting, so a file is parsed
+    again only if either has changed. It is written last: a run that stops early loses no alert.
+    """
+    (tagged,) = _alerting(check_nodes).distinct().agg(F.bit_xor(F.xxhash64("unique_id"))).first()
+    digests = run_results.select("result_id", F.xxhash64("document", F.lit(tagged).cast("long")).alias("digest"))
+    if examined.exists():
+        digests = stage(digests.join(examined.read(), digests.columns, "anti"), "unexamined-results")
+        if digests.isEmpty():
+            return alerts.read()
+        run_results = run_results.join(digests, "result_id", "semi")
+    notices = task_notices(result_items(run_results), check_nodes)
+    if alerts.exists():
+        alerts.extend(notices.join(alerts.read(), ["result_id", "unique_id"], "anti"))
     else:
-        journal.append(notices)
-    return journal.read()
+        alerts.append(notices)
+    examined.append(digests)
+    return alerts.read()
+
+
+def _alerting(check_nodes: DataFrame) -> DataFrame:
+    return check_nodes.where(F.array_contains("tags", ALERT_TAG)).select("unique_id")
 
 
 def _duration() -> Column:

@@ -5,13 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.alerts.balance import episodes, largest_invoices, ratio_alerts, swing_alerts, threshold_sweep
-from ledgerloom.alerts.notices import store_new_notices, task_notices
+from ledgerloom.alerts.balance import episodes, invoices_behind_alerts, ratio_alerts, swing_alerts, threshold_sweep
+from ledgerloom.alerts.notices import store_task_notices
 from ledgerloom.alerts.sensitivity import alerts_by_draw
 from ledgerloom.models.books import Books
 from ledgerloom.models.daily_fact import RATIO
 from ledgerloom.period import Period
-from ledgerloom.quality.run_results import result_items
 from ledgerloom.storage.warehouse import Warehouse
 
 
@@ -49,7 +48,7 @@ def alert_invoice_drilldown(spark: SparkSession, source: str, period: Period | N
     One row per alert and position: that day's payments and refunds by absolute USD value, then by invoice id.
     """
     books = Books(spark, source)
-    return largest_invoices(ratio_alerts(books.steps(period)), books.dated)
+    return invoices_behind_alerts(books.dimension, books.dated, period or Period())
 
 
 def alert_episodes(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
@@ -84,8 +83,8 @@ def run_results_alerts(spark: SparkSession, source: str, output: str | None = No
     """Store one alert for every tagged check that reported failures in a check task's result file.
 
     One row per result file and check, with a message that is ready to post. Only a check's first item counts,
-    broken documents give nothing, and a rerun stores no alert twice.
+    and broken documents give nothing. A rerun parses only what is new, and stores no alert twice.
     """
-    books = Books(spark, source)
-    notices = task_notices(result_items(books.read("run_results")), books.read("check_nodes"))
-    return store_new_notices(Warehouse.at(spark, output).audit("task_alerts"), notices)
+    books, warehouse = Books(spark, source), Warehouse.at(spark, output)
+    alerts, examined = warehouse.audit("task_alerts"), warehouse.audit("examined_results")
+    return store_task_notices(alerts, examined, books.read("run_results"), books.read("check_nodes"))

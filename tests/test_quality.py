@@ -109,6 +109,23 @@ def test_a_rerun_stores_only_new_task_alerts(spark, tmp_path):
     assert_matches_sql(alerts.drop("message"), source, "failed_alerting_checks")
 
 
+def test_a_result_file_is_parsed_again_only_if_other_checks_alert(spark, tmp_path, monkeypatch):
+    def count_and_parse(run_results):
+        parsed.append(run_results.count())
+        return result_items(run_results)
+
+    monkeypatch.setattr("ledgerloom.alerts.notices.result_items", count_and_parse)
+    tables, parsed = messy_tables(seed=2), []
+    results, nodes = tables["run_results"], tables["check_nodes"]
+    source = write_source(tmp_path, check_nodes=nodes[:1])
+    deliveries = [("run_results", rows) for rows in (results[:120], [], results[120:])] + [("check_nodes", nodes[1:])]
+    for name, rows in deliveries:
+        deliver(source, name, rows)
+        alerts = run_results_alerts(spark, source, source)
+    assert parsed == [120, 80, 200]
+    assert_matches_sql(alerts.drop("message"), source, "failed_alerting_checks")
+
+
 def test_date_sensitivity_equals_running_the_check_once_per_draw(spark, messy, tmp_path):
     def alert_days(source: str) -> Counter:
         return Counter(row.organization_id for row in balance_ratio_check(spark, source).collect())

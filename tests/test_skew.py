@@ -1,12 +1,13 @@
 """When one key holds a third of the rows, no task gets that third.
 
-The thresholds of adaptive execution are scaled down with the data, and Spark's event log tells how many
-shuffled rows each task read.
+Adaptive execution is not allowed to help, and Spark's event log tells how many shuffled rows each task read.
 """
 
+import re
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgerloom.catalog import queries
 from ledgerloom.operators.graphs import resolve_roots
@@ -14,14 +15,14 @@ from ledgerloom.operators.joins import lookup, skewed_lookup
 from ledgerloom.sources.raw import RawTables
 from ledgerloom.sources.schemas import TABLES
 from ledgerloom.streaming.queries import stream_failure_bursts, stream_payment_enrichment
-from tests.comparison import database
+from tests.comparison import database, physical_plan
 from tests.made_up import deliver, invoice, organization, update, write_source
 
 SMALL_CLUSTER = {
     "spark.sql.shuffle.partitions": 32,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.enabled": False,
     "spark.sql.files.maxPartitionBytes": "256k",
     "spark.sql.files.openCostInBytes": "1k",
 }
@@ -94,22 +95,34 @@ def test_no_task_reads_a_hot_key_whole(spark, skewed, busiest_task, table, name)
     assert 0 < busiest_task(lambda: queries()[name](spark, skewed)) < RawTables(spark, skewed).read(table).count() / 8
 
 
+@pytest.mark.parametrize(("name", "scans"), [("invoice_source_checks", 1), ("alert_invoice_drilldown", 2)])
+def test_hot_keys_do_not_multiply_the_scans(spark, skewed, as_if_large, monkeypatch, name, scans):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    plans.append(physical_plan(queries()[name](spark, skewed)))
+    assert len(re.findall(r"FileScan parquet \[[^]]*fx_rate#", "".join(plans))) == scans
+
+
 def test_both_lookups_spread_a_key_that_a_plain_join_would_not(spark, configure, skewed, busiest_task):
     raw = RawTables(spark, skewed)
     listed, invoice_rows = raw.organizations.groupBy("organization_id").count(), raw.invoices.count()
     assert busiest_task(lambda: raw.invoices.join(listed, "organization_id")) > invoice_rows / 4
-    assert busiest_task(lambda: lookup(raw.invoices, listed, "organization_id")) < invoice_rows / 8
     configure({"spark.sql.adaptive.enabled": False})
+    assert busiest_task(lambda: lookup(raw.invoices, listed, "organization_id")) < invoice_rows / 8
     assert busiest_task(lambda: skewed_lookup(raw.invoices, listed, "organization_id")) < invoice_rows / 8
 
 
 @pytest.mark.parametrize(("stream", "status"), [(stream_failure_bursts, "failed"), (stream_payment_enrichment, "paid")])
-def test_a_late_update_to_a_hot_organization_needs_no_help(spark, configure, busiest_task, tmp_path, stream, status):
+def test_a_late_update_to_a_hot_organization_needs_no_help(spark, busiest_task, tmp_path, stream, status):
     def change(number: int) -> dict:
         state = invoice(number if number % 3 else 0, status, "1", invoice_id=number)
         return update(number, timedelta(minutes=number), state)
 
-    configure({"spark.sql.adaptive.skewJoin.enabled": False})
     source, output = write_source(tmp_path, invoice_updates=list(map(change, range(1, 9000)))), str(tmp_path / "out")
     stream(spark, source, output)
     deliver(source, "invoice_updates", [change(0)])
@@ -117,7 +130,6 @@ def test_a_late_update_to_a_hot_organization_needs_no_help(spark, configure, bus
     assert 0 < busiest_task(lambda: stream(spark, source, output)) < 9000 / 8
 
 
-def test_walks_that_meet_at_one_root_need_no_help_either(spark, configure, busiest_task):
-    configure({"spark.sql.adaptive.skewJoin.enabled": False})
+def test_walks_that_meet_at_one_root_need_no_help_either(spark, busiest_task):
     links = spark.range(1, 9000).selectExpr("id AS node", "greatest(id - 3000, 0) AS parent")
     assert 0 < busiest_task(lambda: resolve_roots(links)) < 9000 / 8
