@@ -1,7 +1,7 @@
 """Reports and audits on a few rows each, with answers worked out by hand and values that lie on every bound."""
 
 import json
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -37,6 +37,27 @@ ON_THE_SMALL_LEDGER = {
         (2, FEB1, 3, 0, 300, 0, 300),
     ],
     "balance_intervals": [(1, JAN30, JAN31, 100), (1, FEB1, FEB1, 200), (1, FEB2, FEB3, -50), (2, FEB1, FEB3, 300)],
+    "single_organization_daily": [
+        (1, JAN30, 100, 0, 100, None, 0),
+        (1, JAN31, 0, 0, 100, 100, 1),
+        (1, FEB1, 100, 0, 200, 100, 2),
+        (1, FEB2, 0, 250, -50, 200, 0.25),
+        (1, FEB3, 0, 0, -50, -50, 1),
+    ],
+    "stored_model_check_failures": [
+        ("check_daily_ratio_above_50pct", 1, FEB1, None, 2),
+        ("first_payment_after_creation", 2, JAN31, None, None),
+    ],
+    "first_payment_check_failures": [(2, JAN31, datetime(2024, 2, 1, 8, 30), 1)],
+    "earliest_creation_per_parent": [(day.toordinal(), datetime(2024, 1, 30, 8, 30)) for day in (JAN30, FEB1, FEB2)],
+    "core_load_status_discovery": [
+        ("paid", "daily_paid_amount_usd", 500, 1),
+        ("paid", "total_paid_amount_usd", 2 * 100 + 3 * 200 + 3 * 300, 1),
+        ("paid", "total_previous_paid_amount_usd", 2 * 100 + 2 * 200 + 2 * 300, 1),
+        ("refunded", "daily_refunded_amount_usd", 250, 1),
+        ("refunded", "total_previous_refunded_amount_usd", 250, 1),
+        ("refunded", "total_refunded_amount_usd", 2 * 250, 1),
+    ],
     "refund_balance_lookup": [(5, 1, FEB2, 250, 200, True)],
     "balance_ratio_check_since": [(1, FEB1, 200, 100, 2)],
     "balance_swing_alerts": [(1, FEB1, 200, 100, "growth"), (1, FEB2, -50, 200, "sign_change")],
@@ -188,6 +209,43 @@ def test_copies_and_a_second_listing_overstate_a_balance(result_of):
     assert result_of("unique_combination_failures", "row_count", "invoice_ids", **tables) == [(3, 2)]
 
 
+def test_null_keys_fail_only_the_null_check(result_of):
+    tables = {
+        "organizations": [organization(key, day) for key, day in ((None, JAN1), (None, JAN1), (1, JAN1), (1, FEB1))],
+        "invoices": [invoice(1, "paid", "1", invoice_id=key) for key in (7, 7, 7, 8)],
+        "map_invoice_dates": [{"parent_invoice_id": key} for key in (None, 1)],
+    }
+    assert result_of("key_check_failures", **tables) == [
+        ("invoices", "unique", 7, 3),
+        ("map_invoice_dates", "not_null", None, 1),
+        ("organizations", "not_null", None, 2),
+        ("organizations", "unique", 1, 2),
+    ]
+
+
+def test_values_at_the_edge_of_their_declared_type(result_of):
+    columns = ("organization_id", "count_total_contracts_active", "first_payment_date", "created_date")
+    # The last row is corrupted on purpose.
+    texts = [
+        (f" {2**63 - 1} ", "+007", " 2024-02-29", "2024-02-29T23:59:59.999Z"),
+        (str(-(2**63)), "  ", "", None),
+        (str(2**63), "1.0", "2023-02-29", "2024-02-29T23:59:59Z "),
+    ]
+    rows = [{"row_id": number, **dict(zip(columns, row))} for number, row in enumerate(texts)]
+    expected = zip([2] * 4, columns, ("integer", "integer", "date", "timestamp"), texts[2])
+    assert result_of("declared_type_violations", organizations_text=rows) == sorted(expected)
+
+
+def test_a_profile_counts_empty_text_as_a_value_and_lengths_in_code_points(result_of):
+    typed = (("", "-1.25"), ("", "3"), ("🧾🧾", "3"), (None, "3"))
+    invoices = [invoice(1, "paid", amount, type=kind) for kind, amount in typed]
+    profiles = {name: figures for name, *figures in result_of("invoice_column_profile", invoices=invoices)}
+    assert len(profiles) == 13
+    assert profiles["type"] == [4, 1, 2, 2, None, None, 2]
+    assert profiles["amount"] == [4, 0, 2, 3, -1.25, 3, None]
+    assert profiles["currency"] == [4, 4, 0, 0, None, None, None]
+
+
 def test_a_refunded_payment_restates_its_day_twice_over(result_of):
     change = update(1, timedelta(0), SMALL_LEDGER["invoices"][0] | {"status": "refunded"})
     restated = result_of("balance_restatement", invoice_updates=[change], **SMALL_LEDGER)
