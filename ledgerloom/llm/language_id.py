@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.batches import per_slice, slices
 from ledgerloom.llm.columns import whole_text, with_fields
 from ledgerloom.llm.ppm import MAX_ORDER, ContextTree, grams_of, text_code_lengths
+from ledgerloom.operators.joins import skewed_lookup
+from ledgerloom.storage.scratch import stage
 
 UNDETERMINED = "und"
 
@@ -90,4 +92,5 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
         .groupBy("lang")
         .agg(F.min("lot").alias("last_lot"))
     )
-    return drawn.join(F.broadcast(last_lots), "lang").where("lot >= last_lot").select("lang", "text").distinct()
+    with_cut = skewed_lookup(drawn, stage(last_lots, "language-lots"), "lang", how="inner")
+    return with_cut.where("lot >= last_lot").select("lang", "text").distinct()
