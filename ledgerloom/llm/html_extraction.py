@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.llm.batches import per_value
 from ledgerloom.llm.columns import whole_text
-from ledgerloom.llm.html_tree import PARAGRAPH_TAGS, Block, Element, Page, is_hidden
+from ledgerloom.llm.comment_threads import comment_threads
+from ledgerloom.llm.html_tree import HEADINGS, PARAGRAPH_TAGS, Block, Element, Page, is_hidden
 
 # Tags, and words in a class, id or role, that mark what surrounds an article, and words that mark the article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -19,7 +20,8 @@ FURNITURE_WORDS = frozenset(
     recommended related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe
     toolbar topbar widget""".split()
 )
-ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+STORY_WORDS = frozenset("article entry post story".split())
+ARTICLE_WORDS = STORY_WORDS | frozenset("body content main text".split())
 
 # What a paragraph's parent, grandparent and so on get of its points.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -30,7 +32,6 @@ ARTICLE_FACTOR = 1.5
 # A sibling of the best container is kept if it has this share of its score.
 SIBLING_SHARE = 0.2
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LISTS_AND_TABLES = frozenset("dl figure ol table tbody tfoot thead tr ul".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -70,14 +71,14 @@ def main_text(html: str) -> str:
 
 
 def _furniture(page: Page) -> set[Element]:
-    """The elements that their markup sets apart from the article, and all within them."""
+    """The elements that their markup or their shape sets apart from the article, and all within them."""
     marked = {element for element in page.elements if _is_marked(element)}
     marked -= _frames(page, marked)
     furniture: set[Element] = set()
     for element in page.elements:
         if (element in marked or element.parent in furniture) and not _is_title(element, furniture):
             furniture.add(element)
-    return furniture
+    return furniture | comment_threads(page.elements, [block for block in page.blocks if block.owner not in furniture])
 
 
 def _frames(page: Page, marked: set[Element]) -> set[Element]:
@@ -107,14 +108,14 @@ def _is_marked(element: Element) -> bool:
 def _is_title(element: Element, furniture: set[Element]) -> bool:
     """Whether this is the heading in an article's own header."""
     header = element.parent
-    if element.tag not in _HEADINGS or header.tag != "header":
+    if element.tag not in HEADINGS or {header.tag, *_names(header)} & (FURNITURE_WORDS | FURNITURE_TAGS) != {"header"}:
         return False
-    return header.parent.tag == "article" and header.parent not in furniture
+    return bool({header.parent.tag, *_names(header.parent)} & STORY_WORDS) and header.parent not in furniture
 
 
 def _names(element: Element) -> set[str]:
     """The words that say what it is. A heading's id, or a class such as ``has-sidebar``, says something else."""
-    naming = ("class",) if element.tag in _HEADINGS else ("class", "id", "role", "itemprop")
+    naming = ("class",) if element.tag in HEADINGS else ("class", "id", "role", "itemprop")
     names = " ".join(element.attributes.get(attribute, "") for attribute in naming)
     own = (name for name in names.split() if not name.startswith(("has-", "no-", "with-", "tag-", "category-")))
     return {word.lower() for name in own for word in _NAME_WORD.findall(name)}
@@ -165,18 +166,25 @@ def _whole_article(best: Element) -> Element:
 
 
 def _with_siblings(best: Element, scores: dict[Element, float], enough: float) -> set[Element]:
-    """Siblings continue the article if they are marked up like it, score well, or are loose paragraphs."""
+    """Siblings continue the article if they are its title, are marked up like it, score well or are loose paragraphs.
+
+    None does that comes before the title, and a box with buttons or fields has to be marked up like the article.
+    """
+    titles = [element for element in scores if element.tag == "h1" and element.chars > 2 * element.link_chars]
+    titled = set(_upwards(titles[0])) if len(titles) == 1 else set()
 
     def continues(sibling: Element) -> bool:
         is_alike = (sibling.tag, sibling.attributes.get("class")) == (best.tag, best.attributes.get("class"))
-        if sibling.tag == "h1" or (is_alike and (best.tag == "section" or "class" in best.attributes)):
+        is_title = sibling.tag == "h1" or (sibling in titled and sibling.chars == titles[0].chars)
+        if is_title or (is_alike and (best.tag == "section" or "class" in best.attributes)):
             return True
-        if best.tag in ("article", "main") and not is_alike:
+        if sibling.has_controls or (best.tag in ("article", "main") and not is_alike):
             return False
         return scores[sibling] >= enough or (sibling.tag in PARAGRAPH_TAGS and sibling.chars > 80)
 
-    siblings = (element for element in scores if element.parent is best.parent and _link_density(element) < 0.25)
-    return {best, *filter(continues, siblings)}
+    siblings = [element for element in scores if element.parent is best.parent]
+    first = next((place for place in range(siblings.index(best) + 1) if siblings[place] in titled), 0)
+    return {best, *(sibling for sibling in siblings[first:] if _link_density(sibling) < 0.25 and continues(sibling))}
 
 
 def _is_link_list(element: Element) -> bool:

@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 from html import unescape
 
 # HTML's elements that start a new line, and those whose whole content a reader of the text doesn't see.
-PARAGRAPH_TAGS = frozenset("address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPH_TAGS = HEADINGS | frozenset("address blockquote caption dd dt figcaption li p pre summary".split())
 CONTAINER_TAGS = frozenset(
     """article aside center details dialog div dl fieldset figure footer form header hgroup main menu nav ol section
     table tbody td tfoot th thead tr ul""".split()
@@ -47,6 +48,7 @@ class Element:
     tag: str
     parent: "Element | None"
     attributes: dict[str, str] = field(default_factory=dict)
+    has_controls: bool = False
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
@@ -93,6 +95,8 @@ class Page:
                 self._link_chars += len(self._texts[-1].strip())
 
     def _start(self, tag: str, attributes: str) -> None:
+        if tag in ("button", "input", "select"):
+            (self._current.parent if self._current.tag == "p" else self._current).has_controls = True
         if tag in _BLOCK_TAGS:
             self._end_block()
             while self._current.tag == "p" or self._current.tag in _ENDS.get(tag, ()):

@@ -40,6 +40,40 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == [ONE, TWO, THREE]
 
 
+@pytest.mark.parametrize(
+    "thread",
+    [
+        f"<h3>9 Comments</h3>{f'<p>{NOISE}</p>' * 9}",
+        f"<h2>Kommentare (1)</h2><div>{NOISE}</div>",
+        f'<div class="k"><a href="/u">Anyone</a><p>{NOISE}</p></div>' * 9,
+        f"<div><b>Anyone</b> wrote:<p>{NOISE}</p></div>" * 2,
+        f"<ol>{f'<li><p>{NOISE}</p><time>2024-03-01</time>' * 9}</ol>",
+    ],
+    ids=["headed", "headed in German", "linked authors", "named authors", "dated"],
+)
+def test_comments_go_without_a_telling_class(thread):
+    assert main_text(f'<div class="a">{BODY}</div><div class="b">{thread}</div>').split("\n") == [ONE, TWO, THREE]
+
+
+@pytest.mark.parametrize("frame", ["<div>{}</div>", f"<article><p>{NOISE}</p>{{}}</article>"], ids=["alone", "article"])
+def test_signed_posts_stay_where_they_are_the_content(frame):
+    posts = "".join(f"<div>Anyone said:<p>{text}</p></div>" for text in (ONE, TWO))
+    assert main_text(frame.format(posts)).endswith(f"Anyone said:\n{ONE}\nAnyone said:\n{TWO}")
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<div><p>{NOISE}</p></div><div><h1>Title</h1>{BODY}</div>",
+        f"<div><h1>Title</h1>{BODY}</div><div><p>{NOISE} <button>Agree</button></p></div>",
+        f'<div class="post"><div class="entry-header"><h1>Title</h1>By Me</div><div class="text">{BODY}</div></div>',
+    ],
+    ids=["notice before the title", "notice with a button", "title in a named header"],
+)
+def test_the_article_runs_from_its_title(html):
+    assert main_text(html).split("\n") == ["Title", ONE, TWO, THREE]
+
+
 def test_everything_in_the_article_stays():
     html = """<article><header><h1> A &amp;amp; B </h1><p>By Anyone</header>
         <p>In<b>line</b>  <a href=x>link</a>,\n 1 < 2&nbsp;&#x1F9FE;<h2 id="related-work">Related</h2>
