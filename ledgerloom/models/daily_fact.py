@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.logic import any_of
 from ledgerloom.functions.money import balance_ratio, cents
-from ledgerloom.models.activity import active_days, before_day, listings, to_date, with_lead_in
-from ledgerloom.models.statuses import StatusColumns, status_columns
+from ledgerloom.models.activity import active_days, before_day, day_before_next, listings, to_date, with_lead_in
+from ledgerloom.models.statuses import StatusColumns, status_columns, statuses_of
 from ledgerloom.operators.days import expand_days
 from ledgerloom.operators.partitions import shuffle_partitions
+from ledgerloom.operators.skew import is_small
 from ledgerloom.period import Period
 from ledgerloom.sources.schemas import STATUSES
 
@@ -39,6 +40,30 @@ def fact_of_listings(
 ) -> DataFrame:
     """The fact of the ``listed`` organizations. Totals carry on from the fact's rows of the ``day_before``, if any."""
     families = status_columns(statuses)
+    return _fact_of_amounts(_daily_amounts(listed, dated, period, families), families, day_before)
+
+
+def fact_without(fact: DataFrame, organizations: DataFrame, period: Period) -> DataFrame:
+    """The rows of the ``period``'s stored fact whose id is neither null nor among the ``organizations``.
+
+    If those are too many to broadcast, only first days and days with amounts are shuffled to meet them, and
+    the quiet days are generated anew.
+    """
+    key = "organization_id"
+    known = fact.where(F.isnotnull(key))
+    if is_small(organizations):
+        return known.join(organizations, key, "anti").select(*fact.columns)
+    families = status_columns(statuses_of(fact))
+    amounts = [family.daily for family in families]
+    is_active = F.isnull(PREVIOUS_BALANCE) | any_of(~F.col(name).eqNullSafe(0) for name in amounts)
+    active = known.where(is_active).select(key, "dt", *amounts).repartition(shuffle_partitions(fact), key)
+    remaining = active.join(organizations, key, "anti").withColumn("last_dt", day_before_next(period))
+    return _fact_of_amounts(remaining, families)
+
+
+def _fact_of_amounts(
+    active: DataFrame, families: list[StatusColumns], day_before: DataFrame | None = None
+) -> DataFrame:
     through_day, earlier_days = to_date(), before_day()
     totals = {}
     for family in families:
@@ -51,7 +76,7 @@ def fact_of_listings(
         PREVIOUS_BALANCE: cents(F.expr("total_previous_paid_amount_usd - total_previous_refunded_amount_usd")),
     }
     amounts = [family.daily for family in families]
-    spans = _with_quiet_spans(_daily_amounts(listed, dated, period, families), amounts)
+    spans = _with_quiet_spans(active, amounts)
     if day_before is not None:
         # That day takes part in the running sums as if its whole totals had been booked on it.
         carried = day_before.select("organization_id", "dt", *(F.col(f.total).alias(f.daily) for f in families))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.incremental.upserts import MergedTable, existing_invoices, merge_invoices, merge_organizations
 from ledgerloom.models.activity import listings, with_lead_in
-from ledgerloom.models.daily_fact import fact_of_listings
+from ledgerloom.models.daily_fact import fact_of_listings, fact_without
 from ledgerloom.models.invoice_dates import invoices_by_day
 from ledgerloom.models.statuses import statuses_of
 from ledgerloom.operators.joins import skewed_lookup
@@ -96,7 +96,7 @@ def _restated(
     redone = listed.join(affected, key, "semi").union(listed.where(F.isnull(key)))
     own_invoices = skewed_lookup(current, affected, key, how="semi", origin=origin)
     fact = fact_of_listings(redone, invoices_by_day(own_invoices, invoice_dates, origin), days, statuses)
-    fact = fact.unionByName(unaffected(old))
+    fact = fact.unionByName(fact_without(old, affected, stored_days))
     if days.last_day == stored_days.last_day:
         return fact
     new_days = Period(stored_days.last_day + timedelta(1), days.last_day)
