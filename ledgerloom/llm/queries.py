@@ -13,13 +13,14 @@ from ledgerloom.llm.packing import pack_pieces
 from ledgerloom.llm.piece_tokenizer import PieceModel, decode_ids, encode_texts
 from ledgerloom.llm.quality_classifier import score_quality, train_quality_model
 from ledgerloom.llm.quality_rules import judge_by_rules
-from ledgerloom.llm.secret_scan import KINDS, scan_secrets
+from ledgerloom.llm.secret_scan import scan_secrets
 from ledgerloom.llm.simhash import near_duplicate_groups
 from ledgerloom.llm.token_pieces import cut_into_pieces
 from ledgerloom.llm.vocabularies import vocabulary_path
 
 SEQUENCE_TOKENS, END_OF_DOCUMENT = 1024, 2
 PIECE_MODEL, BYTE_TOKENIZER = "piece_bpe_32k.model", "byte_bpe_50k.json"
+COUNTED_KINDS = ("assign", "access", "hex")
 
 
 def rule_verdicts(spark: SparkSession, source: str) -> DataFrame:
@@ -41,7 +42,7 @@ def sentencepiece_round_trip(spark: SparkSession, source: str, tokenizers: str |
 
 
 def secret_findings(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's credentials as ``kind:start:end``, with counts and a digest of those that stand alone."""
+    """Each document's credentials as ``kind:start:end``, with counts and a digest of the three commonest kinds."""
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -49,11 +50,10 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
     def of_kinds(*names: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*names))
 
-    strong = [kind.name for kind in KINDS if not kind.is_weak]
     return scan_secrets(read_table(spark, source, "documents")).select(
         "doc_id",
-        *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in strong),
-        F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),
+        *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in COUNTED_KINDS),
+        F.sha2(listed(of_kinds(*COUNTED_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
 

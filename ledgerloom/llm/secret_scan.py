@@ -25,6 +25,9 @@ _ASSIGNED = r"""["']?\x20*+[:=]\x20*+["']?"""
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
 _BLOCK = 1024
 
+# The published prefixes of tokens from GitHub, GitLab, Slack, Stripe, Google, npm and PyPI.
+_TOKEN_PREFIXES = "gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza|npm_(?=[A-Za-z0-9]{36})|pypi-AgE"
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -47,6 +50,15 @@ KINDS = (
     ),
     Kind("access", IDENTIFIER, "AKIA[A-Z0-9]{12,}"),
     Kind("hex", SECRET, "[0-9a-f]{32,}"),
+    Kind(
+        "private_key",
+        SECRET,
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:(?:\s|\\[nr])*+(?:(?:Comment|DEK-Info|Proc-Type|Version): [^\n\\]*+|[A-Za-z0-9+/=]{16,}+))++"
+        r"(?:[\s\\A-Za-z0-9+/=]{0,64}+-----END [A-Z ]{0,40}+-----)?",
+    ),
+    Kind("issued_token", SECRET, rf"(?<![\w-])(?:{_TOKEN_PREFIXES})[\w-]{{20,}}+", confirmed_by="[0-9]"),
+    Kind("web_token", SECRET, r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}+"),
     Kind("short_password", SECRET, rf"""(?i:pass(?:word|wd|phrase)?|pwd){_ASSIGNED}[^\s"';,]{{4,}}""", is_weak=True),
     Kind("url_password", SECRET, r"://[^\s:/@]++:[^\s/@]++(?=@)", is_weak=True),
     Kind(
