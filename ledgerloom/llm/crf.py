@@ -10,6 +10,9 @@ import numpy as np
 
 from ledgerloom.llm.batches import offsets_of
 
+# Chains of up to this length advance together, one element at a time. A longer one is halved again and again instead.
+LONG_CHAIN = 256
+
 _MAX_STEPS, _TOLERANCE = 200, 1e-6
 
 
@@ -32,19 +35,16 @@ def forward_backward(
     log_totals = np.logaddexp(0, emissions)
     potentials = np.exp(np.column_stack([-log_totals, emissions - log_totals]))
     moves = np.exp(transitions)
-    steps = _later_elements(lengths)
-    forward, backward, scales = potentials.copy(), np.ones_like(potentials), np.ones((len(emissions), 1))
-    for at in steps:
-        reached = forward[at - 1] @ moves * potentials[at]
-        scales[at] = reached.sum(axis=1, keepdims=True)
-        forward[at] = reached / scales[at]
-    expected_moves = np.zeros((2, 2))
-    for at in reversed(steps):
-        onward = potentials[at] * backward[at] / scales[at]
-        backward[at - 1] = onward @ moves.T
-        expected_moves += forward[at - 1].T @ onward
-    marginals = np.clip(forward[:, 1] * backward[:, 1], 0, 1)
-    return marginals, expected_moves * moves, log_totals.sum() + np.log(scales).sum()
+    forward = _beliefs(potentials, moves, lengths)
+    backward = _beliefs(potentials[::-1], moves.T, lengths[::-1])[::-1]
+    firsts = offsets_of(lengths)[:-1]
+    previous = np.roll(forward, 1, axis=0)
+    previous[firsts] = 0
+    arriving = previous @ moves
+    arriving[firsts] = 1
+    onward = backward / _totals(arriving * backward)
+    marginals = np.clip(arriving[:, 1] * onward[:, 1], 0, 1)
+    return marginals, previous.T @ onward * moves, log_totals.sum() + np.log(_totals(arriving * potentials)).sum()
 
 
 def fit_chains(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, penalty: float = 0.03) -> ChainModel:
@@ -66,10 +66,37 @@ def _unpacked(parameters: np.ndarray) -> ChainModel:
     return ChainModel(parameters[:-4], parameters[-4:].reshape(2, 2))
 
 
-def _later_elements(lengths: np.ndarray) -> list[np.ndarray]:
+def _totals(weights: np.ndarray) -> np.ndarray:
+    return weights[:, :1] + weights[:, 1:]
+
+
+def _beliefs(potentials: np.ndarray, moves: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The probabilities of each element's labels, given its chain up to that element."""
+    beliefs, starts, is_long = potentials.copy(), offsets_of(lengths)[:-1], lengths > LONG_CHAIN
+    for at in _later_elements(starts[~is_long], lengths[~is_long]):
+        reached = beliefs.take(at - 1, axis=0) @ moves * beliefs.take(at, axis=0)
+        beliefs[at] = reached / _totals(reached)
+    for start, length in zip(starts[is_long], lengths[is_long]):
+        later = slice(start + 1, start + length)
+        beliefs[later] = _carried_through(beliefs[start], moves * potentials[later, None, :])
+    return beliefs
+
+
+def _carried_through(first: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The belief after each of the matrices ``steps``. The products of their pairs give every second one."""
+    after = np.tile(first, (len(steps) + 1, 1))
+    if len(steps) > 1:
+        pairs = steps[:-1:2] @ steps[1::2]
+        after[2::2] = _carried_through(first, pairs / pairs.sum(axis=(1, 2), keepdims=True))
+    reached = np.einsum("na,nab->nb", after[:-1:2], steps[::2])
+    after[1::2] = reached / _totals(reached)
+    return after[1:]
+
+
+def _later_elements(starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
     """The second elements of all chains, then the third elements, and so on."""
     longest_first = np.argsort(-lengths, kind="stable")
-    starts = offsets_of(lengths)[longest_first]
+    starts = starts[longest_first]
     steps = np.arange(1, lengths.max(initial=0))
     return [starts[:chains] + step for step, chains in zip(steps, np.searchsorted(-lengths[longest_first], -steps))]
 

@@ -1,5 +1,7 @@
 """What a line looks like, and what its neighbours look like. No feature depends on a vocabulary."""
 
+from collections.abc import Iterator
+from itertools import islice
 from operator import eq
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
@@ -14,6 +16,9 @@ BYTE_GROUPS = (ascii_lowercase, ascii_uppercase, digits, " \t\r\n", ".,;:?", "!"
 _WORD_FEATURES = 7
 FEATURES = len(BYTE_GROUPS) + 1 + _WORD_FEATURES
 
+# Bounds the working space for a text of very many short lines.
+_LINES_AT_ONCE = 1 << 15
+
 _GROUP_OF_BYTE = np.array(
     [next((i for i, group in enumerate(BYTE_GROUPS) if chr(byte) in group), len(BYTE_GROUPS)) for byte in range(256)],
     np.uint8,
@@ -29,12 +34,13 @@ class Lines(NamedTuple):
 
     def in_context(self) -> np.ndarray:
         """Each line's features, by how much those of its neighbours differ, and how many neighbours it lacks."""
-        offsets = offsets_of(self.counts)
-        firsts, lasts = offsets[:-1], offsets[1:] - 1
-        before = np.roll(self.features, 1, axis=0) - self.features
-        after = np.roll(self.features, -1, axis=0) - self.features
-        before[firsts] = after[lasts] = 0
-        return np.column_stack([self.alone(), before, after, np.bincount(np.append(firsts, lasts))])
+        return np.column_stack([self.alone(), *self._surroundings(self.features, self.features)])
+
+    def weighted(self, weights: np.ndarray) -> np.ndarray:
+        """``in_context() @ weights``, without building that wide matrix."""
+        own, *of_neighbours = weights[1:-1].reshape(3, FEATURES) @ self.features.T
+        before, after, lacking = self._surroundings(*of_neighbours)
+        return weights[0] + own + before + after + weights[-1] * lacking
 
     def alone(self) -> np.ndarray:
         return np.column_stack([np.ones(len(self.sizes)), self.features])
@@ -44,19 +50,35 @@ class Lines(NamedTuple):
         starts = offsets_of(self.counts)[:-1]
         return np.add.reduceat(values * self.sizes, starts) / np.add.reduceat(self.sizes, starts)
 
+    def _surroundings(self, for_previous: np.ndarray, for_next: np.ndarray) -> tuple[np.ndarray, ...]:
+        offsets = offsets_of(self.counts)
+        firsts, lasts = offsets[:-1], offsets[1:] - 1
+        before = np.roll(for_previous, 1, axis=0) - for_previous
+        after = np.roll(for_next, -1, axis=0) - for_next
+        before[firsts] = after[lasts] = 0
+        return before, after, np.bincount(np.append(firsts, lasts))
+
 
 def describe_lines(texts: list[str]) -> Lines:
     """Split at ``\\n``, so that an empty text has one empty line. A size counts code points and the line's end."""
-    rows, sizes, counts = [], [], []
+    counts = np.array([text.count("\n") + 1 for text in texts], int)
+    features, sizes = np.empty((counts.sum(), FEATURES)), np.empty(counts.sum(), int)
+    marked = _marked_lines(texts)
+    for start in range(0, len(sizes), _LINES_AT_ONCE):
+        lines, repeats = zip(*islice(marked, _LINES_AT_ONCE))
+        at = slice(start, start + len(lines))
+        features[at] = np.hstack([np.sqrt(_byte_shares(lines)), list(map(_word_features, lines, repeats))])
+        sizes[at] = [len(line) + 1 for line in lines]
+    return Lines(features, sizes, counts)
+
+
+def _marked_lines(texts: list[str]) -> Iterator[tuple[str, bool]]:
+    """Each line, and whether its text had it before."""
     for text in texts:
-        lines, seen = text.split("\n"), set()
-        for line in lines:
-            rows.append(_word_features(line, line in seen))
-            sizes.append(len(line) + 1)
+        seen = set()
+        for line in text.split("\n"):
+            yield line, line in seen
             seen.add(line)
-        counts.append(len(lines))
-    by_words = np.array(rows, float).reshape(-1, _WORD_FEATURES)
-    return Lines(np.hstack([np.sqrt(_byte_shares(texts)), by_words]), np.array(sizes), np.array(counts))
 
 
 def _word_features(line: str, is_repeat: bool) -> tuple[float, ...]:
@@ -74,8 +96,8 @@ def _word_features(line: str, is_repeat: bool) -> tuple[float, ...]:
     )
 
 
-def _byte_shares(texts: list[str]) -> np.ndarray:
-    data = np.frombuffer("\n".join([*texts, ""]).encode(), np.uint8)
+def _byte_shares(lines: tuple[str, ...]) -> np.ndarray:
+    data = np.frombuffer("\n".join([*lines, ""]).encode(), np.uint8)
     sizes = np.diff(np.flatnonzero(data == ord("\n")), prepend=-1)
     groups = len(BYTE_GROUPS) + 1
     cells = np.repeat(np.arange(len(sizes)) * groups, sizes)

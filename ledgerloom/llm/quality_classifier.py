@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import offsets_of, per_slice, per_value
 from ledgerloom.llm.columns import whole_text, with_fields
-from ledgerloom.llm.crf import ChainModel, fit_chains
+from ledgerloom.llm.crf import ChainModel, fit_chains, forward_backward
 from ledgerloom.llm.line_features import FEATURES, Lines, describe_lines
 
 # Losing a good document is worse than passing a doubtful one on to the later filters.
@@ -77,7 +77,7 @@ def filter_by_quality(
 def _quality(model: ChainModel, text: str) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         lines = describe_lines(texts.to_pylist())
-        marginals = model.marginals(lines.in_context(), lines.counts)
+        marginals, *_ = forward_backward(lines.weighted(model.weights), model.transitions, lines.counts)
         line_scores = pa.ListArray.from_arrays(offsets_of(lines.counts), marginals.astype(np.float32))
         return pa.StructArray.from_arrays([line_scores, lines.mean_by_size(marginals)], ["line_scores", "score"])
 

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import crf, line_features
 from ledgerloom.llm.crf import forward_backward
+from ledgerloom.llm.line_features import describe_lines
 from ledgerloom.llm.quality_classifier import filter_by_quality, score_quality, train_quality_model
 from ledgerloom.llm.queries import quality_scores, read_table
 from tests.comparison import values
@@ -20,8 +22,10 @@ def model(spark):
     return train_quality_model(docs, docs.select("doc_id", quality.alias("quality")))
 
 
-def test_forward_backward_sums_over_all_labellings():
-    random, lengths = np.random.default_rng(0), np.array([3, 1, 5, 2])
+@pytest.mark.parametrize("long_chain", [0, 3, crf.LONG_CHAIN])
+def test_forward_backward_sums_over_all_labellings(monkeypatch, long_chain):
+    monkeypatch.setattr(crf, "LONG_CHAIN", long_chain)
+    random, lengths = np.random.default_rng(0), np.array([3, 1, 5, 2, 8, 7])
     emissions, transitions = random.normal(size=lengths.sum()) * 2, random.normal(size=(2, 2))
     marginals, moves, log_partition = [], np.zeros((2, 2)), 0
     for chain in np.split(emissions, lengths.cumsum()[:-1]):
@@ -35,6 +39,21 @@ def test_forward_backward_sums_over_all_labellings():
         np.testing.assert_allclose(ours, theirs)
 
 
+def test_a_chain_of_a_million_certain_elements_keeps_its_labels():
+    labels = np.random.default_rng(0).random(1_000_000) < 0.5
+    marginals, moves, _ = forward_backward(np.where(labels, 900.0, -900.0), 5 * np.eye(2), np.array([len(labels)]))
+    np.testing.assert_allclose(marginals, labels, atol=1e-12)
+    assert moves[0, 1] == pytest.approx(np.sum(labels[1:] > labels[:-1]))
+
+
+def test_lines_are_weighted_alike_in_blocks_and_without_their_context_matrix(monkeypatch):
+    texts = [prose(1), "", "same\nother\nsame\nsame\n", junk(2), "same"]
+    in_context = describe_lines(texts).in_context()
+    weights = np.random.default_rng(0).normal(size=in_context.shape[1])
+    monkeypatch.setattr(line_features, "_LINES_AT_ONCE", 3)
+    np.testing.assert_allclose(describe_lines(texts).weighted(weights), in_context @ weights)
+
+
 def test_lines_get_their_own_labels_and_count_by_their_length(spark, model):
     good, bad = prose(1).split("\n"), junk(2).split("\n")
     (row,) = score_quality(documents(spark, [(1, "\n".join(good + bad))]), model).collect()
