@@ -42,22 +42,24 @@ def invoice_upsert(spark: SparkSession, source: str, output: str | None = None)
     """Merge the feed of late, repeated and deleting invoice changes into a stored copy of the invoices.
 
     An invoice's latest update replaces all its rows, or deletes them. ``last_update_id`` is null in untouched
-    rows. The feed may be applied twice, or in slices in any order.
+    rows. The feed may be applied twice, or in slices in any order. If the source's raw invoices have changed
+    since the copy was made, it is made again, and keeps all updates so far.
     """
     books = Books(spark, source)
-    table = Warehouse.at(spark, output).mart(CURRENT_INVOICES)
-    return existing_invoices(merge_invoices(table, books.invoices, books.read("invoice_updates")))
+    table, edition = Warehouse.at(spark, output).mart(CURRENT_INVOICES), books.edition("invoices")
+    return existing_invoices(merge_invoices(table, books.invoices, books.read("invoice_updates"), edition))
 
 
 def organization_dimension_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge the feed of organization changes into a stored copy of the dimension.
 
     An organization's latest update replaces all its rows. ``action`` says whether a row was kept, updated or
-    inserted.
+    inserted. If the source's raw organizations have changed, the copy is made again, and keeps all updates so far.
     """
     books = Books(spark, source)
-    table = Warehouse.at(spark, output).mart(CURRENT_ORGANIZATIONS)
-    return merge_organizations(table, books.dimension, books.read("organization_updates")).read().drop(*UPDATE_ORDER)
+    table, edition = Warehouse.at(spark, output).mart(CURRENT_ORGANIZATIONS), books.edition("organizations")
+    merged = merge_organizations(table, books.dimension, books.read("organization_updates"), edition)
+    return merged.read().drop(*UPDATE_ORDER)
 
 
 def organization_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -4,15 +4,18 @@ A stored row remembers the update that it came from, and a deleted invoice stays
 So an older update never undoes a newer one, and a feed may be applied twice, or in slices in any order.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.models.organizations import organization_dimension
+from ledgerloom.operators.joins import skewed_lookup
 from ledgerloom.operators.partitions import shuffle_partitions
 from ledgerloom.operators.ranking import last_per_key
 from ledgerloom.operators.skew import hot_key_hashes
+from ledgerloom.sources.editions import Edition
 from ledgerloom.sources.schemas import INVOICE, UPDATE_ORDER
 from ledgerloom.storage.buckets import Buckets
 from ledgerloom.storage.folders import Folder
@@ -34,18 +37,30 @@ class MergedTable:
     table: Table
     key: str
 
-    def create(self, rows: DataFrame) -> None:
-        """Store the rows to merge into, unless there are some already."""
-        if self.table.exists():
+    def start(
+        self, rows: DataFrame, edition: Edition, revise: Callable[[DataFrame], DataFrame] = lambda merged: merged
+    ) -> None:
+        """Store the rows to merge into, if there are none yet or their ``edition`` supersedes the stored one.
+
+        What was merged into the earlier rows goes through ``revise`` and is laid over the new ones, in the same write.
+        """
+        exists = self.table.exists()
+        if exists and not edition.supersedes(Edition.noted_in(self.table.current().notes)):
             return
         layout = {"buckets": shuffle_partitions(rows), "hot_hashes": hot_key_hashes(rows, self.key)}
         place = F.xxhash64(*rows.columns, F.spark_partition_id())
-        added = {
-            "updated_at": F.lit(None).cast("timestamp_ntz"),
-            "update_id": F.lit(None).cast("bigint"),
-            "salt": F.when(self._is_hot(layout), place).otherwise(0),
-        }
-        self._store(self.table.folder, rows.withColumns(added), layout)
+        base = rows.withColumns(
+            {
+                "updated_at": F.lit(None).cast("timestamp_ntz"),
+                "update_id": F.lit(None).cast("bigint"),
+                "salt": F.when(self._is_hot(layout), place).otherwise(0),
+            }
+        )
+        if exists:
+            merged = self.read().where("update_id IS NOT NULL")
+            untouched = skewed_lookup(base, merged.select(self.key), self.key, how="anti", origin=rows)
+            base = untouched.unionByName(revise(merged).withColumn("salt", F.lit(0))).select(*base.columns)
+        self._store(self.table.folder, base, layout | {"edition": edition.note})
 
     def merge(self, updates: DataFrame) -> None:
         """Replace all rows of each updated key by the key's latest update."""
@@ -96,10 +111,10 @@ class MergedTable:
         return Table(self.table.folder / f"changes-to-{base.folder.name}")
 
 
-def merge_invoices(table: Table, invoices: DataFrame, updates: DataFrame) -> MergedTable:
-    """Apply inserts, updates and deletions to a table that starts as ``invoices``."""
+def merge_invoices(table: Table, invoices: DataFrame, updates: DataFrame, edition: Edition = Edition()) -> MergedTable:
+    """Apply inserts, updates and deletions to a table that starts as ``invoices``, anew with each ``edition``."""
     merged = MergedTable(table, "invoice_id")
-    merged.create(invoices.withColumn("is_deleted", F.lit(False)))
+    merged.start(invoices.withColumn("is_deleted", F.lit(False)), edition)
     merged.merge(updates)
     return merged
 
@@ -109,17 +124,21 @@ def existing_invoices(merged: MergedTable) -> DataFrame:
     return merged.read().where("NOT is_deleted").select(*INVOICE, F.col("update_id").alias("last_update_id"))
 
 
-def merge_organizations(table: Table, dimension: DataFrame, updates: DataFrame) -> MergedTable:
-    """Apply updates to a table that starts as the ``dimension``.
+def merge_organizations(
+    table: Table, dimension: DataFrame, updates: DataFrame, edition: Edition = Edition()
+) -> MergedTable:
+    """Apply updates to a table that starts as the ``dimension``, anew with each ``edition``.
 
-    ``action`` compares a row with the dimension as first stored: ``kept``, ``updated`` or ``inserted``.
+    ``action`` compares a row with that dimension: ``kept``, ``updated`` or ``inserted``.
     """
     merged = MergedTable(table, "organization_id")
-    merged.create(dimension.drop("load_date").withColumn("action", F.lit("kept")))
-    original_ids = table.read().where("action <> 'inserted'").select("organization_id").distinct()
-    merged.merge(
-        organization_dimension(last_per_key(updates, ["organization_id"], UPDATE_ORDER))
-        .join(original_ids.withColumn("action", F.lit("updated")), "organization_id", "left")
-        .fillna("inserted", "action")
-    )
+    kept = dimension.drop("load_date").withColumn("action", F.lit("kept"))
+    merged.start(kept, edition, lambda earlier: _with_action(earlier.drop("action"), dimension))
+    latest = organization_dimension(last_per_key(updates, ["organization_id"], UPDATE_ORDER))
+    merged.merge(_with_action(latest, table.read().where("action <> 'inserted'")))
     return merged
+
+
+def _with_action(updates: DataFrame, original: DataFrame) -> DataFrame:
+    known = original.select("organization_id").distinct().withColumn("action", F.lit("updated"))
+    return updates.join(known, "organization_id", "left").fillna("inserted", "action")

@@ -1,5 +1,6 @@
 """Bringing a loaded warehouse up to date from the change feeds, redoing only the organizations that they concern."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -7,17 +8,25 @@ from pyspark.sql import functions as F
 
 from ledgerloom.incremental.upserts import MergedTable, existing_invoices, merge_invoices, merge_organizations
 from ledgerloom.models.activity import listings, with_lead_in
-from ledgerloom.models.daily_fact import fact_of_listings, fact_without
+from ledgerloom.models.daily_fact import daily_fact, fact_of_listings, fact_without
 from ledgerloom.models.invoice_dates import invoices_by_day
 from ledgerloom.models.statuses import statuses_of
 from ledgerloom.operators.joins import skewed_lookup
 from ledgerloom.period import Period
 from ledgerloom.plans.runs import Run, Workflow
 from ledgerloom.session import in_parallel
+from ledgerloom.sources.editions import Edition
 from ledgerloom.sources.raw import RawTables
 from ledgerloom.storage.scratch import stage
 from ledgerloom.storage.tables import Version
-from ledgerloom.storage.warehouse import CURRENT_INVOICES, CURRENT_ORGANIZATIONS, DIMENSION, FACT, Warehouse
+from ledgerloom.storage.warehouse import (
+    CURRENT_INVOICES,
+    CURRENT_ORGANIZATIONS,
+    DIMENSION,
+    FACT,
+    FROZEN_MAPPING,
+    Warehouse,
+)
 
 
 def run_feed_load(
@@ -30,9 +39,14 @@ def run_feed_load(
     """Merge both feeds, then replace and check the dimension and the fact, which now ends with the ``period``.
 
     The fact notes the state of the merged tables that it was built from. What has changed since is thus known
-    even if an earlier run merged a feed and then stopped.
+    even if an earlier run merged a feed and then stopped. A change to the raw tables or frozen dates that the
+    warehouse was loaded from may concern any organization, so then all are restated.
     """
-    old_fact, old_dimension = warehouse.model(FACT).current(), warehouse.model(DIMENSION).read()
+    old_fact, stored_dimension = warehouse.model(FACT).current(), warehouse.model(DIMENSION).current()
+    old_dimension, listed = stored_dimension.read(), Edition.noted_in(stored_dimension.notes, binding=True)
+    loaded, present = Edition.noted_in(old_fact.notes), raw.edition("invoices", FROZEN_MAPPING)
+    invoiced = replace(raw.edition("invoices"), binding=present.source == loaded.source)
+    origins = {"edition": (present if present.supersedes(loaded) else loaded).note, "dimension": listed.note}
     stored_days = Period(*old_fact.read().agg(F.min("dt"), F.max("dt")).first())
     run = Run.start(warehouse, run_id, period, workflow=workflow, feeds=raw.uri)
     if run.period.last_day < stored_days.last_day:
@@ -40,24 +54,24 @@ def run_feed_load(
     invoice_feed, organization_feed = raw.read("invoice_updates"), raw.read("organization_updates")
     invoices, organizations = in_parallel(
         raw.spark,
-        lambda: merge_invoices(warehouse.mart(CURRENT_INVOICES), raw.invoices, invoice_feed),
-        lambda: merge_organizations(warehouse.mart(CURRENT_ORGANIZATIONS), old_dimension, organization_feed),
+        lambda: merge_invoices(warehouse.mart(CURRENT_INVOICES), raw.invoices, invoice_feed, invoiced),
+        lambda: merge_organizations(warehouse.mart(CURRENT_ORGANIZATIONS), old_dimension, organization_feed, listed),
     )
     loaded_now = organizations.read().withColumn("load_date", F.current_timestamp())
-    dimension = run.build(DIMENSION, lambda: loaded_now.select(*old_dimension.columns))
+    dimension = run.build(DIMENSION, lambda: loaded_now.select(*old_dimension.columns), edition=listed.note)
 
     def fact() -> DataFrame:
+        days = Period(stored_days.first_day, run.period.last_day)
+        if any(old_fact.notes.get(name) != note for name, note in origins.items()):
+            dated = invoices_by_day(existing_invoices(invoices), raw.invoice_dates, invoices.table.read())
+            return daily_fact(dimension.read(), dated, days, statuses_of(old_fact.read()))
         by_invoices = _concerned(invoices, old_fact.notes.get("invoices"), raw.invoices)
         by_own_rows = _concerned(organizations, old_fact.notes.get("organizations"), old_dimension)
         affected = stage(by_invoices.union(by_own_rows).dropna().distinct(), "affected-organizations")
-        days = Period(stored_days.first_day, run.period.last_day)
         return _restated(old_fact, stored_days, days, affected, dimension.read(), invoices, raw.invoice_dates)
 
-    in_parallel(
-        raw.spark,
-        lambda: run.check(DIMENSION, dimension),
-        lambda: run.build_and_check(FACT, fact, invoices=invoices.state(), organizations=organizations.state()),
-    )
+    notes = origins | {"invoices": invoices.state(), "organizations": organizations.state()}
+    in_parallel(raw.spark, lambda: run.check(DIMENSION, dimension), lambda: run.build_and_check(FACT, fact, **notes))
     return run
 
 

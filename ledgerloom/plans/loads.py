@@ -13,10 +13,12 @@ from ledgerloom.models.statuses import find_statuses
 from ledgerloom.period import Period
 from ledgerloom.plans.runs import Kind, Run, Workflow
 from ledgerloom.session import in_parallel
+from ledgerloom.sources.editions import Edition
 from ledgerloom.sources.invoice_files import load_invoice_lines
 from ledgerloom.sources.raw import RawTables
 from ledgerloom.sources.schemas import STATUSES
-from ledgerloom.storage.warehouse import DIMENSION, FACT, MAPPING, MODELS, Warehouse
+from ledgerloom.storage.tables import Version
+from ledgerloom.storage.warehouse import DIMENSION, FACT, FROZEN_MAPPING, MAPPING, MODELS, Warehouse
 
 
 def run_load(
@@ -40,7 +42,7 @@ def run_load(
     settings = {"source": raw.uri, "seed": seed, "discover_statuses": discover_statuses}
     run = Run.start(warehouse, run_id, period, workflow=workflow, **settings)
     if DIMENSION in models:
-        stored_dimension = run.build(DIMENSION, lambda: organization_dimension(raw.organizations))
+        stored_dimension = _build_dimension(run, raw)
     else:
         stored_dimension = warehouse.model(DIMENSION).current()
     dimension = stored_dimension.read()
@@ -52,7 +54,7 @@ def run_load(
     tasks = {
         DIMENSION: lambda: run.check(DIMENSION, stored_dimension),
         MAPPING: lambda: run.build_and_check(MAPPING, lambda: draw_dates(dimension, raw.invoices, seed)),
-        FACT: lambda: run.build_and_check(FACT, fact),
+        FACT: lambda: run.build_and_check(FACT, fact, **_origins(raw, stored_dimension)),
     }
     in_parallel(raw.spark, *(task for model, task in tasks.items() if model in models))
     return run
@@ -101,13 +103,13 @@ def run_first_load(
     The warehouse then holds the raw tables and the frozen dates, so it can be the source of later loads.
     """
     run = Run.start(warehouse, run_id, period, source=raw.uri, pieces=pieces or "", seed=seed)
-    organizations = raw.organizations
     # The dimension is stored after the raw tables, so an attempt that stored it has landed them.
     if not run.version_of(DIMENSION):
+        organizations = raw.organizations
         load_invoice_lines(raw.invoice_lines(pieces), warehouse.landed("invoices"))
         warehouse.landed("organizations").replace(organizations, F.lit(True), organizations.columns, rejected=())
-    invoices = warehouse.source_table("invoices")
-    dimension = run.build(DIMENSION, lambda: organization_dimension(organizations))
+    invoices, landed = warehouse.source_table("invoices"), RawTables(raw.spark, warehouse.root.path)
+    dimension = _build_dimension(run, landed)
     drawn = run.build(MAPPING, lambda: draw_dates(dimension.read(), invoices, seed))
     frozen = freeze_dates(warehouse.frozen_mapping, drawn.read())
 
@@ -118,11 +120,22 @@ def run_first_load(
         raw.spark,
         lambda: run.check(DIMENSION, dimension),
         lambda: run.check(MAPPING, drawn),
-        lambda: run.build_and_check(FACT, fact),
+        lambda: run.build_and_check(FACT, fact, **_origins(landed, dimension)),
     )
     return run
 
 
+def _build_dimension(run: Run, raw: RawTables) -> Version:
+    edition = raw.edition("organizations")
+    return run.build(DIMENSION, lambda: organization_dimension(raw.organizations), edition=edition.note)
+
+
+def _origins(raw: RawTables, dimension: Version) -> dict:
+    """The notes from which a feed load can tell whether the fact still agrees with the raw tables."""
+    edition = raw.edition("invoices", FROZEN_MAPPING)
+    return {"edition": edition.note, "dimension": Edition.noted_in(dimension.notes).note}
+
+
 def _require_models(models: Collection[str]) -> None:
     if not models or not set(models) <= set(MODELS):
         raise ValueError(f"the models must be among {', '.join(MODELS)}, not {list(models)}")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from ledgerloom.sources.csv_format import read_csv
+from ledgerloom.sources.editions import Edition
 from ledgerloom.sources.schemas import INVOICE, TABLES, ddl
 from ledgerloom.sources.text_files import read_lines, records
 from ledgerloom.storage.folders import Folder
@@ -41,6 +42,12 @@ class RawTables:
         except TableNotFound:
             raise TableNotFound(f"{self.path} has no {name}.parquet, {name}.csv or landed table {name}") from None
 
+    def edition(self, *names: str) -> Edition:
+        """The tables as they are now. Take it before reading them, so that no file can land unnoticed in between."""
+        files = [self._folder / f"{name}.{kind}" for name in names for kind in ("parquet", "csv")]
+        places = [*files, *map(Warehouse(self._folder).source_folder, names)]
+        return Edition(self.uri, " ".join(place.signature() for place in places if place.exists()))
+
     def stream(self, name: str) -> DataFrame:
         """The table's Parquet files, present and future, as a stream."""
         location = self._folder / f"{name}.parquet"

@@ -42,6 +42,14 @@ class Folder:
         times = (status.getModificationTime() for status in (system.getFileStatus(path), *system.listStatus(path)))
         return datetime.fromtimestamp(max(times) / 1000, UTC)
 
+    def signature(self) -> str:
+        """Changes when a file at any depth comes, goes or changes its size, and when all are rewritten."""
+        system, path = self._resolve()
+        content, files = system.getContentSummary(path), system.listFiles(path, True)
+        # Object stores keep no time for a folder, so that of its first file stands in.
+        written = files.next().getModificationTime() if files.hasNext() else 0
+        return f"{content.getFileCount()}:{content.getLength()}:{written}"
+
     def find(self, pattern: str) -> list[list[str]]:
         """The paths under this folder that match a glob, sorted, each as its list of names."""
         system, path = (self / pattern)._resolve()

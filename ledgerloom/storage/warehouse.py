@@ -53,6 +53,9 @@ class Warehouse:
         """A raw table as it was landed or frozen here."""
         return self.frozen_mapping.read() if name == FROZEN_MAPPING else self.landed(name).accepted()
 
+    def source_folder(self, name: str) -> Folder:
+        return self.frozen_mapping.folder if name == FROZEN_MAPPING else self.landed(name).folder
+
     def mart(self, name: str, daily: bool = False) -> Table:
         """A table derived for reporting; a ``daily`` one has a row for every organization and day."""
         return Table(self.root / "marts" / name, options=DELTA_ENCODING if daily else {})

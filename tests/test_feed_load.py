@@ -14,7 +14,7 @@ from ledgerloom.plans.queries import core_load_run
 from ledgerloom.plans.runs import CHECK_RESULTS, LOAD_ALERTS
 from ledgerloom.storage.warehouse import FACT, Warehouse
 from tests.comparison import assert_same_rows, database, values
-from tests.made_up import invoice, messy_tables, on_days, organization, update, write_source
+from tests.made_up import deliver, invoice, messy_tables, on_days, organization, update, write_source
 
 
 def test_slices_in_any_order_and_a_stop_give_the_rebuilt_fact(spark, messy, tmp_path, monkeypatch):
@@ -67,3 +67,27 @@ def test_only_affected_organizations_are_redone(spark, tmp_path):
     ]
     with pytest.raises(ValueError, match="already runs to"):
         change_feed_load(spark, source, output, Period(*days[:2]))
+
+
+def test_what_reaches_the_source_between_feed_loads_is_not_lost(spark, tmp_path):
+    day, output = date(2024, 1, 1), str(tmp_path / "warehouse")
+    period, parent = Period(day, day), {"parent_invoice_id": day.toordinal()}
+    source = write_source(
+        tmp_path / "source",
+        organizations=[organization(1, day)],
+        **on_days((day, invoice(1, "open", "1", invoice_id=7))),
+        invoice_updates=[update(1, timedelta(0), invoice(1, "paid", "1", invoice_id=7, **parent))],
+    )
+
+    def balances_after_feeds() -> list[tuple]:
+        return values(change_feed_load(spark, source, output, period), "organization_id", "balance_usd")
+
+    core_load_run(spark, source, output, period)
+    deliver(source, "invoices", [invoice(1, "paid", "10", **parent), invoice(1, "paid", "100", parent_invoice_id=5)])
+    assert balances_after_feeds() == [(1, 11)]
+    deliver(source, "map_invoice_dates", [{"parent_invoice_id": 5, "random_date": day}])
+    assert balances_after_feeds() == [(1, 111)]
+    deliver(source, "organizations", [organization(2, day)])
+    deliver(source, "invoices", [invoice(1, "paid", "1000", **parent), invoice(2, "paid", "2", **parent)])
+    core_load_run(spark, source, output, period)
+    assert balances_after_feeds() == [(1, 1111), (2, 2)]

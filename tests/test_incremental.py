@@ -17,7 +17,7 @@ from ledgerloom.period import Period
 from ledgerloom.plain_sql import statement
 from ledgerloom.storage.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, assert_returns, final_plan, values
-from tests.made_up import invoice, messy_tables, on_days, organization, update, write_source
+from tests.made_up import deliver, invoice, messy_tables, on_days, organization, update, write_source
 
 
 @pytest.mark.parametrize(
@@ -35,6 +35,20 @@ def test_a_feed_may_be_applied_in_slices_backwards_and_twice(spark, tmp_path, mo
     assert_matches_sql(merged, write_source(tmp_path / "whole", **tables), merge.__name__)
 
 
+@pytest.mark.parametrize(
+    ("merge", "raw"), [(invoice_upsert, "invoices"), (organization_dimension_upsert, "organizations")]
+)
+def test_raw_rows_that_land_after_a_merge_reach_the_merged_table(spark, tmp_path, as_if_large, merge, raw):
+    tables, output = messy_tables(seed=3), str(tmp_path / "warehouse")
+    source = write_source(tmp_path / "source", **tables | {raw: tables[raw][:3]})
+    merge(spark, source, output)
+    deliver(source, raw, tables[raw][3:])
+    merged = merge(spark, source, output)
+    assert_matches_sql(merged, source, merge.__name__)
+    rewritten = {file for file in merged.inputFiles() if "changes-to" not in file}
+    assert rewritten <= set(merge(spark, source, output).inputFiles())
+
+
 @pytest.mark.parametrize(("deleted", "versions"), [(5, 1), (6, 2)])
 def test_only_a_large_feed_rewrites_the_table(spark, tmp_path, monkeypatch, deleted, versions):
     monkeypatch.setattr(upserts, "REWRITE_SHARE", 0.05)
