@@ -73,10 +73,12 @@ def main_text(html: str) -> str:
 def _furniture(page: Page) -> set[Element]:
     """The elements that their markup or their shape sets apart from the article, and all within them."""
     marked = {element for element in page.elements if _is_marked(element)}
+    headers = _story_headers(marked)
     marked -= _frames(page, marked)
     furniture: set[Element] = set()
     for element in page.elements:
-        if (element in marked or element.parent in furniture) and not _is_title(element, furniture):
+        is_title = element.tag in HEADINGS and element.parent in headers and element.parent.parent not in furniture
+        if (element in marked or element.parent in furniture) and not is_title:
             furniture.add(element)
     return furniture | comment_threads(page.elements, [block for block in page.blocks if block.owner not in furniture])
 
@@ -105,12 +107,12 @@ def _is_marked(element: Element) -> bool:
     return bool(element.attributes) and (is_hidden(element.attributes) or bool(_names(element) & FURNITURE_WORDS))
 
 
-def _is_title(element: Element, furniture: set[Element]) -> bool:
-    """Whether this is the heading in an article's own header."""
-    header = element.parent
-    if element.tag not in HEADINGS or {header.tag, *_names(header)} & (FURNITURE_WORDS | FURNITURE_TAGS) != {"header"}:
-        return False
-    return bool({header.parent.tag, *_names(header.parent)} & STORY_WORDS) and header.parent not in furniture
+def _story_headers(marked: set[Element]) -> set[Element]:
+    """The elements that are marked only as a header, and head an article. Their headings are its title."""
+    marks = FURNITURE_WORDS | FURNITURE_TAGS
+    headers = [element for element in marked if {element.tag, *_names(element)} & marks == {"header"}]
+    stories = {story for story in {header.parent for header in headers} if {story.tag, *_names(story)} & STORY_WORDS}
+    return {header for header in headers if header.parent in stories}
 
 
 def _names(element: Element) -> set[str]:

@@ -39,6 +39,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
@@ -90,7 +91,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if not self._unseen:
-            self._texts.append(unescape(text))
+            self._texts.append(_decoded(text))
             if self._link_in:
                 self._link_chars += len(self._texts[-1].strip())
 
@@ -145,5 +146,10 @@ class Page:
         self._texts, self._link_chars = [], 0
 
 
+def _decoded(text: str) -> str:
+    """Eight digits already name no character, and Python refuses to convert thousands of them."""
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _parsed(attributes: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}

@@ -99,6 +99,18 @@ def test_very_deep_or_unfinished_markup_takes_linear_time(piece):
     assert main_text(f"<p>{ONE}</p>" + piece * 50_000) == ONE
 
 
+def test_a_reference_of_any_length_is_decoded():
+    zeros, nines = "0" * 5000, "9" * 5000
+    text = main_text(f"<p>&#{zeros}65; &#{nines}; &#x{nines}; &#{zeros}; &#1114109;")
+    assert text == "A \ufffd \ufffd \ufffd \U0010fffd"
+
+
+def test_a_very_long_class_is_not_read_again_for_each_child():
+    names, headings = "a b " * 20_000, "<h2>Part</h2>" * 20_000
+    page = f"<article class='{names}'><header class='{names}'>{headings}</header>{'<header></header>' * 20_000}{BODY}"
+    assert main_text(page).split("\n") == ["Part"] * 20_000 + [ONE, TWO, THREE]
+
+
 def test_odd_pages_and_no_pages(spark):
     long = "<p>" + LONG_TEXT.replace("\n", "<p>")
     expected = {None: "", "": "", "<nav>Home</nav>": "", "just words": "just words", long: LONG_TEXT}
