@@ -2,6 +2,7 @@
 
 import heapq
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -107,17 +108,19 @@ def _merge_from_heap(word: np.ndarray, table: MergeTable) -> list[int]:
     symbols = [*word.tolist(), table.nothing]
     joined = table.join(word, np.append(word[1:], table.nothing)).tolist()
     before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
-    heap = [(rank, at) for at, rank in enumerate(table.ranks[joined].tolist()) if joined[at] != table.nothing]
+    # Words that stay this long mostly repeat a few pairs, and one lookup in the table's arrays is slow.
+    ranks, join = table.ranks.tolist(), cache(lambda left, right: int(table.join(left, right)))
+    heap = [ranks[piece] << 32 | at for at, piece in enumerate(joined) if piece != table.nothing]
     heapq.heapify(heap)
     while heap:
-        rank, at = heapq.heappop(heap)
-        if symbols[at] == MERGED or table.ranks[joined[at]] != rank:
+        rank, at = divmod(heapq.heappop(heap), 1 << 32)
+        if symbols[at] == MERGED or ranks[joined[at]] != rank:
             continue
         symbols[at], symbols[after[at]] = joined[at], MERGED
         after[at] = after[after[at]]
         before[after[at]] = at
         for left in (before[at], at) if at else (at,):
-            joined[left] = int(table.join(symbols[left], symbols[after[left]]))
+            joined[left] = join(symbols[left], symbols[after[left]])
             if joined[left] != table.nothing:
-                heapq.heappush(heap, (int(table.ranks[joined[left]]), left))
+                heapq.heappush(heap, ranks[joined[left]] << 32 | left)
     return symbols[:-1]
