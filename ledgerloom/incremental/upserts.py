@@ -82,6 +82,11 @@ class MergedTable:
         base = self.table.current()
         return [version.folder.name for version in (base, *self._overlay(base).versions()[-1:])]
 
+    def hot_rows(self) -> DataFrame:
+        """The stored rows of the hot keys, to which no merge can add. If there are none, nothing is read."""
+        base = self.table.current()
+        return base.read().where(self._is_hot(base.notes))
+
     def read(self, state: list[str] | None = None) -> DataFrame:
         base_name, *overlay_name = state or self.state()
         base = Version(self.table.folder / base_name)

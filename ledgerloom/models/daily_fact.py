@@ -80,8 +80,9 @@ def _fact_of_amounts(
     if day_before is not None:
         # That day takes part in the running sums as if its whole totals had been booked on it.
         carried = day_before.select("organization_id", "dt", *(F.col(f.total).alias(f.daily) for f in families))
+        # The spans are partitioned like this already, and Spark unites such inputs without another shuffle.
+        carried = carried.repartition(shuffle_partitions(spans), "organization_id")
         spans = spans.unionByName(carried, allowMissingColumns=True)
-        spans = spans.repartition(shuffle_partitions(spans), "organization_id")
     spans = (
         spans.withColumns(totals)
         .where("last_dt IS NOT NULL")

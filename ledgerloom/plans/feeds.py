@@ -1,7 +1,7 @@
 """Bringing a loaded warehouse up to date from the change feeds, redoing only the organizations that they concern."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +10,10 @@ from ledgerloom.incremental.upserts import MergedTable, existing_invoices, merge
 from ledgerloom.models.activity import listings, with_lead_in
 from ledgerloom.models.daily_fact import daily_fact, fact_of_listings, fact_without
 from ledgerloom.models.invoice_dates import invoices_by_day
-from ledgerloom.models.statuses import statuses_of
+from ledgerloom.models.statuses import status_columns, statuses_of
 from ledgerloom.operators.joins import skewed_lookup
 from ledgerloom.period import Period
-from ledgerloom.plans.runs import Run, Workflow
+from ledgerloom.plans.runs import Run, Workflow, load_settings
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.editions import Edition
 from ledgerloom.sources.raw import RawTables
@@ -47,10 +47,11 @@ def run_feed_load(
     loaded, present = Edition.noted_in(old_fact.notes), raw.edition("invoices", FROZEN_MAPPING)
     invoiced = replace(raw.edition("invoices"), binding=present.source == loaded.source)
     origins = {"edition": (present if present.supersedes(loaded) else loaded).note, "dimension": listed.note}
-    stored_days = Period(*old_fact.read().agg(F.min("dt"), F.max("dt")).first())
+    stored_days = _days_of(old_fact, warehouse)
     run = Run.start(warehouse, run_id, period, workflow=workflow, feeds=raw.uri)
     if run.period.last_day < stored_days.last_day:
         raise ValueError(f"the fact already runs to {stored_days.last_day}, beyond {run.period.last_day}")
+    days = Period(stored_days.first_day, run.period.last_day)
     invoice_feed, organization_feed = raw.read("invoice_updates"), raw.read("organization_updates")
     invoices, organizations = in_parallel(
         raw.spark,
@@ -61,7 +62,6 @@ def run_feed_load(
     dimension = run.build(DIMENSION, lambda: loaded_now.select(*old_dimension.columns), edition=listed.note)
 
     def fact() -> DataFrame:
-        days = Period(stored_days.first_day, run.period.last_day)
         if any(old_fact.notes.get(name) != note for name, note in origins.items()):
             dated = invoices_by_day(existing_invoices(invoices), raw.invoice_dates, invoices.table.read())
             return daily_fact(dimension.read(), dated, days, statuses_of(old_fact.read()))
@@ -71,10 +71,20 @@ def run_feed_load(
         return _restated(old_fact, stored_days, days, affected, dimension.read(), invoices, raw.invoice_dates)
 
     notes = origins | {"invoices": invoices.state(), "organizations": organizations.state()}
+    notes["days"] = [str(days.first_day), str(days.last_day)]
     in_parallel(raw.spark, lambda: run.check(DIMENSION, dimension), lambda: run.build_and_check(FACT, fact, **notes))
     return run
 
 
+def _days_of(fact: Version, warehouse: Warehouse) -> Period:
+    """A feed load notes its fact's days, and a full load stores all of its period. Without a record, they are read."""
+    settings = load_settings(warehouse, fact.notes.get("run_id", ""))
+    recorded = fact.notes.get("days") if "feeds" in settings else settings.get("period")
+    if recorded:
+        return Period(*map(date.fromisoformat, recorded))
+    return Period(*fact.read().agg(F.min("dt"), F.max("dt")).first())
+
+
 def _concerned(merged: MergedTable, earlier_state: list[str] | None, unmerged: DataFrame) -> DataFrame:
     """The organizations that a changed key belongs to now, or did in the earlier state or before any merge."""
     now = merged.read()
@@ -82,8 +92,7 @@ def _concerned(merged: MergedTable, earlier_state: list[str] | None, unmerged: D
     changed = now.where("update_id IS NOT NULL")
     if earlier_state:
         changed = changed.join(before.where("update_id IS NOT NULL"), "update_id", "anti")
-    origin = merged.table.read()
-    left = skewed_lookup(before, changed.select(merged.key), merged.key, how="semi", origin=origin)
+    left = skewed_lookup(before, changed.select(merged.key), merged.key, how="semi", origin=merged.hot_rows())
     return changed.select("organization_id").union(left.select("organization_id"))
 
 
@@ -99,22 +108,25 @@ def _restated(
     """All ``days`` of the affected organizations anew; the stored days of the others, and the days after those.
 
     The null id is always redone, since it has the days before the first creation, whoever's that is.
+    The others are listed from the first new day, so that one pass over the invoices serves both.
     """
     key, old = "organization_id", stored.read()
     statuses, current, origin = statuses_of(old), existing_invoices(invoices), invoices.table.read()
-
-    def unaffected(rows: DataFrame) -> DataFrame:
-        return rows.where(F.isnotnull(key)).join(affected, key, "anti")
+    has_new_days, first_new_day = days.last_day > stored_days.last_day, stored_days.last_day + timedelta(1)
+    marks = affected.withColumn("is_affected", F.lit(True))
+    due_from = F.when(F.col("is_affected") | F.isnull(key), days.first_day).otherwise(first_new_day)
 
     listed = with_lead_in(listings(dimension, days), days).groupBy(key, "dt").agg(F.sum("listed").alias("listed"))
-    redone = listed.join(affected, key, "semi").union(listed.where(F.isnull(key)))
-    own_invoices = skewed_lookup(current, affected, key, how="semi", origin=origin)
-    fact = fact_of_listings(redone, invoices_by_day(own_invoices, invoice_dates, origin), days, statuses)
-    fact = fact.unionByName(fact_without(old, affected, stored_days))
-    if days.last_day == stored_days.last_day:
-        return fact
-    new_days = Period(stored_days.last_day + timedelta(1), days.last_day)
-    dated = invoices_by_day(current, invoice_dates.where(new_days.contains("random_date")), origin)
-    carried = listings(dimension, new_days).groupBy(key, "dt").agg(F.sum("listed").alias("listed"))
-    day_before = stored.read_days(Period(stored_days.last_day, stored_days.last_day))
-    return fact.unionByName(fact_of_listings(unaffected(carried), dated, new_days, statuses, day_before))
+    listed = listed.join(marks, key, "left").select(key, F.greatest("dt", due_from).alias("dt"), "listed")
+    marked = skewed_lookup(current, marks, key, how="left" if has_new_days else "inner", origin=origin)
+    dated = invoices_by_day(marked, invoice_dates, origin).where(F.col("dt") >= due_from)
+    day_before = _closing_totals(stored, stored_days.last_day, affected) if has_new_days else None
+    fact = fact_of_listings(listed.where(days.contains("dt")), dated, days, statuses, day_before)
+    return fact.unionByName(fact_without(old, affected, stored_days))
+
+
+def _closing_totals(stored: Version, last_day: date, affected: DataFrame) -> DataFrame:
+    """The stored totals from which the organizations that are not ``affected`` carry on."""
+    key, rows = "organization_id", stored.read_days(Period(last_day, last_day))
+    totals = rows.select(key, "dt", *(family.total for family in status_columns(statuses_of(rows))))
+    return stage(totals.where(F.isnotnull(key)).join(affected, key, "anti"), "closing-totals")

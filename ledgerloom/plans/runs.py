@@ -16,6 +16,7 @@ from ledgerloom.models.dictionary import described
 from ledgerloom.period import Period
 from ledgerloom.quality.checks import count_listed, run_checks
 from ledgerloom.quality.suite import CHECKS, failing_rows
+from ledgerloom.storage.folders import Folder
 from ledgerloom.storage.tables import Table, Version
 from ledgerloom.storage.warehouse import MODELS, Warehouse
 
@@ -73,7 +74,7 @@ class Run:
         """
         now = datetime.now(UTC)
         run_id = run_id or f"{now:%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-        starts = warehouse.runs / f"{kind}-{quote(run_id, safe='')}"
+        starts = _starts(warehouse, run_id, kind)
         earlier = [name for (name,) in starts.find("start-*.json")]
         first = starts.read_json(earlier[0])["settings"] if earlier else {}
         period = period or Period(*map(date.fromisoformat, first.get("period", ())))
@@ -163,5 +164,15 @@ class Run:
         return self.warehouse.audit(journal).entry(f"{self.run_id}.{model}.{self.kind}")
 
 
+def load_settings(warehouse: Warehouse, run_id: str) -> dict:
+    """The ``period`` and other settings that a load was started with; none if there is no record of it."""
+    starts = _starts(warehouse, run_id, Kind.LOAD)
+    return next((starts.read_json(name)["settings"] for (name,) in starts.find("start-*.json")), {})
+
+
+def _starts(warehouse: Warehouse, run_id: str, kind: Kind) -> Folder:
+    return warehouse.runs / f"{kind}-{quote(run_id, safe='')}"
+
+
 def _utc_clock(time: datetime) -> Column:
     return F.lit(time.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

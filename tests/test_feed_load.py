@@ -91,3 +91,47 @@ def test_what_reaches_the_source_between_feed_loads_is_not_lost(spark, tmp_path)
     deliver(source, "invoices", [invoice(1, "paid", "1000", **parent), invoice(2, "paid", "2", **parent)])
     core_load_run(spark, source, output, period)
     assert balances_after_feeds() == [(1, 1111), (2, 2)]
+
+
+@pytest.mark.parametrize("days, invoices, passes", [(2000, 1, 3), (2, 2000, 4)])
+def test_the_fact_and_the_invoices_are_read_no_more_than_needed(spark, tmp_path, task_metrics, days, invoices, passes):
+    """The fact is copied, carried on and checked. Invoices are copied, counted, traced to their owners and dated."""
+    first_day, output = date(2019, 1, 14), str(tmp_path / "warehouse")
+    history = [(first_day, invoice(key, "paid", "1", invoice_id=key)) for key in (1, 2)] * invoices
+    source = write_source(
+        tmp_path / "source",
+        organizations=[organization(1, first_day), organization(2, first_day)],
+        **on_days(*history, (first_day + timedelta(days), invoice(2, "paid", "1"))),
+        invoice_updates=[update(1, timedelta(0), invoice(1, "paid", "1", invoice_id=3))],
+        organization_updates=[update(1, timedelta(0), organization(1, first_day))],
+    )
+    loaded, extended = (Period(first_day, first_day + timedelta(later)) for later in (days - 1, days))
+    core_load_run(spark, source, output, loaded)
+    tasks = task_metrics(lambda: change_feed_load(spark, source, output, extended))
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < (passes + 0.5) * 2 * max(days, invoices)
+
+
+def test_odd_rows_and_hot_keys_are_carried_on_as_a_rebuild_has_them(spark, as_if_large, tmp_path):
+    tables, output, first_day = messy_tables(seed=1), str(tmp_path / "warehouse"), date(2023, 12, 1)
+    tables |= {feed: tables[feed][:4] for feed in ("invoice_updates", "organization_updates")}
+    source, period = write_source(tmp_path / "source", **tables), Period(first_day, date(2024, 5, 9))
+    core_load_run(spark, source, output, Period(first_day, date(2024, 2, 15)))
+    change_feed_load(spark, source, output, period)
+
+    for name, merge in {"invoices": "invoice_upsert", "organizations": "organization_dimension_upsert"}.items():
+        tables[name] = database(source).sql(statement(merge)).to_arrow_table().to_pylist()
+    rebuilt = organizations_daily_build(spark, write_source(tmp_path / "merged", **tables), period=period)
+    assert_same_rows(Warehouse.at(spark, output).model(FACT).read().toArrow(), rebuilt.toArrow())
+
+
+def test_the_fact_keeps_its_first_day_with_or_without_a_record_of_its_run(spark, tmp_path, monkeypatch):
+    days, output = [date(2024, 1, number) for number in range(1, 6)], str(tmp_path / "warehouse")
+    listed, paid = [organization(1, days[1])], on_days(*((day, invoice(1, "paid", "1")) for day in days))
+    source = write_source(tmp_path / "source", organizations=listed, **paid)
+    core_load_run(spark, source, output, Period(*days[:2]))
+    change_feed_load(spark, source, output, Period(days[2], days[2]))
+    change_feed_load(spark, source, output, Period(last_day=days[3]))
+    monkeypatch.setattr(feeds, "load_settings", lambda *_: {})
+    change_feed_load(spark, source, output, Period(last_day=days[4]))
+    stored = values(Warehouse.at(spark, output).model(FACT).read(), "organization_id", "dt", BALANCE)
+    assert stored == [(None, days[0], 0), *zip([1] * 4, days[1:], (1, 2, 3, 4))]
