Secret scan: search only texts that have a pattern's cue

Symptom: secret_findings, and the pipeline's masking with it, spent nearly all their CPU on texts that hold no credential.
Evidence: On 0.51 GB the search stage took 261 JVM CPU seconds, the next largest 8. It tried nine patterns at every character of every text, then ran twelve patterns twice over each text with a hit.
Fix: Give each kind a cheap cue that all its matches have (a literal, a name before a sign, or a long word), run its pattern only where the cue is, and measure gaps only where it matched.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 762 -> 342 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 56 -> 18 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 5424 -> 1579 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 18.14 -> 18.14 GB, longest task 126 -> 31 s, peak JVM execution memory of a task 72 -> 72 MB; with hot keys, at 0.6 GB of input CPU 276 -> 172 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -6,10 +6,12 @@ address, are harmless alone, and are reported only beside the part that would ma
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.logic import any_of
 from ledgerloom.llm.bloom import split_by_membership
 from ledgerloom.llm.columns import document_key, spare_name, whole_text
 from ledgerloom.operators.joins import skewed_lookup
@@ -22,22 +24,55 @@ REACH = 200
 
 _SPANS = "array<struct<kind: string, start: long, end: long, linked: boolean>>"
 _ASSIGNED = r"""["']?\x20*+[:=]\x20*+["']?"""
-_KEY_CHARACTER = "[A-Za-z0-9+/_-]"
 _BLOCK = 1024
 
+# Java looks up listed characters in one step, but tries ranges one after another.
+_KEY_CHARACTERS = f"{ascii_letters}{digits}+/_-"
+
+# The names that secrets, passwords, accounts and hosts are assigned to.
+_SECRET_NAMES = "(?i:password|passwd|secret|token|api_?key)"
+_PASSWORD_NAMES = "(?i:pass(?:word|wd|phrase)?|pwd)"
+_ACCOUNT_NAMES = "(?i:user(?:_?name)?|login|uid|(?:client|app|account|key)_?(?:id|name))"
+_HOST_NAMES = "(?i:host(?:name)?|server|endpoint)"
+
 # The published prefixes of tokens from GitHub, GitLab, Slack, Stripe, Google, npm and PyPI.
 _TOKEN_PREFIXES = "gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza|npm_(?=[A-Za-z0-9]{36})|pypi-AgE"
 
 
+@dataclass(frozen=True)
+class Cue:
+    """A quick test of a text: it has one of the ``literals`` and a match of ``pattern``, as far as they are given."""
+
+    literals: tuple[str, ...] = ()
+    pattern: str = ""
+
+    def is_in(self, text: Column) -> Column:
+        has_literal = any_of(map(text.contains, self.literals)) if self.literals else F.lit(True)
+        return has_literal & text.rlike(self.pattern) if self.pattern else has_literal
+
+
+def _assignment_to(names: str) -> Cue:
+    """Looks back from each sign, since signs are rarer than letters. After several spaces, any sign will do."""
+    return Cue((":", "="), rf"""[:=](?<=(?:{names}["']?\x20?|\x20\x20)[:=])""")
+
+
+# Twenty key characters in a row. Each step goes to the last other character among the next twenty, until there is none.
+_LONG_WORD = Cue(pattern=rf"(?s)\A(?:.{{0,19}}[^{_KEY_CHARACTERS}])*+.{{20}}")
+
+
 @dataclass(frozen=True)
 class Kind:
-    """The leftmost, non-overlapping matches of ``pattern`` in which ``confirmed_by`` is found."""
+    """The leftmost, non-overlapping matches of ``pattern`` in which ``confirmed_by`` is found.
+
+    Only texts with the ``cue`` are searched, so every text with a match must have it. By default, all texts do.
+    """
 
     name: str
     role: str
     pattern: str
     confirmed_by: str = ""
     is_weak: bool = False
+    cue: Cue = Cue()
 
 
 # The shapes of credentials and their parts. Spans that start together are listed in this order.
@@ -45,43 +80,60 @@ KINDS = (
     Kind(
         "assign",
         SECRET,
-        rf"(?i:password|passwd|secret|token|api_?key){_ASSIGNED}[A-Za-z0-9+/_.=-]+",
+        rf"{_SECRET_NAMES}{_ASSIGNED}[A-Za-z0-9+/_.=-]+",
         confirmed_by=r"""^[^:=]*+[:=]\x20*+["']?+.{8}""",
+        cue=_assignment_to(_SECRET_NAMES),
     ),
-    Kind("access", IDENTIFIER, "AKIA[A-Z0-9]{12,}"),
-    Kind("hex", SECRET, "[0-9a-f]{32,}"),
+    Kind("access", IDENTIFIER, "AKIA[A-Z0-9]{12,}", cue=Cue(("AKIA",))),
+    Kind("hex", SECRET, "[0-9a-f]{32,}", cue=_LONG_WORD),
     Kind(
         "private_key",
         SECRET,
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
         r"(?:(?:\s|\\[nr])*+(?:(?:Comment|DEK-Info|Proc-Type|Version): [^\n\\]*+|[A-Za-z0-9+/=]{16,}+))++"
         r"(?:[\s\\A-Za-z0-9+/=]{0,64}+-----END [A-Z ]{0,40}+-----)?",
+        cue=Cue(("-----BEGIN ",)),
     ),
-    Kind("issued_token", SECRET, rf"(?<![\w-])(?:{_TOKEN_PREFIXES})[\w-]{{20,}}+", confirmed_by="[0-9]"),
-    Kind("web_token", SECRET, r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}+"),
-    Kind("short_password", SECRET, rf"""(?i:pass(?:word|wd|phrase)?|pwd){_ASSIGNED}[^\s"';,]{{4,}}""", is_weak=True),
-    Kind("url_password", SECRET, r"://[^\s:/@]++:[^\s/@]++(?=@)", is_weak=True),
+    Kind(
+        "issued_token",
+        SECRET,
+        rf"(?<![\w-])(?:{_TOKEN_PREFIXES})[\w-]{{20,}}+",
+        confirmed_by="[0-9]",
+        cue=_LONG_WORD,
+    ),
+    Kind("web_token", SECRET, r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}+", cue=Cue((".eyJ",))),
+    Kind(
+        "short_password",
+        SECRET,
+        rf"""{_PASSWORD_NAMES}{_ASSIGNED}[^\s"';,]{{4,}}""",
+        is_weak=True,
+        cue=_assignment_to(_PASSWORD_NAMES),
+    ),
+    Kind("url_password", SECRET, r"://[^\s:/@]++:[^\s/@]++(?=@)", is_weak=True, cue=Cue(("://",))),
     Kind(
         "random_word",
         SECRET,
-        rf"(?<!{_KEY_CHARACTER}){_KEY_CHARACTER}{{20,}}+={{0,2}}",
+        rf"(?<![{_KEY_CHARACTERS}])[{_KEY_CHARACTERS}]{{20,}}+={{0,2}}",
         confirmed_by="^(?=[^0-9]*+[0-9])(?=[^a-z]*+[a-z])(?=[^A-Z]*+[A-Z])(?!.*[a-z]{7})",
         is_weak=True,
+        cue=_LONG_WORD,
     ),
     Kind(
         "account",
         IDENTIFIER,
-        rf"(?i:user(?:_?name)?|login|uid|(?:client|app|account|key)_?(?:id|name)){_ASSIGNED}[\w.@+-]{{2,}}",
+        rf"{_ACCOUNT_NAMES}{_ASSIGNED}[\w.@+-]{{2,}}",
         is_weak=True,
+        cue=_assignment_to(_ACCOUNT_NAMES),
     ),
     Kind(
         "endpoint",
         ENDPOINT,
         r"(?<![a-z])[a-z]++://[\w.-]++(?::\d++)?+(?![:@])"
         r"|(?<=@)(?<=://[^\s/@]{1,200}@)[\w.-]++(?::\d++)?"
-        rf"|(?i:host(?:name)?|server|endpoint){_ASSIGNED}[\w.:/-]{{3,}}"
+        rf"|{_HOST_NAMES}{_ASSIGNED}[\w.:/-]{{3,}}"
         r"|(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?::\d++)?(?!\w)",
         is_weak=True,
+        cue=Cue(pattern=rf"://|{_assignment_to(_HOST_NAMES).pattern}|\.\d"),
     ),
 )
 
@@ -133,7 +185,7 @@ def _with_spans(docs: DataFrame, doc_id: str, text: str, kinds: Sequence[Kind],
         raise ValueError(f"the reach must be positive, not {reach}")
     key = spare_name(docs, "key")
     keyed = docs.withColumn(key, document_key(doc_id, text))
-    parts = stage(_parts(keyed.select(F.col(key).alias("key"), whole_text(text).alias("text")), kinds), "secret-parts")
+    parts = stage(_parts(keyed.select(F.col(key).alias("key"), F.col(text).alias("text")), kinds), "secret-parts")
     span = F.struct("kind", "start", "end", "linked").alias("span")
     in_order = F.sort_array(F.collect_list(F.struct("start", "rank", span)))
     reported = _with_links(parts, reach).where("linked OR NOT is_weak")
@@ -145,9 +197,15 @@ def _with_spans(docs: DataFrame, doc_id: str, text: str, kinds: Sequence[Kind],
 
 def _parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """Every candidate with its place and ``scope``. A text without a secret or a strong match can't report any."""
-    telling = "|".join(f"(?:{kind.pattern})" for kind in kinds if kind.role == SECRET or not kind.is_weak)
-    matches = F.concat(*(_matches(kind, rank) for rank, kind in enumerate([*kinds, _SCOPE_BOUNDARY])))
-    found = texts.where(F.col("text").rlike(telling)).select("key", F.inline(matches)).distinct()
+    telling = [kind for kind in kinds if kind.role == SECRET or not kind.is_weak]
+    ranked = list(enumerate([*kinds, _SCOPE_BOUNDARY]))
+    found = (
+        texts.where(_has_match(telling))
+        .withColumn("text", whole_text("text"))
+        .withColumns({f"matched_{rank}": _matched(kind) for rank, kind in ranked})
+        .select("key", F.inline(F.concat(*(_matches(kind, rank, F.col(f"matched_{rank}")) for rank, kind in ranked))))
+        .distinct()
+    )
     of_kind = Window.partitionBy("key", "rank").orderBy("number")
     in_text = Window.partitionBy("key").orderBy("start", "is_weak", "rank")
     strong_until = F.max(F.when(~F.col("is_weak"), F.col("end")).otherwise(0)).over(in_text)
@@ -162,12 +220,25 @@ def _parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     )
 
 
-def _matches(kind: Kind, rank: int) -> Column:
+def _has_match(kinds: Sequence[Kind]) -> Column:
+    """Whether one of the ``kinds`` matches. Each cue is tried once, on the raw text, so most texts need no repair."""
+    found = F.lit(False)
+    for cue in dict.fromkeys(kind.cue for kind in kinds):
+        patterns = "|".join(f"(?:{kind.pattern})" for kind in kinds if kind.cue == cue)
+        found |= cue.is_in(F.col("text")) & whole_text("text").rlike(patterns)
+    return found
+
+
+def _matched(kind: Kind) -> Column:
+    """The stretches of the text that match."""
+    text = F.col("text")
+    return F.when(kind.cue.is_in(text), F.regexp_extract_all(text, F.lit(kind.pattern), 0)).otherwise(F.array())
+
+
+def _matches(kind: Kind, rank: int, matched: Column) -> Column:
     """Each match's ``length`` and the ``gap`` before it, from which a running sum gives the places."""
-    matches = F.regexp_extract_all("text", F.lit(kind.pattern), 0).alias("match")
-    pairs = F.filter(
-        F.arrays_zip(matches, F.split("text", kind.pattern).alias("gap")), lambda pair: pair["match"].isNotNull()
-    )
+    gaps = F.when(F.size(matched) > 0, F.split("text", kind.pattern)).otherwise(F.array())
+    pairs = F.filter(F.arrays_zip(matched.alias("match"), gaps.alias("gap")), lambda pair: pair["match"].isNotNull())
     return F.transform(
         pairs,
         lambda pair, number: F.struct(
