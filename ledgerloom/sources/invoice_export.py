@@ -1,9 +1,11 @@
 """Invoices as CSV pieces of bounded size, for loaders that limit the size of an upload."""
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import groupby
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.sources.csv_format import DIALECT, read_whole_files
@@ -15,34 +17,51 @@ MAX_PIECE_BYTES = 249 * 2**20
 
 LINE_END = "\n"
 
+# Tasks are measured in at most this many groups, which bounds what the driver collects.
+_TASK_GROUPS = 512
+
 
 @dataclass(frozen=True)
 class _SizeClass:
-    """The ``records`` that have from ``least_text`` to ``most_text`` bytes of text, and the ``longest`` of them."""
+    """A task's records that have from ``least_text`` to ``most_text`` bytes of text.
+
+    ``lengths`` bounds them in pairs of bytes and a number of records, the longest first.
+    """
 
     least_text: int
     most_text: int
-    records: int
-    longest: int
+    lengths: list[tuple[int, int]]
 
     def per_piece(self, max_bytes: int) -> int:
-        if self.longest > max_bytes:
-            raise ValueError(f"a record of {self.longest} bytes doesn't fit a piece of {max_bytes} bytes")
-        return max_bytes // self.longest
+        """How many records fit a piece, even if all the longest ones meet in it."""
+        longest, _ = self.lengths[0]
+        if longest > max_bytes:
+            raise ValueError(f"a record of {longest} bytes doesn't fit a piece of {max_bytes} bytes")
+        fitting, room = 0, max_bytes
+        for length, records in self.lengths:
+            if length * records > room:
+                return fitting + room // length
+            fitting, room = fitting + records, room - length * records
+        return fitting + room // longest
+
+    def pieces(self, max_bytes: int) -> int:
+        return ceil(sum(records for _, records in self.lengths) / self.per_piece(max_bytes))
 
 
 def write_pieces(invoices: DataFrame, path: str, max_bytes: int = MAX_PIECE_BYTES) -> None:
     """Write a new folder of pieces, each with the header and at most ``max_bytes`` of whole records.
 
-    Spark's writer bounds a file by its number of records, which the longest record turns into a bound on
-    bytes without a shuffle. Unusually long records get pieces of their own, lest they shrink all others.
+    Spark's writer bounds a file by its number of records, which the longest records of a task turn into a bound
+    on bytes without a shuffle. Long records get pieces of their own only if they would shrink all others.
     The folder appears only with its last piece, so an export that stopped is never read and can be run again.
     """
-    with Folder(invoices.sparkSession, path).appearing_whole() as draft:
-        for size in _size_classes(invoices, max_bytes):
-            rows = invoices.where(_text_bytes().between(size.least_text, size.most_text)).select(*INVOICE)
-            writer = rows.toDF(*INVOICE_HEADER.split(",")).write.mode("append")
-            writer.options(**DIALECT, lineSep=LINE_END, maxRecordsPerFile=size.per_piece(max_bytes)).csv(draft)
+    spark = invoices.sparkSession
+    with Folder(spark, path).appearing_whole() as draft:
+        histogram = _histogram(invoices)
+        _write(invoices, draft, _size_classes(histogram, max_bytes, in_a_task=max), max_bytes)
+        if Folder(spark, draft).largest_file_bytes() > max_bytes + len(INVOICE_HEADER + LINE_END):
+            # The rows were dealt to other tasks than when they were measured, as after the loss of an executor.
+            _write(invoices, draft, _size_classes(histogram, max_bytes, in_a_task=sum), max_bytes)
 
 
 def read_pieces(spark: SparkSession, path: str) -> DataFrame:
@@ -51,23 +70,43 @@ def read_pieces(spark: SparkSession, path: str) -> DataFrame:
     return read_whole_files(spark, path, INVOICE, LINE_END).withColumns({"piece": piece, "piece_bytes": piece_bytes})
 
 
-def _size_classes(invoices: DataFrame, max_bytes: int) -> list[_SizeClass]:
-    """All records as one class, or cut by length into the two that need the fewest pieces."""
+def _write(invoices: DataFrame, draft: str, sizes: list[_SizeClass], max_bytes: int) -> None:
+    """Fill this export's own ``draft`` anew, with one pass for each class."""
+    for number, size in enumerate(sizes):
+        rows = invoices.where(_text_bytes().between(size.least_text, size.most_text)).select(*INVOICE)
+        writer = rows.toDF(*INVOICE_HEADER.split(",")).write.mode("append" if number else "overwrite")
+        writer.options(**DIALECT, lineSep=LINE_END, maxRecordsPerFile=size.per_piece(max_bytes)).csv(draft)
+
+
+def _histogram(invoices: DataFrame) -> list[Row]:
+    """The records by the length of their text, and by the group of tasks that holds them."""
     record_bytes = sum(map(_field_bytes, INVOICE)) + len(INVOICE)
-    # Four bins for each doubling of the length make 125 rows at most.
+    # Four bins for each doubling of the length make 125 rows a group at most.
     histogram = (
-        invoices.select(_text_bytes().alias("text"), record_bytes.alias("bytes"))
-        .groupBy(F.expr("ceil(4 * log2(1 + text))"))
+        invoices.select(_text_bytes().alias("text"), record_bytes.alias("bytes"), F.spark_partition_id().alias("task"))
+        .groupBy(F.expr("ceil(4 * log2(1 + text))"), F.col("task") % _TASK_GROUPS)
         .agg(F.min("text"), F.max("text"), F.count("*"), F.max("bytes"))
     )
-    bins = [_SizeClass(*sizes) for _, *sizes in sorted(histogram.collect())] or [_SizeClass(0, 0, 0, 1)]
+    return sorted(histogram.collect())
+
+
+def _size_classes(histogram: list[Row], max_bytes: int, in_a_task: Callable[[Iterable[int]], int]) -> list[_SizeClass]:
+    """All records as one class, or cut by length into two if that second pass more than halves the pieces.
+
+    ``in_a_task`` turns the groups' counts for a bin into the most that a writing task may hold.
+    """
+    bins = []
+    for _, groups in groupby(histogram, key=lambda row: row[0]):
+        _, _, least_text, most_text, records, longest = zip(*groups)
+        bins.append(_SizeClass(min(least_text), max(most_text), [(max(longest), in_a_task(records))]))
+    bins = bins or [_SizeClass(0, 0, [(1, 0)])]
     choices = [[_merged(bins)]] + [[_merged(bins[:cut]), _merged(bins[cut:])] for cut in range(1, len(bins))]
-    return min(choices, key=lambda choice: sum(ceil(size.records / size.per_piece(max_bytes)) for size in choice))
+    return min(choices, key=lambda choice: len(choice) * sum(size.pieces(max_bytes) for size in choice))
 
 
 def _merged(bins: list[_SizeClass]) -> _SizeClass:
-    records, longest = sum(size.records for size in bins), max(size.longest for size in bins)
-    return _SizeClass(bins[0].least_text, bins[-1].most_text, records, longest)
+    lengths = sorted((pair for size in bins for pair in size.lengths), reverse=True)
+    return _SizeClass(bins[0].least_text, bins[-1].most_text, lengths)
 
 
 def _text_bytes() -> Column:

@@ -42,6 +42,10 @@ class Folder:
         times = (status.getModificationTime() for status in (system.getFileStatus(path), *system.listStatus(path)))
         return datetime.fromtimestamp(max(times) / 1000, UTC)
 
+    def largest_file_bytes(self) -> int:
+        system, path = self._resolve()
+        return max((status.getLen() for status in system.listStatus(path) if status.isFile()), default=0)
+
     def signature(self) -> str:
         """Changes when a file at any depth comes, goes or changes its size, and when all are rewritten."""
         system, path = self._resolve()

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ledgerloom.plans.queries import first_load_from_files
-from ledgerloom.sources.invoice_export import MAX_PIECE_BYTES
+from ledgerloom.sources import invoice_export
+from ledgerloom.sources.invoice_export import MAX_PIECE_BYTES, read_pieces
 from ledgerloom.sources.invoice_files import parse_invoice_lines
 from ledgerloom.sources.queries import invoice_files_load, invoice_files_split_export, organization_text_load
 from ledgerloom.sources.raw import RawTables
@@ -18,7 +19,7 @@ from ledgerloom.sources.text_files import read_lines, records
 from ledgerloom.storage.tables import TableNotFound
 from ledgerloom.storage.warehouse import Warehouse
 from tests.comparison import assert_returns, values
-from tests.made_up import ODD_TEXTS, invoice, write_source
+from tests.made_up import ODD_TEXTS, deliver, invoice, write_source
 
 
 def line(**fields: str) -> str:
@@ -120,6 +121,28 @@ def test_a_record_larger_than_a_piece_is_refused_before_anything_is_written(spar
     assert not (tmp_path / "pieces").exists()
 
 
+def test_a_few_long_records_in_each_task_cost_no_further_pass(spark, configure, tmp_path, task_metrics):
+    rows = [{"invoice_id": 7, "type": "x" * 5000}, {}, {"type": ""}] + [{"invoice_id": 7, "type": "a,b"}] * 97
+    source, folder = write_source(tmp_path), tmp_path / "pieces"
+    for _ in range(6):
+        deliver(source, "invoices", rows)
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    tasks = task_metrics(lambda: invoice_files_split_export(spark, source, str(folder), max_bytes=8000))
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) == 2 * 6 * len(rows)
+    assert len(list(folder.glob("*.csv"))) == 6
+    assert_returns(read_pieces(spark, str(folder)).select(*INVOICE), source, "FROM invoices")
+
+
+def test_the_limit_holds_if_rows_reach_other_tasks_than_they_were_measured_in(spark, tmp_path, monkeypatch):
+    source = write_source(tmp_path, invoices=[{"type": "x" * 5000}] * 12 + [{"type": "a"}] * 600)
+    measure = invoice_export._histogram
+    monkeypatch.setattr(invoice_export, "_histogram", lambda invoices: measure(invoices.repartition(12)))
+    exported = invoice_files_split_export(spark, source, max_bytes=12_000)
+    assert_returns(exported.select(*INVOICE), source, "FROM invoices")
+    assert max(values(exported, "piece_bytes")) <= (12_000,)
+    assert len(set(values(exported, "piece"))) == 7
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": 700})
     for name in ("a.csv", "b.csv"):
